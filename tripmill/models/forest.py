@@ -1,0 +1,325 @@
+"""Regression trees and random forests. A single tree is a forest of one, without resampling."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
+from typing import ClassVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmill.models.base import FoldErrors, Params, as_matrix
+from tripmill.models.folds import FOLDS
+from tripmill.models.recipes import DEFAULT_RECIPE, RECIPES, Recipe
+from tripmill.models.training_set import TrainingSet
+from tripmill.models.tree import Limits, Tree
+from tripmill.models.tree_growth import BRANCH_ROWS, Branch, Crown, Nursery, Seedling, point_sql
+from tripmill.operators.joins import salt_hot_keys
+from tripmill.runtime import checkpointed, staged
+from tripmill.sources.files import Folder
+
+# A max_depth of 0 stands for no limit, which this many levels are in practice.
+UNLIMITED_DEPTH = 30
+# Forests up to this many nodes are sent to the rows; for larger ones the rows go to the branches.
+BROADCAST_NODES = 1 << 19
+# The branch number under which a tree's crown is stored.
+CROWN = -1
+
+_NODES_SCHEMA = (
+    "tree_no long, branch long, node long, feature int, above float, up_to float, left int,"
+    " right int, value double, weight double, depth int"
+)
+
+
+@dataclass(frozen=True)
+class Shape:
+    """The settings of a forest. ``min_split`` is the weight that a node needs to be split."""
+
+    n_trees: int = 1
+    max_depth: int = 0
+    min_split: int = 2
+    min_leaf: int = 1
+
+    @property
+    def depth_limit(self) -> int:
+        return self.max_depth or UNLIMITED_DEPTH
+
+    def ends(self, tree: Tree, points: np.ndarray) -> np.ndarray:
+        """Where points end in a tree that is cut back to this depth and ``min_split``."""
+        return tree.descend(points, (tree.depth >= self.depth_limit) | (tree.weight < self.min_split))
+
+
+def _node_table(tree: Tree, tree_no: int, branch: int) -> pa.Table:
+    nodes = np.arange(len(tree.value))
+    ids = {"tree_no": np.full_like(nodes, tree_no), "branch": np.full_like(nodes, branch)}
+    return pa.table(ids | {"node": nodes} | tree._asdict())
+
+
+def _trees_in(nodes: pa.Table) -> dict[tuple[int, int], Tree]:
+    """The crowns and branches in rows of the node table, by tree and branch number."""
+    nodes = nodes.sort_by([(name, "ascending") for name in ("tree_no", "branch", "node")])
+    roots = np.flatnonzero(nodes["node"].to_numpy() == 0)
+    keys = zip(nodes["tree_no"].take(roots).to_pylist(), nodes["branch"].take(roots).to_pylist())
+    columns = [np.split(nodes[name].to_numpy(), roots[1:]) for name in Tree._fields]
+    return {key: Tree(*parts) for key, *parts in zip(keys, *columns)}
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """A recipe and a table of nodes. Deep forests grow with the data, so it stays distributed."""
+
+    kind: ClassVar[str] = "forest"
+    recipe: Recipe
+    shape: Shape
+    nodes: DataFrame
+    n_nodes: int
+
+    @classmethod
+    def load(cls, folder: Folder) -> "ForestModel":
+        saved = folder.read_json("model")
+        nodes = folder.spark.read.schema(_NODES_SCHEMA).parquet((folder / "nodes").path)
+        return cls(Recipe.from_dict(saved["recipe"]), Shape(**saved["shape"]), nodes, saved["n_nodes"])
+
+    def save(self, folder: Folder) -> None:
+        self.nodes.write.parquet((folder / "nodes").path)
+        described = {"recipe": asdict(self.recipe), "shape": asdict(self.shape)}
+        folder.write_json("model", {"kind": self.kind, **described, "n_nodes": self.n_nodes})
+
+    @property
+    def feature_names(self) -> list[str]:
+        return self.recipe.feature_names
+
+    @cached_property
+    def trees(self) -> list[Tree]:
+        """The whole trees of a small forest."""
+        if self.n_nodes > BROADCAST_NODES:
+            raise ValueError(f"a forest of {self.n_nodes} nodes is too large to collect")
+        trees = {}
+        for (tree_no, branch), part in _trees_in(self.nodes.toArrow()).items():
+            trees[tree_no] = part if branch == CROWN else trees[tree_no].graft([branch], part)
+        return list(trees.values())
+
+    def predict(self, rows: DataFrame, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
+        if self.n_nodes > broadcast_nodes:
+            return rows.join(self._predict_at_branches(rows), "row_id")
+        trees, shape = self.trees, self.shape
+
+        @F.arrow_udf("double")
+        def mean_of_trees(points: pa.Array) -> pa.Array:
+            matrix = as_matrix(points)
+            return pa.array(sum(tree.value[shape.ends(tree, matrix)] for tree in trees) / len(trees))
+
+        return rows.withColumn("prediction", mean_of_trees(F.expr(point_sql(self.recipe))))
+
+    def with_leaves(self, rows: DataFrame) -> DataFrame:
+        """For a single tree, add each row's ``leaf``, as its way from the root, and ``prediction``."""
+        [tree], shape = self.trees, self.shape
+        paths = pa.array(tree.paths())
+
+        @F.arrow_udf("leaf string, prediction double")
+        def leaf_of(points: pa.Array) -> pa.Array:
+            ends = shape.ends(tree, as_matrix(points))
+            return pa.StructArray.from_arrays([paths.take(ends), tree.value[ends]], ["leaf", "prediction"])
+
+        reached = rows.withColumn("_reached", leaf_of(F.expr(point_sql(self.recipe))))
+        return reached.select(*rows.columns, "_reached.*")
+
+    def _predict_at_branches(self, rows: DataFrame) -> DataFrame:
+        """Send every row down each crown, and on to the task that holds the branch it reaches."""
+        crowns, shape = _trees_in(self.nodes.where(F.col("branch") == CROWN).toArrow()), self.shape
+
+        def down_crowns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for (tree_no, _), crown in crowns.items():
+                    ends = shape.ends(crown, as_matrix(batch["point"]))
+                    reached = {"tree_no": np.full_like(ends, tree_no), "branch": ends}
+                    carried = {"row_id": batch["row_id"], "point": batch["point"]}
+                    yield pa.record_batch(reached | carried | {"value": crown.value[ends]})
+
+        def down_branch(visitors: pa.Table, nodes: pa.Table) -> pa.Table:
+            if not (len(visitors) and len(nodes)):
+                return visitors.select(["row_id", "value"])
+            [branch] = _trees_in(nodes).values()
+            ends = shape.ends(branch, as_matrix(visitors["point"]))
+            return pa.table({"row_id": visitors["row_id"], "value": branch.value[ends]})
+
+        points = checkpointed(rows.selectExpr("row_id", f"{point_sql(self.recipe)} AS point"))
+        visits = points.mapInArrow(
+            down_crowns, "tree_no long, branch long, row_id long, point array<float>, value double"
+        )
+        keys = ["tree_no", "branch"]
+        branches = self.nodes.where(F.col("branch") != CROWN)
+        visits, branches = salt_hot_keys(visits, branches, keys, "row_id")
+        # Decimals add up to the same total in any order, so equal inputs get equal predictions.
+        mean = "double(sum(CAST(value AS decimal(28, 15)))) / count(*) AS prediction"
+        return (
+            visits.groupBy(*keys, "salt")
+            .cogroup(branches.groupBy(*keys, "salt"))
+            .applyInArrow(down_branch, "row_id long, value double")
+            .groupBy("row_id")
+            .agg(F.expr(mean))
+        )
+
+
+def fit_forest(
+    training: TrainingSet,
+    recipe: str,
+    bootstrap: bool = True,
+    branch_rows: int = BRANCH_ROWS,
+    **params: int,
+) -> ForestModel:
+    """Grow trees of the given ``Shape``, each considering every input at every split."""
+    fitted, shape = training.whole.recipe(recipe), Shape(**params)
+    limits = Limits(shape.depth_limit, shape.min_leaf, [0] * len(fitted.encodings))
+    seedlings = [Seedling(0, tree_no, limits, bootstrap) for tree_no in range(shape.n_trees)]
+    nursery = Nursery(training, fitted, branch_rows=branch_rows)
+    crowns = nursery.grow_crowns(seedlings)
+
+    def branch_nodes(bundle: list[int], branch: Branch) -> pa.Table:
+        depths = crowns[bundle[0]].tree.depth[[branch.node]]
+        return pa.concat_tables(
+            _node_table(branch.grow(member, limits, depths), tree_no, branch.node)
+            for member, tree_no in enumerate(bundle)
+        )
+
+    tops = pa.concat_tables(_node_table(crown.tree, no, CROWN) for no, crown in enumerate(crowns))
+    branches = nursery.finish(seedlings, crowns, branch_nodes, _NODES_SCHEMA)
+    nodes = staged(branches.union(training.spark.createDataFrame(tops).coalesce(1)))
+    return ForestModel(fitted, shape, nodes, nodes.count())
+
+
+def forest_fold_errors(
+    training: TrainingSet,
+    grid: Sequence[Params],
+    bootstrap: bool = True,
+    branch_rows: int = BRANCH_ROWS,
+) -> FoldErrors:
+    """Cross-validate every recipe and grid point, growing each distinct tree only once.
+
+    A shallower tree, or one with a larger ``min_split``, is a deeper one cut back, and a smaller
+    forest is the start of a larger one. Scaling changes no tree. Dropping the first indicators
+    changes only what lies below a split on one of them, so only those parts are grown again.
+    """
+    shapes = [Shape(**params) for params in grid]
+    folds = training.without_fold
+    layout = training.whole.recipe(DEFAULT_RECIPE)
+    first_codes = [
+        [
+            everywhere.categories.index(here.categories[0]) + 1
+            for everywhere, here in zip(layout.encodings, others.moments.encodings(), strict=True)
+        ]
+        for others in folds
+    ]
+    ensembles = [
+        (fold, min_leaf)
+        for fold in range(FOLDS)
+        for min_leaf in sorted({shape.min_leaf for shape in shapes})
+    ]
+    depth = max(shape.depth_limit for shape in shapes)
+    seedlings = [
+        Seedling(no, tree_no, Limits(depth, min_leaf, [0] * len(layout.encodings)), bootstrap, fold)
+        for no, (fold, min_leaf) in enumerate(ensembles)
+        for tree_no in range(max(shape.n_trees for shape in shapes))
+    ]
+    narrower = [
+        replace(each, limits=each.limits._replace(no_indicator=first_codes[each.held_out]))
+        for each in seedlings
+    ]
+    nursery = Nursery(training, layout, training.fold, branch_rows)
+    crowns = nursery.grow_crowns(seedlings)
+    n_numeric = len(layout.scalings)
+    if any(
+        _barred_splits(crown.tree, each.limits, n_numeric).any()
+        for crown, each in zip(crowns, narrower, strict=True)
+    ):
+        errors = _held_out_errors(nursery, crowns, [seedlings], shapes)
+        errors += _held_out_errors(nursery, nursery.grow_crowns(narrower), [narrower], shapes)
+    else:
+        errors = _held_out_errors(nursery, crowns, [seedlings, narrower], shapes)
+    return {
+        (recipe, place): [
+            errors[steps.drop_first][ensembles.index((fold, shape.min_leaf)), shape]
+            for fold in range(FOLDS)
+        ]
+        for recipe, steps in RECIPES.items()
+        for place, shape in enumerate(shapes)
+    }
+
+
+def _barred_splits(tree: Tree, limits: Limits, n_numeric: int) -> np.ndarray:
+    """Which nodes split on an indicator that ``limits`` do not have."""
+    barred = np.zeros(len(tree.value), dtype=bool)
+    for feature, code in enumerate(limits.no_indicator, n_numeric):
+        barred |= (tree.feature == feature) & (tree.above == code - 0.5)
+    return barred
+
+
+def _regrown(grown: Tree, branch: Branch, member: int, limits: Limits) -> Tree:
+    """The branch as it would have grown under ``limits``, which have fewer indicators."""
+    barred = _barred_splits(grown, limits, branch.n_numeric)
+    if not barred.any():
+        return grown
+    sampled = np.flatnonzero(branch.rows["weights"][:, member])
+    ends = grown.descend(branch.rows["point"][sampled], barred)
+    forks, fork_nos = np.unique(ends[barred[ends]], return_inverse=True)
+    root_of = np.full(len(branch.rows), -1)
+    root_of[sampled[barred[ends]]] = fork_nos
+    return grown.graft(forks, branch.grow(member, limits, grown.depth[forks], root_of))
+
+
+def _held_out_errors(
+    nursery: Nursery,
+    crowns: Sequence[Crown],
+    variants: Sequence[Sequence[Seedling]],
+    shapes: Sequence[Shape],
+) -> list[dict[tuple[int, Shape], float]]:
+    """For each variant of the seedlings, the mean absolute error by ensemble and shape.
+
+    Held-out rows are predicted in the task that grows their branch, so no tree is ever stored.
+    """
+    seedlings = variants[0]
+    cuts = list(dict.fromkeys(replace(shape, n_trees=1, min_leaf=1) for shape in shapes))
+    sizes = sorted({shape.n_trees for shape in shapes})
+    votes = [f"vote{no}" for no in range(len(variants) * len(cuts))]
+
+    def held_out_votes(bundle: list[int], branch: Branch) -> pa.Table:
+        held_out = branch.rows[branch.rows["key"] > 0]
+        points = np.ascontiguousarray(held_out["point"])
+        sums = np.zeros((len(variants), len(cuts), len(held_out)))
+        for member, index in enumerate(bundle):
+            tree = crown = crowns[index].tree
+            if branch.node >= 0:
+                grown = branch.grow(member, seedlings[index].limits, crown.depth[[branch.node]])
+            for variant_no, variant in enumerate(variants):
+                if branch.node >= 0:
+                    own = _regrown(grown, branch, member, variant[index].limits)
+                    tree = crown.graft([branch.node], own)
+                sums[variant_no] += [tree.value[cut.ends(tree, points)] for cut in cuts]
+        first = seedlings[bundle[0]]
+        return pa.table(
+            {name: np.full(len(held_out), getattr(first, name)) for name in ("ensemble_no", "tree_no")}
+            | {name: held_out[name].copy() for name in ("key", "label", "copies")}
+            | dict(zip(votes, sums.reshape(len(votes), -1), strict=True))
+        )
+
+    schema = "ensemble_no long, tree_no long, key long, label double, copies long, "
+    schema += ", ".join(f"{vote} double" for vote in votes)
+    forests = [(vote, size) for vote in votes for size in sizes]
+    rows = (
+        nursery.finish(seedlings, crowns, held_out_votes, schema, stops=sizes)
+        .groupBy("ensemble_no", "key", "label", "copies")
+        .agg(*(F.expr(f"sum(if(tree_no < {n}, {vote}, 0)) / {n} AS {vote}_{n}") for vote, n in forests))
+        .groupBy("ensemble_no")
+        .agg(*(F.expr(f"sum(copies * abs({vote}_{n} - label)) / sum(copies)") for vote, n in forests))
+        .collect()
+    )
+    errors = [{} for _ in variants]
+    for ensemble_no, *maes in rows:
+        table = np.reshape(maes, (len(variants), len(cuts), len(sizes)))
+        for shape in shapes:
+            cut_no = cuts.index(replace(shape, n_trees=1, min_leaf=1))
+            for found, mae in zip(errors, table[:, cut_no, sizes.index(shape.n_trees)], strict=True):
+                found[ensemble_no, shape] = float(mae)
+    return errors

@@ -1,0 +1,193 @@
+"""The k-d tree that cuts space into cells for Spark, and that a task searches its cell with."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+LEAF_ROWS = 32
+# The search radius starts from this many points around a query's own leaf.
+GUESS_ROWS = 64
+# No array of (query, node) pairs or of candidates grows far beyond these sizes.
+MAX_PAIRS = 1 << 13
+MAX_CANDIDATES = 1 << 20
+# Shortlists are cut this much too wide, so that rounding never loses a tie.
+SLACK = 1 + 1e-9
+
+
+@dataclass(frozen=True)
+class Metric:
+    """The Minkowski distance of order ``p`` after multiplying each dimension by its weight."""
+
+    weights: np.ndarray
+    p: int
+
+    def powered(self, differences: np.ndarray) -> np.ndarray:
+        """For each row of differences, its distance to the power of ``p``."""
+        return (np.abs(differences * self.weights) ** self.p).sum(axis=1)
+
+    def on(self, dimensions: np.ndarray) -> "Metric":
+        return Metric(self.weights[dimensions], self.p)
+
+
+class KdTree:
+    """Halve ``points`` along their widest dimension, as stretched by ``scale``, down to leaves.
+
+    Node i covers ``order[start[i]:end[i]]`` within the box ``low[i]`` to ``high[i]``. Its children
+    are ``child[i]`` and ``child[i] + 1``; leaves have ``child[i] == 0``.
+    """
+
+    def __init__(self, points: np.ndarray, scale: np.ndarray, leaf_rows: int, min_rows: int = 1):
+        self.order = np.arange(len(points))
+        columns = np.ascontiguousarray(points.T)
+        spans, nodes = [(0, len(points))], []
+        for start, end in spans:
+            rows = self.order[start:end]
+            values = columns.take(rows, axis=1)
+            low, high = values.min(axis=1), values.max(axis=1)
+            dimension, threshold, child = 0, np.inf, 0
+            if end - start > leaf_rows:
+                dimension, threshold, ranking, cut = _split(values, (high - low) * scale, min_rows)
+                rows[:] = rows[ranking]
+                child = len(spans)
+                spans += [(start, start + cut), (start + cut, end)]
+            nodes.append((dimension, threshold, child, low, high))
+        self.start, self.end = np.array(spans).T
+        self.dimension, self.threshold, self.child, self.low, self.high = map(np.array, zip(*nodes))
+
+    def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        nodes = np.zeros(len(points), dtype=np.int64)
+        while len(moving := np.flatnonzero(self.child[nodes])):
+            at = nodes[moving]
+            nodes[moving] = self.child[at] + (points[moving, self.dimension[at]] > self.threshold[at])
+        return nodes
+
+    def refit_boxes(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        """Replace the boxes by those of other points. Leaves that are not named become empty."""
+        self.low[:], self.high[:] = np.nan, np.nan
+        self.low[leaves], self.high[leaves] = low, high
+        for node in np.flatnonzero(self.child)[::-1]:
+            children = slice(self.child[node], self.child[node] + 2)
+            self.low[node] = np.fmin(*self.low[children])
+            self.high[node] = np.fmax(*self.high[children])
+
+    def leaves_within(
+        self, points: np.ndarray, metric: Metric, limits: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Chunks of the (point, leaf) pairs whose powered distance is within the point's limit."""
+        weights = metric.weights**metric.p
+        pending = [(np.arange(len(points)), np.zeros(len(points), dtype=np.int64))]
+        while pending:
+            owners, nodes = pending.pop()
+            if len(owners) > MAX_PAIRS:
+                pending += zip(np.array_split(owners, 2), np.array_split(nodes, 2))
+                continue
+            at = points.take(owners, axis=0)
+            gaps = np.maximum(self.low.take(nodes, axis=0) - at, at - self.high.take(nodes, axis=0))
+            near = np.flatnonzero(np.maximum(gaps, 0) ** metric.p @ weights <= limits[owners])
+            owners, nodes = owners[near], nodes[near]
+            children = self.child[nodes]
+            inner = children > 0
+            if not inner.all():
+                yield owners[~inner], nodes[~inner]
+            if inner.any():
+                left = children[inner]
+                pending.append((np.tile(owners[inner], 2), np.concatenate([left, left + 1])))
+
+
+def _split(
+    values: np.ndarray, widths: np.ndarray, min_rows: int
+) -> tuple[int, float, np.ndarray, int]:
+    """The dimension, threshold, row order and size of the left side of the most even cut."""
+    size = values.shape[1]
+    for dimension in np.argsort(-widths):
+        ranking = values[dimension].argsort()
+        ordered = values[dimension, ranking]
+        cuts = np.flatnonzero(ordered[:-1] < ordered[1:]) + 1
+        if len(cuts):
+            cut = cuts[np.abs(2 * cuts - size).argmin()]
+            if min_rows <= cut <= size - min_rows:
+                return dimension, ordered[cut - 1], ranking, cut
+    return 0, np.inf, np.arange(size), size // 2
+
+
+class CellIndex:
+    """Exact nearest neighbours among the points of one cell, for many queries at a time."""
+
+    def __init__(self, points: np.ndarray, scale: np.ndarray):
+        self._points = points
+        # Most indicators are constant within a cell and only add a fixed amount per query.
+        self._varying = np.ptp(points, axis=0) > 0
+        self._varying[0] = True
+        self._reduced = np.ascontiguousarray(points[:, self._varying])
+        self._tree = tree = KdTree(self._reduced, scale[self._varying], LEAF_ROWS)
+        slots = tree.start[:, None] + np.arange(LEAF_ROWS)
+        self._filled = slots < tree.end[:, None]
+        self._leaf_rows = tree.order[np.minimum(slots, len(points) - 1)]
+        self._leaf_points = np.ascontiguousarray(self._reduced[self._leaf_rows].transpose(0, 2, 1))
+
+    def nearest(
+        self, queries: np.ndarray, metric: Metric, k: int, radii: np.ndarray, allowed: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Up to ``k`` of the ``allowed`` points within each query's radius.
+
+        Returns query numbers, point numbers and distances, ordered by query, distance and point.
+        """
+        fixed = metric.on(~self._varying).powered((queries - self._points[0])[:, ~self._varying])
+        reduced, inside = np.ascontiguousarray(queries[:, self._varying]), metric.on(self._varying)
+        limits = np.minimum(
+            radii**metric.p * SLACK - fixed, self._upper_bounds(reduced, inside, k, allowed) * SLACK
+        )
+        usable = self._filled & allowed[self._leaf_rows]
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        n_found = 0
+        for owners, leaves in self._tree.leaves_within(reduced, inside, limits):
+            powered = _to_each(self._leaf_points[leaves], reduced[owners], inside)
+            pairs, slots = np.nonzero((powered <= limits[owners, None]) & usable[leaves])
+            found.append((owners[pairs], self._leaf_rows[leaves[pairs], slots], powered[pairs, slots]))
+            n_found += len(pairs)
+            if n_found > MAX_CANDIDATES:
+                found, n_found = [_shortlist(found, k)], 0
+        owners, rows, _ = _shortlist(found, k)
+        # One formula over all dimensions, so that distances from different cells tie exactly.
+        distances = metric.powered(queries[owners] - self._points[rows]) ** (1 / metric.p)
+        ranking = np.lexsort((rows, distances, owners))
+        ordered = owners[ranking]
+        best = ranking[np.arange(len(ranking)) - np.searchsorted(ordered, ordered) < k]
+        return owners[best], rows[best], distances[best]
+
+    def _upper_bounds(
+        self, queries: np.ndarray, metric: Metric, k: int, allowed: np.ndarray
+    ) -> np.ndarray:
+        """The powered distance to the k-th of some allowed points around each query's leaf."""
+        tree = self._tree
+        places = np.flatnonzero(allowed[tree.order])
+        if len(places) < k:
+            return np.full(len(queries), np.inf)
+        width = min(max(GUESS_ROWS, k), len(places))
+        leaves = tree.leaf_of(queries)
+        middles = np.searchsorted(places, (tree.start[leaves] + tree.end[leaves]) // 2)
+        firsts = np.clip(middles - width // 2, 0, len(places) - width)
+        ordered = np.ascontiguousarray(self._reduced.take(tree.order[places], axis=0).T)
+        windows = np.lib.stride_tricks.sliding_window_view(ordered, width, axis=1).transpose(1, 0, 2)
+        return np.partition(_to_each(windows[firsts], queries, metric), k - 1, axis=1)[:, k - 1]
+
+
+def _to_each(groups: np.ndarray, queries: np.ndarray, metric: Metric) -> np.ndarray:
+    """Powered distances from each query to its group of points; ``groups`` is overwritten."""
+    groups -= queries[:, :, None]
+    np.abs(groups, out=groups)
+    if metric.p != 1:
+        groups **= metric.p
+    return np.einsum("d,qdr->qr", metric.weights**metric.p, groups)
+
+
+def _shortlist(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """Keep the ``k`` best candidates of each query, and any that come close to the last."""
+    owners, rows, powered = map(np.concatenate, zip(*found))
+    # A single number that sorts by query and then by distance is much faster than two keys.
+    keys = owners + 0.5 * powered / (1 + powered)
+    counts = np.bincount(owners)
+    last = np.sort(keys)[(counts.cumsum() - counts + np.minimum(counts, k) - 1)[owners]]
+    kept = keys <= last + 1e-11 + (last - owners) * (SLACK - 1)
+    return owners[kept], rows[kept], powered[kept]

@@ -1,0 +1,209 @@
+"""The exact k-nearest-neighbour join of two tables, without comparing all pairs.
+
+Space is cut into cells of similar row counts. Every query is first searched in its own cell,
+which bounds the distance to its true neighbours. Only the queries whose ball reaches into other
+cells are sent there in a second pass, and the results are merged.
+
+No task grows with the data. Of equal points only the first k can ever be neighbours, so the rest
+are not shuffled. A cell with too many points is divided into tiles that are all searched, and the
+queries of a busy tile are salted over several tasks.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tripmill.models.base import as_lists, as_matrix
+from tripmill.models.kdtree import SLACK, CellIndex, KdTree, Metric
+from tripmill.operators.joins import salt_hot_keys
+from tripmill.runtime import checkpointed, in_parallel, small_table
+
+CELL_ROWS = 1 << 16
+SEARCHES_PER_TASK = 1 << 16
+MIN_CELLS, MAX_CELLS = 4, 1 << 15
+# Cell borders are drawn on a sample of bounded size. They affect the speed, never the result.
+SAMPLE_PER_CELL, MIN_SAMPLE = 64, 4096
+
+_FOUND_SCHEMA = (
+    "row_id bigint, fold int, label double, metric_no int,"
+    " neighbours array<struct<distance: double, row_id: bigint, label: double>>,"
+    " radius double, other_tiles array<bigint>, point array<double>"
+)
+
+
+@dataclass(frozen=True)
+class Search:
+    """What to look for. ``metrics[fold]`` are the distances under which that fold is searched.
+
+    ``scale`` stretches the dimensions when space is cut. A ``reach`` below 1 skips the cells
+    beyond that share of a query's radius; a neighbour is then at most 1 / reach times too far.
+    """
+
+    k: int
+    metrics: Sequence[Sequence[Metric]]
+    scale: np.ndarray
+    reach: float = 1.0
+    cell_rows: int = CELL_ROWS
+    searches_per_task: int = SEARCHES_PER_TASK
+
+
+@dataclass(frozen=True)
+class _Tiling:
+    """The cells of a tree, each with ``tiles[cell]`` consecutively numbered tiles."""
+
+    tree: KdTree
+    tiles: np.ndarray
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Give each row one ``tile`` of its ``cell``, or -1 if the cell has no points."""
+        table = zip(range(len(self.tiles)), self._first_tiles().tolist(), self.tiles.tolist())
+        cells = small_table(rows.sparkSession, table, "cell long, first_tile long, tiles long")
+        tile = "coalesce(first_tile + pmod(hash(row_id), nullif(tiles, 0)), -1) AS tile"
+        return rows.join(F.broadcast(cells), "cell").selectExpr(*rows.drop("cell").columns, tile)
+
+    def within(self, points: np.ndarray, metric: Metric, radii: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The (point, tile) pairs within each point's radius, ordered by point."""
+        pairs = [(np.empty(0, np.int64),) * 2]
+        pairs += self.tree.leaves_within(points, metric, radii**metric.p * SLACK)
+        owners, cells = map(np.concatenate, zip(*pairs))
+        ranking = np.argsort(owners, kind="stable")
+        owners, cells = owners[ranking], cells[ranking]
+        counts = self.tiles[cells]
+        firsts = self._first_tiles()[cells] - (counts.cumsum() - counts)
+        return owners.repeat(counts), firsts.repeat(counts) + np.arange(counts.sum())
+
+    def _first_tiles(self) -> np.ndarray:
+        return self.tiles.cumsum() - self.tiles
+
+
+def nearest_neighbours(known: DataFrame, n_known: int, queries: DataFrame, search: Search) -> DataFrame:
+    """For every query and metric, its ``k`` nearest ``known`` rows outside its own fold.
+
+    Both tables have ``row_id``, ``fold``, ``label`` and the array ``point``. The result has the
+    query's ``row_id``, ``fold`` and ``label``, ``metric_no``, and ``neighbours``: an array of
+    (``distance``, ``row_id``, ``label``), nearest first, with ties going to the lower ``row_id``.
+    """
+    tree = _cut_space(known, n_known, search)
+
+    @F.arrow_udf("long")
+    def cell_of(points: pa.Array) -> pa.Array:
+        return pa.array(tree.leaf_of(as_matrix(points)))
+
+    copy_no = F.row_number().over(Window.partitionBy("point", "fold").orderBy("row_id"))
+    first_copies = known.withColumn("copy_no", copy_no).where(F.col("copy_no") <= search.k)
+    known, queries = in_parallel(
+        known.sparkSession,
+        lambda: checkpointed(first_copies.drop("copy_no").withColumn("cell", cell_of("point"))),
+        lambda: checkpointed(queries.withColumn("cell", cell_of("point"))),
+    )
+    tiling = _measure_cells(known, tree, search)
+    # Fresh column identities: in cross-validation, both sides stem from one table.
+    known = tiling.assign(known.toDF(*known.columns))
+    at_home = tiling.assign(queries).selectExpr(
+        "*",
+        f"explode(sequence(0, {len(search.metrics[0]) - 1})) AS metric_no",
+        "double('inf') AS radius",
+    )
+    first_pass = checkpointed(_search_tiles(at_home, known, search, tiling, look_further=True))
+    unsettled = first_pass.where("size(other_tiles) > 0")
+    abroad = unsettled.withColumn("tile", F.explode("other_tiles")).select(*at_home.columns)
+    second_pass = _search_tiles(abroad, known, search, tiling, look_further=False)
+
+    keys = ["row_id", "fold", "label", "metric_no"]
+    # The k nearest lie in the k lists that start nearest, so no group collects more than those.
+    best_first = Window.partitionBy(*keys).orderBy(F.expr("neighbours[0]"))
+    merged = (
+        unsettled.unionByName(second_pass)
+        .where("size(neighbours) > 0")
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= search.k)
+        .groupBy(*keys)
+        .agg(F.expr(f"slice(sort_array(flatten(collect_list(neighbours))), 1, {search.k})"))
+    )
+    return first_pass.where("size(other_tiles) = 0").select(*keys, "neighbours").union(merged)
+
+
+def _cut_space(known: DataFrame, n_known: int, search: Search) -> KdTree:
+    n_cells = min(max(math.ceil(n_known / search.cell_rows), MIN_CELLS), MAX_CELLS)
+    share = min(max(n_cells * SAMPLE_PER_CELL, MIN_SAMPLE) / n_known, 1.0)
+    sample = np.unique(as_matrix(known.sample(share, seed=0).select("point").toArrow()[0]), axis=0)
+    leaf_rows = max(math.ceil(len(sample) / n_cells), 4 * search.k)
+    return KdTree(sample, search.scale, leaf_rows, min_rows=search.k)
+
+
+def _measure_cells(known: DataFrame, tree: KdTree, search: Search) -> _Tiling:
+    """Shrink the cells to the boxes of their rows, and divide those that the sample underrated."""
+    corners = (
+        F.expr(f"array({', '.join(f'{end}(point[{no}])' for no in range(len(search.scale)))})")
+        for end in ("min", "max")
+    )
+    cells, sizes, low, high = known.groupBy("cell").agg(F.count("*"), *corners).toArrow().columns
+    tree.refit_boxes(cells.to_numpy(), as_matrix(low), as_matrix(high))
+    tiles = np.zeros(len(tree.child), dtype=np.int64)
+    tiles[cells.to_numpy()] = np.ceil(sizes.to_numpy() / (2 * search.cell_rows))
+    return _Tiling(tree, tiles)
+
+
+def _search_tiles(
+    queries: DataFrame, known: DataFrame, search: Search, tiling: _Tiling, look_further: bool
+) -> DataFrame:
+    def search_tile(asked: pa.Table, points: pa.Table) -> pa.Table:
+        return _search_tile(asked, points, search, tiling if look_further else None)
+
+    # A search costs far more than its bytes suggest, so the tasks must not be merged by size.
+    tasks = 2 * (int(tiling.tiles.sum()) + known.sparkSession.sparkContext.defaultParallelism)
+    keys = ["tile", "salt"]
+    asked, points = (
+        side.repartition(tasks, *keys).groupBy(*keys)
+        for side in salt_hot_keys(queries, known, ["tile"], "row_id", search.searches_per_task)
+    )
+    return asked.cogroup(points).applyInArrow(search_tile, _FOUND_SCHEMA)
+
+
+def _search_tile(asked: pa.Table, known: pa.Table, search: Search, tiling: _Tiling | None) -> pa.Table:
+    """Search one tile. With a ``tiling``, also list the other tiles that each query must visit."""
+    known = known.sort_by("row_id")
+    index = CellIndex(as_matrix(known["point"]), search.scale) if len(known) and len(asked) else None
+    kinds = asked["fold"].to_numpy() * len(search.metrics[0]) + asked["metric_no"].to_numpy()
+    groups = [asked.filter(kinds == kind) for kind in np.unique(kinds)]
+    answer = partial(_answer, known=known, index=index, search=search, tiling=tiling)
+    return pa.concat_tables(map(answer, groups)) if groups else pa.table({})
+
+
+def _answer(
+    asked: pa.Table, known: pa.Table, index: CellIndex | None, search: Search, tiling: _Tiling | None
+) -> pa.Table:
+    """The result rows of queries that share their tile, fold and metric."""
+    tile, fold, metric_no = (asked[name][0].as_py() for name in ("tile", "fold", "metric_no"))
+    metric, points = search.metrics[fold][metric_no], as_matrix(asked["point"])
+    nothing = np.empty(0, np.int64)
+    owners, rows, distances = nothing, nothing, np.empty(0)
+    if index:
+        allowed = known["fold"].to_numpy() != fold
+        radii = asked["radius"].to_numpy()
+        owners, rows, distances = index.nearest(points, metric, search.k, radii, allowed)
+    counts = np.bincount(owners, minlength=len(asked))
+    radii = np.full(len(asked), np.inf)
+    radii[counts == search.k] = distances[counts.cumsum()[counts == search.k] - 1]
+
+    visitors, tiles = tiling.within(points, metric, radii * search.reach) if tiling else (nothing,) * 2
+    visits = np.bincount(visitors[tiles != tile], minlength=len(asked))
+    neighbours = pa.StructArray.from_arrays(
+        [distances, known["row_id"].to_numpy()[rows], known["label"].to_numpy()[rows]],
+        ["distance", "row_id", "label"],
+    )
+    return pa.table(
+        {name: asked[name] for name in ("row_id", "fold", "label", "metric_no")}
+        | {
+            "neighbours": as_lists(neighbours, counts),
+            "radius": radii,
+            "other_tiles": as_lists(tiles[tiles != tile], visits),
+            "point": as_lists(points[visits > 0].ravel(), (visits > 0) * points.shape[1]),
+        }
+    )

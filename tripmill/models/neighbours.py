@@ -1,0 +1,147 @@
+"""Nearest-neighbour regression: a trip takes as long as the most similar known trips."""
+
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from typing import ClassVar
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmill.models.base import FoldErrors, Params
+from tripmill.models.folds import FOLDS
+from tripmill.models.kdtree import Metric
+from tripmill.models.neighbour_join import Search, nearest_neighbours
+from tripmill.models.recipes import DEFAULT_RECIPE, RECIPES, Recipe, Scaling
+from tripmill.models.training_set import TrainingSet
+from tripmill.sources.files import Folder
+
+WEIGHTINGS = ("uniform", "distance")
+
+_KNOWN_SCHEMA = "row_id bigint, fold int, label double, point array<double>"
+
+
+def _points(rows: DataFrame, layout: Recipe, fold: str, label: str) -> DataFrame:
+    """Rows with their filled but unscaled inputs as a ``point``. Scaling is left to the metric."""
+    values = [Scaling(each.column, each.fill_value).sql() for each in layout.scalings]
+    values += [f"double({bit})" for each in layout.encodings for bit in each.indicators_sql()]
+    return rows.selectExpr(
+        "row_id", f"{fold} AS fold", f"{label} AS label", f"array({', '.join(values)}) AS point"
+    )
+
+
+def _metric(layout: Recipe, recipe: Recipe, p: int) -> Metric:
+    """The distance between ``recipe``'s inputs, for points that were laid out by ``layout``."""
+    weights = dict.fromkeys(recipe.features, 1.0)
+    weights |= {(each.column, None): 1 / each.spread for each in recipe.scalings}
+    return Metric(np.array([weights.get(feature, 0.0) for feature in layout.features]), p)
+
+
+def _cutting_scale(layout: Recipe) -> np.ndarray:
+    """Cut between categories first: neighbours rarely cross them, so such borders cost nothing."""
+    scale = _metric(layout, layout, 1).weights
+    scale[len(layout.scalings) :] = 1e12
+    return scale
+
+
+def prediction_sql(k: int, weighting: str) -> str:
+    """The mean label of the first ``k`` of ``neighbours``, plain or weighted by 1 / distance.
+
+    When weighted, neighbours at distance 0 share all the weight.
+    """
+    if weighting not in WEIGHTINGS:
+        raise ValueError(f"the weighting must be one of {WEIGHTINGS}, not {weighting!r}")
+    weights, amounts = [], []
+    for neighbour in (f"get(neighbours, {place})" for place in range(k)):
+        distance = f"{neighbour}.distance"
+        if weighting == "uniform":
+            weights.append(f"int({neighbour} IS NOT NULL)")
+        else:
+            relative = f"coalesce(try_divide(get(neighbours, 0).distance, {distance}), 0)"
+            weights.append(f"if({distance} = 0, 1, {relative})")
+        amounts.append(f"{weights[-1]} * coalesce({neighbour}.label, 0)")
+    return f"try_divide({' + '.join(amounts)}, {' + '.join(weights)})"
+
+
+@dataclass(frozen=True)
+class NeighbourModel:
+    """A recipe and the table of ``known`` training points, which stays distributed."""
+
+    kind: ClassVar[str] = "neighbours"
+    recipe: Recipe
+    known: DataFrame
+    n_known: int
+    k: int = 5
+    weighting: str = "uniform"
+    p: int = 2
+
+    @classmethod
+    def load(cls, folder: Folder) -> "NeighbourModel":
+        saved = folder.read_json("model")
+        known = folder.spark.read.schema(_KNOWN_SCHEMA).parquet((folder / "known").path)
+        return cls(Recipe.from_dict(saved["recipe"]), known, **saved["settings"])
+
+    def save(self, folder: Folder) -> None:
+        self.known.write.parquet((folder / "known").path)
+        settings = {name: getattr(self, name) for name in ("n_known", "k", "weighting", "p")}
+        folder.write_json(
+            "model", {"kind": self.kind, "recipe": asdict(self.recipe), "settings": settings}
+        )
+
+    @property
+    def feature_names(self) -> list[str]:
+        return self.recipe.feature_names
+
+    def neighbours(
+        self, rows: DataFrame, orders: Sequence[int] | None = None, reach: float = 1.0
+    ) -> DataFrame:
+        """``row_id``, ``p`` and ``neighbours`` for each row and each of the Minkowski ``orders``.
+
+        A ``reach`` below 1 trades accuracy for speed; see ``Search``.
+        """
+        orders = list(orders or [self.p])
+        metrics = [[_metric(self.recipe, self.recipe, p) for p in orders]]
+        search = Search(self.k, metrics, _cutting_scale(self.recipe), reach)
+        queries = _points(rows, self.recipe, fold="0", label="0D")
+        return nearest_neighbours(self.known, self.n_known, queries, search).select(
+            "row_id", F.lit(orders)[F.col("metric_no")].alias("p"), "neighbours"
+        )
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        prediction = f"{prediction_sql(self.k, self.weighting)} AS prediction"
+        return rows.join(self.neighbours(rows).selectExpr("row_id", prediction), "row_id")
+
+
+def fit_neighbours(training: TrainingSet, recipe: str, **params) -> NeighbourModel:
+    fitted = training.whole.recipe(recipe)
+    known = _points(training.rows, fitted, fold="-1", label=training.inputs.label)
+    return NeighbourModel(fitted, known, training.size, **params)
+
+
+def neighbour_fold_errors(training: TrainingSet, grid: Sequence[Params]) -> FoldErrors:
+    """Cross-validate every recipe and grid point with a single neighbour join.
+
+    The recipes of all folds differ only in how they weigh the dimensions, so they share one
+    partitioning, and the neighbours for the largest k begin with those for every smaller one.
+    """
+    variants = [(recipe, p) for recipe in RECIPES for p in sorted({each["p"] for each in grid})]
+    folds = training.without_fold
+    layout = training.whole.recipe(DEFAULT_RECIPE)
+    metrics = [[_metric(layout, others.recipe(name), p) for name, p in variants] for others in folds]
+    search = Search(max(each["k"] for each in grid), metrics, _cutting_scale(layout))
+    points = _points(training.rows, layout, training.fold, training.inputs.label)
+    means = list(dict.fromkeys((each["k"], each["weighting"]) for each in grid))
+    rows = (
+        nearest_neighbours(points, training.size, points, search)
+        .groupBy("fold", "metric_no")
+        .agg(*(F.expr(f"avg(abs({prediction_sql(*mean)} - label))") for mean in means))
+        .collect()
+    )
+    errors = {(fold, *variants[no]): dict(zip(means, maes, strict=True)) for fold, no, *maes in rows}
+    return {
+        (recipe, place): [
+            errors[fold, recipe, each["p"]][each["k"], each["weighting"]] for fold in range(FOLDS)
+        ]
+        for recipe in RECIPES
+        for place, each in enumerate(grid)
+    }

@@ -1,0 +1,200 @@
+"""A regression tree as arrays, and the step that finishes a branch inside one task.
+
+Points hold the numeric inputs first, then for each categorical input the number of its set
+indicator. Splitting off one such number is the same as splitting on that indicator.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+LEAF = -1
+# A split must lower the sum of squared errors by more than rounding noise could.
+MIN_GAIN = 1e-13
+# When only two categories are left, either indicator gives the same split. This picks the later.
+LATER_CATEGORY_BONUS = 1e-9
+
+
+class Tree(NamedTuple):
+    """One entry per node, the root first. A point goes right if ``above < input <= up_to``."""
+
+    feature: np.ndarray
+    above: np.ndarray
+    up_to: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    weight: np.ndarray
+    depth: np.ndarray
+
+    @classmethod
+    def leaves(cls, value: np.ndarray, weight: np.ndarray, depth: np.ndarray) -> "Tree":
+        feature, left, right = np.full((3, len(value)), LEAF, dtype=np.int32)
+        above, up_to = np.full((2, len(value)), np.inf, dtype=np.float32)
+        return cls(feature, above, up_to, left, right, value, weight, depth.astype(np.int32))
+
+    @classmethod
+    def stacked(cls, parts: Sequence["Tree"]) -> "Tree":
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def descend(self, points: np.ndarray, halt: np.ndarray | None = None) -> np.ndarray:
+        """The node at which each point ends: a leaf, or the first node marked in ``halt``."""
+        inner = self.feature != LEAF if halt is None else (self.feature != LEAF) & ~halt
+        nodes = np.zeros(len(points), dtype=np.int64)
+        moving = np.flatnonzero(inner[nodes])
+        while len(moving):
+            at = nodes[moving]
+            inputs = points[moving, self.feature[at]]
+            goes_right = (inputs > self.above[at]) & (inputs <= self.up_to[at])
+            nodes[moving] = at = np.where(goes_right, self.right[at], self.left[at])
+            moving = moving[inner[at]]
+        return nodes
+
+    def graft(self, nodes: np.ndarray, branches: "Tree") -> "Tree":
+        """Replace ``nodes`` by the roots of ``branches``, which are its first entries."""
+        size = len(self.value)
+        shifted = branches._replace(left=branches.left + size, right=branches.right + size)
+        grafted = Tree.stacked([self, shifted])
+        for column in grafted:
+            column[nodes] = column[size : size + len(nodes)]
+        return grafted
+
+    def paths(self) -> np.ndarray:
+        """The way to each node as text, with L for left and R for right."""
+        paths = np.full(len(self.value), "", dtype=object)
+        level = np.zeros(1, dtype=np.int64)
+        while len(level := level[self.feature[level] != LEAF]):
+            paths[self.left[level]], paths[self.right[level]] = paths[level] + "L", paths[level] + "R"
+            level = np.concatenate([self.left[level], self.right[level]])
+        return paths
+
+
+class Limits(NamedTuple):
+    """``no_indicator`` names, per categorical input, the number that cannot be split off."""
+
+    max_depth: int
+    min_leaf: int
+    no_indicator: Sequence[int]
+
+
+def sorted_rows(columns: np.ndarray, n_numeric: int) -> list[np.ndarray]:
+    """The row numbers in the order of each numeric input. All trees on these rows share them."""
+    return [np.argsort(column, kind="stable") for column in columns[: max(n_numeric, 1)]]
+
+
+def grow(
+    columns: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    orders: list[np.ndarray],
+    sizes: np.ndarray,
+    depths: np.ndarray,
+    limits: Limits,
+) -> Tree:
+    """Grow branches by exact greedy splits, all nodes of a level at once.
+
+    The roots hold ``sizes`` rows and stand at ``depths``. Each of ``orders`` lists the rows with
+    a weight root by root, sorted by its numeric input, and stays so as the roots are split.
+    """
+    n_numeric = len(columns) - len(limits.no_indicator)
+    levels, n_nodes = [], 0
+    # The weight and the weighted residual travel as one complex number, halving the passes.
+    loads = np.zeros(len(labels), dtype=np.complex128)
+    goes_right = np.zeros(len(labels), dtype=np.int8)
+    while len(sizes):
+        rows, starts = orders[0], sizes.cumsum() - sizes
+        node_of = np.arange(len(sizes)).repeat(sizes)
+        weight, label = weights.take(rows), labels.take(rows)
+        totals = np.add.reduceat(weight, starts)
+        level = Tree.leaves(np.add.reduceat(weight * label, starts) / totals, totals, depths)
+        residual = weight * (label - level.value.take(node_of))
+        loads[rows] = weight + 1j * residual
+
+        best = np.where(depths < limits.max_depth, MIN_GAIN / totals, np.inf)
+        ends = totals.cumsum()
+        before, after = (ends - totals).take(node_of), ends.take(node_of)
+        for feature, column in enumerate(columns):
+            if feature < n_numeric:
+                order = orders[feature]
+                gain, above, up_to = _best_threshold(
+                    column.take(order), loads.take(order), before, after, starts, node_of, limits
+                )
+            else:
+                barred = limits.no_indicator[feature - n_numeric]
+                gain, above, up_to = _best_category(
+                    column.take(rows), weight, residual, totals, node_of, barred, limits
+                )
+            better = np.flatnonzero(gain > best)
+            best[better], level.feature[better] = gain[better], feature
+            level.above[better], level.up_to[better] = above[better], up_to[better]
+
+        split = np.flatnonzero(level.feature != LEAF)
+        n_nodes += len(sizes)
+        level.left[split] = n_nodes + np.arange(len(split))
+        level.right[split] = level.left[split] + len(split)
+        levels.append(level)
+
+        features = level.feature.take(node_of)
+        inputs = columns[features, rows]
+        right = (inputs > level.above.take(node_of)) & (inputs <= level.up_to.take(node_of))
+        goes_right[rows] = np.where(features == LEAF, np.int8(LEAF), right)
+        right_sizes = np.add.reduceat(right, starts, dtype=np.int64)[split]
+        sizes = np.concatenate([sizes[split] - right_sizes, right_sizes])
+        depths = np.tile(depths[split] + 1, 2)
+        orders = [_lefts_then_rights(order, goes_right.take(order)) for order in orders]
+    return Tree.stacked(levels)
+
+
+def _lefts_then_rights(order: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    return order.take(np.concatenate([np.flatnonzero(sides == 0), np.flatnonzero(sides == 1)]))
+
+
+def _gains(residual: np.ndarray, one_side: np.ndarray, other: np.ndarray, min_leaf: int) -> np.ndarray:
+    """The drop in squared error over the node's weight, from one side's sum of residuals."""
+    return residual * residual / np.maximum(one_side * other, 1) * (np.minimum(one_side, other) >= min_leaf)
+
+
+def _best_threshold(
+    values: np.ndarray,
+    loads: np.ndarray,
+    before: np.ndarray,
+    after: np.ndarray,
+    starts: np.ndarray,
+    node_of: np.ndarray,
+    limits: Limits,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    # Residuals sum to zero within a node, so their running sum restarts by itself.
+    running = loads.cumsum()
+    gains = _gains(running.imag, running.real - before, after - running.real, limits.min_leaf)
+    gains[:-1] *= values[:-1] < values[1:]
+    best = np.maximum.reduceat(gains, starts)
+    winners = np.flatnonzero(gains == best.take(node_of))
+    at = starts.copy()
+    at[node_of[winners]] = winners
+    low, high = values[at], values.take(at + 1, mode="clip")
+    middle = low + (high - low) / 2
+    return best, np.where(middle < high, middle, low), np.full(len(best), np.inf)
+
+
+def _best_category(
+    values: np.ndarray,
+    weight: np.ndarray,
+    residual: np.ndarray,
+    totals: np.ndarray,
+    node_of: np.ndarray,
+    barred: int,
+    limits: Limits,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    codes = values.astype(np.int64)
+    shape = (max(codes.max(), barred) + 1, len(totals))
+    cells = codes * len(totals) + node_of
+    inside, residuals = (
+        np.bincount(cells, amounts, shape[0] * shape[1]).reshape(shape)
+        for amounts in (weight, residual)
+    )
+    gains = _gains(residuals, inside, totals - inside, limits.min_leaf)
+    gains *= 1 + LATER_CATEGORY_BONUS * np.arange(shape[0])[:, None]
+    gains[barred] = 0
+    code = gains.argmax(axis=0)
+    return gains.max(axis=0), code - 0.5, code + 0.5

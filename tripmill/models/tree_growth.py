@@ -1,0 +1,374 @@
+"""Growing many trees at once on rows that no single task could hold.
+
+The *crown* of each tree is grown level by level from histograms that Spark sums over all rows.
+As soon as a node is small enough for one task, it is left open; at the end its rows are shuffled
+together and the whole *branch* is finished with exact splits. This follows PLANET (Panda et al.,
+VLDB 2009). MLlib keeps every node in the application's memory instead, which trees without a
+depth limit outgrow.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tripmill.models.base import as_matrix
+from tripmill.models.recipes import Recipe
+from tripmill.models.training_set import TrainingSet
+from tripmill.models.tree import LATER_CATEGORY_BONUS, LEAF, Limits, Tree, grow, sorted_rows
+from tripmill.runtime import checkpointed
+
+# A node with at most this many distinct rows is finished by one task.
+BRANCH_ROWS = 1 << 18
+BLOCK_ROWS = 1 << 14
+BLOCKS_PER_TASK = 64
+BINS = 128
+# Trees that share a branch also share its shuffle and sorting, this many at a time.
+BUNDLE_TREES = 5
+MAX_CROWN_NODES = 1 << 24
+MAX_TASKS = 1 << 16
+# In a crown, a split must lower the mean squared error by more than rounding noise could.
+MIN_CROWN_GAIN = 1e-20
+NO_FOLD = -1
+
+
+@dataclass(frozen=True)
+class Seedling:
+    """A tree to grow: number ``tree_no`` of ensemble ``ensemble_no``, without fold ``held_out``."""
+
+    ensemble_no: int
+    tree_no: int
+    limits: Limits
+    bootstrap: bool
+    held_out: int = NO_FOLD
+
+    def weights(self, rows: np.ndarray, block_no: int, seed: int) -> np.ndarray:
+        """How often each row of a block is in the tree's sample.
+
+        Blocks are random parts of the rows, and each is resampled to its own size. The draw depends
+        only on the seed, the tree and the block, so every pass and every retry sees the same one.
+        """
+        copies = np.where(rows["fold"] == self.held_out, 0, rows["copies"])
+        if self.bootstrap and (size := copies.sum()):
+            present = np.flatnonzero(copies)
+            random = np.random.default_rng([seed, self.tree_no, block_no])
+            copies[present] = random.multinomial(size, copies[present] / size)
+        return copies.astype(np.float64)
+
+
+@dataclass(frozen=True)
+class Crown:
+    """The top of a tree, and how many distinct rows reach each of its nodes."""
+
+    tree: Tree
+    rows: np.ndarray
+
+    def unfinished(self, limits: Limits) -> np.ndarray:
+        return (self.tree.feature == LEAF) & (self.tree.depth < limits.max_depth)
+
+
+@dataclass(frozen=True)
+class Branch:
+    """The rows below one open crown node, as a task sees them."""
+
+    node: int
+    rows: np.ndarray
+    n_numeric: int
+
+    @cached_property
+    def columns(self) -> np.ndarray:
+        return np.ascontiguousarray(self.rows["point"].T)
+
+    @cached_property
+    def _orders(self) -> list[np.ndarray]:
+        return sorted_rows(self.columns, self.n_numeric)
+
+    def grow(
+        self, member: int, limits: Limits, depths: np.ndarray, root_of: np.ndarray | None = None
+    ) -> Tree:
+        """Grow on the sample of one ``member`` of the bundle: from one root, or from ``root_of``
+        each row, where -1 leaves the row out."""
+        weights = self.rows["weights"][:, member].astype(np.float64)
+        taken = weights > 0 if root_of is None else (weights > 0) & (root_of >= 0)
+        orders = [order[taken[order]] for order in self._orders]
+        sizes = np.array([len(orders[0])])
+        if root_of is not None:
+            orders = [order[np.argsort(root_of[order], kind="stable")] for order in orders]
+            sizes = np.bincount(root_of[taken])
+        labels = np.ascontiguousarray(self.rows["label"])
+        return grow(self.columns, labels, weights, orders, sizes, depths, limits)
+
+
+def point_sql(recipe: Recipe) -> str:
+    """The inputs of a tree: the scaled numbers, then the number of each category."""
+    values = [each.sql() for each in recipe.scalings]
+    values += [each.position_sql() for each in recipe.encodings]
+    return f"array({', '.join(f'float({value})' for value in values)})"
+
+
+def _unpacked(packed: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), layout)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], layout: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for block_no, packed in zip(batch["block_no"], batch["packed"], strict=True):
+            yield block_no.as_py(), np.frombuffer(packed.as_buffer(), layout)
+
+
+class Nursery:
+    """The distinct rows of a training set, packed into blocks that tasks read without decoding."""
+
+    def __init__(
+        self, training: TrainingSet, recipe: Recipe, fold: str = "0", branch_rows: int = BRANCH_ROWS
+    ):
+        self._training = training
+        self._recipe = recipe
+        self._branch_rows = branch_rows
+        width = len(recipe.scalings) + len(recipe.encodings)
+        self._layout = layout = np.dtype(
+            [("point", "f4", (width,)), ("label", "f8"), ("copies", "i8"), ("fold", "i4")]
+        )
+
+        def pack(key: tuple, distinct: pa.Table) -> pa.Table:
+            distinct = distinct.sort_by("first_row_id")
+            rows = np.empty(len(distinct), layout)
+            rows["point"] = as_matrix(distinct["point"])
+            for name in layout.names[1:]:
+                rows[name] = distinct[name].to_numpy()
+            return pa.table({"block_no": [key[1].as_py()], "packed": [rows.tobytes()]})
+
+        n_blocks = math.ceil(training.size / BLOCK_ROWS)
+        cores = training.spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(n_blocks / BLOCKS_PER_TASK), min(n_blocks, cores))
+        inputs = training.inputs
+        distinct = (
+            training.rows.groupBy(*inputs.columns, F.expr(f"{fold} AS fold"))
+            .agg(F.expr("count(*) AS copies"), F.expr("min(row_id) AS first_row_id"))
+            .selectExpr(
+                f"{point_sql(recipe)} AS point",
+                f"{inputs.label} AS label",
+                "copies",
+                "fold",
+                "first_row_id",
+                f"pmod(xxhash64(first_row_id), {n_blocks}) AS block_no",
+            )
+            .withColumn("task", F.expr(f"int(block_no % {tasks})"))
+        )
+        self._blocks = checkpointed(
+            distinct.repartitionById(tasks, "task")
+            .groupBy("task", "block_no")
+            .applyInArrow(pack, "block_no long, packed binary")
+        )
+
+    def grow_crowns(self, seedlings: Sequence[Seedling]) -> list[Crown]:
+        """Split the nodes that are too large for a task, one scan per level for all trees.
+
+        A large node that no bin edge or category can split stays a leaf.
+        """
+        root = Tree.leaves(np.zeros(1), np.zeros(1), np.zeros(1))
+        crowns = [Crown(root, np.array([self._training.size]))] * len(seedlings)
+        for depth in range(max(seedling.limits.max_depth for seedling in seedlings)):
+            large = [
+                crown.unfinished(seedling.limits)
+                & (crown.tree.depth == depth)
+                & (crown.rows > self._branch_rows)
+                for seedling, crown in zip(seedlings, crowns, strict=True)
+            ]
+            if not any(nodes.any() for nodes in large):
+                break
+            if sum(len(nodes) + 2 * nodes.sum() for nodes in large) > MAX_CROWN_NODES:
+                raise ValueError("the trees outgrow memory: limit their depth or their number")
+            splits = self._best_splits(self._histograms(seedlings, crowns, large), seedlings)
+            for index, own in splits.toArrow().to_pandas().groupby("seedling"):
+                crowns[index] = self._extended(crowns[index], own.sort_values("node"), depth)
+        return crowns
+
+    @cached_property
+    def _edges(self) -> list[np.ndarray]:
+        """For each numeric input, thresholds that cut the rows into bins of similar size."""
+        scaled = self._training.rows.selectExpr(
+            *(f"{each.sql()} AS input{no}" for no, each in enumerate(self._recipe.scalings))
+        )
+        shares = [edge / BINS for edge in range(1, BINS)]
+        found = scaled.approxQuantile(scaled.columns, shares, 1 / (8 * BINS))
+        return [np.unique(np.array(edges, dtype=np.float32)) for edges in found]
+
+    def _histograms(
+        self, seedlings: Sequence[Seedling], crowns: list[Crown], large: list[np.ndarray]
+    ) -> DataFrame:
+        """Per tree, large node, input and bin: its rows, their weight and their weighted labels."""
+        layout, edges, seed, crowns = self._layout, self._edges, self._training.seed, list(crowns)
+        n_bins = max([BINS, *(len(each.categories) + 1 for each in self._recipe.encodings)])
+
+        def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = list(_blocks(batches, layout))
+            if not blocks:
+                return
+            rows = np.concatenate([block for _, block in blocks])
+            points, labels = np.ascontiguousarray(rows["point"]), rows["label"].copy()
+            bins = [np.searchsorted(cuts, column) for cuts, column in zip(edges, points.T)]
+            bins += [column.astype(np.int64) for column in points.T[len(edges) :]]
+            for index in np.flatnonzero([nodes.any() for nodes in large]):
+                reached = crowns[index].tree.descend(points)
+                chosen = np.flatnonzero(large[index][reached])
+                nodes = np.flatnonzero(np.bincount(reached[chosen]))
+                first_cells = np.searchsorted(nodes, reached[chosen]) * n_bins
+                drawn = [seedlings[index].weights(block, no, seed) for no, block in blocks]
+                weights = np.concatenate(drawn)[chosen]
+                amounts = {"rows": None, "weight": weights, "total": weights * labels[chosen]}
+                for feature, bin_of in enumerate(bins):
+                    cells = first_cells + bin_of[chosen]
+                    sums = {name: np.bincount(cells, amount) for name, amount in amounts.items()}
+                    used = np.flatnonzero(sums["rows"])
+                    if len(used):
+                        yield pa.record_batch(
+                            {
+                                "seedling": np.full(len(used), index),
+                                "node": nodes[used // n_bins],
+                                "feature": np.full(len(used), feature),
+                                "bin": used % n_bins,
+                            }
+                            | {name: values[used] for name, values in sums.items()}
+                        )
+
+        schema = "seedling long, node long, feature long, bin long, rows long, weight double, total double"
+        return (
+            self._blocks.mapInArrow(histograms, schema)
+            .groupBy("seedling", "node", "feature", "bin")
+            .agg(*(F.sum(name).alias(name) for name in ("rows", "weight", "total")))
+        )
+
+    def _best_splits(self, histograms: DataFrame, seedlings: Sequence[Seedling]) -> DataFrame:
+        """Per node, the bin edge or category that lowers the squared error most."""
+        bins = Window.partitionBy("seedling", "node", "feature").orderBy("bin")
+        whole = bins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        numeric = F.col("feature") < len(self._recipe.scalings)
+        sides = {}
+        for name in ("rows", "weight", "total"):
+            rest = F.sum(name).over(whole) - F.col(name)
+            sides[f"left_{name}"] = F.when(numeric, F.sum(name).over(bins)).otherwise(rest)
+            sides[f"right_{name}"] = F.sum(name).over(whole) - sides[f"left_{name}"]
+        gain = F.expr(
+            "pow(try_divide(left_total, left_weight) - try_divide(right_total, right_weight), 2)"
+            " * try_divide(left_weight * right_weight, pow(left_weight + right_weight, 2))"
+        )
+        bonus = F.when(numeric, 1).otherwise(1 + LATER_CATEGORY_BONUS * F.col("bin"))
+        min_leaf = f"array({', '.join(str(each.limits.min_leaf) for each in seedlings)})[seedling]"
+        return (
+            histograms.withColumns(sides)
+            .withColumn("gain", gain * bonus)
+            .where(f"least(left_weight, right_weight) >= {min_leaf} AND gain > {MIN_CROWN_GAIN}")
+            .groupBy("seedling", "node")
+            .agg(F.max(F.struct("gain", "feature", "bin", *sides)).alias("best"))
+            .select("seedling", "node", "best.*")
+        )
+
+    def _extended(self, crown: Crown, splits, depth: int) -> Crown:
+        """``crown`` with two new leaves below every node in ``splits``."""
+        rows, weight, total = (
+            np.concatenate([splits[f"left_{name}"], splits[f"right_{name}"]])
+            for name in ("rows", "weight", "total")
+        )
+        children = Tree.leaves(total / weight, weight, np.full(len(weight), depth + 1))
+        tree, nodes = Tree.stacked([crown.tree, children]), splits.node.to_numpy()
+        tree.left[nodes] = len(crown.rows) + np.arange(len(nodes))
+        tree.right[nodes] = tree.left[nodes] + len(nodes)
+        tree.feature[nodes] = splits.feature
+        tree.weight[nodes] = splits.left_weight + splits.right_weight
+        tree.value[nodes] = (splits.left_total + splits.right_total) / tree.weight[nodes]
+        for node, feature, bin_no in zip(nodes, splits.feature, splits.bin, strict=True):
+            if feature < len(self._edges):
+                tree.above[node] = self._edges[feature][bin_no]
+            else:
+                tree.above[node], tree.up_to[node] = bin_no - 0.5, bin_no + 0.5
+        return Crown(tree, np.concatenate([crown.rows, rows]))
+
+    def finish(
+        self,
+        seedlings: Sequence[Seedling],
+        crowns: Sequence[Crown],
+        harvest: Callable[[list[int], Branch], pa.Table],
+        schema: str,
+        stops: Sequence[int] = (),
+    ) -> DataFrame:
+        """Shuffle the rows of every open node to a task, and return what ``harvest`` makes of them.
+
+        ``harvest`` gets the positions of the seedlings in a bundle and their shared ``Branch``. No
+        bundle spans one of the tree numbers in ``stops``. Held-out rows come along, with a ``key``
+        above 0; those that end in the crown arrive as branches with a negative node.
+        """
+        whole_in_task = self._training.size <= self._branch_rows
+        bundles = _bundles(seedlings, BUNDLE_TREES if whole_in_task else 1, stops)
+        open_nodes = [
+            crowns[first].unfinished(seedlings[first].limits) & (crowns[first].rows <= self._branch_rows)
+            for first, *_ in bundles
+        ]
+        first_tasks = np.cumsum([0, *(nodes.sum() for nodes in open_nodes)])
+        cores = self._training.spark.sparkContext.defaultParallelism
+        tasks = int(min(max(first_tasks[-1], cores), MAX_TASKS))
+        layout, seed, n_numeric = self._layout, self._training.seed, len(self._recipe.scalings)
+
+        def shipped(bundle: list[int]) -> np.dtype:
+            return np.dtype([*layout.descr[:3], ("key", "i8"), ("weights", "f4", (len(bundle),))])
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block_no, block in _blocks(batches, layout):
+                keys = (block_no << 24) + 1 + np.arange(len(block))
+                for bundle_no, bundle in enumerate(bundles):
+                    rows = np.empty(len(block), shipped(bundle))
+                    for name in layout.names[:3]:
+                        rows[name] = block[name]
+                    rows["key"] = keys * (block["fold"] == seedlings[bundle[0]].held_out)
+                    for member, index in enumerate(bundle):
+                        rows["weights"][:, member] = seedlings[index].weights(block, block_no, seed)
+                    nodes = crowns[bundle[0]].tree.descend(block["point"])
+                    is_open = open_nodes[bundle_no][nodes]
+                    needed = np.flatnonzero((rows["key"] > 0) | is_open & rows["weights"].any(axis=1))
+                    targets = np.where(is_open, nodes, -1 - block_no)[needed]
+                    ranking = np.argsort(targets, kind="stable")
+                    branches, counts = np.unique(targets, return_counts=True)
+                    ordinals = np.searchsorted(np.flatnonzero(open_nodes[bundle_no]), branches)
+                    task = first_tasks[bundle_no] + np.where(branches < 0, block_no, ordinals)
+                    yield pa.record_batch(
+                        {
+                            "task": (task % tasks).astype(np.int32),
+                            "bundle_no": np.full(len(branches), bundle_no),
+                            "node": branches,
+                            "block_no": np.full(len(branches), block_no),
+                            "packed": _packed_runs(rows.take(needed[ranking]), counts),
+                        }
+                    )
+
+        def finish_branch(key: tuple, pieces: pa.Table) -> pa.Table:
+            bundle = bundles[key[1].as_py()]
+            rows = _unpacked(pieces.sort_by("block_no")["packed"], shipped(bundle))
+            return harvest(bundle, Branch(key[2].as_py(), rows, n_numeric))
+
+        return (
+            self._blocks.mapInArrow(route, "task int, bundle_no long, node long, block_no long, packed binary")
+            .repartitionById(tasks, "task")
+            .groupBy("task", "bundle_no", "node")
+            .applyInArrow(finish_branch, schema)
+        )
+
+
+def _bundles(seedlings: Sequence[Seedling], size: int, stops: Sequence[int]) -> list[list[int]]:
+    def kind(index: int) -> tuple[int, int, int]:
+        tree_no = seedlings[index].tree_no
+        return seedlings[index].ensemble_no, sum(tree_no >= stop for stop in stops), tree_no // size
+
+    return [list(members) for _, members in groupby(range(len(seedlings)), kind)]
+
+
+def _packed_runs(rows: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``rows`` as binary values, without copying them one by one."""
+    offsets = (np.append(0, counts.cumsum()) * rows.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
