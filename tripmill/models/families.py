@@ -7,7 +7,6 @@ from itertools import product
 
 from tripmill.errors import Refused
 from tripmill.models.base import FoldErrors, Model, Params
-from tripmill.models.forest import ForestModel, fit_forest, forest_fold_errors
 from tripmill.models.linear import (
     LinearModel,
     Solver,
@@ -17,13 +16,15 @@ from tripmill.models.linear import (
     linear_fold_errors,
     ridge,
 )
-from tripmill.models.neighbours import (
+from tripmill.models.neighbours.model import (
     WEIGHTINGS,
     NeighbourModel,
     fit_neighbours,
     neighbour_fold_errors,
 )
 from tripmill.models.training_set import TrainingSet
+from tripmill.models.trees.forest import ForestModel, fit_forest
+from tripmill.models.trees.validation import forest_fold_errors
 from tripmill.sources.files import Folder
 
 

@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.models.base import as_lists, as_matrix
-from tripmill.models.kdtree import SLACK, CellIndex, KdTree, Metric
+from tripmill.models.neighbours.kdtree import SLACK, CellIndex, KdTree, Metric
 from tripmill.operators.joins import salt_hot_keys
 from tripmill.runtime import checkpointed, in_parallel, small_table
 
 CELL_ROWS = 1 << 16
-SEARCHES_PER_TASK = 1 << 16
+SEARCHES_PER_TASK = 1 << 15
 MIN_CELLS, MAX_CELLS = 4, 1 << 15
 # Cell borders are drawn on a sample of bounded size. They affect the speed, never the result.
 SAMPLE_PER_CELL, MIN_SAMPLE = 64, 4096
@@ -95,7 +95,10 @@ def nearest_neighbours(known: DataFrame, n_known: int, queries: DataFrame, searc
     def cell_of(points: pa.Array) -> pa.Array:
         return pa.array(tree.leaf_of(as_matrix(points)))
 
-    copy_no = F.row_number().over(Window.partitionBy("point", "fold").orderBy("row_id"))
+    # Sorting by a hash first spares almost all comparisons of whole points.
+    coordinates = (F.expr(f"point[{no}]") for no in range(len(search.scale)))
+    copies = Window.partitionBy(F.xxhash64("point"), "fold", *coordinates)
+    copy_no = F.row_number().over(copies.orderBy("row_id"))
     first_copies = known.withColumn("copy_no", copy_no).where(F.col("copy_no") <= search.k)
     known, queries = in_parallel(
         known.sparkSession,
@@ -157,7 +160,7 @@ def _search_tiles(
         return _search_tile(asked, points, search, tiling if look_further else None)
 
     # A search costs far more than its bytes suggest, so the tasks must not be merged by size.
-    tasks = 2 * (int(tiling.tiles.sum()) + known.sparkSession.sparkContext.defaultParallelism)
+    tasks = 4 * (int(tiling.tiles.sum()) + known.sparkSession.sparkContext.defaultParallelism)
     keys = ["tile", "salt"]
     asked, points = (
         side.repartition(tasks, *keys).groupBy(*keys)

@@ -142,9 +142,12 @@ class CellIndex:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         n_found = 0
         for owners, leaves in self._tree.leaves_within(reduced, inside, limits):
-            powered = _to_each(self._leaf_points[leaves], reduced[owners], inside)
-            pairs, slots = np.nonzero((powered <= limits[owners, None]) & usable[leaves])
-            found.append((owners[pairs], self._leaf_rows[leaves[pairs], slots], powered[pairs, slots]))
+            groups = self._leaf_points.take(leaves, axis=0)
+            powered = _to_each(groups, reduced.take(owners, axis=0), inside)
+            near = np.flatnonzero((powered <= limits[owners, None]) & usable.take(leaves, axis=0))
+            pairs = near // LEAF_ROWS
+            rows = self._leaf_rows.take((leaves.take(pairs) - pairs) * LEAF_ROWS + near)
+            found.append((owners.take(pairs), rows, powered.take(near)))
             n_found += len(pairs)
             if n_found > MAX_CANDIDATES:
                 found, n_found = [_shortlist(found, k)], 0
@@ -176,8 +179,9 @@ class CellIndex:
 def _to_each(groups: np.ndarray, queries: np.ndarray, metric: Metric) -> np.ndarray:
     """Powered distances from each query to its group of points; ``groups`` is overwritten."""
     groups -= queries[:, :, None]
-    np.abs(groups, out=groups)
-    if metric.p != 1:
+    if metric.p % 2:
+        np.abs(groups, out=groups)
+    if metric.p > 1:
         groups **= metric.p
     return np.einsum("d,qdr->qr", metric.weights**metric.p, groups)
 

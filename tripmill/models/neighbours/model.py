@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tripmill.models.base import FoldErrors, Params
 from tripmill.models.folds import FOLDS
-from tripmill.models.kdtree import Metric
-from tripmill.models.neighbour_join import Search, nearest_neighbours
+from tripmill.models.neighbours.join import Search, nearest_neighbours
+from tripmill.models.neighbours.kdtree import Metric
 from tripmill.models.recipes import DEFAULT_RECIPE, RECIPES, Recipe, Scaling
 from tripmill.models.training_set import TrainingSet
 from tripmill.sources.files import Folder

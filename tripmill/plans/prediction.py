@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmill.models.base import Model, error_metrics
 from tripmill.models.families import FAMILIES, load_model
-from tripmill.models.neighbours import WEIGHTINGS, prediction_sql
+from tripmill.models.neighbours.model import WEIGHTINGS, prediction_sql
 from tripmill.models.recipes import BASE_INPUTS, DEFAULT_RECIPE, ENGINEERED_INPUTS, Inputs
 from tripmill.models.registry import predict_with_record
 from tripmill.models.training_set import TrainingSet

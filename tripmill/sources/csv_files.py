@@ -51,13 +51,13 @@ def _typed(column: str) -> Column:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: its ``header_no``, the column ``names`` and ``n_records``."""
+    filled_no = "if(line_text != '', line_no, NULL)"
     return (
-        lines.where("line_text != ''")
-        .groupBy("file_path")
+        lines.groupBy("file_path")
         .agg(
-            F.expr("min(line_no) AS header_no"),
-            F.expr("min_by(line_text, line_no) AS line_text"),
-            F.expr("count(*) - 1 AS n_records"),
+            F.expr(f"min({filled_no}) AS header_no"),
+            F.expr(f"min_by(line_text, {filled_no}) AS line_text"),
+            F.expr(f"greatest(count({filled_no}) - 1, 0) AS n_records"),
         )
         .select("file_path", "header_no", "n_records", _fields().alias("names"))
     )
