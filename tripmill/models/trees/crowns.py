@@ -97,7 +97,7 @@ def _histograms(
                 cells = first_cells + bin_of.take(chosen)
                 sums = [np.bincount(cells, amount) for amount in amounts]
                 used = np.flatnonzero(sums[0])
-                keys = np.broadcast_arrays(index, feature, nodes[used // n_bins], used % n_bins)
+                keys = np.broadcast_arrays(index, nodes[used // n_bins], feature, used % n_bins)
                 columns = [*map(np.array, keys), *(values[used] for values in sums)]
                 yield pa.record_batch(columns, [*_BIN_KEYS, *_SUMS])
 
