@@ -12,7 +12,7 @@ from tripmill.config import DEFAULT_RULES, DEFAULT_SEED, TripRules
 from tripmill.errors import Refused
 from tripmill.models.families import FAMILIES
 from tripmill.models.recipes import ENGINEERED_INPUTS
-from tripmill.models.registry import TrainingRun
+from tripmill.models.runs import TrainingRun
 from tripmill.sources.formats import FORMATS
 from tripmill.workspace import Workspace
 

@@ -4,25 +4,22 @@ Commands share nothing but their workspace. Given the id of a run that has finis
 returns that run's result without repeating it, so a stopped sequence can be started again.
 """
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmill.errors import Refused
 from tripmill.models.base import error_metrics
-from tripmill.models.families import family_named, warm_start_grid
-from tripmill.models.folds import FOLDS
+from tripmill.models.families import family_named
 from tripmill.models.recipes import BASE_INPUTS, Inputs
-from tripmill.models.registry import TrainingRun
-from tripmill.models.search import draw_family, search_grid, suitable_families
-from tripmill.models.training_set import TrainingSet
+from tripmill.models.runs import TrainingRun, fit_best_model
 from tripmill.models.versions import LATEST
-from tripmill.operators.quality import profile_dataset
+from tripmill.operators.inspection import Inspection, inspect_trips
 from tripmill.operators.summary import Roles, summary_statistics
-from tripmill.reports import Inspection, add_report, inspect_trips
+from tripmill.reports import add_report
 from tripmill.runtime import in_parallel, small_table, utc_now
-from tripmill.schema import TRIP_CODES, TRIP_COLUMNS, TRIP_SCHEMA
+from tripmill.schema import TRIP_CODES, TRIP_SCHEMA
 from tripmill.sources.formats import FORMATS, open_path, read_trips
 from tripmill.sources.loader import batch_log, serve_landed, serve_requests
 from tripmill.sources.tables import SCHEMAS
@@ -91,12 +88,11 @@ def train(
     warm_start: bool = False,
     inputs: Inputs = BASE_INPUTS,
     run_id: str | None = None,
-    inspection: Inspection | None = None,
 ) -> TrainingRun:
     """Train on a range of the store, and publish the model as the latest and as its family's.
 
     Without a ``family``, one that suits the raw rows is drawn. A ``warm_start`` searches forests
-    from the size of the newest one upwards. A caller that has inspected the range may pass that.
+    from the size of the newest one upwards.
     """
     run_id = run_id or new_run_id()
     if finished := workspace.registry.run(run_id):
@@ -104,31 +100,10 @@ def train(
     if family is not None:
         family_named(family)
     base = _forest_to_extend(workspace, family) if warm_start else None
-    trips = workspace.store.row_range(start, end)
-    seen, suitable = in_parallel(
-        workspace.spark,
-        lambda: inspection or inspect_trips(trips, workspace.rules),
-        lambda: [] if family else suitable_families(profile_dataset(trips, TRIP_COLUMNS)),
-    )
-    run = TrainingRun(
-        run_id,
-        family or draw_family(suitable, workspace.seed),
-        seen.n_rows,
-        seen.n_clean,
-        seen.n_usable,
-        seen.bounds,
-        drawn_from=suitable,
-        base_version_id=base.version_id if base else None,
-    )
-    chosen = family_named(run.family)
-    grid = warm_start_grid(base.n_trees) if base else chosen.grid
-    if run.n_train < (FOLDS if grid else 1):
-        raise Refused("empty_range", f"only {run.n_train} usable rows lie from {start} to {end}")
+    seen = inspect_trips(workspace.store.row_range(start, end), workspace.rules)
+    run, model = fit_best_model(run_id, seen, family, base, inputs, workspace.seed)
     add_report(workspace, run_id, "training", seen.quality, seen.n_clean)
-    with TrainingSet(seen.features, inputs, workspace.seed) as training:
-        run = replace(run, candidates=search_grid(chosen, training, grid) if grid else [])
-        recipe, params = run.choice
-        return workspace.registry.publish(run, chosen.fit(training, recipe, **params))
+    return workspace.registry.publish(run, model)
 
 
 def _forest_to_extend(workspace: Workspace, family: str | None) -> Row:
@@ -161,7 +136,7 @@ def _checked_metric(metric: str) -> str:
     return metric
 
 
-def score(workspace: Workspace, version: Row, labelled: Inspection) -> Evaluation:
+def score(workspace: Workspace, version: Row | TrainingRun, labelled: Inspection) -> Evaluation:
     """Load a model version and measure its errors on inspected trips."""
     scored = workspace.registry.load(version).predict(labelled.features)
     [errors] = scored.agg(*error_metrics()).collect()

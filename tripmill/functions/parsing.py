@@ -13,8 +13,10 @@ TIMESTAMP = r"\A *\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d *\z"
 # What CSV files write for a missing value.
 MISSING_MARKS = ("", "NA", "NaN")
 
-# A comma and the field after it. Possessive loops keep the matcher's stack flat on long fields.
-_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+# A comma and the field after it, without its enclosing quotes. Possessive loops keep the matcher's
+# stack flat on long fields.
+_QUOTED_FIELD = r'(?<=")[^"]*+(?:""[^"]*+)*+(?="(?:,|\z))'
+_CSV_FIELD = rf',"?({_QUOTED_FIELD}|(?<!")[^,]*+)'
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
@@ -35,9 +37,9 @@ def parse_as(text: Column, data_type: DataType) -> Column:
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of one CSV line, however many it has."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    unescaped = F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.contains('""'), unescaped)
+        .otherwise(fields)
+    )

@@ -4,6 +4,7 @@ Expressions that are generated from fitted numbers can have hundreds of nodes. S
 the JVM as one string is far cheaper than building them with one call per node.
 """
 
+import json
 from collections.abc import Iterable, Sequence
 from numbers import Integral
 
@@ -21,8 +22,10 @@ def number(value: float | None) -> str:
 
 
 def numbers(values: Iterable[float | None]) -> str:
-    """An array of exact literals."""
-    return f"array({', '.join(map(number, values))})"
+    """A constant array of bigints, or else of doubles. It is one node, however long it is."""
+    listed = list(values)
+    kind = "bigint" if all(isinstance(value, int) for value in listed) else "double"
+    return f"from_json('{json.dumps(listed)}', 'array<{kind}>')"
 
 
 def by_interval(value: str, edges: Sequence[float], results: Sequence[str]) -> str:

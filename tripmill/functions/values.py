@@ -49,20 +49,6 @@ def rounded_share(part: str, whole: str, percent: bool = False) -> Column:
     return F.expr(f"coalesce({ten_thousandths}, 0) / {100 if percent else 10000}")
 
 
-def sort_key(name: str) -> Column:
-    """A bigint that orders exactly as the double column does: its IEEE 754 bits, with its sign."""
-    size = f"abs({quoted(name)})"
-    guess = f"least(greatest(floor(log2({size})), -1022), 1023)"
-    # The logarithm can land on the wrong side of a power of two.
-    exponent = (
-        f"least(greatest({guess} - int({size} < pow(2, {guess}))"
-        f" + int({size} >= pow(2, {guess} + 1)), -1022), 1023)"
-    )
-    mantissa = f"bigint(least({size} / pow(2, {exponent}), 2) * pow(2, 52))"
-    bits = f"shiftleft({exponent} + 1022, 52) + {mantissa}"
-    return F.expr(f"bigint(signum({quoted(name)})) * ({bits})")
-
-
 def computed_once(value: Column) -> Column:
     """Select ``value`` so that later filters reuse it; Catalyst would copy it into each of them."""
     return F.explode(F.array(value))

@@ -7,6 +7,7 @@ from itertools import product
 
 from tripmill.errors import Refused
 from tripmill.models.base import FoldErrors, Model, Params
+from tripmill.models.folds import FOLDS
 from tripmill.models.linear import (
     LinearModel,
     Solver,
@@ -56,6 +57,11 @@ class Family:
     fold_errors: Callable[[TrainingSet, Sequence[Params]], FoldErrors]
     grid: Sequence[Params]
 
+    @property
+    def min_rows(self) -> int:
+        """A search needs a row for every fold."""
+        return FOLDS if self.grid else 1
+
 
 def _linear(solver: Solver, grid: Sequence[Params]) -> Family:
     return Family(partial(fit_linear, solver), partial(linear_fold_errors, solver), grid)

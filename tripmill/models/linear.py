@@ -5,6 +5,7 @@ for the moments, and once to measure all the fits' errors together.
 """
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar, NamedTuple
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.sql_text import number, quoted
+from tripmill.functions.sql_text import number, numbers, quoted
 from tripmill.models.base import FoldErrors, Params, as_matrix
 from tripmill.models.moments import Basis, Factor, Moments
 from tripmill.models.recipes import (
@@ -44,12 +45,9 @@ class Term:
     spread: float | None
     weight: float
 
-    def sql(self) -> str:
-        """The amount that the term adds; 0 for a row on which it cannot be computed."""
-        if self.category is None:
-            value = Scaling(self.feature, self.fill_value, self.center, self.spread).sql()
-        else:
-            value = factor_sql(self.feature, self.category)
+    def numeric_sql(self) -> str:
+        """The amount that a numeric term adds; 0 for a row on which it cannot be computed."""
+        value = Scaling(self.feature, self.fill_value, self.center, self.spread).sql()
         return f"coalesce(nanvl({number(self.weight)} * {value}, 0D), 0D)"
 
 
@@ -102,8 +100,18 @@ class LinearModel:
         return [*weights.values(), constant]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        amounts = [number(self.intercept), *(term.sql() for term in self.terms)]
-        return rows.withColumn("prediction", F.expr(_balanced_sum(amounts)))
+        amounts = [number(self.intercept)]
+        category_weights = defaultdict(Counter)
+        for term in self.terms:
+            if term.category is None:
+                amounts.append(term.numeric_sql())
+            else:
+                category_weights[term.feature][term.category] += term.weight
+        # One lookup per column keeps the expression small however many categories there are.
+        for column, weights in category_weights.items():
+            position = Encoding(column, list(weights)).position_sql()
+            amounts.append(f"{numbers([0.0, *weights.values()])}[{position}]")
+        return rows.withColumn("prediction", F.expr(" + ".join(amounts)))
 
 
 def factor_sql(column: str, category: int | None) -> str:
@@ -117,14 +125,6 @@ def _defined(*values: float | None) -> bool:
     return all(value is not None and not math.isnan(value) for value in values)
 
 
-def _balanced_sum(amounts: Sequence[str]) -> str:
-    """A sum whose expression tree stays shallow however many categories there are."""
-    half = len(amounts) // 2
-    if not half:
-        return amounts[0]
-    return f"({_balanced_sum(amounts[:half])} + {_balanced_sum(amounts[half:])})"
-
-
 Solver = Callable[..., LinearModel]
 
 

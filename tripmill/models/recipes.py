@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.sql_text import number, quoted
+from tripmill.functions.sql_text import number, numbers, quoted
 from tripmill.operators.quantiles import Ranked, quantiles
 from tripmill.operators.summary import extents, value_ranges
 from tripmill.runtime import collect_at_most
@@ -143,8 +143,8 @@ class Encoding:
 
     def position_sql(self) -> str:
         """The number of the indicator that is set, from 1, or 0 if none is."""
-        known = f"CAST(array({', '.join(map(number, self.categories))}) AS array<bigint>)"
-        return f"coalesce(array_position({known}, bigint({quoted(self.column)})), 0)"
+        value = f"bigint({quoted(self.column)})"
+        return f"coalesce(array_position({numbers(self.categories)}, {value}), 0)"
 
     def digits(self) -> Column:
         """The indicators as text, such as '010'."""

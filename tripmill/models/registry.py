@@ -1,18 +1,18 @@
 """Published models, with a version record and the best search results of each."""
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmill.errors import Refused
-from tripmill.models.base import Model, Params
+from tripmill.models.base import Model
 from tripmill.models.families import load_model
 from tripmill.models.linear import LinearModel
-from tripmill.models.recipes import BASE_INPUTS, DEFAULT_RECIPE, RECIPES
-from tripmill.models.search import Candidate, best_candidate
+from tripmill.models.recipes import BASE_INPUTS, RECIPES
+from tripmill.models.runs import TrainingRun
+from tripmill.models.search import best_candidate
 from tripmill.models.versions import LATEST, TOP_RESULTS, newest_first
 from tripmill.operators.cleaning import TrimBounds
 from tripmill.runtime import in_parallel, utc_now
@@ -30,30 +30,6 @@ RESULT_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class TrainingRun:
-    """What one call to train did. ``candidates`` is empty for a family without a grid."""
-
-    run_id: str
-    family: str
-    n_rows: int
-    n_clean: int
-    n_train: int
-    bounds: TrimBounds
-    candidates: Sequence[Candidate] = ()
-    drawn_from: Sequence[str] = ()
-    base_version_id: int | None = None
-    version_id: int | None = None
-
-    @property
-    def choice(self) -> tuple[str, Params]:
-        """The recipe and parameters of the published model."""
-        if not self.candidates:
-            return DEFAULT_RECIPE, {}
-        best = best_candidate(self.candidates)
-        return best.recipe, best.params
-
-
 def recorded_model(version: Row) -> LinearModel:
     """The linear model whose intercept and terms stand in a version record."""
     return LinearModel.from_record(version.intercept, version.terms, BASE_INPUTS)
@@ -90,10 +66,7 @@ class Registry:
         """What was published under ``run_id``, if anything."""
         if run_id not in self._ledger:
             return None
-        saved = self._ledger[run_id].read_json("run")
-        saved["bounds"] = TrimBounds(**saved["bounds"])
-        saved["candidates"] = [Candidate(**each) for each in saved["candidates"]]
-        return TrainingRun(**saved)
+        return TrainingRun.from_dict(self._ledger[run_id].read_json("run"))
 
     def resolve(self, name: str = LATEST) -> Row:
         """The record of the version that ``name`` stands for."""
@@ -122,52 +95,50 @@ class Registry:
 
     def publish(self, run: TrainingRun, model: Model) -> TrainingRun:
         """Save the model, its record and its search results, and make them visible together."""
-        [(last_id, last_time)] = self.versions().agg(F.max("version_id"), F.max("saved_at")).collect()
+        last_id, last_time = self.versions().agg(F.max("version_id"), F.max("saved_at")).first()
         run = replace(run, version_id=(last_id or 0) + 1)
         # A clock that runs behind must not keep the new version from being the newest.
         saved_at = max(filter(None, (utc_now(), last_time)))
         recipe, params = run.choice
-        linear = asdict(model) if isinstance(model, LinearModel) else {}
-        record = (
-            run.version_id,
-            run.family,
-            saved_at,
-            (self._ledger[run.run_id] / "model").path,
-            recipe,
-            params.get("n_trees"),
-            linear.get("intercept"),
-            linear.get("terms"),
-            f"{saved_at:%Y%m%d_%H%M%S}",
-            run.run_id,
-            json.dumps(params),
-            model.feature_names,
-            run.n_train,
-            best_candidate(run.candidates).fold_mae if run.candidates else None,
-            run.base_version_id,
-        )
+        record = {
+            "version_id": run.version_id,
+            "family": run.family,
+            "saved_at": saved_at,
+            "model_file": (self._ledger[run.run_id] / "model").path,
+            "recipe": recipe,
+            "n_trees": params.get("n_trees"),
+            **(asdict(model) if isinstance(model, LinearModel) else {}),
+            "version_label": f"{saved_at:%Y%m%d_%H%M%S}",
+            "run_id": run.run_id,
+            "params": json.dumps(params),
+            "feature_names": model.feature_names,
+            "n_train": run.n_train,
+            "fold_mae": best_candidate(run.candidates).fold_mae if run.candidates else None,
+            "base_version_id": run.base_version_id,
+        }
         with self._ledger.append(run.run_id) as entry:
             entry.write_json("run", asdict(run))
             in_parallel(
                 self.spark,
                 lambda: model.save(entry / "model"),
-                lambda: entry.write_rows("versions", [record], VERSION_SCHEMA),
-                lambda: entry.write_rows("results", _best_results(run), RESULT_SCHEMA),
+                lambda: entry.write_records("versions", [record], VERSION_SCHEMA),
+                lambda: entry.write_records("results", _best_results(run), RESULT_SCHEMA),
             )
         return run
 
 
-def _best_results(run: TrainingRun) -> list[tuple]:
+def _best_results(run: TrainingRun) -> list[dict]:
     ranked = sorted(run.candidates, key=lambda candidate: candidate.rank)
     return [
-        (
-            run.version_id,
-            recipe,
-            json.dumps(each.params),
-            each.fold_mae,
-            each.score,
-            each.score_std,
-            each.rank,
-        )
+        {
+            "version_id": run.version_id,
+            "recipe": recipe,
+            "params": json.dumps(candidate.params),
+            "fold_mae": candidate.fold_mae,
+            "mean_test_score": candidate.score,
+            "std_test_score": candidate.score_std,
+            "rank_test_score": candidate.rank,
+        }
         for recipe in RECIPES
-        for each in [each for each in ranked if each.recipe == recipe][:TOP_RESULTS]
+        for candidate in [each for each in ranked if each.recipe == recipe][:TOP_RESULTS]
     ]

@@ -88,7 +88,7 @@ def _histograms(
         for index, (seedling, crown, large) in enumerate(trees):
             if not (large.any() and own):
                 continue
-            ends = crown.tree.descend(points)
+            ends = crown.tree.descend(points, halt=~crown.tree.over(large))
             chosen, nodes = np.flatnonzero(large.take(ends)), np.flatnonzero(large)
             first_cells = ((large.cumsum() - 1) * n_bins).take(ends.take(chosen))
             weights = np.concatenate([seedling.weights(*block) for block in own]).take(chosen)

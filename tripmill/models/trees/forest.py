@@ -16,9 +16,9 @@ from tripmill.models.training_set import TrainingSet
 from tripmill.models.trees.blocks import BRANCH_ROWS, Seedling, pack_blocks, point_sql
 from tripmill.models.trees.branches import Branch, finish_branches
 from tripmill.models.trees.crowns import grow_crowns
-from tripmill.models.trees.nodes import CROWN, NODES_SCHEMA, Limits, Tree, trees_in
+from tripmill.models.trees.nodes import CROWN, PAGES_SCHEMA, Limits, Tree, trees_in
 from tripmill.operators.joins import salt_hot_keys
-from tripmill.runtime import checkpointed, staged
+from tripmill.runtime import checkpointed
 from tripmill.sources.files import Folder
 
 # A max_depth of 0 stands for no limit, which this many levels are in practice.
@@ -53,18 +53,18 @@ class ForestModel:
     kind: ClassVar[str] = "forest"
     recipe: Recipe
     shape: Shape
-    nodes: DataFrame
+    pages: DataFrame
     n_nodes: int
 
     @classmethod
     def load(cls, folder: Folder) -> "ForestModel":
         saved = folder.read_json("model")
         recipe, shape = Recipe.from_dict(saved["recipe"]), Shape(**saved["shape"])
-        nodes = folder.spark.read.schema(NODES_SCHEMA).parquet((folder / "nodes").path)
-        return cls(recipe, shape, nodes, saved["n_nodes"])
+        pages = folder.spark.read.schema(PAGES_SCHEMA).parquet((folder / "pages").path)
+        return cls(recipe, shape, pages, saved["n_nodes"])
 
     def save(self, folder: Folder) -> None:
-        self.nodes.write.parquet((folder / "nodes").path)
+        self.pages.write.parquet((folder / "pages").path)
         described = {"recipe": asdict(self.recipe), "shape": asdict(self.shape)}
         folder.write_json("model", {"kind": self.kind, **described, "n_nodes": self.n_nodes})
 
@@ -78,7 +78,7 @@ class ForestModel:
         if self.n_nodes > BROADCAST_NODES:
             raise ValueError(f"a forest of {self.n_nodes} nodes is too large to collect")
         trees = {}
-        for (tree_no, branch), part in trees_in(self.nodes.toArrow()).items():
+        for (tree_no, branch), part in trees_in(self.pages.toArrow()).items():
             trees[tree_no] = part if branch == CROWN else trees[tree_no].graft([branch], part)
         return list(trees.values())
 
@@ -109,7 +109,7 @@ class ForestModel:
 
     def _predict_at_branches(self, rows: DataFrame) -> DataFrame:
         """Send every row down each crown, and on to the task that holds the branch it reaches."""
-        crowns, shape = trees_in(self.nodes.where(F.col("branch") == CROWN).toArrow()), self.shape
+        crowns, shape = trees_in(self.pages.where(F.col("branch") == CROWN).toArrow()), self.shape
 
         def down_crowns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -119,10 +119,10 @@ class ForestModel:
                     carried = {"row_id": batch["row_id"], "point": batch["point"]}
                     yield pa.record_batch(reached | carried | {"value": crown.value[ends]})
 
-        def down_branch(visitors: pa.Table, nodes: pa.Table) -> pa.Table:
-            if not (len(visitors) and len(nodes)):
+        def down_branch(visitors: pa.Table, pages: pa.Table) -> pa.Table:
+            if not (len(visitors) and len(pages)):
                 return visitors.select(["row_id", "value"])
-            [branch] = trees_in(nodes).values()
+            [branch] = trees_in(pages).values()
             ends = shape.ends(branch, as_matrix(visitors["point"]))
             return pa.table({"row_id": visitors["row_id"], "value": branch.value[ends]})
 
@@ -131,7 +131,7 @@ class ForestModel:
             down_crowns, "tree_no long, branch long, row_id long, point array<float>, value double"
         )
         keys = ["tree_no", "branch"]
-        branches = self.nodes.where(F.col("branch") != CROWN)
+        branches = self.pages.where(F.col("branch") != CROWN)
         visits, branches = salt_hot_keys(visits, branches, keys, "row_id")
         # Decimals add up to the same total in any order, so equal inputs get equal predictions.
         mean = "double(sum(CAST(value AS decimal(28, 15)))) / count(*) AS prediction"
@@ -158,14 +158,14 @@ def fit_forest(
     seedlings = [Seedling(0, tree_no, limits, seed) for tree_no in range(shape.n_trees)]
     blocks = pack_blocks(training, fitted, "0", branch_rows)
     crowns = grow_crowns(blocks, seedlings)
-    tops = pa.concat_tables(crown.tree.as_rows(no, CROWN) for no, crown in enumerate(crowns))
-    branches = finish_branches(blocks, seedlings, crowns, _grown_nodes, NODES_SCHEMA)
-    nodes = staged(branches.union(training.spark.createDataFrame(tops).coalesce(1)))
-    return ForestModel(fitted, shape, nodes, nodes.count())
+    tops = pa.concat_tables(crown.tree.as_pages(no, CROWN) for no, crown in enumerate(crowns))
+    branches = finish_branches(blocks, seedlings, crowns, _grown_pages, PAGES_SCHEMA)
+    pages = checkpointed(branches.union(training.spark.createDataFrame(tops).coalesce(1)))
+    return ForestModel(fitted, shape, pages, pages.agg(F.sum("n_nodes")).first()[0])
 
 
-def _grown_nodes(branch: Branch) -> pa.Table:
+def _grown_pages(branch: Branch) -> pa.Table:
     return pa.concat_tables(
-        branch.grow(member).as_rows(seedling.tree_no, branch.node)
+        branch.grow(member).as_pages(seedling.tree_no, branch.node)
         for member, seedling in enumerate(branch.bundle.seedlings)
     )

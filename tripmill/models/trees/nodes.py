@@ -1,6 +1,8 @@
 """A tree as arrays of nodes, and as rows of a table."""
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -10,9 +12,20 @@ LEAF = -1
 # The branch number under which a tree's crown is stored.
 CROWN = -1
 
-NODES_SCHEMA = (
-    "tree_no long, branch long, node long, feature int, above float, up_to float, left int,"
-    " right int, value double, weight double, depth int"
+# A deep forest has millions of nodes, so a table row holds a page of them, laid out as ``NODE``.
+PAGES_SCHEMA = "tree_no long, branch long, page_no long, n_nodes long, packed binary"
+PAGE_NODES = 256
+NODE = np.dtype(
+    [
+        ("feature", "<i4"),
+        ("above", "<f4"),
+        ("up_to", "<f4"),
+        ("left", "<i4"),
+        ("right", "<i4"),
+        ("value", "<f8"),
+        ("weight", "<f8"),
+        ("depth", "<i4"),
+    ]
 )
 
 
@@ -49,15 +62,20 @@ class Tree(NamedTuple):
     def descend(self, points: np.ndarray, halt: np.ndarray | None = None) -> np.ndarray:
         """The node at which each point ends: a leaf, or the first node marked in ``halt``."""
         inner = self.feature != LEAF if halt is None else (self.feature != LEAF) & ~halt
-        ends = np.zeros(len(points), dtype=np.int64)
+        children = np.column_stack([self.left, self.right]).ravel()
         flat, width = points.ravel(), points.shape[1]
+        ends = np.zeros(len(points), dtype=np.int64)
         moving = np.flatnonzero(inner.take(ends))
+        at = ends.take(moving)
         while len(moving):
-            at = ends.take(moving)
             inputs = flat.take(moving * width + self.feature.take(at))
             goes_right = (inputs > self.above.take(at)) & (inputs <= self.up_to.take(at))
-            ends[moving] = at = np.where(goes_right, self.right.take(at), self.left.take(at))
-            moving = moving[inner.take(at)]
+            at = children.take(2 * at + goes_right).astype(np.int64)
+            goes_on = inner.take(at)
+            if not goes_on.all():
+                ends[moving] = at
+                still = np.flatnonzero(goes_on)
+                moving, at = moving.take(still), at.take(still)
         return ends
 
     def over(self, marked: np.ndarray) -> np.ndarray:
@@ -89,17 +107,26 @@ class Tree(NamedTuple):
             level = np.concatenate([self.left[level], self.right[level]])
         return paths
 
-    def as_rows(self, tree_no: int, branch: int) -> pa.Table:
-        """The nodes in ``NODES_SCHEMA``. A branch is numbered by the crown node it replaces."""
-        nodes = np.arange(len(self.value))
-        ids = {"tree_no": np.full_like(nodes, tree_no), "branch": np.full_like(nodes, branch)}
-        return pa.table(ids | {"node": nodes} | self._asdict())
-
-
-def trees_in(rows: pa.Table) -> dict[tuple[int, int], Tree]:
-    """The crowns and branches in rows of ``NODES_SCHEMA``, by tree and branch number, in order."""
-    rows = rows.sort_by([(name, "ascending") for name in ("tree_no", "branch", "node")])
-    roots = np.flatnonzero(rows["node"].to_numpy() == 0)
-    keys = zip(rows["tree_no"].take(roots).to_pylist(), rows["branch"].take(roots).to_pylist())
-    columns = [np.split(rows[name].to_numpy(), roots[1:]) for name in Tree._fields]
-    return {key: Tree(*parts) for key, *parts in zip(keys, *columns)}
+    def as_pages(self, tree_no: int, branch: int) -> pa.Table:
+        """The nodes in ``PAGES_SCHEMA``. A branch is numbered by the crown node it replaces."""
+        nodes = np.rec.fromarrays(self, dtype=NODE)
+        pages = np.split(nodes, range(PAGE_NODES, len(nodes), PAGE_NODES))
+        return pa.table(
+            {
+                "tree_no": [tree_no] * len(pages),
+                "branch": [branch] * len(pages),
+                "page_no": range(len(pages)),
+                "n_nodes": [len(page) for page in pages],
+                "packed": [page.tobytes() for page in pages],
+            }
+        )
+
+
+def trees_in(pages: pa.Table) -> dict[tuple[int, int], Tree]:
+    """The crowns and branches in rows of ``PAGES_SCHEMA``, by tree and branch number, in order."""
+    ordered = pages.sort_by([(name, "ascending") for name in ("tree_no", "branch", "page_no")])
+    trees = {}
+    for key, own_pages in groupby(ordered.to_pylist(), itemgetter("tree_no", "branch")):
+        nodes = np.frombuffer(b"".join(page["packed"] for page in own_pages), NODE)
+        trees[key] = Tree(*(nodes[name].copy() for name in Tree._fields))
+    return trees

@@ -8,25 +8,26 @@ Each pair of quantiles is taken over the rows that the rules before it leave.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_RULES, TripRules
-from tripmill.functions.geo import EARTH_RADIUS_KM, haversine_km, on_globe, point
+from tripmill.functions.geo import haversine_km, on_globe, point
 from tripmill.functions.sql_text import numbers
 from tripmill.functions.values import all_of, computed_once, is_missing
 from tripmill.operators.joins import join_lookup
-from tripmill.operators.quantiles import grouped_quantiles, quantiles
+from tripmill.operators.quantiles import Ranked, grouped_quantiles, quantiles
 from tripmill.operators.subsets import WHOLE, Subsets
 from tripmill.schema import TRIP_SCHEMA
 
 CLEAN_STEPS = ("incomplete", "duration_quantiles", "passengers", "duration_limits")
 ALL_STEPS = (*CLEAN_STEPS, "bad_coordinates", "distance_quantiles")
 
-_MAX_LOG_DISTANCE = math.log1p(math.pi * EARTH_RADIUS_KM)
+# Where the search for distance quantiles looks first. Longer trips only cost it another scan.
+_LIKELY_LOG_DISTANCE = math.log1p(100)
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,15 @@ class TrimBounds:
     distance_high: float | None = None
 
 
+@dataclass(frozen=True)
+class Trim:
+    """The bounds that a table is trimmed by, its number of rows, and how many of them are clean."""
+
+    bounds: TrimBounds
+    n_rows: int
+    n_clean: int
+
+
 _BOUND_COLUMNS = [bound.name for bound in fields(TrimBounds)]
 
 
@@ -94,54 +104,86 @@ def _usable(bounded: DataFrame, rules: TripRules) -> DataFrame:
     return measured.where(_passes(rules, "distance_quantiles")).drop(*_BOUND_COLUMNS)
 
 
-def _duration_bounds(
+def _ranked_durations(
     trips: DataFrame, parts: Subsets, rules: TripRules, rank_error: float = 0.0
-) -> list[TrimBounds]:
+) -> list[Ranked]:
+    """Per part, the durations of the complete rows. All other rows count as missing."""
+    duration = F.when(_passes(rules, "incomplete"), F.col("trip_duration"))
     found = quantiles(
-        trips.where(_passes(rules, "incomplete")),
+        trips.withColumn("trip_duration", duration),
         ["trip_duration"],
         rules.duration_quantiles,
         parts,
         likely={"trip_duration": (0.0, float(rules.duration_limits[1]))},
         rank_error=rank_error,
     )
-    return [
-        TrimBounds(*map(part["trip_duration"].quantile, rules.duration_quantiles)) for part in found
-    ]
+    return [part["trip_duration"] for part in found]
 
 
-def _all_bounds(
-    trips: DataFrame, parts: Subsets, rules: TripRules, rank_error: float = 0.0
-) -> list[TrimBounds]:
-    bounds = _duration_bounds(trips, parts, rules, rank_error)
+def _ranked_distances(
+    bounded: DataFrame, parts: Subsets, rules: TripRules, rank_error: float = 0.0
+) -> list[Ranked]:
+    """Per part, the log distances of the clean rows. Those off the globe count as missing."""
     found = quantiles(
-        _before_distance_trim(_with_bounds(trips, bounds, parts.part), rules),
+        with_log_distance(bounded.where(_passes(rules, *CLEAN_STEPS))),
         ["log_haversine"],
         rules.distance_quantiles,
         parts,
-        likely={"log_haversine": (0.0, _MAX_LOG_DISTANCE)},
+        likely={"log_haversine": (0.0, _LIKELY_LOG_DISTANCE)},
         rank_error=rank_error,
     )
-    distances = (map(part["log_haversine"].quantile, rules.distance_quantiles) for part in found)
+    return [part["log_haversine"] for part in found]
+
+
+def _bounds_of(rules: TripRules, durations: Ranked, distances: Ranked | None = None) -> TrimBounds:
+    return TrimBounds(
+        *map(durations.quantile, rules.duration_quantiles),
+        *map((distances or Ranked()).quantile, rules.distance_quantiles),
+    )
+
+
+def _trims(
+    trips: DataFrame, parts: Subsets, rules: TripRules, rank_error: float = 0.0
+) -> list[Trim]:
+    all_durations = _ranked_durations(trips, parts, rules, rank_error)
+    bounded = _with_bounds(trips, [_bounds_of(rules, each) for each in all_durations], parts.part)
+    all_distances = _ranked_distances(bounded, parts, rules, rank_error)
     return [
-        replace(known, distance_low=low, distance_high=high)
-        for known, (low, high) in zip(bounds, distances, strict=True)
+        Trim(
+            _bounds_of(rules, durations, distances),
+            n_rows=durations.size + durations.n_missing,
+            n_clean=distances.size + distances.n_missing,
+        )
+        for durations, distances in zip(all_durations, all_distances, strict=True)
     ]
 
 
+def learn_trim(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> Trim:
+    """The exact bounds of both trims. The scans that find them also count the rows."""
+    return _trims(trips, WHOLE, rules)[0]
+
+
+def apply_trim(trips: DataFrame, bounds: TrimBounds, rules: TripRules = DEFAULT_RULES) -> Trim:
+    """Count the rows, and the clean ones, under bounds that were learned elsewhere."""
+    counts = _with_bounds(trips, [bounds]).agg(
+        F.count("*"), F.count_if(_passes(rules, *CLEAN_STEPS))
+    )
+    return Trim(bounds, *counts.first())
+
+
 def learn_bounds(
     trips: DataFrame, rules: TripRules = DEFAULT_RULES, rank_error: float = 0.0
 ) -> TrimBounds:
     """The bounds of both trims: exact, or within ``rank_error`` as a share of the rows."""
-    return _all_bounds(trips, WHOLE, rules, rank_error)[0]
+    return _trims(trips, WHOLE, rules, rank_error)[0].bounds
 
 
 def clean_trips(
     trips: DataFrame, bounds: TrimBounds | None = None, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """The clean trips, unchanged. Without ``bounds``, the table's own quantiles apply."""
-    known = [bounds] if bounds else _duration_bounds(trips, WHOLE, rules)
-    return _with_bounds(trips, known).where(_passes(rules, *CLEAN_STEPS)).drop(*_BOUND_COLUMNS)
+    known = bounds or _bounds_of(rules, _ranked_durations(trips, WHOLE, rules)[0])
+    return _with_bounds(trips, [known]).where(_passes(rules, *CLEAN_STEPS)).drop(*_BOUND_COLUMNS)
 
 
 def usable_trips(
@@ -154,9 +196,10 @@ def usable_trips(
 def usable_per_subset(
     trips: DataFrame, subsets: Subsets, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The usable trips of each of a few ``subsets`` by its own quantiles, tagged with ``subset``."""
+    """The usable trips of a few ``subsets``, each by its own quantiles, tagged with ``subset``."""
     tagged, parts = subsets.tag(trips), subsets.tagged()
-    return _usable(_with_bounds(tagged, _all_bounds(tagged, parts, rules), parts.part), rules)
+    bounds = [trim.bounds for trim in _trims(tagged, parts, rules)]
+    return _usable(_with_bounds(tagged, bounds, parts.part), rules)
 
 
 def _with_group_bounds(

@@ -1,19 +1,19 @@
 """Running totals and row numbers that stay distributed however large a group is.
 
 A plain window sends each group to one task. Here the groups are measured first, and those too
-large for a task are cut into blocks of the ordering key. Each block is totalled on its own and
-then shifted by the total of the blocks before it.
+large for a task are cut into blocks of the ordering key. Every block then gets one extra row that
+carries the total of the blocks before it, so a window per block gives the totals of the group.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.values import all_of
-
-# No window partition holds more than 2 ** WINDOW_BITS rows, whether of the input or of blocks.
-WINDOW_BITS = 17
+# A window partition holds about this many rows at most, whether of the input or of blocks.
+WINDOW_ROWS = 1 << 18
 # Up to this many large groups are singled out; with more, all groups are cut into blocks.
 MAX_LISTED_GROUPS = 256
 
@@ -26,90 +26,85 @@ def running_totals(
     before: Mapping[str, Column],
     by: Sequence[str] = (),
     overall: Mapping[str, tuple[Merge, Column]] | None = None,
-    window_bits: int = WINDOW_BITS,
+    window_rows: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Add, for each entry of ``before``, its sum over the earlier rows of the ``by`` group.
 
-    ``order`` is an integer column that is unique within a group. Each ``overall`` entry adds an
-    aggregate of the whole group, such as ``(F.min, column)``; it must be one that can be applied
-    to its own results. ``df`` is read more than once, so it should be cheap or checkpointed.
+    ``order`` is a numeric column without missing values that is unique within a group. Each
+    ``overall`` entry adds an aggregate of the whole group, such as ``(F.min, column)``; it must be
+    one that can be applied to its own results. ``df`` is read more than once, so it should be
+    cheap or checkpointed.
     """
     overall = overall or {}
     rows = df.withColumns({**before, **{name: value for name, (_, value) in overall.items()}})
     merges = {name: merge for name, (merge, _) in overall.items()}
-    return _accumulate(rows, list(by), order, list(before), merges, window_bits)
+    return _Totals(order, list(before), merges, window_rows).per_group(rows, list(by))
 
 
 def number_rows(df: DataFrame, order: str, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group from 0, without gaps, by the unique integer ``order``."""
+    """Number the rows of each group from 0, without gaps, by their unique ``order``."""
     return running_totals(df, order, {name: F.lit(1)}, by)
 
 
-def _accumulate(
-    df: DataFrame, by: list[str], order: str, sums: list[str], merges: dict[str, Merge], bits: int
-) -> DataFrame:
-    # Equal hashes only make a group look larger than it is, which is harmless.
-    group = F.xxhash64(F.lit(0), *by)
-    large = (
-        df.groupBy(group.alias("group"))
-        .agg(
-            F.count("*").alias("size"),
-            (F.max(order).cast("decimal(20)") - F.min(order)).alias("span"),
+@dataclass(frozen=True)
+class _Totals:
+    """Replaces the columns ``sums`` by running sums, and ``merges`` by their group's aggregate."""
+
+    order: str
+    sums: list[str]
+    merges: dict[str, Merge]
+    window_rows: int
+
+    def per_group(self, df: DataFrame, by: list[str]) -> DataFrame:
+        # Equal hashes only make a group look larger than it is, which is harmless.
+        group = F.xxhash64(F.lit(0), *by)
+        large = self._large_groups(df, group)
+        if not large:
+            return self._in_window(df, by)
+        width = max(large[0].half_span / self.window_rows * 4, math.ulp(0))
+        if not by or len(large) > MAX_LISTED_GROUPS:
+            return self._in_blocks(df, by, width)
+        is_large = group.isin([row.group for row in large])
+        small = self._in_window(df.where(~is_large), by)
+        return small.unionByName(self._in_blocks(df.where(is_large), by, width))
+
+    def _large_groups(self, df: DataFrame, group: Column) -> list[Row]:
+        """The groups that are too large for a window, the most spread out first."""
+        key = F.col(self.order).cast("double")
+        # Halves, because the distance between two finite doubles can overflow.
+        half = F.when(F.abs(key) < math.inf, key / 2)
+        return (
+            df.groupBy(group.alias("group"))
+            .agg(F.count("*").alias("size"), (F.max(half) - F.min(half)).alias("half_span"))
+            .where(F.col("size") > self.window_rows)
+            .orderBy(F.desc("half_span"))
+            .take(MAX_LISTED_GROUPS + 1)
         )
-        .where(F.col("size") > 1 << bits)
-        .orderBy(F.desc("span"))
-        .take(MAX_LISTED_GROUPS + 1)
-    )
-    if not large:
-        return _in_window(df, by, order, sums, merges)
-    shift = max(int(large[0].span).bit_length() - bits + 1, bits - 1)
-    if not by or len(large) > MAX_LISTED_GROUPS:
-        return _in_blocks(df, by, order, sums, merges, bits, shift)
-    is_large = group.isin([row.group for row in large])
-    return _in_window(df.where(~is_large), by, order, sums, merges).unionByName(
-        _in_blocks(df.where(is_large), by, order, sums, merges, bits, shift)
-    )
-
-
-def _in_window(
-    df: DataFrame, by: list[str], order: str, sums: list[str], merges: dict[str, Merge]
-) -> DataFrame:
-    group = Window.partitionBy(*by).orderBy(order)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return df.withColumns(
-        {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums}
-        | {name: merge(name).over(whole) for name, merge in merges.items()}
-    )
 
+    def _in_window(self, df: DataFrame, by: list[str], order: str | None = None) -> DataFrame:
+        group = Window.partitionBy(*by).orderBy(order or self.order)
+        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return df.withColumns(
+            {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in self.sums}
+            | {name: merge(name).over(whole) for name, merge in self.merges.items()}
+        )
 
-def _in_blocks(
-    df: DataFrame,
-    by: list[str],
-    order: str,
-    sums: list[str],
-    merges: dict[str, Merge],
-    bits: int,
-    shift: int,
-) -> DataFrame:
-    block = f"_block{len(by)}"
-    keys = [*by, block]
-    rows = df.withColumn(block, F.shiftright(F.col(order).cast("long"), shift))
-    totals = rows.groupBy(*keys).agg(
-        *(merge(name).alias(name) for name, merge in (dict.fromkeys(sums, F.sum) | merges).items())
-    )
-    offsets = _in_window(totals, by, block, sums, merges)
-    offsets = offsets.toDF(*(f"_offset_{name}" for name in offsets.columns))
-    # A narrow block cannot hold too many unique keys. A wide one is measured in its turn.
-    if shift <= bits:
-        inside = _in_window(rows, keys, order, sums, {})
-    else:
-        inside = _accumulate(rows, keys, order, sums, {}, bits)
-    return (
-        inside.join(offsets, all_of(F.col(key).eqNullSafe(F.col(f"_offset_{key}")) for key in keys))
-        .withColumns(
-            {name: F.col(name) + F.col(f"_offset_{name}") for name in sums}
-            | {name: F.col(f"_offset_{name}") for name in merges}
+    def _in_blocks(self, df: DataFrame, by: list[str], width: float) -> DataFrame:
+        # A narrow block of unique integers cannot be too large. Any other is measured in its turn.
+        narrow_width = self.window_rows / 4
+        is_narrow = dict(df.dtypes)[self.order] in ("int", "bigint") and width <= narrow_width
+        block = f"_block{len(by)}"
+        keys = [*by, block]
+        rows = df.withColumn(
+            block, F.rint(F.col(self.order) / (narrow_width if is_narrow else width))
+        )
+        aggregates = dict.fromkeys(self.sums, F.sum) | self.merges
+        blocks = rows.groupBy(*keys).agg(
+            *(aggregate(name).alias(name) for name, aggregate in aggregates.items())
         )
-        .select(*df.columns)
-    )
+        # The carried rows have no ordering key, so each sorts first in its block.
+        carried = self._in_window(blocks, by, order=block)
+        both = rows.drop(*self.merges).unionByName(carried, allowMissingColumns=True)
+        totalled = self._in_window(both, keys) if is_narrow else self.per_group(both, keys)
+        return totalled.where(F.col(self.order).isNotNull()).select(*df.columns)

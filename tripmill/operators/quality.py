@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tripmill.functions.sql_text import quoted
 from tripmill.functions.values import nan_to_null, rounded_share
 from tripmill.operators.duplicates import count_duplicates
-from tripmill.runtime import in_parallel, small_table
+from tripmill.operators.subsets import WHOLE, Subsets
+from tripmill.runtime import in_parallel
 
 # Distinct-value sketches have 2 ** SKETCH_BITS buckets, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -21,34 +22,40 @@ MERGE_LANES = 256
 LOW_VARIETY = 0.01
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count every value of every column in one shuffle.
+def value_counts(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), subsets: Subsets = WHOLE
+) -> DataFrame:
+    """Count every value of every column, reading each column once and shuffling each value once.
 
-    Returns ``by``, ``column_name``, ``value``, ``item`` and the count ``n``. ``value`` is a struct
-    with one slot per data type, so it sorts as the column's own type does. ``item`` is the value
-    as text, and null for the missing values, which are counted together.
+    Returns ``by``, ``column_no``, ``present``, ``value``, ``item``, ``subset`` and the count ``n``.
+    Missing values are counted together, as not ``present``. ``value`` is a struct with one slot
+    per data type, so it sorts as the column's own type does. ``item`` is the value as text.
     """
     numbers_by_type = defaultdict(list)
     for column_no, name in enumerate(columns):
         numbers_by_type[df.schema[name].dataType].append(column_no)
-    present = nan_to_null(df)
+    rows = nan_to_null(df)
     slots = [f"slot{slot_no}" for slot_no in range(len(numbers_by_type))]
-    stacks = []
+    per_type = []
     for slot, column_nos in zip(slots, numbers_by_type.values(), strict=True):
         pairs = ", ".join(f"{no}, {quoted(columns[no])}" for no in column_nos)
         stacked = f"stack({len(column_nos)}, {pairs}) AS (column_no, {slot})"
-        stacks.append(present.selectExpr(*by, stacked))
+        per_type.append(
+            rows.selectExpr(*by, f"{subsets.part} AS _part", stacked)
+            .groupBy(*by, "column_no", slot)
+            .agg(subsets.counts("_part").alias("counts"))
+        )
     return (
-        reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), stacks)
-        .groupBy(*by, "column_no", *slots)
-        .agg(F.expr("count(*) AS n"))
-        .select(
+        reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), per_type)
+        .selectExpr(
             *by,
-            F.lit(list(columns))[F.col("column_no")].alias("column_name"),
-            F.struct(*slots).alias("value"),
-            F.expr(f"coalesce({', '.join(f'string({slot})' for slot in slots)}) AS item"),
-            "n",
+            "column_no",
+            f"{' OR '.join(f'{slot} IS NOT NULL' for slot in slots)} AS present",
+            f"struct({', '.join(slots)}) AS value",
+            f"coalesce({', '.join(f'string({slot})' for slot in slots)}) AS item",
+            "posexplode_outer(counts) AS (subset, n)",
         )
+        .where("n > 0")
     )
 
 
@@ -57,16 +64,13 @@ def column_quality(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 
     Missing values are not distinct values, so they count as ``duplicates``.
     """
-    counts = value_counts(df, columns, by)
-    slots = counts.schema["value"].dataType.fieldNames()
-    present = " OR ".join(f"value.{slot} IS NOT NULL" for slot in slots)
-    counts = counts.selectExpr(*by, "column_name", f"{present} AS present", "n")
+    counts = value_counts(df, columns, by).select(*by, "column_no", "present", "n")
     if not by:
         # Even an empty table gets a row per column.
-        nothing = [(name, False, 0) for name in columns]
-        counts = counts.union(small_table(df.sparkSession, nothing, counts.schema))
+        every_column = df.sparkSession.range(len(columns), numPartitions=1)
+        counts = counts.union(every_column.selectExpr("int(id)", "false", "0L"))
     return (
-        counts.groupBy(*by, "column_name")
+        counts.groupBy(*by, "column_no")
         .agg(
             F.expr("sum(n) AS n_rows"),
             F.expr("sum(if(present, n, 0)) AS non_null"),
@@ -74,7 +78,7 @@ def column_quality(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
         )
         .select(
             *by,
-            "column_name",
+            F.lit(list(columns))[F.col("column_no")].alias("column_name"),
             "n_rows",
             "non_null",
             F.expr("n_rows - non_null AS n_null"),
@@ -127,14 +131,20 @@ class DatasetProfile:
         return self.n_duplicates / self.n_samples if self.n_samples else None
 
 
-def profile_dataset(df: DataFrame, columns: Sequence[str]) -> DatasetProfile:
-    """Measure the rows, the repeated rows and the variety of ``columns``."""
-    [size], quality = in_parallel(
-        df.sparkSession, count_duplicates(df, columns).collect, column_quality(df, columns).collect
+def profile_dataset(
+    df: DataFrame, columns: Sequence[str], quality: DataFrame | None = None
+) -> DatasetProfile:
+    """Measure the rows, the repeated rows and the variety of ``columns``.
+
+    A caller that has their ``column_quality`` already may pass it.
+    """
+    quality = column_quality(df, columns) if quality is None else quality
+    [size], per_column = in_parallel(
+        df.sparkSession, count_duplicates(df, columns).collect, quality.collect
     )
     return DatasetProfile(
         size.n_rows,
         size.n_duplicates,
-        sum(row.n_unique / row.n_rows < LOW_VARIETY for row in quality if row.n_rows),
-        {row.column_name: row.uniqueness for row in quality},
+        sum(row.n_unique / row.n_rows < LOW_VARIETY for row in per_column if row.n_rows),
+        {row.column_name: row.uniqueness for row in per_column},
     )

@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` keeps all distinct values of a group in one buffer, which billions of
 distances would overflow. For a few subsets of a table, ``quantiles`` zooms in on the wanted
-ranks with histograms instead: two to four scans and no shuffle of the rows. For any number of
-groups, ``grouped_quantiles`` takes running totals of the value counts.
+ranks with histograms instead: a few scans and no shuffle of the rows. For any number of groups,
+``grouped_quantiles`` takes running totals of the value counts.
 
 The quantile p of n sorted values lies at position (n - 1)p and is interpolated linearly.
 """
@@ -17,10 +17,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from tripmill.functions.sql_text import by_interval, number, quoted
-from tripmill.functions.values import is_missing, sort_key
+from tripmill.functions.sql_text import numbers, quoted
+from tripmill.functions.values import is_missing
 from tripmill.operators.ordering import running_totals
 from tripmill.operators.subsets import WHOLE, Subsets
 from tripmill.runtime import checkpointed
@@ -31,26 +30,30 @@ MIN_BINS = 32
 
 Bracket = tuple[float, float]
 
+_CELLS_PER_BRACKET = 4 * CELLS_PER_SCAN
+_MISSING_CELL = -1
+
 
 @dataclass
 class Ranked:
-    """How many values a column has, and those found so far by rank, counted from 0."""
+    """How many values and gaps a column has, and the values found so far by rank, from 0."""
 
     size: int = 0
+    n_missing: int = 0
     values: dict[int, float] = field(default_factory=dict)
 
     def quantile(self, probability: float) -> float | None:
         """One of the quantiles that were asked for, or ``None`` without values."""
         if not self.size:
             return None
-        position = _position(self.size, probability)
+        position = (self.size - 1) * _as_fraction(probability)
         low, high = self.values[math.floor(position)], self.values[math.ceil(position)]
         return low if low == high else low + float(position % 1) * (high - low)
 
 
-def _position(size: int, probability: float) -> Fraction:
-    """Kept as a fraction, so that a quantile which falls on a value is exactly that value."""
-    return (size - 1) * Fraction(str(probability))
+def _as_fraction(probability: float) -> Fraction:
+    """With exact positions, a quantile that falls on a value is exactly that value."""
+    return Fraction(probability).limit_denominator(10**6)
 
 
 def quantiles(
@@ -64,7 +67,7 @@ def quantiles(
     """For each subset and column, what ``Ranked.quantile`` needs. Missing values are skipped."""
 
     def ranks(size: int) -> set[int]:
-        positions = [_position(size, probability) for probability in probabilities]
+        positions = [(size - 1) * _as_fraction(probability) for probability in probabilities]
         return {nearest(position) for position in positions for nearest in (math.floor, math.ceil)}
 
     doubles = df.withColumns(
@@ -89,7 +92,7 @@ def values_at_ranks(
     value may be off by that share of the rows, which saves the last scans.
     """
     found = [{name: Ranked() for name in columns} for _ in subsets.members]
-    brackets = {name: [likely[name]] if name in (likely or {}) else [] for name in columns}
+    brackets = {name: [(likely or {}).get(name, (0, 0))] for name in columns}
     while brackets:
         histograms = _histograms(df, brackets, subsets)
         unsettled = {name: [] for name in brackets}
@@ -98,47 +101,80 @@ def values_at_ranks(
             for ranked, parts in zip(found, subsets.members, strict=True):
                 own_cells = cells[cells.part.isin(parts)]
                 unsettled[name] += _settle(ranked[name], own_cells, ranks, rank_error)
-        brackets = {name: _merged(spans) for name, spans in unsettled.items() if spans}
+        brackets = {name: spans for name, spans in unsettled.items() if spans}
     return found
 
 
-def _histograms(df: DataFrame, brackets: dict[str, list[Bracket]], subsets: Subsets) -> pd.DataFrame:
-    """The count, minimum and maximum of every cell that holds values, in the order of the values."""
-    n_brackets = max(sum(map(len, brackets.values())), 1)
-    bins = max(CELLS_PER_SCAN // (n_brackets * subsets.n_parts), MIN_BINS)
+def _histograms(
+    df: DataFrame, brackets: Mapping[str, list[Bracket]], subsets: Subsets
+) -> pd.DataFrame:
+    """The count, minimum and maximum of every occupied cell, in the order of the values."""
     values = ", ".join(map(quoted, brackets))
-    cell = by_interval(
-        "column_no", range(1, len(brackets)), [_cell(spans, bins) for spans in brackets.values()]
+    stacked = df.selectExpr(
+        f"{subsets.part} AS part", f"posexplode(array({values})) AS (column_no, value)"
     )
     histograms = (
-        df.selectExpr(f"{subsets.part} AS part", f"posexplode(array({values})) AS (column_no, value)")
-        .where("value IS NOT NULL")
-        .groupBy("column_no", "part", F.expr(f"{cell} AS cell"))
+        _with_cell(stacked, [_disjoint(spans) for spans in brackets.values()], subsets.n_parts)
+        .groupBy("column_no", "part", "cell")
         .agg(F.expr("count(*) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
     )
     return histograms.toArrow().to_pandas().sort_values("cell")
 
 
-def _cell(brackets: list[Bracket], bins: int) -> str:
-    """A cell number that rises with ``value``: ``bins`` cells per bracket and one per gap."""
-    results = ["0L"]
-    for index, (low, high) in enumerate(brackets):
-        if low == high or high - low >= (2**63 if isinstance(low, int) else math.inf):
-            # A width that cannot be divided by: set the two ends apart and split the rest by sign.
-            bin_no = f"int(value > {number(low)}) + int(value >= 0) + int(value >= {number(high)})"
+def _with_cell(stacked: DataFrame, brackets: list[list[Bracket]], n_parts: int) -> DataFrame:
+    """Add a ``cell`` number that rises with ``value``: equal bins per bracket and one per gap.
+
+    The brackets are looked up in constant arrays by a binary search. Spark's generated code thus
+    stays small enough to be compiled, and is reused from one scan to the next.
+    """
+    bins = max(CELLS_PER_SCAN // (sum(map(len, brackets)) * n_parts), MIN_BINS)
+    steps = max(*(len(spans) - 1 for spans in brackets), 1).bit_length()
+    # Every column gets 2 ** steps slots, the spare ones repeating its last bracket.
+    slots = [spans[min(no, len(spans) - 1)] for spans in brackets for no in range(2**steps)]
+    lows, highs = (numbers(edges) for edges in zip(*slots, strict=True))
+    widths = numbers(
+        max((high - low) / bins, math.ulp(0)) if low < high else 1.0 for low, high in slots
+    )
+    search = [f"column_no * {2**steps} AS slot{steps}"]
+    for step in reversed(range(steps)):
+        here, further = f"slot{step + 1}", f"slot{step + 1} + {2**step}"
+        search.append(f"if(value >= {lows}[{further}], {further}, {here}) AS slot{step}")
+    within_bracket = f"""CASE
+        WHEN value < {lows}[slot0] THEN 0
+        WHEN value = {lows}[slot0] THEN 1
+        WHEN value > {highs}[slot0] THEN {_CELLS_PER_BRACKET - 1}
+        ELSE 2 + bigint((value - {lows}[slot0]) / {widths}[slot0]) END"""
+    cell = f"coalesce(slot0 * {_CELLS_PER_BRACKET}L + {within_bracket}, {_MISSING_CELL})"
+    return stacked.selectExpr("*", *search, f"{cell} AS cell")
+
+
+def _disjoint(brackets: list[Bracket]) -> list[Bracket]:
+    """Sorted brackets that do not overlap and whose widths can be computed."""
+    merged = []
+    for low, high in sorted(brackets):
+        if merged and low <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], high))
+        else:
+            merged.append((low, high))
+    measurable = []
+    for low, high in merged:
+        if high - low >= (2**63 if isinstance(low, int) else math.inf):
+            # Setting the two ends and zero apart leaves gaps that the next scan can divide.
+            measurable += [(low, low), (0, 0), (high, high)]
         else:
-            bin_no = f"bigint((value - {number(low)}) / {number(high - low)} * {bins})"
-        first = 1 + index * (bins + 2)
-        results.append(f"{first}L + if(value > {number(high)}, {bins + 1}, {bin_no})")
-    return by_interval("value", [low for low, _ in brackets], results)
+            measurable.append((low, high))
+    return sorted(measurable)
 
 
 def _settle(
     ranked: Ranked, cells: pd.DataFrame, ranks: Callable[[int], Iterable[int]], rank_error: float
 ) -> list[Bracket]:
     """Record the ranks that ``cells`` decide, and return the cells that need a closer look."""
+    missing = cells.cell == _MISSING_CELL
+    ranked.n_missing, cells = int(cells.n[missing].sum()), cells[~missing]
     if cells.empty:
         return []
+    # The parts of a subset have a row each per cell.
     firsts = np.flatnonzero(np.diff(cells.cell.to_numpy(), prepend=-1))
     counts = np.add.reduceat(cells.n.to_numpy(), firsts)
     lows = np.minimum.reduceat(cells.low.to_numpy(), firsts)
@@ -158,16 +194,6 @@ def _settle(
     return unsettled
 
 
-def _merged(brackets: list[Bracket]) -> list[Bracket]:
-    merged = []
-    for low, high in sorted(brackets):
-        if merged and low <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], high))
-        else:
-            merged.append((low, high))
-    return merged
-
-
 def grouped_quantiles(
     df: DataFrame,
     by: Sequence[str],
@@ -194,14 +220,9 @@ def quantiles_of_counts(
     probabilities: Mapping[str, float],
     totals: Sequence[str] = (),
 ) -> DataFrame:
-    """``grouped_quantiles`` of a table with one row per group and ``value``, and its count ``n``."""
-    whole = isinstance(counts.schema["value"].dataType, IntegralType)
+    """``grouped_quantiles`` of a table that has the count ``n`` of every group and ``value``."""
     ranked = running_totals(
-        counts.withColumn("_key", F.col("value") if whole else sort_key("value")),
-        "_key",
-        {"_rank": F.col("n")},
-        by,
-        overall={"_size": (F.sum, F.col("n"))},
+        counts, "value", {"_rank": F.col("n")}, by, overall={"_size": (F.sum, F.col("n"))}
     )
     return ranked.groupBy(*by).agg(
         F.sum("n").alias("n_values"),
@@ -211,9 +232,10 @@ def quantiles_of_counts(
 
 
 def _interpolated(probability: float) -> Column:
-    top, bottom = Fraction(str(probability)).as_integer_ratio()
-    position = f"(CAST(_size - 1 AS decimal(19)) * {top})"
+    """A quantile as an aggregate over values that know the ``_rank`` of their first copy."""
+    top, bottom = _as_fraction(probability).as_integer_ratio()
+    position = f"((_size - 1) * {top})"
     low = f"max(if(_rank <= {position} div {bottom}, double(value), NULL))"
     high = f"max(if(_rank <= ({position} + {bottom - 1}) div {bottom}, double(value), NULL))"
-    fraction = f"max(bigint({position} % {bottom})) / {bottom}"
+    fraction = f"max({position} % {bottom}) / {bottom}"
     return F.expr(f"if({low} = {high}, {low}, {low} + {fraction} * ({high} - {low}))")

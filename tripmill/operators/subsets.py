@@ -61,6 +61,14 @@ class Subsets:
         counts = dict(df.groupBy(F.expr(f"{self.part} AS part")).count().collect())
         return [sum(counts.get(part, 0) for part in parts) for parts in self.members]
 
+    def counts(self, part: str) -> Column:
+        """An aggregate: how many rows lie in each subset, given their part number in a column."""
+        counts = (
+            f"count_if({part} IN ({', '.join(map(str, parts))}))" if parts else "0L"
+            for parts in self.members
+        )
+        return F.expr(f"array({', '.join(counts)})")
+
     def tag(self, df: DataFrame) -> DataFrame:
         """Repeat each row once per subset that holds it, numbered in a ``subset`` column."""
         if self == WHOLE:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from tripmill.functions.sql_text import numbers, quoted
+from tripmill.functions.sql_text import number, quoted
 from tripmill.operators.quality import value_counts
 from tripmill.operators.quantiles import quantiles
 from tripmill.operators.subsets import WHOLE, Subsets
-from tripmill.runtime import cached, in_parallel, small_table
+from tripmill.runtime import in_parallel, small_table
 
 # The reported percentiles.
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -118,26 +118,47 @@ def frequencies(
     found = [dict.fromkeys(columns, Frequencies()) for _ in subsets.members]
     if not columns:
         return found
-    keys = ["subset", "column_name"]
-    by_count = Window.partitionBy(*keys).orderBy(F.desc("n"), "value")
-    with cached(value_counts(subsets.tag(df), columns, ["subset"])) as counts:
-        totals = counts.groupBy(*keys).agg(
-            F.sum("n"), F.expr("sum(if(item IS NULL, n, 0))"), F.count("item")
-        )
-        # Spark applies the limit inside every task first, so each sends only `top` rows per key.
-        commonest = (
-            counts.where("item IS NOT NULL")
-            .withColumn("place", F.row_number().over(by_count))
-            .where(F.col("place") <= top)
-            .groupBy(*keys)
-            .agg(F.expr("sort_array(collect_list(struct(place, item, n)))"))
-        )
-        rows = totals.join(commonest, keys, "left").collect()
-    for subset, name, *sizes, places in rows:
-        found[subset][name] = Frequencies(*sizes, [(row.item, row.n) for row in places or ()])
+    keys = ["subset", "column_no"]
+    counts = value_counts(df, columns, subsets=subsets)
+    by_count = Window.partitionBy(*keys, "present").orderBy(F.desc("n"), "value")
+    # Both sides of the join read the same shuffle. Few values are common enough to be ranked at
+    # all, and Spark applies the limit inside every task first.
+    leaders = (
+        counts.join(F.broadcast(_variety(counts, keys, top)), keys)
+        .where("n >= least_n OR NOT present")
+        .withColumn("place", F.row_number().over(by_count))
+        .where(F.col("place") <= top)
+        .groupBy(*keys, "n_rows", "n_null", "n_unique")
+        .agg(F.expr("sort_array(collect_list(struct(place, item, n)) FILTER (WHERE present))"))
+    )
+    for subset, column_no, *sizes, places in leaders.collect():
+        commonest = [(row.item, row.n) for row in places]
+        found[subset][columns[column_no]] = Frequencies(*sizes, commonest)
     return found
 
 
+def _variety(counts: DataFrame, keys: Sequence[str], top: int) -> DataFrame:
+    """One row per subset and column: its sizes, and the count that a ``top`` value needs."""
+    more_common = (
+        Window.partitionBy(*keys, "present")
+        .orderBy(F.desc("n"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # A column of N rows has fewer than sqrt(2N) different counts, which bounds the window.
+    return (
+        counts.groupBy(*keys, "present", "n")
+        .agg(F.count("*").alias("n_values"))
+        .withColumn("ahead", F.coalesce(F.sum("n_values").over(more_common), F.lit(0)))
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(n * n_values) AS n_rows"),
+            F.expr("sum(if(present, 0, n)) AS n_null"),
+            F.expr("sum(if(present, n_values, 0)) AS n_unique"),
+            F.expr(f"min(n) FILTER (WHERE present AND ahead < {top}) AS least_n"),
+        )
+    )
+
+
 def summary_statistics(df: DataFrame, roles: Roles, subsets: Subsets = WHOLE) -> DataFrame:
     """One row of ``subset``, ``column_name``, ``statistic``, ``item`` and ``figure`` per statistic.
 
@@ -199,7 +220,7 @@ def estimate_percentiles(
     df: DataFrame, columns: Sequence[str], rank_error: float = 0.0005
 ) -> DataFrame:
     """The ``PERCENTILES`` from sketches, in one scan, within ``rank_error`` as a share of rows."""
-    shares = numbers(PERCENTILES.values())
+    shares = f"array({', '.join(map(number, PERCENTILES.values()))})"
     sketches = []
     for name in columns:
         value = f"nanvl(double({quoted(name)}), NULL)"

@@ -1,6 +1,7 @@
 """Jobs that check waiting files and load them into the store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmill.commands import run_command
 from tripmill.plans.common import holdout_trips, over_stored_trips
@@ -9,6 +10,7 @@ from tripmill.schema import TRIP_COLUMNS
 from tripmill.sources.csv_files import infer_schema, parse_errors
 from tripmill.sources.feeds import Getter, feed_source, fetch_replies, http_get
 from tripmill.sources.loader import loaded_trips, serve_landed
+from tripmill.sources.source import FILE_PROBLEM
 from tripmill.sources.tables import read_table
 from tripmill.workspace import Workspace
 
@@ -52,11 +54,19 @@ def ingest_parquet(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return _ingest(over_stored_trips(spark, data_dir, work_dir), data_dir, "parquet")
 
 
-def fetch_live_api(spark: SparkSession, data_dir: str, get: Getter = http_get) -> DataFrame:
-    """Call every requested feed URL once, and return the trips in the replies with status 200."""
+def fetch_live_api(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, get: Getter = http_get
+) -> DataFrame:
+    """Call every requested feed URL once, keep the replies, and return the trips in them.
+
+    Trips have the ``status`` 'ok'. A URL that gave none has a single row, whose status says why.
+    """
     requests = read_table(spark, data_dir, "load_requests").where("source_type = 'api'")
     replies = fetch_replies(requests.selectExpr("file_path AS url"), get)
-    return feed_source(replies).records.withColumnRenamed("file_path", "url")
+    feed = feed_source(Workspace(spark, work_dir).keep("api_responses", replies))
+    failed = feed.files.selectExpr("file_path", f"{FILE_PROBLEM} AS status").dropna()
+    trips = feed.records.withColumn("status", F.lit("ok"))
+    return failed.unionByName(trips, allowMissingColumns=True).withColumnRenamed("file_path", "url")
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

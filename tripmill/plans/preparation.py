@@ -14,8 +14,9 @@ from tripmill.operators.cleaning import (
     with_reason,
 )
 from tripmill.operators.features import feature_columns, feature_table
+from tripmill.operators.inspection import measure_quality
 from tripmill.plans.common import stored_trips
-from tripmill.reports import add_report, measure_quality
+from tripmill.reports import add_report
 from tripmill.runtime import in_parallel, small_table
 from tripmill.schema import TRIP_COLUMNS
 from tripmill.workspace import Workspace, new_run_id

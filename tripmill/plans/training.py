@@ -15,7 +15,7 @@ from tripmill.models import folds
 from tripmill.models.base import Params, error_metrics
 from tripmill.models.families import LASSO_GRID, RIDGE_GRID
 from tripmill.models.linear import Solver, cross_validate_linear, fit_linear, lasso, ridge
-from tripmill.models.registry import TrainingRun
+from tripmill.models.runs import TrainingRun
 from tripmill.models.search import best_candidate, draw_family, suitable_families
 from tripmill.models.training_set import TrainingSet
 from tripmill.operators.cleaning import usable_trips

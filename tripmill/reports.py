@@ -1,73 +1,23 @@
 """The history of quality reports: every trip column's gaps and variety, and what cleaning kept."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.config import TripRules
-from tripmill.operators.cleaning import (
-    ALL_STEPS,
-    CLEAN_STEPS,
-    TrimBounds,
-    clean_per_group,
-    learn_bounds,
-    step_counts,
-)
-from tripmill.operators.features import feature_rows
+from tripmill.operators.cleaning import clean_per_group
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.quality import column_quality
-from tripmill.runtime import in_parallel, small_table, utc_now
+from tripmill.runtime import checkpointed, in_parallel, utc_now
 from tripmill.schema import TRIP_COLUMNS
 from tripmill.workspace import Workspace, new_run_id
 
 REPORT_SCHEMA = (
     "report_id string, reported_at timestamp_ntz, subject string, batch_id bigint, n_columns int,"
     " column_name string, n_rows bigint, non_null bigint, n_null bigint, completeness double,"
-    " n_unique bigint, duplicates bigint, uniqueness double, cleaned_rows bigint, cleaned_columns int"
+    " n_unique bigint, duplicates bigint, uniqueness double, cleaned_rows bigint,"
+    " cleaned_columns int"
 )
 
 
-@dataclass(frozen=True)
-class Inspection:
-    """A table of raw trips, profiled and made ready for a model."""
-
-    quality: DataFrame
-    bounds: TrimBounds
-    steps: Mapping[str, tuple[int, int]]
-    features: DataFrame
-
-    @property
-    def n_rows(self) -> int:
-        return self.steps[ALL_STEPS[0]][0]
-
-    @property
-    def n_clean(self) -> int:
-        return self.steps[CLEAN_STEPS[-1]][1]
-
-    @property
-    def n_usable(self) -> int:
-        return self.steps[ALL_STEPS[-1]][1]
-
-
-def measure_quality(trips: DataFrame) -> DataFrame:
-    """``column_quality`` of the trip columns, computed now so that other work can run beside it."""
-    quality = column_quality(trips, TRIP_COLUMNS)
-    return small_table(trips.sparkSession, quality.collect(), quality.schema)
-
-
-def inspect_trips(trips: DataFrame, rules: TripRules, bounds: TrimBounds | None = None) -> Inspection:
-    """Profile the raw rows while working out what cleaning leaves, by their own or given bounds."""
-
-    def clean() -> tuple:
-        known = bounds or learn_bounds(trips, rules)
-        return known, step_counts(trips, known, rules), feature_rows(trips, known, rules)
-
-    quality, cleaned = in_parallel(trips.sparkSession, lambda: measure_quality(trips), clean)
-    return Inspection(quality, *cleaned)
-
-
 def quality_reports(workspace: Workspace) -> DataFrame:
     """All reports so far, with one row per report and column."""
     return workspace.ledger("quality").read("reports", REPORT_SCHEMA)
@@ -77,7 +27,8 @@ def add_report(
     workspace: Workspace, report_id: str, subject: str, quality: DataFrame, cleaned_rows: int
 ) -> None:
     """Append a report on one table, unless there is one with this id."""
-    _append(workspace, report_id, subject, quality.selectExpr("*", f"{cleaned_rows}L AS cleaned_rows"))
+    report = quality.withColumn("cleaned_rows", F.lit(cleaned_rows).cast("bigint"))
+    _append(workspace, report_id, subject, report.coalesce(1))
 
 
 def report_batches(workspace: Workspace) -> None:
@@ -87,14 +38,14 @@ def report_batches(workspace: Workspace) -> None:
         batches = trips.select("batch_id").distinct()
         unreported = batches.join(quality_reports(workspace), "batch_id", "left_anti")
         trips = join_lookup(trips, unreported, ["batch_id"], spread_by="row_id")
-    cleaned = clean_per_group(trips, ["batch_id"], workspace.rules).groupBy("batch_id").count()
-    quality = (
-        column_quality(trips, TRIP_COLUMNS, ["batch_id"])
-        .join(cleaned, "batch_id", "left")
-        .withColumn("cleaned_rows", F.expr("coalesce(count, 0)"))
-        .drop("count")
+    quality, cleaned = in_parallel(
+        workspace.spark,
+        lambda: checkpointed(column_quality(trips, TRIP_COLUMNS, ["batch_id"])),
+        lambda: clean_per_group(trips, ["batch_id"], workspace.rules),
     )
-    _append(workspace, new_run_id(), "batch", quality)
+    cleaned_rows = cleaned.groupBy("batch_id").agg(F.count("*").alias("cleaned_rows"))
+    reports = quality.join(cleaned_rows, "batch_id", "left").fillna({"cleaned_rows": 0})
+    _append(workspace, new_run_id(), "batch", reports)
 
 
 def _append(workspace: Workspace, report_id: str, subject: str, quality: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -57,7 +58,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row.
+
+    Anything large has splits enough and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few local tuples. Going through Arrow spares it a Python job per read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.fieldNames(), row, strict=True)) for row in rows]
@@ -72,11 +84,23 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def working_ahead(
+    spark: SparkSession, actions: Iterable[Callable[[], object]], lookahead: int
+) -> Iterator:
+    """Yield the results of independent Spark actions in order, while ``lookahead`` more run."""
+    with ThreadPoolExecutor(lookahead + 1) as pool:
+        running = deque()
+        for action in actions:
+            running.append(pool.submit(inheritable_thread_target(spark)(action)))
+            if len(running) > lookahead:
+                yield running.popleft().result()
+        while running:
+            yield running.popleft().result()
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    return list(working_ahead(spark, actions, len(actions)))
 
 
 def utc_now() -> datetime:

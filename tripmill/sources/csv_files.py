@@ -8,15 +8,21 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType
+from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
 from tripmill.functions.parsing import DECIMAL, INTEGER, MISSING_MARKS, csv_fields, parse_as
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.ordering import number_rows
-from tripmill.runtime import checkpointed
+from tripmill.runtime import checkpointed, on_all_cores
 from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripmill.sources.source import Source, only_wanted
 
+_PROBLEMS = {
+    LongType(): "bad_number",
+    DoubleType(): "bad_number",
+    TimestampNTZType(): "bad_timestamp",
+}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files at ``path``, read in parallel and numbered in file order, with gaps."""
@@ -37,16 +43,13 @@ def _fields() -> Column:
     return csv_fields(F.col("line_text"))
 
 
-@cache
-def _text_of(column: str) -> Column:
-    """A record's field for a trip column; null if it is absent or marked as missing."""
-    field = f"get(fields, {column}_at)"
-    return F.expr(f"if({field} IN {MISSING_MARKS}, NULL, {field})")
-
-
 @cache
 def _typed(column: str) -> Column:
-    return parse_as(_text_of(column), TRIP_SCHEMA[column].dataType).alias(column)
+    """A record's value for a trip column; null if it is absent, marked as missing or unparsable."""
+    text, data_type = F.expr(f"get(fields, {column}_at)"), TRIP_SCHEMA[column].dataType
+    if data_type == StringType():
+        return F.when(~text.isin(*MISSING_MARKS), text).alias(column)
+    return parse_as(text, data_type).alias(column)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -63,15 +66,11 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines below ``headers``, each with the header's ``width`` and the trip columns' places."""
-    layouts = headers.selectExpr(
-        "file_path",
-        "header_no",
-        "size(names) AS width",
-        *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in TRIP_COLUMNS),
-    )
-    joined = join_lookup(lines.where("line_text != ''"), layouts, ["file_path"], spread_by="line_no")
+def _record_lines(lines: DataFrame, headers: DataFrame, *layout: str) -> DataFrame:
+    """The ``fields`` of the lines below ``headers``, with the ``layout`` expressions of theirs."""
+    layouts = headers.selectExpr("file_path", "header_no", *layout)
+    filled = on_all_cores(lines).where("line_text != ''")
+    joined = join_lookup(filled, layouts, ["file_path"], spread_by="line_no")
     return joined.where("line_no > header_no").withColumn("fields", _fields())
 
 
@@ -79,7 +78,8 @@ def csv_source(lines: DataFrame, wanted: DataFrame | None = None) -> Source:
     """Type the records of the ``wanted`` files. Fields that do not convert become null."""
     foreign = F.expr(f"exists(names, name -> name NOT IN {TRIP_COLUMNS})")
     headers = checkpointed(only_wanted(_headers(lines), wanted).withColumn("bad_schema", foreign))
-    typed = _record_lines(lines, headers.where("NOT bad_schema")).select(
+    places = (f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in TRIP_COLUMNS)
+    typed = _record_lines(lines, headers.where("NOT bad_schema"), *places).select(
         "file_path", "line_no", *map(_typed, TRIP_COLUMNS)
     )
     return Source(
@@ -88,27 +88,34 @@ def csv_source(lines: DataFrame, wanted: DataFrame | None = None) -> Source:
     )
 
 
-def parse_errors(lines: DataFrame) -> DataFrame:
-    """Every field that does not convert, and every record that is not as wide as its header."""
-
-    def finding(column: str, problem: Column, raw: Column) -> Column:
-        parts = {"column_name": F.lit(column), "problem": problem, "raw_value": raw}
-        return F.struct(*(part.alias(name) for name, part in parts.items()))
-
+@cache
+def _problem() -> Column:
+    """What is wrong with the ``raw_value`` of a ``column_name``, or with the width of its line."""
+    text = F.col("raw_value")
     wrong_width = F.expr(
-        "CASE WHEN size(fields) < width THEN 'too_few_fields'"
-        " WHEN size(fields) > width THEN 'too_many_fields' END"
+        "CASE WHEN size(fields) < size(names) THEN 'too_few_fields'"
+        " WHEN size(fields) > size(names) THEN 'too_many_fields' END"
     )
-    findings = [finding("*", wrong_width, F.col("line_text"))]
-    for column in TRIP_SCHEMA:
-        if column.dataType != StringType():
-            text = _text_of(column.name)
-            problem = "bad_timestamp" if column.dataType == TimestampNTZType() else "bad_number"
-            failed = text.isNotNull() & _typed(column.name).isNull()
-            findings.append(finding(column.name, F.when(failed, problem), text))
+    problem = F.when(F.col("place") == 0, wrong_width).when(text.isin(*MISSING_MARKS), None)
+    for data_type, label in _PROBLEMS.items():
+        names = [column.name for column in TRIP_SCHEMA if column.dataType == data_type]
+        failed = F.col("column_name").isin(names) & parse_as(text, data_type).isNull()
+        problem = problem.when(failed, label)
+    return problem
+
+
+def parse_errors(lines: DataFrame) -> DataFrame:
+    """Every field that does not convert, and every record that is not as wide as its header.
+
+    A finding about the width has ``*`` as its column and the whole line as its value.
+    """
+    # Of equally named columns only the first is ever loaded, so only that one is checked.
+    names = "transform(names, (name, at) -> if(array_position(names, name) > at, name, NULL))"
     return (
-        _record_lines(lines, _headers(lines))
-        .select("file_path", "line_no", F.inline(F.array(*findings)))
+        _record_lines(lines, _headers(lines), f"{names} AS names")
+        .selectExpr("*", "posexplode(concat(array(line_text), fields)) AS (place, raw_value)")
+        .withColumn("column_name", F.expr("if(place = 0, '*', get(names, place - 1))"))
+        .select("file_path", "line_no", "column_name", _problem().alias("problem"), "raw_value")
         .where("problem IS NOT NULL")
     )
 
@@ -119,7 +126,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     field = F.col("field")
     tallies = (
         _record_lines(lines, headers)
-        .selectExpr("file_path", "posexplode(fields) AS (place, field)")
+        .selectExpr("file_path", "posexplode_outer(fields) AS (place, field)")
         .where(f"field NOT IN {MISSING_MARKS}")
         .groupBy("file_path", "place")
         .agg(

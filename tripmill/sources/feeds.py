@@ -9,7 +9,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tripmill.runtime import checkpointed
 from tripmill.sources.json_files import json_source
 from tripmill.sources.source import Source
 from tripmill.sources.tables import SCHEMAS
@@ -38,7 +37,10 @@ def http_get(url: str) -> Reply:
 
 
 def fetch_replies(urls: DataFrame, get: Getter = http_get) -> DataFrame:
-    """Call each distinct ``url`` from the executors, and keep the replies in the shared folder."""
+    """Call each distinct ``url`` from the executors.
+
+    Every action on the result calls again, so it should be written or checkpointed once.
+    """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(CALLS_PER_TASK) as pool:
@@ -57,7 +59,7 @@ def fetch_replies(urls: DataFrame, get: Getter = http_get) -> DataFrame:
     # URLs weigh little but take long, so they are spread by count instead of by size.
     tasks = urls.sparkSession.sparkContext.defaultParallelism
     spread = urls.select("url").distinct().repartition(tasks)
-    return checkpointed(spread.mapInArrow(fetch, SCHEMAS["api_responses"]))
+    return spread.mapInArrow(fetch, SCHEMAS["api_responses"])
 
 
 def feed_source(replies: DataFrame, wanted: DataFrame | None = None) -> Source:

@@ -24,12 +24,10 @@ class Folder:
         system, path = self._hadoop()
         return system.exists(path)
 
-    def names(self) -> list[str]:
-        """The sorted names of what the folder holds; none if it does not exist."""
+    def count(self) -> int:
+        """How many files and folders lie directly in this one; 0 if it does not exist."""
         system, path = self._hadoop()
-        if not system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        return len(system.listStatus(path)) if system.exists(path) else 0
 
     def rename(self, target: "Folder") -> None:
         """Give the folder a path that must not be taken yet."""

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.errors import Refused
-from tripmill.runtime import small_table, staged
+from tripmill.runtime import checkpointed, small_table, staged
 from tripmill.schema import TRIP_COLUMNS
 from tripmill.sources.csv_files import csv_source, read_lines
 from tripmill.sources.feeds import feed_source, fetch_replies
@@ -26,7 +26,7 @@ class Format:
 
 
 def _call(spark: SparkSession, url: str) -> DataFrame:
-    return fetch_replies(small_table(spark, [(url,)], "url string"))
+    return checkpointed(fetch_replies(small_table(spark, [(url,)], "url string")))
 
 
 FORMATS = {

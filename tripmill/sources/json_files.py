@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.parsing import parse_as
 from tripmill.functions.values import computed_once
-from tripmill.runtime import checkpointed
+from tripmill.runtime import checkpointed, on_all_cores
 from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripmill.sources.source import FILE_PROBLEM, Source, only_wanted
 
@@ -46,25 +46,42 @@ def _layouts() -> Column:
     )
 
 
-# The column layout is flattened to cells and sorted by index; each run of one index is a record.
-_CELLS = """sort_array(flatten(transform(map_entries(by_column), series ->
-    transform(map_entries(series.value), cell ->
-        struct(try_cast(cell.key AS bigint) AS index, series.key AS key, cell.value AS value)))))"""
-_RUN_STARTS = """array_compact(transform(cells, (cell, place) ->
-    if(cell.index <=> get(cells, place - 1).index, NULL, place)))"""
-_RECORDS = """CASE
-    WHEN forall(by_record, record -> record IS NOT NULL)
-        THEN transform(by_record, record -> map_entries(record))
-    WHEN forall(cells, cell -> cell.index IS NOT NULL)
-        THEN transform(starts, (start, run) -> transform(
-            slice(cells, start + 1, coalesce(get(starts, run + 1), size(cells)) - start),
-            cell -> struct(cell.key AS key, cell.value AS value)))
-    END"""
-_BAD_SCHEMA = f"exists(records, record -> exists(record, field -> field.key NOT IN {TRIP_COLUMNS}))"
+def _indexes_sql() -> str:
+    """The indexes in any series of the column layout, as ``number`` and ``text``, in order."""
+    keys = "array_distinct(flatten(transform(map_values(by_column), series -> map_keys(series))))"
+    index = "struct(try_cast(key AS bigint) AS number, key AS text)"
+    return f"sort_array(transform({keys}, key -> {index}))"
+
+
+def _records_sql() -> str:
+    """Either layout as an array of structs, with a text per trip column; otherwise null."""
+    picked = ", ".join(f"record['{name}'] AS {name}" for name in TRIP_COLUMNS)
+    # Zipping a series onto the map of all indexes puts it in their order and fills its gaps.
+    aligned = ", ".join(
+        f"""map_values(map_zip_with(
+            map_from_arrays(indexes.text, indexes.number),
+            coalesce(by_column['{name}'], map()),
+            (index, number, value) -> value))"""
+        for name in TRIP_COLUMNS
+    )
+    record_type = ", ".join(f"{name}: string" for name in TRIP_COLUMNS)
+    return f"""CASE
+        WHEN forall(by_record, record -> record IS NOT NULL)
+            THEN transform(by_record, record -> struct({picked}))
+        WHEN forall(indexes, index -> index.number IS NOT NULL)
+            THEN CAST(arrays_zip({aligned}) AS array<struct<{record_type}>>)
+        END"""
+
+
+def _bad_schema_sql() -> str:
+    """Whether the body names anything but a trip column anywhere."""
+    in_records = "flatten(transform(by_record, record -> map_keys(record)))"
+    foreign = f"array_except(coalesce({in_records}, map_keys(by_column)), array{TRIP_COLUMNS})"
+    return f"array_size({foreign}) > 0"
 
 
 def parse_bodies(bodies: DataFrame) -> DataFrame:
-    """The rows of ``Source.files``, each with its ``records`` as arrays of (key, value) texts.
+    """The rows of ``Source.files``, each with its ``records`` as structs of texts.
 
     A ``failure`` column in ``bodies`` marks those that are not worth parsing.
     """
@@ -73,14 +90,13 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
     return (
         bodies.withColumn("body", F.expr("if(failure IS NULL, body, NULL)"))
         .select("file_path", "failure", F.inline(F.array(_layouts())))
-        .withColumn("cells", F.expr(_CELLS))
-        .withColumn("starts", F.expr(_RUN_STARTS))
-        .withColumn("records", computed_once(F.expr(_RECORDS)))
+        .withColumn("indexes", F.expr(_indexes_sql()))
+        .withColumn("records", computed_once(F.expr(_records_sql())))
         .selectExpr(
             "file_path",
             "coalesce(failure, if(records IS NULL, 'unreadable', NULL)) AS failure",
             "bigint(array_size(records)) AS n_records",
-            f"{_BAD_SCHEMA} AS bad_schema",
+            f"{_bad_schema_sql()} AS bad_schema",
             "records",
         )
     )
@@ -88,26 +104,19 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
 
 @cache
 def _typed(column: str) -> Column:
-    text = F.expr(f"get(texts, int(array_position(keys, '{column}')) - 1)")
-    return parse_as(text, TRIP_SCHEMA[column].dataType).alias(column)
+    return parse_as(F.col("record")[column], TRIP_SCHEMA[column].dataType).alias(column)
 
 
 def typed_records(parsed: DataFrame) -> DataFrame:
-    """The trips of the files in ``parse_bodies`` that can be loaded. A repeated key's last wins."""
+    """The trips of the files in ``parse_bodies`` that can be loaded."""
     return (
         parsed.where(f"{FILE_PROBLEM} IS NULL")
         .selectExpr("file_path", "posexplode(records) AS (place, record)")
-        .selectExpr(
-            "file_path",
-            "bigint(place) AS record_no",
-            "reverse(record.key) AS keys",
-            "reverse(record.value) AS texts",
-        )
-        .select("file_path", "record_no", *map(_typed, TRIP_COLUMNS))
+        .select("file_path", F.expr("bigint(place) AS record_no"), *map(_typed, TRIP_COLUMNS))
     )
 
 
 def json_source(bodies: DataFrame, wanted: DataFrame | None = None) -> Source:
     """Parse the ``wanted`` files once. Values that do not convert become null."""
-    parsed = checkpointed(parse_bodies(only_wanted(bodies, wanted)))
+    parsed = checkpointed(parse_bodies(only_wanted(on_all_cores(bodies), wanted)))
     return Source(parsed.drop("records"), typed_records(parsed))

@@ -7,7 +7,7 @@ this needs atomic renames and one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -26,9 +26,11 @@ class Entry(Folder):
         rows.write.parquet((self / table).path)
         return self.read(table, rows.schema)
 
-    def write_rows(self, table: str, rows: Iterable[Sequence], schema: StructType | str) -> None:
-        """Write a few local tuples as one file."""
-        small_table(self.spark, rows, schema).coalesce(1).write.parquet((self / table).path)
+    def write_records(self, table: str, records: Iterable[Mapping], schema: str) -> None:
+        """Write a few local records as one file. Fields that a record lacks are null."""
+        struct = StructType.fromDDL(schema)
+        rows = ([record.get(name) for name in struct.fieldNames()] for record in records)
+        small_table(self.spark, rows, struct).coalesce(1).write.parquet((self / table).path)
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
@@ -52,7 +54,7 @@ class Ledger:
         return self[key].exists()
 
     def __len__(self) -> int:
-        return len(self._entries.names())
+        return self._entries.count()
 
     @contextmanager
     def append(self, key: str | int) -> Iterator[Entry]:
@@ -65,8 +67,14 @@ class Ledger:
         """The glob that any Parquet reader can use for ``table``."""
         return f"{self._entries.path}/*/{table}"
 
-    def read(self, table: str, schema: StructType | str) -> DataFrame:
-        """All published rows of ``table``."""
-        if not len(self):
+    def read(
+        self, table: str, schema: StructType | str, keys: Iterable[str | int] | None = None
+    ) -> DataFrame:
+        """The rows of ``table`` in all published entries, or in those of the given ``keys``."""
+        if keys is None:
+            paths = [self.pattern(table)] if len(self) else []
+        else:
+            paths = [(self[key] / table).path for key in keys]
+        if not paths:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.pattern(table))
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -153,4 +153,6 @@ def _cut_slices(batches: DataFrame, sources: Mapping[str, Source]) -> DataFrame:
         join_ranges(records, accepted, _FILE_KEYS, "record_no", "first_record", "end_record")
         .withColumn("row_id", F.expr("first_row_id + record_no - first_record"))
         .select(*LOADED_SCHEMA.fieldNames())
+        # In this order, Parquet's statistics let a read of a row range skip the other pages.
+        .sortWithinPartitions("row_id")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.operators.ordering import running_totals
-from tripmill.runtime import checkpointed, in_parallel
+from tripmill.runtime import checkpointed, in_parallel, on_all_cores
 from tripmill.schema import STORED_SCHEMA, TRIP_SCHEMA
 from tripmill.sources.json_files import parse_bodies, typed_records
 from tripmill.sources.ledger import Ledger
@@ -45,7 +45,7 @@ def ingest_json_files(workspace: Workspace, files: DataFrame) -> DataFrame:
     def load(bodies: DataFrame, delivery: int) -> None:
         if delivery in ledger:
             return
-        parsed = checkpointed(parse_bodies(bodies))
+        parsed = checkpointed(parse_bodies(on_all_cores(bodies)))
         refused = parsed.selectExpr("file_path", f"{FILE_PROBLEM} AS reason").dropna()
         with ledger.append(delivery) as entry:
             in_parallel(

@@ -9,12 +9,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tripmill.sources.files import Folder
-from tripmill.sources.ledger import Ledger
+from tripmill.sources.keyed_table import KeyedTable
 from tripmill.sources.tables import SCHEMAS, table_path
 
 BYTES_PER_DELIVERY = 256 << 30
@@ -82,21 +81,18 @@ def upsert_into(
 ) -> DataFrame:
     """Keep a table of a streaming aggregate current, and return the table.
 
-    Each delivery publishes only the rows that it changed; reading takes the newest row per key.
-    There is no watermark, so a row counts however late it comes.
+    There is no watermark, so a row counts however late it comes. ``large_state`` is for aggregates
+    whose state grows with the rows instead of with the keys.
     """
-    ledger = Ledger(folder)
+    table = KeyedTable(folder, figures.schema, keys)
 
     def publish(changed: DataFrame, delivery: int) -> None:
-        if delivery in ledger:
+        if delivery in table:
             # The rows are published, but the state is only saved if the delivery is computed.
             changed.write.format("noop").mode("append").save()
-            return
-        with ledger.append(delivery) as entry:
-            entry.write("changes", changed.selectExpr("*", f"{delivery}L AS delivery"))
+        else:
+            table.upsert(delivery, changed)
 
     writer = figures.writeStream.outputMode("update").foreachBatch(publish)
     _catch_up(writer, folder, STATE_ON_DISK if large_state else {})
-    changes = ledger.read("changes", f"{figures.schema.toNullable().toDDL()}, delivery bigint")
-    newest = F.max_by(F.struct(*figures.columns), "delivery")
-    return changes.groupBy(*keys).agg(newest.alias("newest")).select("newest.*")
+    return table.read()
