@@ -10,6 +10,7 @@ from tests.support import add_file, random_trips, trip
 from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
 NAN = float("nan")
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,9 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Thousands of tiny jobs spend their time on compiling, not on rows.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         # A zone with daylight saving, which wall-clock times must not be affected by.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

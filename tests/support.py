@@ -1,6 +1,8 @@
 """Builders for small tables, and comparisons of results."""
 
-from collections.abc import Iterable, Mapping
+import io
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,13 +11,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmill.definitions import definition
 from tripmill.runtime import small_table
-from tripmill.schema import STORED_SCHEMA
+from tripmill.schema import STORED_SCHEMA, TRIP_COLUMNS
 from tripmill.sources.tables import SCHEMAS
 
 MONDAY = datetime(2024, 1, 1, 12)
@@ -70,6 +73,11 @@ def trips_table(spark: SparkSession, trips: Iterable[Mapping]) -> DataFrame:
     return small_table(spark, rows, STORED_SCHEMA)
 
 
+def trips_frame(trips: Iterable[Mapping]) -> pd.DataFrame:
+    """The trip columns alone, as a source file would hold them."""
+    return pd.DataFrame(trips)[list(TRIP_COLUMNS)]
+
+
 def add_file(data_dir: Path, table: str, rows: Iterable[Mapping], schema: StructType | None = None):
     """Add a Parquet file of ``rows`` to a table of a data folder."""
     declared = schema or SCHEMAS[table]
@@ -90,6 +98,36 @@ def frame(df: DataFrame, *keys: str) -> pd.DataFrame:
     return df.toArrow().to_pandas().sort_values(list(keys), ignore_index=True)
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
+@contextmanager
+def crashing(owner: object, name: str, afterwards: bool = False) -> Iterator[None]:
+    """Stop the block at its first call of ``owner.name``: before the call, or just after it."""
+    original = getattr(owner, name)
+
+    def crash(*args, **kwargs):
+        if afterwards:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(owner, name, crash)
+        yield
+
+
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for every table of a data folder."""
     connection = duckdb.connect()
