@@ -4,10 +4,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from tests.support import add_file, random_trips, trip
-from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from tripmill.schema import TRIP_COLUMNS
 
 NAN = float("nan")
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
@@ -100,7 +99,8 @@ def _odd_sources(folder: Path) -> None:
         "mixed.json": '[{"id":"a"},1]',
         "error.json": '{"error":"gone"}',
     }
-    replies = [("ok", 200, json_files["records.json"]), ("html", 200, "<html>"), ("void", 200, None)]
+    replies = [("ok", 200, json_files["records.json"])]
+    replies += [("html", 200, "<html>"), ("void", 200, None)]
     replies += [("failed", 500, json_files["records.json"]), ("silent", None, None)]
     add_file(
         folder,
@@ -117,13 +117,16 @@ def _odd_sources(folder: Path) -> None:
     add_file(
         folder,
         "parquet_records",
-        (row | {"file_path": "odd.parquet", "row_no": -row["row_id"]} for row in _odd_trips(2)[-60:]),
-        StructType([*StructType.fromDDL("file_path string, row_no bigint"), *TRIP_SCHEMA]),
+        (
+            row | {"file_path": "odd.parquet", "row_no": -row["row_id"]}
+            for row in _odd_trips(2)[-60:]
+        ),
     )
     asked = [(path, "csv") for path in csv_files] + [(path, "json") for path in json_files]
     asked += [(url, "api") for url, _, _ in replies]
     asked += [("odd.parquet", "parquet"), ("plain.csv", "CSV"), ("plain.csv", "json")]
-    slices = [(0, None), (1, 3), (-2, None), (0, -1), (-(2**63), 2**63 - 1), (2, 2), (3, 1), (99, None)]
+    slices = [(0, None), (1, 3), (-2, None), (0, -1), (-(2**63), 2**63 - 1)]
+    slices += [(2, 2), (3, 1), (99, None)]
     requests = [(*source, *bounds) for bounds in slices for source in asked]
     columns = ("file_path", "source_type", "slice_start", "slice_end")
     add_file(

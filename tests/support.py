@@ -18,10 +18,12 @@ from pyspark.sql.types import StructType
 
 from tripmill.definitions import definition
 from tripmill.runtime import small_table
-from tripmill.schema import STORED_SCHEMA, TRIP_COLUMNS
+from tripmill.schema import STORED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from tripmill.sources.tables import SCHEMAS
 
 MONDAY = datetime(2024, 1, 1, 12)
+# The library takes the columns of landed Parquet rows from their files; the tests must name them.
+TABLES = SCHEMAS | {"parquet_records": f"file_path string, row_no bigint, {TRIP_SCHEMA.toDDL()}"}
 
 
 def trip(row_id: int = 0, **changes) -> dict:
@@ -78,9 +80,9 @@ def trips_frame(trips: Iterable[Mapping]) -> pd.DataFrame:
     return pd.DataFrame(trips)[list(TRIP_COLUMNS)]
 
 
-def add_file(data_dir: Path, table: str, rows: Iterable[Mapping], schema: StructType | None = None):
+def add_file(data_dir: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Add a Parquet file of ``rows`` to a table of a data folder."""
-    declared = schema or SCHEMAS[table]
+    declared = TABLES[table]
     struct = StructType.fromDDL(declared) if isinstance(declared, str) else declared
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
@@ -140,7 +142,8 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 def expected_features(data_dir: str | Path, table: str = "trips") -> pd.DataFrame:
     """The feature rows of a table or subquery by their SQL definition, in ``row_id`` order."""
     features = definition("feature_rows", table, "NULL")
-    return duckdb_over(data_dir).sql(f"SELECT * EXCLUDE (trip) FROM ({features}) ORDER BY row_id").df()
+    ordered = f"SELECT * EXCLUDE (trip) FROM ({features}) ORDER BY row_id"
+    return duckdb_over(data_dir).sql(ordered).df()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -161,4 +164,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_as_defined(result: DataFrame, name: str, data_dir: str | Path) -> None:
     """Compare a job's result with its SQL definition."""
-    assert_same_table(result.toArrow(), duckdb_over(data_dir).sql(definition(name)).to_arrow_table())
+    assert_same_table(
+        result.toArrow(), duckdb_over(data_dir).sql(definition(name)).to_arrow_table()
+    )

@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import (
     add_file,
+    assert_as_defined,
     crashing,
     expected_features,
     random_trips,
@@ -14,7 +15,7 @@ from tests.support import (
     trips_table,
     tuples,
 )
-from tripmill import cli, experiments
+from tripmill import cli, experiments, jobs
 from tripmill.commands import evaluate, run_command, summ, train
 from tripmill.errors import Refused
 from tripmill.models.search import suitable_families
@@ -50,6 +51,21 @@ def test_the_command_line_from_loading_to_testing(spark, tmp_path, capsys):
     assert "no_model" in capsys.readouterr().err
 
 
+def test_the_command_line_continues_existing_tables(spark, odd_data, tmp_path, capsys):
+    existing = ["--history", f"{odd_data}/trips.parquet"]
+    existing += ["--earlier-models", f"{odd_data}/saved_models.parquet"]
+    assert cli.main(["train", "--model", "LR", "--workspace", str(tmp_path), *existing]) == 0
+    assert "published version 7" in capsys.readouterr().out
+
+
+def test_a_job_runs_from_the_command_line(spark, odd_data, tmp_path):
+    output = str(tmp_path / "result")
+    folders = [odd_data, "--work-dir", str(tmp_path / "work"), "--output", output]
+    assert jobs.main(["rejected_trips", *folders]) == 0
+    assert_as_defined(spark.read.parquet(output), "rejected_trips", odd_data)
+    assert all(job.__doc__ for job in jobs.catalog().values())
+
+
 @pytest.mark.parametrize(
     ("reason", "command", "options"),
     [
@@ -107,7 +123,7 @@ def test_finished_runs_are_not_repeated(spark, workspace):
 
 def test_a_warm_start_can_follow_a_warm_start(spark, odd_data, tmp_path):
     first = training.retrain_forest(spark, odd_data, tmp_path)
-    assert tuples(first.select("base_version_id", "n_trees").distinct()) == [(5, 3), (5, 13), (5, 23)]
+    assert set(tuples(first, "base_version_id", "n_trees")) == {(5, 3), (5, 13), (5, 23)}
     [chosen] = first.where("chosen").collect()
     labels = expected_features(odd_data)[LABEL]
     assert -chosen.mean_test_score < 0.75 * abs(labels - labels.mean()).mean()

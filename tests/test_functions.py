@@ -27,7 +27,9 @@ def evaluated(spark, expression, rows, schema: str) -> list:
 def test_distances_along_meridians_across_the_date_line_and_between_antipodes(spark):
     ends = [(40, -74, 41, -74), (0, 179.5, 0, -179.5), (5, 5, 5, 5), (-82, -177, 82, 3)]
     distance = haversine_km((F.col("a"), F.col("b")), (F.col("c"), F.col("d")))
-    found = evaluated(spark, distance, [*ends, (None, 0, 0, 0)], "a float, b float, c float, d float")
+    found = evaluated(
+        spark, distance, [*ends, (None, 0, 0, 0)], "a float, b float, c float, d float"
+    )
     assert found[:-1] == pytest.approx([DEGREE_KM, DEGREE_KM, 0, 180 * DEGREE_KM])
     assert found[-1] is None
 
@@ -96,7 +98,9 @@ def test_shares_round_half_up(spark):
     assert found == list(shares.values())
 
 
-@pytest.mark.parametrize("values", [[-(2**63), 2**63 - 1], [0.1 + 0.2, -math.inf, 5e-324, None], []])
+@pytest.mark.parametrize(
+    "values", [[-(2**63), 2**63 - 1], [0.1 + 0.2, -math.inf, 5e-324, None], []]
+)
 def test_literals_are_exact(spark, values):
     array, *singles = spark.range(1).selectExpr(numbers(values), *map(number, values)).first()
     assert array == singles == values

@@ -26,17 +26,18 @@ def test_salts_spread_a_hot_key_and_lose_no_partner(spark, skewed):
     assert tuples(rows.join(repeated, ["key", "salt"]), "id", "key") == tuples(skewed)
 
 
-def test_ranges_may_overlap_and_span_many_blocks(spark):
+def test_ranges_may_pile_up_and_span_many_blocks(spark):
     size = 2_200_000
-    spans = [(0, 1), (1023, 1025), (1023, 1025), (5, size), (size - 1, size + 99)]
+    spans = [(0, 1), *[(1023, 1025)] * 2500, (5, size), (size - 1, size + 99)]
     ranges = [(no, "file", *span) for no, span in enumerate(spans)] + [(9, "other", 0, 10)]
     joined = join_ranges(
         spark.range(size).withColumn("path", F.lit("file")),
         small_table(spark, ranges, "no int, path string, start long, stop long"),
         ["path"],
-        "id",
-        "start",
-        "stop",
+        position="id",
+        start="start",
+        end="stop",
+        spread_by="no",
     )
     found = joined.groupBy("no").agg(F.count("*").alias("n"), F.sum("id").alias("total"))
     kept = [range(start, min(stop, size)) for start, stop in spans]

@@ -89,7 +89,9 @@ def test_lasso_search(spark, small_data):
 
 def test_cross_validation(spark, data, features):
     rows = frame(training.cross_validate(spark, data), "fold")
-    expected = [(len(train), len(rest), *_errors(train, rest)) for train, rest in brute.folds(features)]
+    expected = [
+        (len(train), len(rest), *_errors(train, rest)) for train, rest in brute.folds(features)
+    ]
     assert rows[["n_train", "n_scored", "rmse", "mae"]].to_numpy() == approx(np.array(expected))
     assert list(rows.mean_mae) == approx([rows.mae.mean()] * 5)
 
@@ -111,8 +113,11 @@ def test_backtest_fits_each_batch_on_all_earlier_ones(spark, data, features):
 
 
 def test_each_range_is_cleaned_and_fitted_on_its_own(spark, data, holdout):
-    rows = {row.request_id: row for row in evaluation.range_experiments_linear(spark, data).collect()}
-    requests = duckdb_over(data).sql("SELECT request_id, range_start, range_end FROM train_requests")
+    results = evaluation.range_experiments_linear(spark, data).collect()
+    rows = {row.request_id: row for row in results}
+    requests = duckdb_over(data).sql(
+        "SELECT request_id, range_start, range_end FROM train_requests"
+    )
     for request_id, start, end in requests.fetchall():
         ranged = f"trips WHERE row_id >= {start}" + (f" AND row_id < {end}" if end else "")
         train, row = expected_features(data, ranged), rows.pop(request_id)
@@ -152,17 +157,20 @@ def test_streamed_predictions_fill_gaps_with_the_median(spark, data, features):
 def test_continuous_training_ends_like_training_once(spark, data, features, holdout):
     [(n_stored,)] = duckdb_over(data).sql("SELECT count(*) FROM trips").fetchall()
     [row] = stream_retrain(spark, data).collect()
-    assert tuple(row) == approx((n_stored, len(features), len(holdout), *_errors(features, holdout)))
+    sizes = (n_stored, len(features), len(holdout))
+    assert tuple(row) == approx((*sizes, *_errors(features, holdout)))
 
 
 def test_all_four_commands_in_turn(spark, small_data, tmp_path):
     loaded = duckdb_over(small_data).sql(definition("requested_records", "'%'"))
     loaded.to_parquet(str(tmp_path / "trips.parquet"))
     train, holdout = expected_features(tmp_path), expected_features(small_data, "holdout_trips")
-    n_clean = len(duckdb_over(tmp_path).sql(definition("judged_trips", "trips", "0")).filter("failed_step > 4"))
+    judged = duckdb_over(tmp_path).sql(definition("judged_trips", "trips", "0"))
+    n_clean = len(judged.filter("failed_step > 4"))
     work_dir = tmp_path / "work"
     [row] = loading.ingest_train_test(spark, small_data, str(work_dir)).collect()
-    assert tuple(row) == approx((len(loaded), n_clean, len(train), len(holdout), *_errors(train, holdout)))
+    sizes = (len(loaded), n_clean, len(train), len(holdout))
+    assert tuple(row) == approx((*sizes, *_errors(train, holdout)))
 
     files = set(work_dir.rglob("*"))
     assert loading.ingest_train_test(spark, small_data, str(work_dir)).collect() == [row]
@@ -193,7 +201,8 @@ def _dependent_problem(seed: int, rows: int) -> tuple[np.ndarray, ...]:
 def test_ridge_on_dependent_inputs(seed, rows, alpha):
     x, y, covariance, with_label = _dependent_problem(seed, rows)
     expected, _ = brute.ridge_fit(x, y, alpha)
-    assert ridge_weights(covariance, with_label, alpha / rows) == approx(expected, rel=1e-4, abs=1e-4)
+    weights = ridge_weights(covariance, with_label, alpha / rows)
+    assert weights == approx(expected, rel=1e-4, abs=1e-4)
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=500)

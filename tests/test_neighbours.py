@@ -20,7 +20,7 @@ POINTS = "row_id bigint, fold int, label double, point array<double>"
 
 
 def _awkward_points(random: np.random.Generator, count: int) -> np.ndarray:
-    """Points on a coarse lattice, so that distances tie; a third are one point, a few lie far off."""
+    """Points on a coarse lattice, so distances tie. A third are one point; a few lie far off."""
     points = random.integers(0, 9, (count, 3)).astype(float)
     points[random.random(count) < 1 / 3] = 4
     points[random.random(count) < 0.02] *= 1000
@@ -64,7 +64,8 @@ def test_join_across_cells_tiles_and_salts(spark, n_known, cell_rows):
     points, queries = _awkward_points(random, n_known), _awkward_points(random, 300)
     metrics = [[Metric(np.ones(3), p) for p in (1, 2)]]
     search = Search(5, metrics, np.ones(3), cell_rows=cell_rows, searches_per_task=60)
-    known, asked = _table(spark, points, np.full(n_known, -1)), _table(spark, queries, np.zeros(300, int))
+    known = _table(spark, points, np.full(n_known, -1))
+    asked = _table(spark, queries, np.zeros(300, int))
     found = frame(nearest_neighbours(known, n_known, asked, search), "metric_no", "row_id")
     expected = [row for p in (1, 2) for row in brute.nearest(points, queries, 5, p)[0].tolist()]
     assert [[each["row_id"] for each in row] for row in found.neighbours] == expected
@@ -106,7 +107,9 @@ def test_holdout_predictions(spark, request, data_name):
         positions, distances = brute.nearest(x, queries, 5, p)
         assert list(rows.last_distance) == approx(list(distances[:, -1]))
         for weighting in ("uniform", "distance"):
-            expected = brute.neighbour_mean(train[LABEL].to_numpy()[positions], distances, weighting)
+            expected = brute.neighbour_mean(
+                train[LABEL].to_numpy()[positions], distances, weighting
+            )
             assert list(rows[f"prediction_{weighting}"]) == approx(list(expected))
 
 
@@ -116,7 +119,9 @@ def test_approximate_neighbours_are_real_and_mostly_the_nearest(spark, medium_da
     positions = train.row_id.searchsorted(rows.neighbour_row_id).reshape(len(queries), 5)
     distances = rows.distance.to_numpy().reshape(positions.shape)
     np.testing.assert_allclose(distances, np.linalg.norm(x[positions] - queries[:, None], axis=2))
-    np.testing.assert_allclose(rows.prediction[::5], train[LABEL].to_numpy()[positions].mean(axis=1))
+    np.testing.assert_allclose(
+        rows.prediction[::5], train[LABEL].to_numpy()[positions].mean(axis=1)
+    )
     assert (np.diff(distances) >= 0).all() and np.diff(np.sort(positions)).all()
     fifth = brute.nearest(x, queries, 5, 2)[1][:, -1:] + 1e-9
     assert (distances <= fifth).mean() >= 0.97

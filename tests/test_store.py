@@ -168,11 +168,14 @@ def test_registering_versions_again_adds_nothing(spark, odd_data, tmp_path):
 
 
 def test_every_feed_url_is_called_once(spark, tmp_path):
-    replies = {"good": (200, '[{"id": "a"}, {"id": "b"}]'), "gone": (404, "[]"), "html": (200, "<p>")}
+    two_trips = '[{"id": "a"}, {"id": "b"}]'
+    replies = {"good": (200, two_trips), "gone": (404, two_trips), "html": (200, "<p>")}
     request = {"requested_at": MONDAY, "source_type": "api", "slice_start": 0}
     urls = enumerate([*replies, "good"])
     add_file(
-        tmp_path, "load_requests", (request | {"request_id": no, "file_path": url} for no, url in urls)
+        tmp_path,
+        "load_requests",
+        (request | {"request_id": no, "file_path": url} for no, url in urls),
     )
 
     def get(url: str) -> tuple[int, str]:

@@ -67,7 +67,8 @@ def test_shared_trees_score_like_trees_grown_one_by_one(spark, branch_rows, effe
 def test_forest_scores_do_not_depend_on_how_trees_are_distributed(spark):
     grid = grid_of(n_trees=(2, 7), max_depth=(2, 4))
     with TrainingSet(_lattice(spark), LATTICE_INPUTS) as known:
-        in_tasks, with_crowns = (forest_fold_errors(known, grid, branch_rows=n) for n in (9999, 400))
+        in_tasks = forest_fold_errors(known, grid, branch_rows=9999)
+        with_crowns = forest_fold_errors(known, grid, branch_rows=400)
         alone = forest_fold_errors(known, grid[:1])
     assert alone["option1", 0] == approx(in_tasks["option1", 0])
     assert in_tasks["option1", 0] != approx(in_tasks["option1", 2])
@@ -99,7 +100,8 @@ def test_rows_that_cannot_be_split_predict_their_mean(spark, branch_rows):
 def test_a_deep_forest_with_binned_crowns_survives_saving(spark, small_data, tmp_path):
     holdout = holdout_features(spark, small_data)
     with TrainingSet(stored_features(spark, small_data)) as known:
-        exact, binned = (fit_forest(known, "option3", branch_rows=n, n_trees=10) for n in (9999, 600))
+        exact = fit_forest(known, "option3", branch_rows=9999, n_trees=10)
+        binned = fit_forest(known, "option3", branch_rows=600, n_trees=10)
     binned.save(Folder(spark, tmp_path))
     before = frame(binned.predict(holdout), "row_id")
     after = frame(load_model(Folder(spark, tmp_path)).predict(holdout, 0), "row_id")
@@ -121,6 +123,17 @@ def test_leaves_of_a_single_tree(spark, request, data_name):
     assert _rmse(rows) == approx(brute.errors(exact, features)[0])
 
 
+@pytest.mark.parametrize("folder", ["small_data", "odd_data"])
+def test_fold_errors_of_a_single_tree(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = sorted(training.cross_validate_tree(spark, data_dir).collect())
+    for row, (train, rest) in zip(rows, brute.folds(expected_features(data_dir)), strict=True):
+        exact = brute.predictions(brute.tree(max_depth=10, min_leaf=4), train, rest)
+        assert (row.n_train, row.n_scored) == (len(train), len(rest))
+        # Several inputs can split a small node equally well but send unseen rows different ways.
+        assert (row.rmse, row.mae) == approx(brute.errors(exact, rest), rel=0.02, abs=1e-9)
+
+
 def test_tree_search_is_close_to_exact_trees(spark, small_data):
     features = expected_features(small_data)
     rows = frame(training.train_tree(spark, small_data), "recipe", "max_depth", "min_split")

@@ -1,11 +1,12 @@
 """The command line: ``python -m tripmill <command> --workspace <folder> ...``."""
 
 import argparse
+import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tripmill.commands import Evaluation, run_command
 from tripmill.config import DEFAULT_RULES, DEFAULT_SEED, TripRules
@@ -13,7 +14,9 @@ from tripmill.errors import Refused
 from tripmill.models.families import FAMILIES
 from tripmill.models.recipes import ENGINEERED_INPUTS
 from tripmill.models.runs import TrainingRun
+from tripmill.session import session_builder
 from tripmill.sources.formats import FORMATS
+from tripmill.sources.tables import read_as
 from tripmill.workspace import Workspace
 
 SHOWN_ROWS = 200
@@ -28,6 +31,8 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, argument_default=argparse.SUPPRESS)
         sub.add_argument("--workspace", required=True, help="folder of the store and the models")
         sub.add_argument("--rules", type=Path, help="JSON file that overrides trip rules")
+        sub.add_argument("--history", help="Parquet table of trips that the store continues")
+        sub.add_argument("--earlier-models", help="Parquet table of versions to continue")
         return sub
 
     load = command("add_data", "append a slice of a source to the store")
@@ -79,19 +84,39 @@ def _show(result: DataFrame | TrainingRun | Evaluation, metric: str | None) -> N
             result.show(SHOWN_ROWS, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if it is refused."""
-    options = vars(_parser().parse_args(argv))
-    rules = options.pop("rules", None)
-    workspace = Workspace(
-        SparkSession.builder.appName("tripmill").getOrCreate(),
-        options.pop("workspace"),
+def _run(
+    workspace: str,
+    rules: Path | None = None,
+    history: str | None = None,
+    earlier_models: str | None = None,
+    seed: int = DEFAULT_SEED,
+    **options,
+) -> None:
+    spark = session_builder().getOrCreate()
+    opened = Workspace(
+        spark,
+        workspace,
+        history=read_as(spark, history, "trips") if history else None,
+        earlier_models=read_as(spark, earlier_models, "saved_models") if earlier_models else None,
         rules=TripRules.from_json(rules.read_text()) if rules else DEFAULT_RULES,
-        seed=options.pop("seed", DEFAULT_SEED),
+        seed=seed,
     )
+    _show(run_command(opened, **options), options.get("metric"))
+
+
+def exit_status(work: Callable[[], None]) -> int:
+    """Do a program's work while showing the library's log. A refusal is reported and gives 1."""
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tripmill").setLevel(logging.INFO)
     try:
-        _show(run_command(workspace, **options), options.get("metric"))
+        work()
     except Refused as refusal:
         print(f"refused, {refusal}", file=sys.stderr)
         return 1
     return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if it is refused."""
+    options = vars(_parser().parse_args(argv))
+    return exit_status(lambda: _run(**options))

@@ -39,7 +39,7 @@ def add_data(
     request_id: int | None = None,
     landing: bool = False,
 ) -> DataFrame:
-    """Append the records ``start`` to ``end`` of a file, folder or URL, and return the batch record.
+    """Append the records ``start`` to ``end`` of a file, folder or URL; return the batch record.
 
     The end is excluded, and a negative bound counts from the end of the source. A request that
     cannot be served is logged and then raised as ``Refused``.
@@ -67,16 +67,21 @@ def add_data(
 
 
 def summ(
-    workspace: Workspace, start: int | None = None, end: int | None = None, run_id: str | None = None
+    workspace: Workspace,
+    start: int | None = None,
+    end: int | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Write and return the statistics of every trip column in a range of the store, uncleaned."""
     ledger, run_id = workspace.ledger("summaries"), run_id or new_run_id()
     if run_id not in ledger:
         trips = workspace.store.row_range(start, end)
         if trips.isEmpty():
-            raise Refused("empty_range", f"the store has no rows from {start} to {end}")
+            raise Refused("empty_range", "the store has no rows in this range")
         with ledger.append(run_id) as entry:
-            entry.write("summaries", summary_statistics(trips, TRIP_ROLES).drop("subset").coalesce(1))
+            entry.write(
+                "summaries", summary_statistics(trips, TRIP_ROLES).drop("subset").coalesce(1)
+            )
     return ledger[run_id].read("summaries", SUMMARY_SCHEMA)
 
 

@@ -6,13 +6,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.models.base import as_matrix, error_metrics
+from tripmill.models.arrays import as_matrix
+from tripmill.models.base import error_metrics
 from tripmill.models.linear import factor_sql, least_squares
 from tripmill.models.moments import Basis, Moments
 from tripmill.models.recipes import BASE_INPUTS, MAX_CATEGORIES, Inputs
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.ordering import running_totals
-from tripmill.runtime import checkpointed, collect_at_most
+from tripmill.runtime import checkpointed, collect_at_most, first_values
 
 MIN_TRAINING_ROWS = 100
 
@@ -26,7 +27,7 @@ def backtest_linear(
     moments of its past, and the executors solve the small systems.
     """
     rows = inputs.cast(features)
-    basis = Basis.around_means(rows, inputs)
+    basis = Basis.around(inputs, first_values(rows, inputs.measured))
     sums = checkpointed(basis.product_sums(rows, "batch_id"))
     overall = collect_at_most(
         sums.groupBy("pair").sum("total"), MAX_CATEGORIES**2 // 2, "pairs of categories to fit"

@@ -1,10 +1,8 @@
 """What all model families have in common."""
 
 from collections.abc import Mapping, Sequence
-from typing import Any, Protocol
+from typing import Any, NamedTuple, Protocol
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +30,14 @@ class Model(Protocol):
         """Write ``model.json`` and any tables that predictions need into a new folder."""
 
 
+class Errors(NamedTuple):
+    """The values of ``error_metrics``. Without rows there are no errors."""
+
+    n_scored: int = 0
+    rmse: float | None = None
+    mae: float | None = None
+
+
 def error_metrics(prediction: str = "prediction", label: str = LABEL) -> list[Column]:
     """The aggregates ``n_scored``, ``rmse`` and ``mae``. Errors are on the label's log scale."""
     return [
@@ -39,15 +45,3 @@ def error_metrics(prediction: str = "prediction", label: str = LABEL) -> list[Co
         F.expr(f"sqrt(avg(pow({prediction} - {label}, 2))) AS rmse"),
         F.expr(f"avg(abs({prediction} - {label})) AS mae"),
     ]
-
-
-def as_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long arrays as a matrix with one row each."""
-    if isinstance(points, pa.ChunkedArray):
-        points = points.combine_chunks()
-    return points.flatten().to_numpy().reshape(len(points), -1)
-
-
-def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
-    """Consecutive runs of ``values`` as an Arrow column of arrays."""
-    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)

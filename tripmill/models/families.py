@@ -43,6 +43,16 @@ FOREST_DEPTHS = (0, 2, 4)
 FOREST_GRID = grid_of(n_trees=(10, 20, 40), max_depth=FOREST_DEPTHS)
 WARM_START_STEPS = (0, 10, 20)
 
+# The settings of each family when there is no search.
+FIXED_SETTINGS = {
+    "LR": {},
+    "Ridge": {"alpha": 1.0},
+    "Lasso": {"alpha": 0.001},
+    "KNN": {"k": 5, "weighting": "uniform", "p": 2},
+    "DT": {"max_depth": 10, "min_leaf": 4},
+    "RF": {"n_trees": 40, "max_depth": 10},
+}
+
 
 def warm_start_grid(n_trees: int) -> list[Params]:
     """The size of an earlier forest and two larger ones. The trees themselves grow anew."""

@@ -8,7 +8,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.sql_text import number, numbers, quoted
-from tripmill.models.base import FoldErrors, Params, as_matrix
+from tripmill.models.arrays import as_matrix
+from tripmill.models.base import Errors, FoldErrors, Params
 from tripmill.models.moments import Basis, Factor, Moments
 from tripmill.models.recipes import (
     BASE_INPUTS,
@@ -30,6 +31,7 @@ from tripmill.models.recipes import (
 from tripmill.models.solvers import lasso_weights, ridge_weights
 from tripmill.models.training_set import TrainingSet
 from tripmill.operators.subsets import WHOLE, Subsets
+from tripmill.runtime import first_values
 from tripmill.schema import LABEL
 from tripmill.sources.files import Folder
 
@@ -60,7 +62,9 @@ class LinearModel:
     terms: Sequence[Term]
 
     @classmethod
-    def from_record(cls, intercept: float, terms: Sequence[Mapping], inputs: Inputs) -> "LinearModel":
+    def from_record(
+        cls, intercept: float, terms: Sequence[Mapping], inputs: Inputs
+    ) -> "LinearModel":
         """The model in a registry record. Terms that could never be computed are left out."""
         usable = []
         for term in filter(None, terms):
@@ -162,12 +166,6 @@ def fit_linear(solver: Solver, training: TrainingSet, recipe: str, **params: flo
     return solver(training.whole.moments, training.whole.recipe(recipe), **params)
 
 
-class Errors(NamedTuple):
-    n_scored: int = 0
-    rmse: float | None = None
-    mae: float | None = None
-
-
 def linear_errors(
     rows: DataFrame, models: Sequence[Sequence[LinearModel]], part: str = "0", label: str = LABEL
 ) -> list[list[Errors]]:
@@ -238,6 +236,6 @@ def cross_validate_linear(training: TrainingSet) -> list[Errors]:
 def subset_moments(
     features: DataFrame, subsets: Subsets = WHOLE, inputs: Inputs = BASE_INPUTS
 ) -> list[Moments]:
-    """Moments for least-squares fits that only score rows without gaps: two scans and no cache."""
+    """Moments for least-squares fits that only score rows without gaps: one scan and no cache."""
     rows = inputs.cast(features)
-    return Basis.around_means(rows, inputs).moments(rows, subsets)
+    return Basis.around(inputs, first_values(rows, inputs.measured)).moments(rows, subsets)

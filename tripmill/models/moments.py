@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.sql_text import number, quoted
+from tripmill.functions.sql_text import number, numbers, quoted
 from tripmill.models.recipes import (
     DEFAULT_RECIPE,
     MAX_CATEGORIES,
@@ -44,10 +44,10 @@ class Basis:
     origin: Mapping[str, float]
 
     @classmethod
-    def around_means(cls, rows: DataFrame, inputs: Inputs) -> "Basis":
-        names = (*inputs.numeric, inputs.label)
-        [means] = rows.selectExpr(*(f"coalesce(avg({quoted(name)}), 0)" for name in names)).collect()
-        return cls(inputs, dict(zip(names, means, strict=True)))
+    def around(cls, inputs: Inputs, some_values: Mapping[str, Sequence[float]]) -> "Basis":
+        """Measure every column from the middle of some of its sorted values."""
+        middles = {name: values[len(values) // 2] for name, values in some_values.items() if values}
+        return cls(inputs, {name: middles.get(name, 0.0) for name in inputs.measured})
 
     def factors_of(self, pair: str) -> tuple[Factor, Factor]:
         """Decode a ``pair`` of ``product_sums``: two column numbers, with categories after '='."""
@@ -64,27 +64,26 @@ class Basis:
         Indicators are never built per row. The rows are grouped by their categories, with a fixed
         number of sums, and only those few groups are expanded into pairs.
         """
-        measured = (*self.inputs.numeric, self.inputs.label)
-        values = ["1D", *(f"({quoted(name)} - {number(self.origin[name])})" for name in measured)]
+        values = ["1D", *(f"({quoted(name)} - {number(at)})" for name, at in self.origin.items())]
+        products = list(combinations_with_replacement(range(len(values)), 2))
+        sums = ", ".join(f"sum({values[i]} * {values[j]})" for i, j in products)
         categories = [quoted(name) for name in self.inputs.categorical]
+        codes = [f"'{no}'" for no in range(len(values))]
+        codes += [f"concat('{no}=', {name})" for no, name in enumerate(categories, len(values))]
         groups = rows.groupBy(F.expr(f"{part} AS part"), *categories).agg(
-            *(
-                F.expr(f"sum({values[i]} * {values[j]}) AS _sum_{i}_{j}")
-                for i, j in combinations_with_replacement(range(len(values)), 2)
-            )
+            F.expr(f"array({sums}) AS sums"), F.expr(f"array({', '.join(codes)}) AS codes")
         )
+        pairs = list(combinations_with_replacement(range(len(codes)), 2))
         # Within a group, its own indicators equal the constant 1, which is value number 0.
-        factors = [(f"'{no}'", no) for no in range(len(values))] + [
-            (f"concat('{no}=', {name})", 0) for no, name in enumerate(categories, len(values))
-        ]
-        pairs = ", ".join(
-            f"struct(concat({left}, '*', {right}) AS pair, _sum_{min(i, j)}_{max(i, j)} AS total)"
-            for (left, i), (right, j) in combinations_with_replacement(factors, 2)
+        sum_nos = (
+            products.index(tuple(sorted(no if no < len(values) else 0 for no in pair)))
+            for pair in pairs
         )
+        left, right = (f"codes[{numbers(side)}[pair_no]]" for side in zip(*pairs, strict=True))
         return (
-            groups.selectExpr("part", f"inline(array({pairs}))")
-            .groupBy("part", "pair")
-            .agg(F.expr("sum(total) AS total"))
+            groups.selectExpr("*", f"posexplode({numbers(sum_nos)}) AS (pair_no, sum_no)")
+            .groupBy("part", F.expr(f"concat({left}, '*', {right}) AS pair"))
+            .agg(F.expr("sum(sums[sum_no]) AS total"))
         )
 
     def moments(self, rows: DataFrame, subsets: Subsets = WHOLE) -> list["Moments"]:

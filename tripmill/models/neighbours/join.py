@@ -12,15 +12,14 @@ queries of a busy tile are salted over several tasks.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.models.base import as_lists, as_matrix
-from tripmill.models.neighbours.kdtree import SLACK, CellIndex, KdTree, Metric
+from tripmill.models.arrays import as_lists, as_matrix
+from tripmill.models.neighbours.kdtree import NO_MATCHES, SLACK, CellIndex, KdTree, Matches, Metric
 from tripmill.operators.joins import salt_hot_keys
 from tripmill.runtime import checkpointed, in_parallel, small_table
 
@@ -67,7 +66,9 @@ class _Tiling:
         tile = "coalesce(first_tile + pmod(hash(row_id), nullif(tiles, 0)), -1) AS tile"
         return rows.join(F.broadcast(cells), "cell").selectExpr(*rows.drop("cell").columns, tile)
 
-    def within(self, points: np.ndarray, metric: Metric, radii: np.ndarray) -> tuple[np.ndarray, ...]:
+    def within(
+        self, points: np.ndarray, metric: Metric, radii: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """The (point, tile) pairs within each point's radius, ordered by point."""
         pairs = [(np.empty(0, np.int64),) * 2]
         pairs += self.tree.leaves_within(points, metric, radii**metric.p * SLACK)
@@ -82,7 +83,9 @@ class _Tiling:
         return self.tiles.cumsum() - self.tiles
 
 
-def nearest_neighbours(known: DataFrame, n_known: int, queries: DataFrame, search: Search) -> DataFrame:
+def nearest_neighbours(
+    known: DataFrame, n_known: int, queries: DataFrame, search: Search
+) -> DataFrame:
     """For every query and metric, its ``k`` nearest ``known`` rows outside its own fold.
 
     Both tables have ``row_id``, ``fold``, ``label`` and the array ``point``. The result has the
@@ -160,53 +163,66 @@ def _search_tiles(
         return _search_tile(asked, points, search, tiling if look_further else None)
 
     # A search costs far more than its bytes suggest, so the tasks must not be merged by size.
-    tasks = 4 * (int(tiling.tiles.sum()) + known.sparkSession.sparkContext.defaultParallelism)
-    keys = ["tile", "salt"]
+    tasks = 2 * (int(tiling.tiles.sum()) + known.sparkSession.sparkContext.defaultParallelism)
+    # The salts of a busy tile go to consecutive tasks; a hash would let them collide.
+    task = F.expr(f"int(pmod(hash(tile) + salt, {tasks}))")
     asked, points = (
-        side.repartition(tasks, *keys).groupBy(*keys)
+        side.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "tile", "salt")
         for side in salt_hot_keys(queries, known, ["tile"], "row_id", search.searches_per_task)
     )
     return asked.cogroup(points).applyInArrow(search_tile, _FOUND_SCHEMA)
 
 
-def _search_tile(asked: pa.Table, known: pa.Table, search: Search, tiling: _Tiling | None) -> pa.Table:
+def _search_tile(
+    asked: pa.Table, known: pa.Table, search: Search, tiling: _Tiling | None
+) -> pa.Table:
     """Search one tile. With a ``tiling``, also list the other tiles that each query must visit."""
+    if not len(asked):
+        return pa.table({})
+    # The index breaks ties by position, which this makes the order of the row ids.
     known = known.sort_by("row_id")
-    index = CellIndex(as_matrix(known["point"]), search.scale) if len(known) and len(asked) else None
+    index = CellIndex(as_matrix(known["point"]), search.scale) if len(known) else None
     kinds = asked["fold"].to_numpy() * len(search.metrics[0]) + asked["metric_no"].to_numpy()
-    groups = [asked.filter(kinds == kind) for kind in np.unique(kinds)]
-    answer = partial(_answer, known=known, index=index, search=search, tiling=tiling)
-    return pa.concat_tables(map(answer, groups)) if groups else pa.table({})
-
-
-def _answer(
-    asked: pa.Table, known: pa.Table, index: CellIndex | None, search: Search, tiling: _Tiling | None
-) -> pa.Table:
-    """The result rows of queries that share their tile, fold and metric."""
-    tile, fold, metric_no = (asked[name][0].as_py() for name in ("tile", "fold", "metric_no"))
-    metric, points = search.metrics[fold][metric_no], as_matrix(asked["point"])
-    nothing = np.empty(0, np.int64)
-    owners, rows, distances = nothing, nothing, np.empty(0)
-    if index:
-        allowed = known["fold"].to_numpy() != fold
-        radii = asked["radius"].to_numpy()
-        owners, rows, distances = index.nearest(points, metric, search.k, radii, allowed)
-    counts = np.bincount(owners, minlength=len(asked))
-    radii = np.full(len(asked), np.inf)
-    radii[counts == search.k] = distances[counts.cumsum()[counts == search.k] - 1]
-
-    visitors, tiles = tiling.within(points, metric, radii * search.reach) if tiling else (nothing,) * 2
-    visits = np.bincount(visitors[tiles != tile], minlength=len(asked))
+    answers = []
+    for kind in np.unique(kinds):
+        queries = asked.filter(kinds == kind)
+        fold, metric_no = divmod(int(kind), len(search.metrics[0]))
+        metric, matches = search.metrics[fold][metric_no], NO_MATCHES
+        if index:
+            points, radii = as_matrix(queries["point"]), queries["radius"].to_numpy()
+            allowed = known["fold"].to_numpy() != fold
+            matches = index.nearest(points, metric, search.k, radii, allowed)
+        answers.append(
+            {name: queries[name] for name in ("row_id", "fold", "label", "metric_no")}
+            | {"neighbours": _neighbour_lists(matches, len(queries), known)}
+            | _onward_visits(queries, matches, metric, search, tiling)
+        )
+    return pa.concat_tables(map(pa.table, answers))
+
+
+def _neighbour_lists(matches: Matches, n_queries: int, known: pa.Table) -> pa.ListArray:
+    ids, labels = (known[name].to_numpy()[matches.rows] for name in ("row_id", "label"))
     neighbours = pa.StructArray.from_arrays(
-        [distances, known["row_id"].to_numpy()[rows], known["label"].to_numpy()[rows]],
-        ["distance", "row_id", "label"],
-    )
-    return pa.table(
-        {name: asked[name] for name in ("row_id", "fold", "label", "metric_no")}
-        | {
-            "neighbours": as_lists(neighbours, counts),
-            "radius": radii,
-            "other_tiles": as_lists(tiles[tiles != tile], visits),
-            "point": as_lists(points[visits > 0].ravel(), (visits > 0) * points.shape[1]),
-        }
+        [matches.distances, ids, labels], ["distance", "row_id", "label"]
     )
+    return as_lists(neighbours, np.bincount(matches.owners, minlength=n_queries))
+
+
+def _onward_visits(
+    queries: pa.Table, matches: Matches, metric: Metric, search: Search, tiling: _Tiling | None
+) -> dict:
+    """Each query's ``radius``, the ``other_tiles`` within it, and its ``point`` if it has any."""
+    points, tile = as_matrix(queries["point"]), queries["tile"][0].as_py()
+    counts = np.bincount(matches.owners, minlength=len(queries))
+    complete = counts == search.k
+    radii = np.full(len(queries), np.inf)
+    radii[complete] = matches.distances[counts.cumsum()[complete] - 1]
+    visitors = tiles = np.empty(0, np.int64)
+    if tiling:
+        visitors, tiles = tiling.within(points, metric, radii * search.reach)
+    visits = np.bincount(visitors[tiles != tile], minlength=len(queries))
+    return {
+        "radius": radii,
+        "other_tiles": as_lists(tiles[tiles != tile], visits),
+        "point": as_lists(points[visits > 0].ravel(), (visits > 0) * points.shape[1]),
+    }

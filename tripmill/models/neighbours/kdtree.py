@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -30,6 +31,17 @@ class Metric:
         return Metric(self.weights[dimensions], self.p)
 
 
+class Matches(NamedTuple):
+    """Pairs of a query, the ``owner``, and the ``row`` of a point near it."""
+
+    owners: np.ndarray
+    rows: np.ndarray
+    distances: np.ndarray
+
+
+NO_MATCHES = Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
+
 class KdTree:
     """Halve ``points`` along their widest dimension, as stretched by ``scale``, down to leaves.
 
@@ -59,7 +71,8 @@ class KdTree:
         nodes = np.zeros(len(points), dtype=np.int64)
         while len(moving := np.flatnonzero(self.child[nodes])):
             at = nodes[moving]
-            nodes[moving] = self.child[at] + (points[moving, self.dimension[at]] > self.threshold[at])
+            goes_right = points[moving, self.dimension[at]] > self.threshold[at]
+            nodes[moving] = self.child[at] + goes_right
         return nodes
 
     def refit_boxes(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
@@ -128,10 +141,10 @@ class CellIndex:
 
     def nearest(
         self, queries: np.ndarray, metric: Metric, k: int, radii: np.ndarray, allowed: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ) -> Matches:
         """Up to ``k`` of the ``allowed`` points within each query's radius.
 
-        Returns query numbers, point numbers and distances, ordered by query, distance and point.
+        The matches are ordered by query, distance and point.
         """
         fixed = metric.on(~self._varying).powered((queries - self._points[0])[:, ~self._varying])
         reduced, inside = np.ascontiguousarray(queries[:, self._varying]), metric.on(self._varying)
@@ -139,15 +152,14 @@ class CellIndex:
             radii**metric.p * SLACK - fixed, self._upper_bounds(reduced, inside, k, allowed) * SLACK
         )
         usable = self._filled & allowed[self._leaf_rows]
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        n_found = 0
+        found, n_found = [NO_MATCHES], 0
         for owners, leaves in self._tree.leaves_within(reduced, inside, limits):
             groups = self._leaf_points.take(leaves, axis=0)
             powered = _to_each(groups, reduced.take(owners, axis=0), inside)
             near = np.flatnonzero((powered <= limits[owners, None]) & usable.take(leaves, axis=0))
             pairs = near // LEAF_ROWS
             rows = self._leaf_rows.take((leaves.take(pairs) - pairs) * LEAF_ROWS + near)
-            found.append((owners.take(pairs), rows, powered.take(near)))
+            found.append(Matches(owners.take(pairs), rows, powered.take(near)))
             n_found += len(pairs)
             if n_found > MAX_CANDIDATES:
                 found, n_found = [_shortlist(found, k)], 0
@@ -157,7 +169,7 @@ class CellIndex:
         ranking = np.lexsort((rows, distances, owners))
         ordered = owners[ranking]
         best = ranking[np.arange(len(ranking)) - np.searchsorted(ordered, ordered) < k]
-        return owners[best], rows[best], distances[best]
+        return Matches(owners[best], rows[best], distances[best])
 
     def _upper_bounds(
         self, queries: np.ndarray, metric: Metric, k: int, allowed: np.ndarray
@@ -172,7 +184,9 @@ class CellIndex:
         middles = np.searchsorted(places, (tree.start[leaves] + tree.end[leaves]) // 2)
         firsts = np.clip(middles - width // 2, 0, len(places) - width)
         ordered = np.ascontiguousarray(self._reduced.take(tree.order[places], axis=0).T)
-        windows = np.lib.stride_tricks.sliding_window_view(ordered, width, axis=1).transpose(1, 0, 2)
+        windows = np.lib.stride_tricks.sliding_window_view(ordered, width, axis=1).transpose(
+            1, 0, 2
+        )
         return np.partition(_to_each(windows[firsts], queries, metric), k - 1, axis=1)[:, k - 1]
 
 
@@ -186,7 +200,7 @@ def _to_each(groups: np.ndarray, queries: np.ndarray, metric: Metric) -> np.ndar
     return np.einsum("d,qdr->qr", metric.weights**metric.p, groups)
 
 
-def _shortlist(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+def _shortlist(found: list[Matches], k: int) -> Matches:
     """Keep the ``k`` best candidates of each query, and any that come close to the last."""
     owners, rows, powered = map(np.concatenate, zip(*found))
     # A single number that sorts by query and then by distance is much faster than two keys.
@@ -194,4 +208,4 @@ def _shortlist(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray,
     counts = np.bincount(owners)
     last = np.sort(keys)[(counts.cumsum() - counts + np.minimum(counts, k) - 1)[owners]]
     kept = keys <= last + 1e-11 + (last - owners) * (SLACK - 1)
-    return owners[kept], rows[kept], powered[kept]
+    return Matches(owners[kept], rows[kept], powered[kept])

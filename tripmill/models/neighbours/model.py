@@ -127,7 +127,9 @@ def neighbour_fold_errors(training: TrainingSet, grid: Sequence[Params]) -> Fold
     variants = [(recipe, p) for recipe in RECIPES for p in sorted({each["p"] for each in grid})]
     folds = training.without_fold
     layout = training.whole.recipe(DEFAULT_RECIPE)
-    metrics = [[_metric(layout, others.recipe(name), p) for name, p in variants] for others in folds]
+    metrics = [
+        [_metric(layout, others.recipe(name), p) for name, p in variants] for others in folds
+    ]
     search = Search(max(each["k"] for each in grid), metrics, _cutting_scale(layout))
     points = _points(training.rows, layout, training.fold, training.inputs.label)
     means = list(dict.fromkeys((each["k"], each["weighting"]) for each in grid))
@@ -137,7 +139,10 @@ def neighbour_fold_errors(training: TrainingSet, grid: Sequence[Params]) -> Fold
         .agg(*(F.expr(f"avg(abs({prediction_sql(*mean)} - label))") for mean in means))
         .collect()
     )
-    errors = {(fold, *variants[no]): dict(zip(means, maes, strict=True)) for fold, no, *maes in rows}
+    errors = {
+        (fold, *variants[metric_no]): dict(zip(means, maes, strict=True))
+        for fold, metric_no, *maes in rows
+    }
     return {
         (recipe, place): [
             errors[fold, recipe, each["p"]][each["k"], each["weighting"]] for fold in range(FOLDS)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.sql_text import number, numbers, quoted
 from tripmill.operators.quantiles import Ranked, quantiles
-from tripmill.operators.summary import extents, value_ranges
-from tripmill.runtime import collect_at_most
+from tripmill.operators.summary import extents
+from tripmill.runtime import collect_at_most, in_parallel
 from tripmill.schema import COORDINATES, LABEL
 
 MAX_CATEGORIES = 512
@@ -28,9 +28,14 @@ class Inputs:
     categorical: tuple[str, ...]
     label: str = LABEL
 
+    @property
+    def measured(self) -> tuple[str, ...]:
+        """The columns that hold amounts instead of categories."""
+        return (*self.numeric, self.label)
+
     @property
     def columns(self) -> tuple[str, ...]:
-        return (*self.numeric, self.label, *self.categorical)
+        return (*self.measured, *self.categorical)
 
     def cast(self, features: DataFrame) -> DataFrame:
         """Make the numeric inputs and the label doubles, and the categories bigints."""
@@ -171,7 +176,7 @@ class Recipe:
         steps = RECIPES[name]
         return cls(
             name,
-            [Scaling.learn(column, each, steps.fill, steps.scaler) for column, each in stats.items()],
+            [Scaling.learn(column, stats[column], steps.fill, steps.scaler) for column in stats],
             [each.without_first() if steps.drop_first else each for each in encodings],
         )
 
@@ -198,8 +203,9 @@ class Recipe:
 
 def learn_column_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, ColumnStats]:
     """The exact statistics of the values that are not missing."""
-    [measured] = extents(df, columns)
-    [ranked] = quantiles(df, columns, QUARTILES, likely=value_ranges([measured]))
+    [measured], [ranked] = in_parallel(
+        df.sparkSession, lambda: extents(df, columns), lambda: quantiles(df, columns, QUARTILES)
+    )
     return {
         name: ColumnStats.of(measured[name].mean, measured[name].population_std, ranked[name])
         for name in columns

@@ -1,6 +1,7 @@
 """Published models, with a version record and the best search results of each."""
 
 import json
+import logging
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, Row
@@ -20,6 +21,8 @@ from tripmill.sources.files import Folder
 from tripmill.sources.ledger import Ledger
 from tripmill.sources.tables import SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 VERSION_SCHEMA = (
     f"{SCHEMAS['saved_models']}, version_label string, run_id string, params string,"
     " feature_names array<string>, n_train bigint, fold_mae array<double>, base_version_id bigint"
@@ -36,7 +39,7 @@ def recorded_model(version: Row) -> LinearModel:
 
 
 def predict_with_record(rows: DataFrame, version: Row | None) -> DataFrame:
-    """Add ``version_id`` and the ``prediction`` of a recorded model. Without one, no row is left."""
+    """Add ``version_id`` and a recorded model's ``prediction``. Without one, no row is left."""
     if version is None:
         return rows.where("false").selectExpr("*", "0L AS version_id", "0D AS prediction")
     labelled = rows.withColumn("version_id", F.lit(version.version_id).cast("bigint"))
@@ -124,6 +127,7 @@ class Registry:
                 lambda: entry.write_records("versions", [record], VERSION_SCHEMA),
                 lambda: entry.write_records("results", _best_results(run), RESULT_SCHEMA),
             )
+        logger.info("published version %d: %s, %s %s", run.version_id, run.family, recipe, params)
         return run
 
 

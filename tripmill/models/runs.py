@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Row
 
 from tripmill.config import DEFAULT_SEED
-from tripmill.errors import Refused
 from tripmill.models.base import Model, Params
 from tripmill.models.families import family_named, warm_start_grid
 from tripmill.models.recipes import BASE_INPUTS, DEFAULT_RECIPE, Inputs
@@ -81,8 +80,7 @@ def fit_best_model(
     family = family_named(family_name)
     grid = warm_start_grid(base_forest.n_trees) if base_forest else family.grid
     with TrainingSet(seen.features, inputs, seed) as training:
-        if training.size < family.min_rows:
-            raise Refused("empty_range", f"{training.size} usable rows are too few to train on")
+        training.require_rows(family.min_rows)
         run = TrainingRun(
             run_id,
             family_name,

@@ -3,13 +3,18 @@
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from statistics import fmean, pstdev
 
+from pyspark.sql import functions as F
+
 from tripmill.config import DEFAULT_SEED
-from tripmill.models.base import Params
+from tripmill.models.base import Errors, Params, error_metrics
 from tripmill.models.families import Family
+from tripmill.models.folds import FOLDS
 from tripmill.models.training_set import TrainingSet
 from tripmill.operators.quality import DatasetProfile
+from tripmill.runtime import in_parallel
 
 # Sums from many tasks differ in their last bits. Rounding lets equal models tie.
 ERROR_DECIMALS = 12
@@ -86,6 +91,21 @@ def search_grid(family: Family, training: TrainingSet, grid: Sequence[Params]) -
     return candidates
 
 
+def cross_validate_model(
+    family: Family, training: TrainingSet, recipe: str, params: Params
+) -> list[Errors]:
+    """The errors on each fold of one model of any family, fitted on the other folds."""
+    fold = F.expr(training.fold)
+
+    def errors_on(fold_no: int) -> Errors:
+        others, own = training.rows.where(fold != fold_no), training.rows.where(fold == fold_no)
+        with TrainingSet(others, training.inputs, training.seed) as rest:
+            scored = family.fit(rest, recipe, **params).predict(own)
+            return Errors(*scored.agg(*error_metrics(label=training.inputs.label)).first())
+
+    return in_parallel(training.spark, *(partial(errors_on, no) for no in range(FOLDS)))
+
+
 def best_candidate(candidates: Sequence[Candidate]) -> Candidate:
     """The highest score across recipes. Ties go to the first recipe, then the first grid point."""
     return max(candidates, key=lambda candidate: candidate.score)

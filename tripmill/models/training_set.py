@@ -5,15 +5,16 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_SEED
-from tripmill.functions.sql_text import quoted
+from tripmill.errors import Refused
 from tripmill.models.folds import FOLDS, fold_index_sql
 from tripmill.models.moments import Basis, Moments
 from tripmill.models.recipes import BASE_INPUTS, QUARTILES, ColumnStats, Inputs, Recipe
-from tripmill.operators.quantiles import quantiles
+from tripmill.operators.quantiles import likely_brackets, quantiles
 from tripmill.operators.subsets import WHOLE, Subsets
-from tripmill.runtime import in_parallel
+from tripmill.runtime import first_values, in_parallel
 
 
 @dataclass(frozen=True)
@@ -38,21 +39,24 @@ class TrainingSet:
         self._whole: Statistics | None = None
 
     def __enter__(self) -> "TrainingSet":
-        names = ("row_id", *self.inputs.numeric, self.inputs.label)
-        figures = (f"struct(min({name}), max({name}), avg({name}))" for name in map(quoted, names))
-        [(self.size, *measured)] = self.rows.persist().selectExpr("count(*)", *figures).collect()
-        by_name = dict(zip(names, measured, strict=True))
-        self._ranges = {name: (low, high) for name, (low, high, _) in by_name.items() if self.size}
-        self._basis = Basis(self.inputs, {name: by_name[name][2] or 0.0 for name in names[1:]})
+        extent = self.rows.persist().agg(F.count("*"), F.min("row_id"), F.max("row_id"))
+        [(self.size, *id_range)] = extent.collect()
+        self._id_range = tuple(id_range) if self.size else None
+        self._some_values = first_values(self.rows, self.inputs.measured)
+        self._basis = Basis.around(self.inputs, self._some_values)
         return self
 
     def __exit__(self, *_) -> None:
         self.rows.unpersist()
 
+    def require_rows(self, least: int = 1) -> None:
+        if self.size < least:
+            raise Refused("empty_range", f"{self.size} usable rows are too few to train on")
+
     @cached_property
     def fold(self) -> str:
         """An SQL expression for a row's fold, from 0."""
-        return fold_index_sql(self.rows, self._ranges.get("row_id"))
+        return fold_index_sql(self.rows, self._id_range)
 
     @property
     def whole(self) -> Statistics:
@@ -72,11 +76,11 @@ class TrainingSet:
         return self._basis.moments(self.rows, Subsets.leaving_one_out(self.fold, FOLDS))[:FOLDS]
 
     def _statistics(self, subsets: Subsets) -> list[Statistics]:
-        numeric = self.inputs.numeric
+        numeric, likely = self.inputs.numeric, likely_brackets(self._some_values, QUARTILES)
         all_moments, all_ranked = in_parallel(
             self.spark,
             lambda: self._basis.moments(self.rows, subsets),
-            lambda: quantiles(self.rows, numeric, QUARTILES, subsets, self._ranges),
+            lambda: quantiles(self.rows, numeric, QUARTILES, subsets, likely),
         )
         return [
             Statistics(

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.models.base import as_matrix
+from tripmill.models.arrays import as_matrix
 from tripmill.models.recipes import Recipe
 from tripmill.models.training_set import TrainingSet
 from tripmill.models.trees.nodes import Limits
@@ -49,7 +49,9 @@ class Blocks:
 def pack_blocks(training: TrainingSet, recipe: Recipe, fold: str, branch_rows: int) -> Blocks:
     """Deal the distinct rows into blocks by a hash, whatever the partitioning of their table."""
     width = len(recipe.scalings) + len(recipe.encodings)
-    layout = np.dtype([("point", "f4", (width,)), ("label", "f8"), ("copies", "i8"), ("fold", "i4")])
+    layout = np.dtype(
+        [("point", "f4", (width,)), ("label", "f8"), ("copies", "i8"), ("fold", "i4")]
+    )
 
     def pack(key: tuple, distinct: pa.Table) -> pa.Table:
         distinct = distinct.sort_by("first_row_id")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tripmill.models.arrays import pack_runs, unpack_runs
 from tripmill.models.trees.blocks import Blocks, Seedling, read_blocks
 from tripmill.models.trees.crowns import Crown
 from tripmill.models.trees.nodes import Limits, Tree
@@ -59,7 +60,9 @@ class Branch:
         limits, depths = self.bundle.seedlings[member].limits, self.bundle.crown.depth[[self.node]]
         return self.grow_from(member, limits, np.zeros(len(self.rows), dtype=np.int8), depths)
 
-    def grow_from(self, member: int, limits: Limits, root_of: np.ndarray, depths: np.ndarray) -> Tree:
+    def grow_from(
+        self, member: int, limits: Limits, root_of: np.ndarray, depths: np.ndarray
+    ) -> Tree:
         """Grow from several roots at ``depths``. A row whose root is -1 is left out."""
         weights = self.rows["weights"][:, member].astype(np.float64)
         taken = (weights > 0) & (root_of >= 0)
@@ -93,8 +96,8 @@ def finish_branches(
 
     def finish(key: tuple, pieces: pa.Table) -> pa.Table:
         bundle, node = bundles[key[1].as_py()], key[2].as_py()
-        packed = b"".join(pieces.sort_by("block_no")["packed"].to_pylist())
-        return harvest(Branch(bundle, node, np.frombuffer(packed, bundle.layout(layout)), n_numeric))
+        rows = unpack_runs(pieces.sort_by("block_no")["packed"], bundle.layout(layout))
+        return harvest(Branch(bundle, node, rows, n_numeric))
 
     return (
         blocks.table.mapInArrow(route, _PIECE_SCHEMA)
@@ -142,8 +145,6 @@ def _pieces(
         rows[name] = block[name].take(needed, axis=0)
     rows["key"] = ((block_no << 24) + 1 + needed) * held_out[needed]
     rows["weights"] = weights.take(needed, axis=1).T
-    offsets = (np.append(0, counts.cumsum()) * rows.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.view(np.uint8))]
     ordinals = np.where(nodes < 0, block_no, np.flatnonzero(bundle.open_nodes).searchsorted(nodes))
     return pa.record_batch(
         {
@@ -151,6 +152,6 @@ def _pieces(
             "bundle_no": np.full(len(nodes), bundle_no),
             "node": nodes,
             "block_no": np.full(len(nodes), block_no),
-            "packed": pa.Array.from_buffers(pa.binary(), len(nodes), buffers),
+            "packed": pack_runs(rows, counts),
         }
     )

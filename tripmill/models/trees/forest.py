@@ -1,8 +1,8 @@
 """Fitting a forest and predicting with it. A single tree is a forest of one, without resampling."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import ClassVar
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.models.base import as_matrix
+from tripmill.models.arrays import as_matrix, pack_runs, unpack_runs
 from tripmill.models.recipes import Recipe
 from tripmill.models.training_set import TrainingSet
 from tripmill.models.trees.blocks import BRANCH_ROWS, Seedling, pack_blocks, point_sql
@@ -18,13 +18,15 @@ from tripmill.models.trees.branches import Branch, finish_branches
 from tripmill.models.trees.crowns import grow_crowns
 from tripmill.models.trees.nodes import CROWN, PAGES_SCHEMA, Limits, Tree, trees_in
 from tripmill.operators.joins import salt_hot_keys
-from tripmill.runtime import checkpointed
+from tripmill.runtime import checkpointed, on_all_cores
 from tripmill.sources.files import Folder
 
 # A max_depth of 0 stands for no limit, which this many levels are in practice.
 UNLIMITED_DEPTH = 30
 # Forests up to this many nodes are sent to the rows; for larger ones the rows go to the branches.
 BROADCAST_NODES = 1 << 19
+# When the trees vote from different tasks, a value of 1 counts as this many whole units.
+VOTE_UNITS = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ class ForestModel:
         return rows.withColumn("prediction", mean_of_trees(F.expr(point_sql(self.recipe))))
 
     def with_leaves(self, rows: DataFrame) -> DataFrame:
-        """For a single tree, add ``prediction`` and each row's ``leaf`` as its way from the root."""
+        """For a single tree, add ``prediction`` and the ``leaf``, as the way from the root."""
         [tree], shape = self.trees, self.shape
         outcomes = pa.StructArray.from_arrays([tree.paths(), tree.value], ["leaf", "prediction"])
 
@@ -109,32 +111,29 @@ class ForestModel:
 
     def _predict_at_branches(self, rows: DataFrame) -> DataFrame:
         """Send every row down each crown, and on to the task that holds the branch it reaches."""
-        crowns, shape = trees_in(self.pages.where(F.col("branch") == CROWN).toArrow()), self.shape
-
-        def down_crowns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for (tree_no, _), crown in crowns.items():
-                    ends = shape.ends(crown, as_matrix(batch["point"]))
-                    reached = {"tree_no": np.full_like(ends, tree_no), "branch": ends}
-                    carried = {"row_id": batch["row_id"], "point": batch["point"]}
-                    yield pa.record_batch(reached | carried | {"value": crown.value[ends]})
-
-        def down_branch(visitors: pa.Table, pages: pa.Table) -> pa.Table:
-            if not (len(visitors) and len(pages)):
-                return visitors.select(["row_id", "value"])
-            [branch] = trees_in(pages).values()
-            ends = shape.ends(branch, as_matrix(visitors["point"]))
-            return pa.table({"row_id": visitors["row_id"], "value": branch.value[ends]})
+        crowns = trees_in(self.pages.where(F.col("branch") == CROWN).toArrow())
+        width = len(self.recipe.scalings) + len(self.recipe.encodings)
+        layout = np.dtype([("row_id", "i8"), ("point", "f4", (width,)), ("value", "f8")])
+        shape = self.shape
+
+        def down_branch(visits: pa.Table, pages: pa.Table) -> pa.Table:
+            visitors = unpack_runs(visits["visitors"], layout)
+            values = visitors["value"]
+            # A leaf of the crown has no branch, so its value stands.
+            for branch in trees_in(pages).values():
+                values = branch.value[shape.ends(branch, visitors["point"])]
+            return pa.table({"row_id": visitors["row_id"].copy(), "value": values.copy()})
 
         points = checkpointed(rows.selectExpr("row_id", f"{point_sql(self.recipe)} AS point"))
-        visits = points.mapInArrow(
-            down_crowns, "tree_no long, branch long, row_id long, point array<float>, value double"
+        visits = on_all_cores(points).mapInArrow(
+            partial(_down_crowns, crowns=crowns, shape=shape, layout=layout),
+            "tree_no long, branch long, n_visitors long, visitors binary",
         )
         keys = ["tree_no", "branch"]
         branches = self.pages.where(F.col("branch") != CROWN)
-        visits, branches = salt_hot_keys(visits, branches, keys, "row_id")
-        # Decimals add up to the same total in any order, so equal inputs get equal predictions.
-        mean = "double(sum(CAST(value AS decimal(28, 15)))) / count(*) AS prediction"
+        visits, branches = salt_hot_keys(visits, branches, keys, "visitors", weight="n_visitors")
+        # Whole numbers have the same sum in any order, so equal inputs get equal predictions.
+        mean = f"avg(rint(value * {VOTE_UNITS})) / {VOTE_UNITS} AS prediction"
         return (
             visits.groupBy(*keys, "salt")
             .cogroup(branches.groupBy(*keys, "salt"))
@@ -144,6 +143,31 @@ class ForestModel:
         )
 
 
+def _down_crowns(
+    batches: Iterator[pa.RecordBatch],
+    crowns: Mapping[tuple[int, int], Tree],
+    shape: Shape,
+    layout: np.dtype,
+) -> Iterator[pa.RecordBatch]:
+    """For every batch and tree, the rows that end at each crown node, packed with its value."""
+    for batch in batches:
+        points = as_matrix(batch["point"])
+        visitors = np.empty(len(batch), layout)
+        visitors["row_id"], visitors["point"] = batch["row_id"].to_numpy(), points
+        for (tree_no, _), crown in crowns.items():
+            ends = shape.ends(crown, points)
+            visitors["value"] = crown.value[ends]
+            nodes, counts = np.unique(ends, return_counts=True)
+            yield pa.record_batch(
+                {
+                    "tree_no": np.full_like(nodes, tree_no),
+                    "branch": nodes,
+                    "n_visitors": counts,
+                    "visitors": pack_runs(visitors.take(ends.argsort(kind="stable")), counts),
+                }
+            )
+
+
 def fit_forest(
     training: TrainingSet,
     recipe: str,

@@ -39,7 +39,7 @@ class Sample(NamedTuple):
 
 
 def grow(sample: Sample, limits: Limits) -> Tree:
-    """Grow a branch from each node of ``sample`` by exact greedy splits, a whole level at a time."""
+    """Grow a branch from each node of ``sample`` by exact greedy splits, a level at a time."""
     levels, n_nodes = [], 0
     while len(sample.sizes):
         level = _best_splits(sample, limits)
@@ -95,7 +95,9 @@ def _children(sample: Sample, level: Tree, split: np.ndarray) -> Sample:
     )
 
 
-def _gains(residual: np.ndarray, inside: np.ndarray, total: np.ndarray, min_leaf: int) -> np.ndarray:
+def _gains(
+    residual: np.ndarray, inside: np.ndarray, total: np.ndarray, min_leaf: int
+) -> np.ndarray:
     """The drop in a node's mean squared error, from one side's residual sum and weight."""
     outside = total - inside
     allowed = (inside >= min_leaf) & (outside >= min_leaf)

@@ -94,7 +94,9 @@ def _regrown(grown: Tree, branch: Branch, member: int, limits: Limits) -> Tree:
     return grown.graft(forks, branch.grow_from(member, limits, root_of, grown.depth[forks]))
 
 
-def _votes(branch: Branch, variants: Sequence[Sequence[Seedling]], cuts: Sequence[Shape]) -> pa.Table:
+def _votes(
+    branch: Branch, variants: Sequence[Sequence[Seedling]], cuts: Sequence[Shape]
+) -> pa.Table:
     """For each held-out row of a branch, its trees' summed predictions per variant and cut."""
     bundle, held_out = branch.bundle, branch.rows[branch.rows["key"] > 0]
     points = held_out["point"].copy()

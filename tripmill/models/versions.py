@@ -19,11 +19,12 @@ def newest_first(versions: DataFrame) -> DataFrame:
 
 
 def named_versions(versions: DataFrame) -> DataFrame:
-    """The version that each ``model_name`` stands for: a family's newest, or the ``LATEST`` of all."""
+    """The version that each ``model_name`` stands for: a family's newest, or the ``LATEST``."""
+    age = F.struct("saved_at", "version_id")
     return (
         versions.withColumn("model_name", F.explode(F.array("family", F.lit(LATEST))))
         .groupBy("model_name")
-        .agg(F.max_by(F.struct(*versions.columns), F.struct("saved_at", "version_id")).alias("newest"))
+        .agg(F.max_by(F.struct(*versions.columns), age).alias("newest"))
         .select("model_name", "newest.*")
     )
 
@@ -58,7 +59,7 @@ def top_results(scores: DataFrame, top: int = TOP_RESULTS) -> DataFrame:
 
 
 def version_history(versions: DataFrame, scores: DataFrame) -> DataFrame:
-    """One record per version, with its number within its family and the best result of its search."""
+    """One record per version, with its number within its family and its search's best result."""
     best = "struct(rounded_mae, candidate_id, recipe, params, mae)"
     searches = (
         _with_mean_error(scores)

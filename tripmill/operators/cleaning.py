@@ -215,7 +215,9 @@ def clean_per_group(
 ) -> DataFrame:
     """The clean trips when each of any number of groups is trimmed by its own quantiles."""
     complete = trips.where(_passes(rules, "incomplete"))
-    bounded = _with_group_bounds(complete, by, "trip_duration", "duration", rules.duration_quantiles)
+    bounded = _with_group_bounds(
+        complete, by, "trip_duration", "duration", rules.duration_quantiles
+    )
     return bounded.where(_passes(rules, *CLEAN_STEPS)).drop(*_BOUND_COLUMNS)
 
 
@@ -225,11 +227,15 @@ def usable_per_group(
     """The usable trips when each of any number of groups is trimmed by its own quantiles."""
     clean = clean_per_group(trips, by, rules)
     measured = with_log_distance(clean.where(_passes(rules, "bad_coordinates")))
-    bounded = _with_group_bounds(measured, by, "log_haversine", "distance", rules.distance_quantiles)
+    bounded = _with_group_bounds(
+        measured, by, "log_haversine", "distance", rules.distance_quantiles
+    )
     return bounded.where(_passes(rules, "distance_quantiles")).drop(*_BOUND_COLUMNS)
 
 
-def with_reason(trips: DataFrame, bounds: TrimBounds, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+def with_reason(
+    trips: DataFrame, bounds: TrimBounds, rules: TripRules = DEFAULT_RULES
+) -> DataFrame:
     """Add ``reason``: the first step that drops the row, or null for a usable one."""
     reason = F.coalesce(
         *(F.when(~_passes(rules, step).eqNullSafe(True), step) for step in ALL_STEPS)

@@ -6,7 +6,7 @@ windows, so a row that is repeated billions of times does not pile up in one tas
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.values import nan_to_null
@@ -28,7 +28,7 @@ def count_duplicates(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
 
 def later_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows that repeat one with a lower ``row_id``, with ``first_row_id`` and ``copy_no`` from 1."""
+    """Rows that repeat an earlier one, with its ``first_row_id`` and their ``copy_no`` from 1."""
     return running_totals(
         nan_to_null(df),
         "row_id",
@@ -38,6 +38,34 @@ def later_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).where("copy_no > 0")
 
 
+def conflicting_versions(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The values of ``key`` whose rows are not all copies, with the ``changed_columns`` by name."""
+    compared = sorted(set(columns) - {key})
+
+    def name_if_changed(name: str) -> Column:
+        partly_missing = F.count(name).between(1, F.count("*") - 1)
+        return F.when((F.min(name) != F.max(name)) | partly_missing, name)
+
+    return (
+        nan_to_null(df.dropna(subset=key))
+        .groupBy(key, *compared)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("row_id").alias("first_row_id"),
+            F.max("row_id").alias("last_row_id"),
+        )
+        .groupBy(key)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_versions"),
+            F.min("first_row_id").alias("first_row_id"),
+            F.max("last_row_id").alias("last_row_id"),
+            F.concat_ws(",", *map(name_if_changed, compared)).alias("changed_columns"),
+        )
+        .where("n_versions > 1")
+    )
+
+
 def overlap(df: DataFrame, columns: Sequence[str], part: str) -> DataFrame:
     """How the parts of a table, such as batches or folds, share rows.
 

@@ -1,5 +1,6 @@
 """The first look at a table of raw trips, which every training and every test begins with."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from tripmill.operators.quality import column_quality
 from tripmill.runtime import in_parallel, small_table
 from tripmill.schema import TRIP_COLUMNS
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Inspection:
@@ -39,5 +42,6 @@ def inspect_trips(
         return apply_trim(trips, bounds, rules) if bounds else learn_trim(trips, rules)
 
     quality, trim = in_parallel(trips.sparkSession, lambda: measure_quality(trips), trimmed)
+    logger.info("%d of %d rows are clean under %s", trim.n_clean, trim.n_rows, trim.bounds)
     features = feature_rows(trips, trim.bounds, rules)
     return Inspection(trips, quality, trim.bounds, trim.n_rows, trim.n_clean, features)

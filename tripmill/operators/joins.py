@@ -45,14 +45,16 @@ def salt_hot_keys(
     keys: Sequence[str],
     spread_by: str,
     rows_per_task: int = ROWS_PER_TASK,
+    weight: str = "1",
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a ``salt`` column to both sides, so that a key and salt has about ``rows_per_task`` rows.
+    """Add a ``salt`` to both sides, so that a key and salt has about ``rows_per_task`` rows.
 
     Each of ``rows`` gets one salt, and ``partners`` are repeated for every salt of their key.
+    ``weight`` is an SQL expression for the number of rows that a packed row stands for.
     """
     hot = F.broadcast(
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("salts"))
+        .agg(F.ceil(F.sum(F.expr(weight)) / rows_per_task).alias("salts"))
         .where("salts > 1")
         .orderBy(F.desc("salts"), *keys)
         .limit(MAX_SALTED_KEYS)
@@ -68,23 +70,35 @@ def salt_hot_keys(
 
 
 def join_ranges(
-    rows: DataFrame, ranges: DataFrame, keys: Sequence[str], position: str, start: str, end: str
+    rows: DataFrame,
+    ranges: DataFrame,
+    keys: Sequence[str],
+    *,
+    position: str,
+    start: str,
+    end: str,
+    spread_by: str,
 ) -> DataFrame:
     """Pair each row with the non-empty ranges ``start <= position < end`` of its key.
 
     Both sides meet on blocks of positions. A hot key is thus spread over many tasks, and a row
-    is compared only with the ranges that touch its block.
+    is compared only with the ranges that touch its block. A block that very many ranges touch is
+    salted by their ``spread_by`` column.
     """
     first, last = (f"shiftright({bound}, {RANGE_BLOCK_BITS})" for bound in (start, f"{end} - 1"))
     # Blocks are listed in runs, so that no single array grows with the length of a range.
     run = 1 << RANGE_BLOCK_BITS
-    blocks = ranges.withColumn("_run", F.expr(f"explode(sequence({first}, {last}, {run}))"))
-    blocks = blocks.withColumn(
-        "_block", F.expr(f"explode(sequence(_run, least(_run + {run - 1}, {last})))")
+    runs = ranges.withColumn("_run", F.expr(f"explode(sequence({first}, {last}, {run}))"))
+    in_run = f"explode(sequence(_run, least(_run + {run - 1}, {last})))"
+    blocks, placed = salt_hot_keys(
+        runs.withColumn("_block", F.expr(in_run)),
+        rows.withColumn("_block", F.shiftright(position, RANGE_BLOCK_BITS)),
+        [*keys, "_block"],
+        spread_by,
+        rows_per_task=ROWS_PER_TASK >> RANGE_BLOCK_BITS,
     )
     return (
-        rows.withColumn("_block", F.shiftright(position, RANGE_BLOCK_BITS))
-        .join(blocks, [*keys, "_block"])
+        placed.join(blocks, [*keys, "_block", "salt"])
         .where(f"{position} >= {start} AND {position} < {end}")
-        .drop("_run", "_block")
+        .drop("_run", "_block", "salt")
     )

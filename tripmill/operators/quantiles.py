@@ -22,11 +22,13 @@ from tripmill.functions.sql_text import numbers, quoted
 from tripmill.functions.values import is_missing
 from tripmill.operators.ordering import running_totals
 from tripmill.operators.subsets import WHOLE, Subsets
-from tripmill.runtime import checkpointed
+from tripmill.runtime import checkpointed, first_values
 
 # About this many histogram cells are collected per scan, whatever the size of the table.
 CELLS_PER_SCAN = 1 << 16
 MIN_BINS = 32
+# A first guess reaches this share of the values beyond the wanted quantiles.
+GUESS_MARGIN = 0.025
 
 Bracket = tuple[float, float]
 
@@ -73,9 +75,28 @@ def quantiles(
     doubles = df.withColumns(
         {name: F.expr(f"nanvl(double({quoted(name)}), NULL)") for name in columns}
     )
+    if likely is None:
+        likely = likely_brackets(first_values(doubles, columns), probabilities)
     return values_at_ranks(doubles, columns, ranks, subsets, likely, rank_error)
 
 
+def likely_brackets(
+    some_values: Mapping[str, Sequence[float]], probabilities: Sequence[float]
+) -> dict[str, Bracket]:
+    """Where the quantiles probably lie, going by some sorted values of each column.
+
+    The range from minimum to maximum would be a poor guess, as one wild value stretches it.
+    """
+    # The minimum and the maximum themselves come out of any scan.
+    inner = [probability for probability in probabilities if 0 < probability < 1] or [0.5]
+    shares = (max(min(inner) - GUESS_MARGIN, 0), min(max(inner) + GUESS_MARGIN, 1))
+    return {
+        name: tuple(values[round(share * (len(values) - 1))] for share in shares)
+        for name, values in some_values.items()
+        if values
+    }
+
+
 def values_at_ranks(
     df: DataFrame,
     columns: Sequence[str],

@@ -16,6 +16,7 @@ from tripmill.runtime import in_parallel, small_table
 # The reported percentiles.
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 TOP_VALUES = 10
+SKETCHES_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -82,25 +83,17 @@ def extents(
     return found
 
 
-def value_ranges(measured: Sequence[dict[str, Extent]]) -> dict[str, tuple[float, float]]:
-    """For each column with values, a range that holds them in all subsets."""
-    ranges = {}
-    for subset in measured:
-        for name, extent in subset.items():
-            if extent.n:
-                low, high = ranges.get(name, (extent.low, extent.high))
-                ranges[name] = (min(low, extent.low), max(high, extent.high))
-    return ranges
-
-
 def numeric_figures(
     df: DataFrame, columns: Sequence[str], subsets: Subsets = WHOLE
 ) -> list[dict[str, dict[str, float | None]]]:
     """Per subset and column: ``mean``, the sample ``std`` and the exact ``PERCENTILES``."""
     if not columns:
         return [{} for _ in subsets.members]
-    measured = extents(df, columns, subsets)
-    ranked = quantiles(df, columns, list(PERCENTILES.values()), subsets, value_ranges(measured))
+    measured, ranked = in_parallel(
+        df.sparkSession,
+        lambda: extents(df, columns, subsets),
+        lambda: quantiles(df, columns, list(PERCENTILES.values()), subsets),
+    )
     return [
         {
             name: {"mean": extent[name].mean, "std": extent[name].sample_std}
@@ -231,8 +224,11 @@ def estimate_percentiles(
                 F.expr(f"percentile_approx({value}, {shares}, {round(1 / rank_error)}) AS figures"),
             )
         )
+    # One task merges the sketches of all others, so their number must not grow with the table.
+    tasks = SKETCHES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
     return (
-        df.agg(F.array(*sketches).alias("columns"))
+        df.coalesce(tasks)
+        .agg(F.array(*sketches).alias("columns"))
         .select(F.inline("columns"))
         .selectExpr("*", f"posexplode({shares}) AS (place, share)")
         .selectExpr(

@@ -1,22 +1,31 @@
 """Inputs that many jobs start from."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import batched
+
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tripmill.functions.sql_text import numbers
 from tripmill.models.versions import newest_first, scorable
 from tripmill.operators.features import feature_rows
+from tripmill.operators.subsets import MAX_SUBSETS, Subsets
 from tripmill.sources.tables import read_table
 from tripmill.workspace import Workspace
 
 
 def stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips that models learn from."""
     return read_table(spark, data_dir, "trips")
 
 
 def holdout_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw labelled trips that models are tested on."""
     return read_table(spark, data_dir, "holdout_trips")
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable stored trips with their features."""
     return feature_rows(stored_trips(spark, data_dir))
 
 
@@ -33,3 +42,24 @@ def over_stored_trips(spark: SparkSession, data_dir: str, work_dir: str | None)
 def newest_linear_version(spark: SparkSession, data_dir: str) -> Row | None:
     """The newest record in ``saved_models`` that holds a whole linear model."""
     return newest_first(scorable(read_table(spark, data_dir, "saved_models"))).first()
+
+
+@dataclass(frozen=True)
+class RequestedRanges:
+    """The row ranges of a few train requests, as subsets that can share their scans."""
+
+    request_ids: list[int]
+    subsets: Subsets
+
+    def by_request(self, rows: DataFrame) -> DataFrame:
+        """Replace the column ``subset`` by a leading ``request_id``."""
+        request_id = f"{numbers(self.request_ids)}[subset] AS request_id"
+        return rows.selectExpr(request_id, "*").drop("subset")
+
+
+def requested_ranges(spark: SparkSession, data_dir: str) -> Iterator[RequestedRanges]:
+    """The ranges of all train requests, a group at a time."""
+    requests = read_table(spark, data_dir, "train_requests")
+    for group in batched(requests.toLocalIterator(), MAX_SUBSETS):
+        ranges = [(request.range_start, request.range_end) for request in group]
+        yield RequestedRanges([request.request_id for request in group], Subsets.of_ranges(ranges))

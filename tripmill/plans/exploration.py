@@ -18,7 +18,9 @@ from tripmill.schema import COORDINATES, LABEL
 CHARTED = ("trip_duration", "log_haversine")
 
 
-def _by_stage(spark: SparkSession, data_dir: str, chart: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _by_stage(
+    spark: SparkSession, data_dir: str, chart: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     trips = stored_trips(spark, data_dir)
     raw, clean = in_parallel(spark, lambda: chart(trips), lambda: chart(clean_trips(trips)))
     return raw.select(F.lit("raw").alias("stage"), "*").union(clean.select(F.lit("clean"), "*"))

@@ -1,14 +1,17 @@
 """Jobs that check waiting files and load them into the store."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.commands import run_command
-from tripmill.plans.common import holdout_trips, over_stored_trips
+from tripmill.plans.common import holdout_trips, over_stored_trips, requested_ranges, stored_trips
 from tripmill.runtime import in_parallel, small_table
 from tripmill.schema import TRIP_COLUMNS
 from tripmill.sources.csv_files import infer_schema, parse_errors
 from tripmill.sources.feeds import Getter, feed_source, fetch_replies, http_get
+from tripmill.sources.formats import FORMATS, open_landed
 from tripmill.sources.loader import loaded_trips, serve_landed
 from tripmill.sources.source import FILE_PROBLEM
 from tripmill.sources.tables import read_table
@@ -69,6 +72,31 @@ def fetch_live_api(
     return failed.unionByName(trips, allowMissingColumns=True).withColumnRenamed("file_path", "url")
 
 
+def scan_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trips in the row range of every train request, from scans that they share."""
+    trips = stored_trips(spark, data_dir)
+    return reduce(
+        DataFrame.union,
+        (each.by_request(each.subsets.tag(trips)) for each in requested_ranges(spark, data_dir)),
+        small_table(spark, [], f"request_id bigint, {trips.schema.toDDL()}"),
+    )
+
+
+def check_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each waiting file or reply can be loaded, and how many records there are to slice."""
+
+    def checked(source_type: str) -> DataFrame:
+        return open_landed(spark, data_dir, source_type).files.select(
+            F.lit(source_type).alias("source_type"),
+            "file_path",
+            F.expr(f"coalesce({FILE_PROBLEM}, 'ok') AS status"),
+            "n_records",
+        )
+
+    per_format = in_parallel(spark, *(partial(checked, name) for name in FORMATS))
+    return reduce(DataFrame.union, per_format)
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storage type of every column of every CSV file, to see schema changes before loading."""
     return infer_schema(read_table(spark, data_dir, "csv_lines"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.models.base import Model, error_metrics
-from tripmill.models.families import FAMILIES, load_model
+from tripmill.models.families import FAMILIES, FIXED_SETTINGS, load_model
 from tripmill.models.neighbours.model import WEIGHTINGS, prediction_sql
 from tripmill.models.recipes import BASE_INPUTS, DEFAULT_RECIPE, ENGINEERED_INPUTS, Inputs
 from tripmill.models.registry import predict_with_record
@@ -23,15 +23,6 @@ from tripmill.runtime import checkpointed, in_parallel
 from tripmill.schema import LABEL
 from tripmill.workspace import Workspace, new_run_id
 
-# The settings of each family when there is no search.
-SETTINGS = {
-    "LR": {},
-    "Ridge": {"alpha": 1.0},
-    "Lasso": {"alpha": 0.001},
-    "KNN": {"k": 5, "weighting": "uniform", "p": 2},
-    "DT": {"max_depth": 10, "min_leaf": 4},
-    "RF": {"n_trees": 40, "max_depth": 10},
-}
 # The approximate search leaves its own cell only for cells within this share of its radius.
 APPROXIMATE_REACH = 0.5
 # Predictions that differ by more than this have changed.
@@ -39,7 +30,8 @@ TOLERANCE = 1e-9
 
 
 def _fit(training: TrainingSet, family: str) -> Model:
-    return FAMILIES[family].fit(training, DEFAULT_RECIPE, **SETTINGS[family])
+    training.require_rows()
+    return FAMILIES[family].fit(training, DEFAULT_RECIPE, **FIXED_SETTINGS[family])
 
 
 def _reloaded(workspace: Workspace, model: Model) -> Model:
@@ -83,12 +75,16 @@ def fit_forest(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return _predict_holdout(Workspace(spark, work_dir), data_dir, "RF", BASE_INPUTS)
 
 
-def fit_linear_engineered(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def fit_linear_engineered(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Fit and save least squares on distance, calendar, airports and cells; predict the holdout."""
     return _predict_holdout(Workspace(spark, work_dir), data_dir, "LR", ENGINEERED_INPUTS)
 
 
-def fit_forest_engineered(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def fit_forest_engineered(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Fit and save a forest on distance, calendar, airports and cells; predict the holdout."""
     return _predict_holdout(Workspace(spark, work_dir), data_dir, "RF", ENGINEERED_INPUTS)
 
@@ -145,12 +141,12 @@ def model_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = N
             lambda: checkpointed(holdout.select("row_id", *BASE_INPUTS.columns)),
             lambda: training.whole,
         )
-        compared = in_parallel(spark, *(partial(compare, family) for family in SETTINGS))
+        compared = in_parallel(spark, *(partial(compare, family) for family in FAMILIES))
     return reduce(DataFrame.union, compared)
 
 
 def predict_durations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write and return the newest saved linear model's prediction for every stored trip, uncleaned."""
+    """Write and return the newest saved linear model's prediction for every raw stored trip."""
     version = newest_linear_version(spark, data_dir)
     predictions = predict_with_record(recode(stored_trips(spark, data_dir)), version).selectExpr(
         "row_id",

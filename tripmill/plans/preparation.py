@@ -94,7 +94,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_trips(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Quarantine every row that never reaches training, and list it with the rule that dropped it."""
+    """Quarantine every row that never reaches training; list it with the rule that dropped it."""
     trips = stored_trips(spark, data_dir)
     rejected = with_reason(trips, learn_bounds(trips)).where("reason IS NOT NULL")
     quarantined = Workspace(spark, work_dir).keep("quarantine", rejected)
@@ -102,7 +102,7 @@ def rejected_trips(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def approx_trim(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the feature table with estimated bounds, which take fewer scans, and report both trims."""
+    """Write the feature table with estimated bounds, which take fewer scans; report both trims."""
     trips = stored_trips(spark, data_dir)
     bounds = learn_bounds(trips, rank_error=TRIM_RANK_ERROR)
     steps, _ = in_parallel(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.models.recipes import (
+    BASE_INPUTS,
     FILLS,
     RECIPES,
     SCALERS,
@@ -35,8 +36,14 @@ def _per_variant(rows: DataFrame, label: str, variants: Mapping[str, list[Column
     return rows.select("row_id", F.inline(F.array(*structs)))
 
 
+def select_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six columns that models learn from by default, and the label, of every usable trip."""
+    inputs = (*BASE_INPUTS.numeric, *BASE_INPUTS.categorical)
+    return stored_features(spark, data_dir).select("row_id", *inputs, BASE_INPUTS.label)
+
+
 def impute_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout's coordinates with their gaps filled by the store's median, its mean, and zero."""
+    """The holdout's coordinates with gaps filled by the store's median, its mean, and zero."""
     stats = learn_column_stats(stored_trips(spark, data_dir), COORDINATES)
     variants = {
         fill: _scaled(Scaling.learn(name, stats[name], fill=fill) for name in COORDINATES)
@@ -84,10 +91,14 @@ def apply_recipes(trips: DataFrame, recipes: Iterable[Recipe]) -> DataFrame:
     return _per_variant(recode(trips), "recipe", variants)
 
 
-def preprocess_recipes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def preprocess_recipes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Fit and save the three recipes on the store's features, and apply them to the holdout."""
     workspace = Workspace(spark, work_dir)
     ledger = workspace.ledger("recipes")
-    with TrainingSet(stored_features(spark, data_dir)) as training, ledger.append(len(ledger)) as entry:
-        entry.write_json("recipes", [asdict(training.whole.recipe(name)) for name in RECIPES])
+    with TrainingSet(stored_features(spark, data_dir)) as training:
+        recipes = [training.whole.recipe(name) for name in RECIPES]
+    with ledger.append(len(ledger)) as entry:
+        entry.write_json("recipes", [asdict(recipe) for recipe in recipes])
     return apply_recipes(holdout_trips(spark, data_dir), saved_recipes(workspace))

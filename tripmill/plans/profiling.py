@@ -1,18 +1,15 @@
 """Jobs that describe the raw store: statistics, completeness, uniqueness and copies."""
 
 from functools import reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.commands import SUMMARY_SCHEMA, TRIP_ROLES, summ
-from tripmill.functions.sql_text import numbers
-from tripmill.operators.duplicates import later_copies, overlap
+from tripmill.operators.duplicates import conflicting_versions, later_copies, overlap
 from tripmill.operators.quality import column_quality, estimate_uniqueness, profile_dataset
-from tripmill.operators.subsets import MAX_SUBSETS, Subsets
 from tripmill.operators.summary import estimate_percentiles, profile_table, summary_statistics
-from tripmill.plans.common import over_stored_trips, stored_trips
+from tripmill.plans.common import RequestedRanges, over_stored_trips, requested_ranges, stored_trips
 from tripmill.reports import quality_reports, report_batches
 from tripmill.runtime import in_parallel, small_table
 from tripmill.schema import TRIP_COLUMNS
@@ -21,7 +18,7 @@ from tripmill.workspace import Workspace
 
 
 def summarize(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Statistics of every stored column by its role, with the ten commonest values of categories."""
+    """Statistics of every stored column by its role, with each category's commonest values."""
     return summ(over_stored_trips(spark, data_dir, work_dir))
 
 
@@ -31,31 +28,28 @@ def summarize_ranges(spark: SparkSession, data_dir: str, work_dir: str | None =
     Empty and reversed ranges give no statistics; they are written to ``refused_ranges``.
     """
     workspace = over_stored_trips(spark, data_dir, work_dir)
-    requests = read_table(spark, data_dir, "train_requests")
-    groups = batched(requests.toLocalIterator(), MAX_SUBSETS)
     return reduce(
         DataFrame.union,
-        (_summarize_requests(workspace, group) for group in groups),
+        (_summarize_requested(workspace, ranges) for ranges in requested_ranges(spark, data_dir)),
         small_table(spark, [], f"request_id bigint, {SUMMARY_SCHEMA}"),
     )
 
 
-def _summarize_requests(workspace: Workspace, requests: tuple) -> DataFrame:
+def _summarize_requested(workspace: Workspace, ranges: RequestedRanges) -> DataFrame:
     spark, trips = workspace.spark, workspace.store.trips()
-    ranges = Subsets.of_ranges([(each.range_start, each.range_end) for each in requests])
 
     def refuse_empty() -> list[int]:
-        empty = [no for no, size in enumerate(ranges.sizes(trips)) if not size]
-        refusals = [(requests[no].request_id, "empty_range") for no in empty]
+        sizes = zip(ranges.request_ids, ranges.subsets.sizes(trips), strict=True)
+        empty = [request_id for request_id, size in sizes if not size]
+        refusals = [(request_id, "empty_range") for request_id in empty]
         refused = small_table(spark, refusals, "request_id bigint, status string")
         workspace.keep("refused_ranges", refused.coalesce(1))
         return empty
 
     statistics, empty = in_parallel(
-        spark, lambda: summary_statistics(trips, TRIP_ROLES, ranges), refuse_empty
+        spark, lambda: summary_statistics(trips, TRIP_ROLES, ranges.subsets), refuse_empty
     )
-    request_id = f"{numbers(each.request_id for each in requests)}[subset] AS request_id"
-    return statistics.where(~F.col("subset").isin(empty)).selectExpr(request_id, "*").drop("subset")
+    return ranges.by_request(statistics).where(~F.col("request_id").isin(empty))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +66,7 @@ def quality_history(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, duplicate rate and low-variety columns: the profile behind the automatic model choice."""
+    """Size, duplicate rate and low-variety columns: the profile behind the choice of a family."""
     found = profile_dataset(stored_trips(spark, data_dir), TRIP_COLUMNS)
     duplicates = (found.n_duplicates, found.duplicate_rate)
     return small_table(
@@ -89,6 +83,11 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("row_id", "batch_id", "first_row_id", "copy_no")
 
 
+def corrected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip ids that were stored with different values, which no duplicate count would show."""
+    return conflicting_versions(stored_trips(spark, data_dir), "id", TRIP_COLUMNS)
+
+
 def batch_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, the rows that were stored before, new, or repeated within it; shows reloads."""
     return overlap(stored_trips(spark, data_dir), TRIP_COLUMNS, "batch_id").selectExpr(

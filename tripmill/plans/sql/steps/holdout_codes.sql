@@ -1,8 +1,8 @@
 -- The holdout's indicators for the categories of $1, after taking $2 from its vendor_id.
 WITH known AS (
   SELECT *,
-    (SELECT list(DISTINCT passenger_count ORDER BY passenger_count) FROM $1) AS parties,
-    (SELECT list(DISTINCT vendor_id ORDER BY vendor_id) FROM $1) AS vendors
+    ARRAY(SELECT DISTINCT passenger_count FROM $1 ORDER BY 1) AS parties,
+    ARRAY(SELECT DISTINCT vendor_id FROM $1 ORDER BY 1) AS vendors
   FROM holdout_trips
 )
 SELECT row_id,

@@ -1,25 +1,4 @@
 -- Every load request with its status and the records that it asks for.
-WITH files AS (
-  SELECT DISTINCT 'csv' AS source_type, file_path, NULL AS failure FROM csv_lines
-  UNION ALL SELECT DISTINCT 'parquet', file_path, NULL FROM parquet_records
-  UNION ALL SELECT 'json', file_path,
-    if(file_path IN (SELECT file_path FROM @json_layouts(json_files)), NULL, 'unreadable')
-  FROM json_files
-  UNION ALL (
-    WITH replies AS (SELECT url AS file_path, * FROM api_responses)
-    SELECT 'api', file_path, CASE
-      WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
-      WHEN file_path NOT IN (SELECT file_path FROM @json_layouts(replies)) THEN 'unreadable' END
-    FROM replies)
-), contents AS (
-  SELECT source_type, file_path, max(record_no) + 1 AS n, bool_or(column_name NOT IN (
-    'id', 'vendor_id', 'pickup_datetime', 'dropoff_datetime', 'passenger_count',
-    'pickup_longitude', 'pickup_latitude', 'dropoff_longitude', 'dropoff_latitude',
-    'store_and_fwd_flag', 'trip_duration'
-  )) AS bad_schema
-  FROM @source_fields() GROUP BY ALL
-  UNION ALL SELECT 'parquet', file_path, count(*), false FROM parquet_records GROUP BY file_path
-)
 SELECT request_id, source_type, file_path, n,
   greatest(if(slice_start < 0, n + slice_start, slice_start), 0) AS first_record,
   least(if(slice_end < 0, n + slice_end, coalesce(slice_end, n)), n) AS end_record,
@@ -33,5 +12,4 @@ SELECT request_id, source_type, file_path, n,
     ELSE 'ok'
   END AS status
 FROM load_requests
-LEFT JOIN files USING (source_type, file_path)
-LEFT JOIN contents USING (source_type, file_path)
+LEFT JOIN @source_files() AS files USING (source_type, file_path)

@@ -4,7 +4,7 @@ A search returns one row per recipe and grid point: the mean and deviation of it
 (minus the mean absolute error), its rank within the recipe, and whether it was published.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,17 @@ from pyspark.sql.types import StructType
 
 from tripmill.commands import train
 from tripmill.models import folds
-from tripmill.models.base import Params, error_metrics
-from tripmill.models.families import LASSO_GRID, RIDGE_GRID
+from tripmill.models.base import Errors, Params, error_metrics
+from tripmill.models.families import FAMILIES, FIXED_SETTINGS, LASSO_GRID, RIDGE_GRID
 from tripmill.models.linear import Solver, cross_validate_linear, fit_linear, lasso, ridge
+from tripmill.models.recipes import DEFAULT_RECIPE
 from tripmill.models.runs import TrainingRun
-from tripmill.models.search import best_candidate, draw_family, suitable_families
+from tripmill.models.search import (
+    best_candidate,
+    cross_validate_model,
+    draw_family,
+    suitable_families,
+)
 from tripmill.models.training_set import TrainingSet
 from tripmill.operators.cleaning import usable_trips
 from tripmill.operators.duplicates import overlap
@@ -78,13 +84,13 @@ def train_lasso(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def train_knn(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Search the recipes, neighbour counts, weightings and distances, and publish the best model."""
+    """Search the recipes, neighbour counts, weightings and distances; publish the best model."""
     run = train(over_stored_trips(spark, data_dir, work_dir), "KNN")
     return _search_table(spark, run, "k int, weighting string, p int")
 
 
 def train_tree(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Search the recipes, depths and node sizes of a regression tree, and publish the best model."""
+    """Search the recipes, depths and node sizes of a regression tree; publish the best model."""
     run = train(over_stored_trips(spark, data_dir, work_dir), "DT")
     return _search_table(spark, run, "max_depth int, min_split int, min_leaf int")
 
@@ -102,13 +108,15 @@ def retrain_forest(spark: SparkSession, data_dir: str, work_dir: str | None = No
     starts from the forest that the first one published.
     """
     saved = read_table(spark, data_dir, "saved_models")
-    workspace = Workspace(spark, work_dir, history=stored_trips(spark, data_dir), earlier_models=saved)
+    workspace = Workspace(
+        spark, work_dir, history=stored_trips(spark, data_dir), earlier_models=saved
+    )
     run = train(workspace, "RF", warm_start=True) if workspace.registry.newest_forest() else None
     return _search_table(spark, run, f"{_FOREST_COLUMNS}, base_version_id bigint")
 
 
 def train_auto(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Draw a family that suits the raw store and publish it; compare its fit with the mean label."""
+    """Draw a family that suits the raw store, publish it, and compare it with the mean label."""
     workspace = over_stored_trips(spark, data_dir, work_dir)
     run = train(workspace)
     fitted = workspace.registry.load(run).predict(feature_rows(workspace.store.trips(), run.bounds))
@@ -145,10 +153,11 @@ def fold_duplicate_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least-squares model's errors on each of five folds, and their means."""
+def _fold_table(
+    spark: SparkSession, data_dir: str, validate: Callable[[TrainingSet], list[Errors]]
+) -> DataFrame:
     with TrainingSet(stored_features(spark, data_dir)) as training:
-        errors = cross_validate_linear(training) if training.size >= folds.FOLDS else []
+        errors = validate(training) if training.size >= folds.FOLDS else []
     means = [sum(getattr(each, name) for each in errors) / folds.FOLDS for name in ("mae", "rmse")]
     return small_table(
         spark,
@@ -161,14 +170,32 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least-squares model's errors on each of five folds, and their means."""
+    return _fold_table(spark, data_dir, cross_validate_linear)
+
+
+def cross_validate_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One regression tree's errors on the same five folds: does it beat the linear model?"""
+
+    def validate(training: TrainingSet) -> list[Errors]:
+        return cross_validate_model(FAMILIES["DT"], training, DEFAULT_RECIPE, FIXED_SETTINGS["DT"])
+
+    return _fold_table(spark, data_dir, validate)
+
+
 def _path(spark: SparkSession, data_dir: str, solver: Solver, grid: Sequence[Params]) -> DataFrame:
     with TrainingSet(stored_features(spark, data_dir)) as training:
-        rows = [
-            (place, feature, params["alpha"], weight)
-            for place, params in enumerate(grid if training.size else [])
-            for feature, weight in fit_linear(solver, training, PATH_RECIPE, **params).coefficients()
-        ]
-    return small_table(spark, rows, "alpha_no int, feature string, alpha double, coefficient double")
+        points = grid if training.size else []
+        models = [fit_linear(solver, training, PATH_RECIPE, **params) for params in points]
+    rows = [
+        (place, feature, grid[place]["alpha"], weight)
+        for place, model in enumerate(models)
+        for feature, weight in model.coefficients()
+    ]
+    return small_table(
+        spark, rows, "alpha_no int, feature string, alpha double, coefficient double"
+    )
 
 
 def ridge_path(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,17 +19,19 @@ def resolve_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("model_name", "version_id", "family", "saved_at", "model_file")
 
 
-def register_model_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def register_model_versions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Add the saved models that the version history lacks, with their best results; return it."""
     ledger = Workspace(spark, work_dir).ledger("version_history")
     scores = read_table(spark, data_dir, "search_scores")
     saved = read_table(spark, data_dir, "saved_models")
-    history = version_history(saved, scores)
+    history, results = version_history(saved, scores), top_results(scores)
     new = saved.join(ledger.read("versions", history.schema), "version_id", "left_anti")
     with ledger.append(len(ledger)) as entry:
         in_parallel(
             spark,
             lambda: entry.write("versions", history.join(new, "version_id", "left_semi")),
-            lambda: entry.write("results", top_results(scores).join(new, "version_id", "left_semi")),
+            lambda: entry.write("results", results.join(new, "version_id", "left_semi")),
         )
     return ledger.read("versions", history.schema)

@@ -25,7 +25,7 @@ _PROBLEMS = {
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files at ``path``, read in parallel and numbered in file order, with gaps."""
+    """The lines of the files at ``path``, read in parallel and numbered in order, with gaps."""
     # Only a file's last split can be shorter than the others, so this ratio rises with the split.
     split = "least(_metadata.file_block_start div _metadata.file_block_length, shiftleft(1L, 29))"
     within_task = "monotonically_increasing_id() % shiftleft(1L, 33)"

@@ -14,11 +14,12 @@ from tripmill.sources.files import Folder
 from tripmill.sources.json_files import json_source, read_bodies
 from tripmill.sources.parquet_files import parquet_source, read_rows
 from tripmill.sources.source import FILE_PROBLEM, Source
+from tripmill.sources.tables import read_table
 
 
 @dataclass(frozen=True)
 class Format:
-    """``land`` reads a path into the shape of ``landing_table``, which ``parse`` turns into trips."""
+    """``land`` reads a path into the shape of ``landing_table``; ``parse`` makes trips of that."""
 
     landing_table: str
     land: Callable[[SparkSession, str], DataFrame]
@@ -37,6 +38,14 @@ FORMATS = {
 }
 
 
+def open_landed(
+    spark: SparkSession, data_dir: str, source_type: str, wanted: DataFrame | None = None
+) -> Source:
+    """The files in a data folder's landing table for one format: all, or the ``wanted`` ones."""
+    chosen = FORMATS[source_type]
+    return chosen.parse(read_table(spark, data_dir, chosen.landing_table), wanted)
+
+
 def open_path(spark: SparkSession, path: str, source_type: str) -> Source | None:
     """A file, a folder of files or a URL as one source, or ``None`` if nothing is there."""
     if source_type != "api" and not Folder(spark, path).exists():

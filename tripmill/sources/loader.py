@@ -18,7 +18,7 @@ from tripmill.operators.joins import join_ranges
 from tripmill.operators.ordering import running_totals
 from tripmill.runtime import checkpointed, in_parallel, small_table
 from tripmill.schema import STORED_SCHEMA, TRIP_COLUMNS
-from tripmill.sources.formats import FORMATS
+from tripmill.sources.formats import FORMATS, open_landed
 from tripmill.sources.source import Source
 from tripmill.sources.store import Totals, TripStore
 from tripmill.sources.tables import SCHEMAS, read_table
@@ -78,7 +78,7 @@ def serve_requests(store: TripStore, requests: DataFrame, openers: Mapping[str,
         ),
     )
     sources = {name: source for name, source in zip(openers, opened, strict=True) if source}
-    batches = _plan_batches(requests, sources, totals)
+    batches = checkpointed(_plan_batches(requests, sources, totals))
     with store.appending(_cut_slices(batches, sources), totals) as (entry, written):
         duplicates = count_duplicates(written, TRIP_COLUMNS, ["request_id"])
         records = batches.join(duplicates, "request_id", "left").select(
@@ -96,17 +96,13 @@ def serve_requests(store: TripStore, requests: DataFrame, openers: Mapping[str,
 
 
 def serve_landed(store: TripStore, data_dir: str, source_type: str | None = None) -> None:
-    """Serve a data folder's ``load_requests`` from its landing tables: all, or those of one type."""
-
-    def open_landed(name: str, wanted: DataFrame) -> Source:
-        landed = read_table(store.spark, data_dir, FORMATS[name].landing_table)
-        return FORMATS[name].parse(landed, wanted)
-
+    """Serve a data folder's ``load_requests`` from its landing tables: all, or of one type."""
     requests = read_table(store.spark, data_dir, "load_requests")
     if source_type:
         requests = requests.where(F.col("source_type") == source_type)
     names = [source_type] if source_type else FORMATS
-    serve_requests(store, requests, {name: partial(open_landed, name) for name in names})
+    openers = {name: partial(open_landed, store.spark, data_dir, name) for name in names}
+    serve_requests(store, requests, openers)
 
 
 def batch_ratio() -> Column:
@@ -115,7 +111,7 @@ def batch_ratio() -> Column:
 
 
 def _position(bound: str) -> Column:
-    """A slice bound as a record position: negative ones count from the end, and all are cut back."""
+    """A slice bound as a position within the file. A negative one counts from the end."""
     return F.expr(f"if({bound} < 0, greatest(n_records + {bound}, 0), least({bound}, n_records))")
 
 
@@ -128,7 +124,8 @@ def _plan_batches(requests: DataFrame, sources: Mapping[str, Source], totals: To
     )
     judged = (
         requests.join(files, _FILE_KEYS, "left")
-        .withColumns({"first_record": _position("slice_start"), "end_record": _position("slice_end")})
+        .withColumn("first_record", _position("slice_start"))
+        .withColumn("end_record", _position("slice_end"))
         .withColumn("status", F.expr(_STATUS))
         .withColumn("batch_size", F.expr("if(status = 'ok', end_record - first_record, NULL)"))
     )
@@ -148,10 +145,17 @@ def _cut_slices(batches: DataFrame, sources: Mapping[str, Source]) -> DataFrame:
         DataFrame.unionByName,
         (source.records.withColumn("source_type", F.lit(name)) for name, source in sources.items()),
     )
-    accepted = batches.where("status = 'ok'")
+    requested = join_ranges(
+        records,
+        batches.where("status = 'ok'"),
+        _FILE_KEYS,
+        position="record_no",
+        start="first_record",
+        end="end_record",
+        spread_by="request_id",
+    )
     return (
-        join_ranges(records, accepted, _FILE_KEYS, "record_no", "first_record", "end_record")
-        .withColumn("row_id", F.expr("first_row_id + record_no - first_record"))
+        requested.withColumn("row_id", F.expr("first_row_id + record_no - first_record"))
         .select(*LOADED_SCHEMA.fieldNames())
         # In this order, Parquet's statistics let a read of a row range skip the other pages.
         .sortWithinPartitions("row_id")

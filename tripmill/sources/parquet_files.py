@@ -47,7 +47,7 @@ def _conformed(found: DataType | None, stored: StructField) -> Column | None:
 
 
 def parquet_source(rows: DataFrame, wanted: DataFrame | None = None) -> Source:
-    """Check the schema of ``rows`` against the store's, and number the ``wanted`` files' records."""
+    """Check the schema of ``rows`` against the store's; number the ``wanted`` files' records."""
     found = {column.name: column.dataType for column in rows.drop("file_path", "row_no").schema}
     columns = {stored.name: _conformed(found.get(stored.name), stored) for stored in TRIP_SCHEMA}
     bad_schema = any(columns.get(name) is None for name in found)

@@ -28,6 +28,7 @@ class Source:
 
     def concatenated(self, path: str) -> "Source":
         """The files of one folder, in the order of their names, as a single file ``path``."""
+        # This window holds one row per file, so no more than the listing of the folder did.
         earlier = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
         starts = self.files.select(
             "file_path", F.coalesce(F.sum("n_records").over(earlier), F.lit(0)).alias("start")
@@ -48,4 +49,4 @@ class Source:
 
 def only_wanted(files: DataFrame, wanted: DataFrame | None) -> DataFrame:
     """Of a table with one row per file, those that ``wanted`` names, or all without it."""
-    return files if wanted is None else files.join(wanted, "file_path", "left_semi")
+    return files if wanted is None else files.join(wanted.distinct(), "file_path", "left_semi")

@@ -1,5 +1,6 @@
 """The append-only store of trips."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -13,6 +14,8 @@ from tripmill.schema import STORED_SCHEMA
 from tripmill.sources.files import Folder
 from tripmill.sources.ledger import Entry, Ledger
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -70,13 +73,15 @@ class TripStore:
         The block also gets the rows as they were written. ``before`` are the current ``totals``.
         """
         found = {column.name: column.dataType for column in rows.schema}
-        wrong = [column.name for column in STORED_SCHEMA if found.get(column.name) != column.dataType]
+        wrong = [each.name for each in STORED_SCHEMA if found.get(each.name) != each.dataType]
         if wrong:
             raise Refused("bad_schema", f"absent or of another type: {', '.join(wrong)}")
         with self.ledger.append(len(self.ledger)) as entry:
             written = entry.write("trips", rows)
             yield entry, written
-            entry.write_json("totals", asdict(before.plus(written)))
+            after = before.plus(written)
+            entry.write_json("totals", asdict(after))
+        logger.info("stored %d rows, making %d", after.n_rows - before.n_rows, after.n_rows)
 
     def add_new_rows(self, rows: DataFrame) -> None:
         """Append rows that bring their own ids, except for those whose ``row_id`` is stored."""

@@ -39,7 +39,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. Any other table is read with the schema it has."""
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet with the schema declared for the table ``name``, or else with its own."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder."""
+    return read_as(spark, table_path(data_dir, name), name)

@@ -24,7 +24,9 @@ def ingest_trips(workspace: Workspace, trips: DataFrame) -> DataFrame:
     store = workspace.store
     for_each_delivery(trips, workspace.folder / "ingest", lambda rows, _: store.add_new_rows(rows))
     stored = arrivals(workspace.spark, store.ledger.pattern("trips"), STORED_SCHEMA)
-    figures = running_duplicates(stored, ["batch_id"]).toDF("batch_id", "batch_size", "num_duplicates")
+    figures = running_duplicates(stored, ["batch_id"]).toDF(
+        "batch_id", "batch_size", "num_duplicates"
+    )
     log = upsert_into(figures, workspace.folder / "batch_log", ["batch_id"], large_state=True)
     return (
         running_totals(log, "batch_id", {"rows_before": F.col("batch_size")})
@@ -63,6 +65,10 @@ def stream_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return ingest_trips(Workspace(spark, work_dir), table_arrivals(spark, data_dir, "trips"))
 
 
-def stream_ingest_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_ingest_files(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Load every arriving JSON file exactly once, setting refused files aside."""
-    return ingest_json_files(Workspace(spark, work_dir), table_arrivals(spark, data_dir, "json_files"))
+    return ingest_json_files(
+        Workspace(spark, work_dir), table_arrivals(spark, data_dir, "json_files")
+    )

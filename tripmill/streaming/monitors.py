@@ -1,8 +1,9 @@
 """Figures on the raw trips that stay current as they arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -14,19 +15,32 @@ from tripmill.streaming.io import table_arrivals, upsert_into
 from tripmill.workspace import Workspace
 
 
-def running_duplicates(trips: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group of a stream: ``n_rows`` and ``n_duplicates``, however far apart the copies come.
-
-    Every distinct trip has to be remembered, so the state holds only its SHA-256 digest.
-    """
+def _trip_digest() -> Column:
+    """A SHA-256 digest that is equal for copies of a trip."""
     # Adding zero turns -0.0 into 0.0, which it equals.
     values = (
         f"nanvl({column.name}, NULL) + 0D" if column.dataType == DoubleType() else column.name
         for column in TRIP_SCHEMA
     )
     texts = ", ".join(f"string({value})" for value in values)
-    digests = trips.selectExpr(*by, f"unhex(sha2(to_json(array({texts})), 256)) AS digest")
-    first_seen = digests.dropDuplicates().selectExpr(*by, "0 AS arrived", "1 AS new")
+    return F.expr(f"unhex(sha2(to_json(array({texts})), 256))")
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
+def running_duplicates(trips: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of a stream: ``n_rows`` and ``n_duplicates``, however far apart the copies come.
+
+    Every distinct trip has to be remembered, so the state holds only its digest.
+    """
+    digests = trips.select(*by, _trip_digest().alias("digest"))
+    # On a stream, dropDuplicates would shuffle all copies of a trip to one task. Thin them first.
+    thinned = digests.mapInArrow(_distinct_per_batch, digests.schema.toNullable())
+    first_seen = thinned.dropDuplicates().selectExpr(*by, "0 AS arrived", "1 AS new")
     return (
         trips.selectExpr(*by, "1 AS arrived", "0 AS new")
         .union(first_seen)
@@ -48,20 +62,26 @@ def batch_completeness(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> Da
     )
 
 
-def stream_trip_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_trip_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep trip counts and mean durations by hour, month and weekday current."""
     counts = calendar_counts(table_arrivals(spark, data_dir, "trips"))
     return upsert_into(counts, Workspace(spark, work_dir).folder / "trip_counts", CALENDAR_KEYS)
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Track every column's completeness per arriving batch, and flag those under the threshold."""
     figures = batch_completeness(table_arrivals(spark, data_dir, "trips"))
     folder = Workspace(spark, work_dir).folder / "batch_completeness"
     return upsert_into(figures, folder, ["batch_id", "column_name"])
 
 
-def stream_duplicate_rate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_duplicate_rate(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep the number and share of repeated trips per pickup day current."""
     trips = table_arrivals(spark, data_dir, "trips").where("pickup_datetime IS NOT NULL")
     dated = trips.withColumn("pickup_date", F.to_date("pickup_datetime"))

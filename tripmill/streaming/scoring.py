@@ -26,7 +26,9 @@ def pinned_bounds(workspace: Workspace) -> TrimBounds:
     ledger = workspace.ledger("bounds")
     if _RUN_ID not in ledger:
         with ledger.append(_RUN_ID) as entry:
-            entry.write_json("bounds", asdict(learn_bounds(workspace.store.trips(), workspace.rules)))
+            entry.write_json(
+                "bounds", asdict(learn_bounds(workspace.store.trips(), workspace.rules))
+            )
     return TrimBounds(**ledger[_RUN_ID].read_json("bounds"))
 
 
@@ -34,7 +36,9 @@ def stream_features(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Clean arriving holdout trips by the store's bounds, and append their features to a table."""
     workspace = over_stored_trips(spark, data_dir, work_dir)
     trips = table_arrivals(spark, data_dir, "holdout_trips")
-    return append_to(feature_table(trips, pinned_bounds(workspace)), workspace.folder / "live_features")
+    return append_to(
+        feature_table(trips, pinned_bounds(workspace)), workspace.folder / "live_features"
+    )
 
 
 def stream_predict(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -42,17 +46,23 @@ def stream_predict(spark: SparkSession, data_dir: str, work_dir: str | None = No
     workspace = over_stored_trips(spark, data_dir, work_dir)
     model = workspace.registry.load(train(workspace, "LR", run_id=_RUN_ID))
     scored = model.predict(recode(table_arrivals(spark, data_dir, "holdout_trips")))
-    return append_to(scored.select("row_id", "id", "prediction"), workspace.folder / "live_predictions")
+    return append_to(
+        scored.select("row_id", "id", "prediction"), workspace.folder / "live_predictions"
+    )
 
 
-def stream_daily_error(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_daily_error(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Track the newest saved linear model's errors per pickup day as labelled trips arrive.
 
     Every model version has its own table, so a newer model is measured from the first trip on.
     """
     workspace = over_stored_trips(spark, data_dir, work_dir)
     version = newest_linear_version(spark, data_dir)
-    features = feature_rows(table_arrivals(spark, data_dir, "holdout_trips"), pinned_bounds(workspace))
+    features = feature_rows(
+        table_arrivals(spark, data_dir, "holdout_trips"), pinned_bounds(workspace)
+    )
     errors = (
         predict_with_record(features, version)
         .groupBy(F.to_date("pickup_datetime").alias("pickup_date"), "version_id")

@@ -44,7 +44,7 @@ class Workspace:
         return Ledger(self.folder / name)
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a result as a new entry of the ledger ``name``, and return it as read from there."""
+        """Write a result as a new entry of the ledger ``name``; return it as read from there."""
         ledger, run_id = self.ledger(name), new_run_id()
         with ledger.append(run_id) as entry:
             entry.write(name, rows)
