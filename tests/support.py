@@ -23,7 +23,8 @@ from tripmill.sources.tables import SCHEMAS
 
 MONDAY = datetime(2024, 1, 1, 12)
 # The library takes the columns of landed Parquet rows from their files; the tests must name them.
-TABLES = SCHEMAS | {"parquet_records": f"file_path string, row_no bigint, {TRIP_SCHEMA.toDDL()}"}
+_LANDED_ROWS = StructType(list(TRIP_SCHEMA)).add("file_path", "string").add("row_no", "long")
+TABLES = SCHEMAS | {"parquet_records": _LANDED_ROWS}
 
 
 def trip(row_id: int = 0, **changes) -> dict:

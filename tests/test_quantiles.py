@@ -31,7 +31,7 @@ def table(spark, monkeypatch):
 
 @pytest.mark.parametrize("guess", [None, (1e6, 2e6), (-math.inf, math.inf)])
 def test_quantiles_are_exact_whatever_the_first_guess(table, guess):
-    likely = dict.fromkeys(COLUMNS, guess) if guess else None
+    likely = dict.fromkeys(COLUMNS, [guess]) if guess else None
     [found] = quantiles(table, list(COLUMNS), PROBABILITIES, likely=likely)
     for name, values in COLUMNS.items():
         ordered, ranked = np.sort(values[~np.isnan(values)]), found[name]

@@ -29,6 +29,7 @@ from tripmill.runtime import small_table
 from tripmill.schema import TRIP_COLUMNS
 from tripmill.sources.feeds import http_get
 from tripmill.sources.files import Folder
+from tripmill.sources.formats import read_trips
 from tripmill.sources.keyed_table import KeyedTable
 from tripmill.sources.ledger import Ledger
 from tripmill.sources.loader import batch_log
@@ -105,6 +106,16 @@ def test_json_files_in_either_layout(spark, tmp_path, layout):
     assert stored_values(workspace) == values_of(TRIPS[-20:])
 
 
+def test_json_numbers_are_judged_as_they_are_written(spark, tmp_path):
+    durations = {"12345678.0": 12345678, '"12345678.0"': 12345678, "1e3": None, "NaN": None}
+    # The id looks like a key with a number, which must not confuse the parser.
+    records = (rf'{{"id": "a\": 1.50", "trip_duration": {text}}}' for text in durations)
+    path = tmp_path / "trips.json"
+    path.write_text(f"[{','.join(records)}]", encoding="utf-8-sig")
+    found = tuples(read_trips(spark, str(path), "json"), "row_id", "id", "trip_duration")
+    assert found == [(no, 'a": 1.50', seconds) for no, seconds in enumerate(durations.values())]
+
+
 def test_parquet_columns_are_converted_to_the_stored_types(spark, tmp_path):
     types = {"vendor_id": "int32", "passenger_count": "float64", "pickup_datetime": "str"}
     trips_frame(TRIPS).astype(types).to_parquet(tmp_path / "t.parquet", coerce_timestamps="us")

@@ -21,11 +21,16 @@ def number(value: float | None) -> str:
     return f"({value}L)" if isinstance(value, Integral) else f"double('{float(value)!r}')"
 
 
+def constant(values: list, data_type: str) -> str:
+    """A constant array of numbers, or of such arrays. It is one node, however long it is."""
+    return f"from_json('{json.dumps(values)}', '{data_type}')"
+
+
 def numbers(values: Iterable[float | None]) -> str:
-    """A constant array of bigints, or else of doubles. It is one node, however long it is."""
+    """A constant array of bigints, or else of doubles."""
     listed = list(values)
     kind = "bigint" if all(isinstance(value, int) for value in listed) else "double"
-    return f"from_json('{json.dumps(listed)}', 'array<{kind}>')"
+    return constant(listed, f"array<{kind}>")
 
 
 def by_interval(value: str, edges: Sequence[float], results: Sequence[str]) -> str:

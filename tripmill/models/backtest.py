@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmill.models.arrays import as_matrix
 from tripmill.models.base import error_metrics
-from tripmill.models.linear import factor_sql, least_squares
+from tripmill.models.linear import least_squares, weighted_sum
 from tripmill.models.moments import Basis, Moments
 from tripmill.models.recipes import BASE_INPUTS, MAX_CATEGORIES, Inputs
 from tripmill.operators.joins import join_lookup
@@ -59,11 +59,9 @@ def backtest_linear(
         .agg(F.expr("sort_array(collect_list(struct(pair, earlier))).earlier AS totals"))
         .mapInArrow(solve, "batch_id long, n_train long, weights array<double>")
     )
-    values = [*(factor_sql(*factor) for factor in factors), "1"]
-    prediction = " + ".join(f"weights[{no}] * {value}" for no, value in enumerate(values))
     return (
         join_lookup(rows, models, ["batch_id"], spread_by="row_id")
-        .withColumn("prediction", F.expr(prediction))
+        .withColumn("prediction", weighted_sum(factors))
         .groupBy("batch_id", "n_train")
         .agg(*error_metrics(label=inputs.label))
     )

@@ -23,7 +23,7 @@ def fold_index_sql(rows: DataFrame, id_range: tuple[int, int] | None = None) ->
 
     Only the ids at which folds begin are looked up, so the rows are neither sorted nor shuffled.
     """
-    likely = {"row_id": id_range} if id_range else None
+    likely = {"row_id": [id_range]} if id_range else None
     [found] = values_at_ranks(rows, ["row_id"], _later_fold_starts, likely=likely)
     edges = sorted(found["row_id"].values.values())
     return by_interval("row_id", edges, [str(fold) for fold in range(len(edges) + 1)])

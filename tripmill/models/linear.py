@@ -6,18 +6,16 @@ for the moments, and once to measure all the fits' errors together.
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.sql_text import number, numbers, quoted
-from tripmill.models.arrays import as_matrix
-from tripmill.models.base import Errors, FoldErrors, Params
+from tripmill.functions.sql_text import constant, number, numbers, quoted
+from tripmill.models.base import Errors, FoldErrors, Params, error_metrics
 from tripmill.models.moments import Basis, Factor, Moments
 from tripmill.models.recipes import (
     BASE_INPUTS,
@@ -96,12 +94,12 @@ class LinearModel:
 
     def unscaled_weights(self, factors: Sequence[Factor]) -> list[float]:
         """The same model as weights on the raw ``factors``, followed by a constant."""
-        weights, constant = dict.fromkeys(factors, 0.0), self.intercept
+        weights, offset = dict.fromkeys(factors, 0.0), self.intercept
         for term in self.terms:
             slope = term.weight / (term.spread or 1.0)
             weights[term.feature, term.category] += slope
-            constant -= slope * (term.center or 0.0)
-        return [*weights.values(), constant]
+            offset -= slope * (term.center or 0.0)
+        return [*weights.values(), offset]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         amounts = [number(self.intercept)]
@@ -118,11 +116,13 @@ class LinearModel:
         return rows.withColumn("prediction", F.expr(" + ".join(amounts)))
 
 
-def factor_sql(column: str, category: int | None) -> str:
-    """The raw value of a numeric column, or the indicator of a category."""
-    if category is None:
-        return f"double({quoted(column)})"
-    return Encoding(column, [category]).indicators_sql()[0]
+def weighted_sum(factors: Sequence[Factor]) -> Column:
+    """The prediction of a row whose column ``weights`` holds a model's ``unscaled_weights``."""
+    values = [
+        quoted(column) if category is None else Encoding(column, [category]).indicators_sql()[0]
+        for column, category in factors
+    ]
+    return F.expr(" + ".join(f"weights[{no}] * {value}" for no, value in enumerate([*values, 1])))
 
 
 def _defined(*values: float | None) -> bool:
@@ -171,40 +171,22 @@ def linear_errors(
 ) -> list[list[Errors]]:
     """Score many models in one scan: ``models[i]`` on the rows for which ``part`` is i.
 
-    The rows must have no gaps. Each Arrow batch is scored with one matrix product per part.
+    The rows must have no gaps. A row's predictions are summed up where they are made, so only a
+    few numbers per model are shuffled.
     """
     errors = [[Errors()] * len(group) for group in models]
     if not any(models):
         return errors
     terms = (term for group in models for model in group for term in model.terms)
     factors = list(dict.fromkeys((term.feature, term.category) for term in terms))
-    # With a last weight of -1 on the label, the product is the error itself.
-    matrices = [
-        np.array([[*model.unscaled_weights(factors), -1.0] for model in group]) for group in models
-    ]
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts, values = batch["part"].to_numpy(), as_matrix(batch["values"])
-            for part_no in np.unique(parts):
-                if count := len(matrices[part_no]):
-                    misses = np.abs(matrices[part_no] @ values[parts == part_no].T)
-                    yield pa.record_batch(
-                        {
-                            "part": np.full(count, part_no),
-                            "model_no": np.arange(count),
-                            "n": np.full(count, misses.shape[1]),
-                            "squares": np.einsum("ij,ij->i", misses, misses),
-                            "misses": misses.sum(axis=1),
-                        }
-                    )
-
-    values = ", ".join([*(factor_sql(*factor) for factor in factors), "1D", label])
+    weights = [[model.unscaled_weights(factors) for model in group] for group in models]
+    own_weights = f"{constant(weights, 'array<array<array<double>>>')}[part]"
     totals = (
-        rows.selectExpr(f"{part} AS part", f"array({values}) AS values")
-        .mapInArrow(partial_sums, "part int, model_no long, n long, squares double, misses double")
+        rows.withColumn("part", F.expr(part))
+        .selectExpr("*", f"posexplode({own_weights}) AS (model_no, weights)")
+        .withColumn("prediction", weighted_sum(factors))
         .groupBy("part", "model_no")
-        .agg(F.sum("n"), F.expr("sqrt(sum(squares) / sum(n))"), F.expr("sum(misses) / sum(n)"))
+        .agg(*error_metrics(label=label))
     )
     for part_no, model_no, *figures in totals.collect():
         errors[part_no][model_no] = Errors(*figures)

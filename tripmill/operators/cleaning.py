@@ -6,7 +6,6 @@ quantiles, it has few enough passengers, and its duration is plausible. The last
 Each pair of quantiles is taken over the rows that the rules before it leave.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from functools import cache
@@ -19,16 +18,13 @@ from tripmill.functions.geo import haversine_km, on_globe, point
 from tripmill.functions.sql_text import numbers
 from tripmill.functions.values import all_of, computed_once, is_missing
 from tripmill.operators.joins import join_lookup
-from tripmill.operators.quantiles import Ranked, grouped_quantiles, quantiles
+from tripmill.operators.quantiles import CELLS_PER_SCAN, Ranked, grouped_quantiles, quantiles
 from tripmill.operators.subsets import WHOLE, Subsets
 from tripmill.schema import TRIP_SCHEMA
 
 CLEAN_STEPS = ("incomplete", "duration_quantiles", "passengers", "duration_limits")
 ALL_STEPS = (*CLEAN_STEPS, "bad_coordinates", "distance_quantiles")
 
-# Where the search for distance quantiles looks first. Longer trips only cost it another scan.
-_LIKELY_LOG_DISTANCE = math.log1p(100)
-
 
 @dataclass(frozen=True)
 class TrimBounds:
@@ -114,7 +110,8 @@ def _ranked_durations(
         ["trip_duration"],
         rules.duration_quantiles,
         parts,
-        likely={"trip_duration": (0.0, float(rules.duration_limits[1]))},
+        # With a bin for every second of a day and a half, one scan is nearly always enough.
+        likely={"trip_duration": [(0, CELLS_PER_SCAN)]},
         rank_error=rank_error,
     )
     return [part["trip_duration"] for part in found]
@@ -129,7 +126,6 @@ def _ranked_distances(
         ["log_haversine"],
         rules.distance_quantiles,
         parts,
-        likely={"log_haversine": (0.0, _LIKELY_LOG_DISTANCE)},
         rank_error=rank_error,
     )
     return [part["log_haversine"] for part in found]

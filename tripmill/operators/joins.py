@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.runtime import checkpointed
+from tripmill.runtime import checkpointed, small_table
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 1 << 20
@@ -52,13 +52,17 @@ def salt_hot_keys(
     Each of ``rows`` gets one salt, and ``partners`` are repeated for every salt of their key.
     ``weight`` is an SQL expression for the number of rows that a packed row stands for.
     """
-    hot = F.broadcast(
+    heaviest = (
         rows.groupBy(*keys)
         .agg(F.ceil(F.sum(F.expr(weight)) / rows_per_task).alias("salts"))
         .where("salts > 1")
-        .orderBy(F.desc("salts"), *keys)
-        .limit(MAX_SALTED_KEYS)
+        .orderBy(F.desc("salts"))
     )
+    # Both sides must see the same salts, so they are worked out once.
+    hot_keys = heaviest.take(MAX_SALTED_KEYS)
+    if not hot_keys:
+        return rows.withColumn("salt", F.lit(0)), partners.withColumn("salt", F.lit(0))
+    hot = F.broadcast(small_table(rows.sparkSession, hot_keys, heaviest.schema))
 
     def salted(df: DataFrame, salt: str) -> DataFrame:
         return df.join(hot, list(keys), "left").withColumn("salt", F.expr(salt)).drop("salts")

@@ -24,11 +24,11 @@ from tripmill.operators.ordering import running_totals
 from tripmill.operators.subsets import WHOLE, Subsets
 from tripmill.runtime import checkpointed, first_values
 
-# About this many histogram cells are collected per scan, whatever the size of the table.
-CELLS_PER_SCAN = 1 << 16
+# At most about this many histogram cells are collected per scan, whatever the size of the table.
+CELLS_PER_SCAN = 1 << 17
 MIN_BINS = 32
-# A first guess reaches this share of the values beyond the wanted quantiles.
-GUESS_MARGIN = 0.025
+# A first guess reaches this many standard errors to each side of a quantile.
+GUESS_DEVIATIONS = 3.5
 
 Bracket = tuple[float, float]
 
@@ -63,7 +63,7 @@ def quantiles(
     columns: Sequence[str],
     probabilities: Sequence[float],
     subsets: Subsets = WHOLE,
-    likely: Mapping[str, Bracket] | None = None,
+    likely: Mapping[str, list[Bracket]] | None = None,
     rank_error: float = 0.0,
 ) -> list[dict[str, Ranked]]:
     """For each subset and column, what ``Ranked.quantile`` needs. Missing values are skipped."""
@@ -82,16 +82,22 @@ def quantiles(
 
 def likely_brackets(
     some_values: Mapping[str, Sequence[float]], probabilities: Sequence[float]
-) -> dict[str, Bracket]:
+) -> dict[str, list[Bracket]]:
     """Where the quantiles probably lie, going by some sorted values of each column.
 
     The range from minimum to maximum would be a poor guess, as one wild value stretches it.
     """
+
+    def around(values: Sequence[float], probability: float) -> Bracket:
+        last = len(values) - 1
+        margin = GUESS_DEVIATIONS * math.sqrt(last * probability * (1 - probability))
+        low, high = math.floor(last * probability - margin), math.ceil(last * probability + margin)
+        return values[max(low, 0)], values[min(high, last)]
+
     # The minimum and the maximum themselves come out of any scan.
-    inner = [probability for probability in probabilities if 0 < probability < 1] or [0.5]
-    shares = (max(min(inner) - GUESS_MARGIN, 0), min(max(inner) + GUESS_MARGIN, 1))
+    inner = [probability for probability in probabilities if 0 < probability < 1]
     return {
-        name: tuple(values[round(share * (len(values) - 1))] for share in shares)
+        name: [around(values, probability) for probability in inner]
         for name, values in some_values.items()
         if values
     }
@@ -102,18 +108,18 @@ def values_at_ranks(
     columns: Sequence[str],
     ranks: Callable[[int], Iterable[int]],
     subsets: Subsets = WHOLE,
-    likely: Mapping[str, Bracket] | None = None,
+    likely: Mapping[str, list[Bracket]] | None = None,
     rank_error: float = 0.0,
 ) -> list[dict[str, Ranked]]:
     """Find the values at ``ranks(size)`` in each subset of ``columns``, which share one type.
 
     Every scan counts the values in fine bins within a few brackets, and in the gaps between them.
-    The cells that hold a wanted rank become the next brackets. ``likely`` names a first bracket
+    The cells that hold a wanted rank become the next brackets. ``likely`` names first brackets
     per column: a good guess saves a scan and a bad one changes nothing. With a ``rank_error``, a
     value may be off by that share of the rows, which saves the last scans.
     """
     found = [{name: Ranked() for name in columns} for _ in subsets.members]
-    brackets = {name: [(likely or {}).get(name, (0, 0))] for name in columns}
+    brackets = {name: (likely or {}).get(name) or [(0, 0)] for name in columns}
     while brackets:
         histograms = _histograms(df, brackets, subsets)
         unsettled = {name: [] for name in brackets}

@@ -16,11 +16,16 @@ from tripmill.runtime import checkpointed, on_all_cores
 from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripmill.sources.source import FILE_PROBLEM, Source, only_wanted
 
+# A JSON number that is the value of a key.
+_BARE_NUMBER = r'":(?<=\w":)\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+
 
 def read_bodies(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path``, one row each."""
+    """The files at ``path``, one row each, without any byte order mark."""
     texts = spark.read.text(path, wholetext=True)
-    return texts.selectExpr("_metadata.file_path AS file_path", "value AS body")
+    return texts.selectExpr(
+        "_metadata.file_path AS file_path", r"trim(LEADING '\uFEFF' FROM value) AS body"
+    )
 
 
 def _strictly_parsed(opening: str, data_type: str) -> Column:
@@ -29,8 +34,10 @@ def _strictly_parsed(opening: str, data_type: str) -> Column:
     Spark's parser stops at the end of the first value, so the body is wrapped in an object whose
     last field is only reached when nothing else follows.
     """
+    # The parser would respell bare numbers, turning the whole number 12345678.0 into 1.2345678E7.
+    body = F.regexp_replace("body", _BARE_NUMBER, '":"$1"')
     parsed = F.from_json(
-        F.concat(F.lit('{"value":'), "body", F.lit(',"closed":true}')),
+        F.concat(F.lit('{"value":'), body, F.lit(',"closed":true}')),
         f"value {data_type}, closed boolean, damage string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"},
     )
