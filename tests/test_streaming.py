@@ -99,6 +99,16 @@ def test_continuous_training_waits_for_usable_rows_and_repeats_nothing(spark, tm
     assert tuples(reports, "n_rows") == [(10,), (90,)]
 
 
+def test_a_backfilled_series_goes_on_with_new_trips(spark, tmp_path):
+    data_dir, work_dir, trips = tmp_path / "data", tmp_path / "work", random_trips(90)
+    add_file(data_dir, "holdout_trips", random_trips(50, seed=1))
+    for arrived in (trips[::2], trips[1::2], []):
+        add_file(data_dir, "trips", arrived)
+        last = retraining.stream_retrain(spark, data_dir, work_dir).first()
+    assert last.n_stored == 90
+    assert Workspace(spark, work_dir).registry.versions().count() == 3
+
+
 def test_continuous_forests_start_from_the_one_before(spark, odd_data, tmp_path):
     series = retraining.stream_retrain_forest(spark, odd_data, tmp_path)
     first, second = sorted(series.collect())

@@ -14,7 +14,7 @@ from tripmill.errors import Refused
 from tripmill.models.families import FAMILIES
 from tripmill.models.recipes import ENGINEERED_INPUTS
 from tripmill.models.runs import TrainingRun
-from tripmill.session import session_builder
+from tripmill.session import open_session
 from tripmill.sources.formats import FORMATS
 from tripmill.sources.tables import read_as
 from tripmill.workspace import Workspace
@@ -92,7 +92,7 @@ def _run(
     seed: int = DEFAULT_SEED,
     **options,
 ) -> None:
-    spark = session_builder().getOrCreate()
+    spark = open_session()
     opened = Workspace(
         spark,
         workspace,

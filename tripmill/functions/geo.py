@@ -23,12 +23,17 @@ def on_globe(place: Point) -> Column:
     return latitude.between(-90, 90) & longitude.between(-180, 180)
 
 
-def haversine_km(start: Point, end: Point) -> Column:
-    """The great-circle distance between two points that are ``on_globe``."""
+def _haversine(start: Point, end: Point) -> Column:
+    """The squared sine of half the angle between two points."""
     lat1, lon1, lat2, lon2 = (F.radians(degrees) for degrees in (*start, *end))
     north = F.pow(F.sin((lat2 - lat1) * 0.5), 2)
     east = F.pow(F.sin((lon2 - lon1) * 0.5), 2)
-    half_angle = F.asin(F.sqrt(north + F.cos(lat1) * F.cos(lat2) * east))
+    return north + F.cos(lat1) * F.cos(lat2) * east
+
+
+def haversine_km(start: Point, end: Point) -> Column:
+    """The great-circle distance between two points that are ``on_globe``."""
+    half_angle = F.asin(F.sqrt(_haversine(start, end)))
     # Between antipodes, rounding can push the sine just past 1.
     return F.nanvl(half_angle, F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
 
@@ -36,10 +41,12 @@ def haversine_km(start: Point, end: Point) -> Column:
 def within_km(place: Point, center: tuple[float, float], radius_km: float) -> Column:
     """Whether ``place`` is at most ``radius_km`` from a fixed ``center``."""
     latitude, longitude = center
+    angle = min(radius_km / EARTH_RADIUS_KM, math.pi)
     # Most places are too far north or south to need any trigonometry.
-    band = math.degrees(radius_km / EARTH_RADIUS_KM) * 1.001
+    band = math.degrees(angle) * 1.001
     near = place[0].between(latitude - band, latitude + band)
-    return near & (haversine_km(place, (F.lit(latitude), F.lit(longitude))) <= radius_km)
+    apart = _haversine(place, (F.lit(latitude), F.lit(longitude)))
+    return near & (apart <= math.sin(angle / 2) ** 2)
 
 
 def grid_cell(

@@ -50,5 +50,9 @@ def rounded_share(part: str, whole: str, percent: bool = False) -> Column:
 
 
 def computed_once(value: Column) -> Column:
-    """Select ``value`` so that later filters reuse it; Catalyst would copy it into each of them."""
+    """``value`` as a step of its own in the plan.
+
+    Catalyst would otherwise copy it into every later filter, or merge it with other costly columns
+    into a generated method that is too long for the JVM to compile.
+    """
     return F.explode(F.array(value))

@@ -19,7 +19,7 @@ from tripmill.plans import (
     training,
     versioning,
 )
-from tripmill.session import session_builder
+from tripmill.session import open_session
 from tripmill.streaming import ingest, monitors, retraining, scoring
 
 _MODULES = (
@@ -67,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(job: Callable[..., DataFrame], output: str | None, **folders: str | None) -> None:
-    result = job(session_builder().getOrCreate(), **folders)
+    result = job(open_session(), **folders)
     if output:
         result.write.parquet(output)
     else:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.sql_text import constant, number, numbers, quoted
+from tripmill.functions.values import computed_once
 from tripmill.models.base import Errors, FoldErrors, Params, error_metrics
 from tripmill.models.moments import Basis, Factor, Moments
 from tripmill.models.recipes import (
@@ -113,7 +114,7 @@ class LinearModel:
         for column, weights in category_weights.items():
             position = Encoding(column, list(weights)).position_sql()
             amounts.append(f"{numbers([0.0, *weights.values()])}[{position}]")
-        return rows.withColumn("prediction", F.expr(" + ".join(amounts)))
+        return rows.withColumn("prediction", computed_once(F.expr(" + ".join(amounts))))
 
 
 def weighted_sum(factors: Sequence[Factor]) -> Column:

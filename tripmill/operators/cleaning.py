@@ -174,12 +174,24 @@ def learn_bounds(
     return _trims(trips, WHOLE, rules, rank_error)[0].bounds
 
 
+def passing(
+    trips: DataFrame,
+    steps: Sequence[str],
+    bounds: TrimBounds | None = None,
+    rules: TripRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The trips that pass all of the ``steps``, unchanged. Only the two trims need ``bounds``."""
+    rows = with_log_distance(trips) if "distance_quantiles" in steps else trips
+    kept = _with_bounds(rows, [bounds or TrimBounds()]).where(_passes(rules, *steps))
+    return kept.select(*trips.columns)
+
+
 def clean_trips(
     trips: DataFrame, bounds: TrimBounds | None = None, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """The clean trips, unchanged. Without ``bounds``, the table's own quantiles apply."""
     known = bounds or _bounds_of(rules, _ranked_durations(trips, WHOLE, rules)[0])
-    return _with_bounds(trips, [known]).where(_passes(rules, *CLEAN_STEPS)).drop(*_BOUND_COLUMNS)
+    return passing(trips, CLEAN_STEPS, known, rules)
 
 
 def usable_trips(

@@ -2,9 +2,11 @@
 
 from pyspark.sql import SparkSession
 
-# A command runs dozens of small, similar stages. These settings let them share compiled code, and
-# spare every column expression the recording of its call site.
 SETTINGS = {
+    # Commands end on their own, so they are examined in the event log instead of a live page.
+    "spark.ui.enabled": "false",
+    # A command runs dozens of small, similar stages. These settings let them share compiled code,
+    # and spare every column expression the recording of its call site.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -14,3 +16,12 @@ SETTINGS = {
 def session_builder() -> SparkSession.Builder:
     """A builder that leaves the master, memory and shared folder to the caller or the cluster."""
     return SparkSession.builder.appName("tripmill").config(map=SETTINGS)
+
+
+def open_session() -> SparkSession:
+    """The session of the command line. On one machine, a shuffle gets a partition per core."""
+    spark = session_builder().getOrCreate()
+    context, key = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(key):
+        spark.conf.set(key, context.defaultParallelism)
+    return spark
