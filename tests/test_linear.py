@@ -165,8 +165,8 @@ def test_all_four_commands_in_turn(spark, small_data, tmp_path):
     loaded = duckdb_over(small_data).sql(definition("requested_records", "'%'"))
     loaded.to_parquet(str(tmp_path / "trips.parquet"))
     train, holdout = expected_features(tmp_path), expected_features(small_data, "holdout_trips")
-    judged = duckdb_over(tmp_path).sql(definition("judged_trips", "trips", "0"))
-    n_clean = len(judged.filter("failed_step > 4"))
+    vetted = duckdb_over(tmp_path).sql(definition("vetted_trips", "trips", "0"))
+    n_clean = len(vetted.filter("failed_step > 4"))
     work_dir = tmp_path / "work"
     [row] = loading.ingest_train_test(spark, small_data, str(work_dir)).collect()
     sizes = (len(loaded), n_clean, len(train), len(holdout))

@@ -23,7 +23,7 @@ from tests.support import (
 )
 from tripmill.commands import add_data
 from tripmill.errors import Refused
-from tripmill.plans import loading, profiling, versioning
+from tripmill.plans import loading, preparation, profiling, versioning
 from tripmill.reports import quality_reports
 from tripmill.runtime import small_table
 from tripmill.schema import TRIP_COLUMNS
@@ -106,7 +106,7 @@ def test_json_files_in_either_layout(spark, tmp_path, layout):
     assert stored_values(workspace) == values_of(TRIPS[-20:])
 
 
-def test_json_numbers_are_judged_as_they_are_written(spark, tmp_path):
+def test_json_numbers_are_read_as_they_are_written(spark, tmp_path):
     durations = {"12345678.0": 12345678, '"12345678.0"': 12345678, "1e3": None, "NaN": None}
     # The id looks like a key with a number, which must not confuse the parser.
     records = (rf'{{"id": "a\": 1.50", "trip_duration": {text}}}' for text in durations)
@@ -178,6 +178,25 @@ def test_registering_versions_again_adds_nothing(spark, odd_data, tmp_path):
     assert ledger.read("results", "candidate_id long").count() == 6
 
 
+def test_the_feature_table_is_kept_with_its_report_and_the_rows_set_aside(spark, tmp_path):
+    data_dir, workspace = tmp_path / "data", Workspace(spark)
+    for arrived in (TRIPS[:50], [trip(999, pickup_latitude=91.0)]):
+        add_file(data_dir, "trips", arrived)
+        preparation.build_features(spark, data_dir, workspace.folder.path)
+    assert_as_defined(workspace.kept("features"), "build_features", data_dir)
+    entry = workspace.ledger("features").newest()
+    assert tuples(entry.read("set_aside"), "row_id") == [(999,)]
+    report = entry.read_json("report")
+    assert (report["shape_before"], report["shape_after"]) == ([49, 11], [46, 24])
+    assert report["removed_columns"] == ["trip_duration"]
+
+
+def test_a_model_name_must_match_exactly(spark, odd_data):
+    assert tuples(versioning.resolve_model(spark, odd_data, "lr"), "version_id") == [(3,)]
+    with pytest.raises(Refused, match="no_model"):
+        versioning.resolve_model(spark, odd_data, "ridge")
+
+
 def test_every_feed_url_is_called_once(spark, tmp_path):
     two_trips = '[{"id": "a"}, {"id": "b"}]'
     replies = {"good": (200, two_trips), "gone": (404, two_trips), "html": (200, "<p>")}

@@ -12,10 +12,12 @@ from tripmill.functions.sql_text import quoted
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 

@@ -96,6 +96,7 @@ FAMILIES = {
 
 
 def family_named(name: str) -> Family:
+    """The family with exactly this name. Any other name is refused."""
     if name not in FAMILIES:
         raise Refused("unknown_model", f"{name!r} is not one of {', '.join(FAMILIES)}")
     return FAMILIES[name]

@@ -164,6 +164,7 @@ def lasso(moments: Moments, recipe: Recipe, alpha: float) -> LinearModel:
 
 
 def fit_linear(solver: Solver, training: TrainingSet, recipe: str, **params: float) -> LinearModel:
+    """Fit on all rows. Further fits on the same training set read no rows at all."""
     return solver(training.whole.moments, training.whole.recipe(recipe), **params)
 
 

@@ -42,6 +42,9 @@ class Search:
 
     ``scale`` stretches the dimensions when space is cut. A ``reach`` below 1 skips the cells
     beyond that share of a query's radius; a neighbour is then at most 1 / reach times too far.
+
+    A point may end in category numbers, from 1, or 0 for none. Each stands for ``n_categories``
+    indicator dimensions, which are only spelled out inside tasks.
     """
 
     k: int
@@ -50,6 +53,20 @@ class Search:
     reach: float = 1.0
     cell_rows: int = CELL_ROWS
     searches_per_task: int = SEARCHES_PER_TASK
+    n_categories: Sequence[int] = ()
+
+    @property
+    def n_numeric(self) -> int:
+        return len(self.scale) - sum(self.n_categories)
+
+    def expanded(self, points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """A column of points as a matrix with one column per dimension."""
+        numeric, codes = np.hsplit(as_matrix(points), [self.n_numeric])
+        indicators = (
+            code[:, None] == np.arange(1, count + 1)
+            for code, count in zip(codes.T, self.n_categories, strict=True)
+        )
+        return np.hstack([numeric, *indicators])
 
 
 @dataclass(frozen=True)
@@ -96,11 +113,11 @@ def nearest_neighbours(
 
     @F.arrow_udf("long")
     def cell_of(points: pa.Array) -> pa.Array:
-        return pa.array(tree.leaf_of(as_matrix(points)))
+        return pa.array(tree.leaf_of(search.expanded(points)))
 
     # Sorting by a hash first spares almost all comparisons of whole points.
-    coordinates = (F.expr(f"point[{no}]") for no in range(len(search.scale)))
-    copies = Window.partitionBy(F.xxhash64("point"), "fold", *coordinates)
+    inputs = (F.expr(f"point[{no}]") for no in range(search.n_numeric + len(search.n_categories)))
+    copies = Window.partitionBy(F.xxhash64("point"), "fold", *inputs)
     copy_no = F.row_number().over(copies.orderBy("row_id"))
     first_copies = known.withColumn("copy_no", copy_no).where(F.col("copy_no") <= search.k)
     known, queries = in_parallel(
@@ -138,22 +155,34 @@ def nearest_neighbours(
 def _cut_space(known: DataFrame, n_known: int, search: Search) -> KdTree:
     n_cells = min(max(math.ceil(n_known / search.cell_rows), MIN_CELLS), MAX_CELLS)
     share = min(max(n_cells * SAMPLE_PER_CELL, MIN_SAMPLE) / n_known, 1.0)
-    sample = np.unique(as_matrix(known.sample(share, seed=0).select("point").toArrow()[0]), axis=0)
+    [points] = known.sample(share, seed=0).select("point").toArrow().columns
+    sample = np.unique(search.expanded(points), axis=0)
     leaf_rows = max(math.ceil(len(sample) / n_cells), 4 * search.k)
     return KdTree(sample, search.scale, leaf_rows, min_rows=search.k)
 
 
 def _measure_cells(known: DataFrame, tree: KdTree, search: Search) -> _Tiling:
     """Shrink the cells to the boxes of their rows, and divide those that the sample underrated."""
-    corners = (
-        F.expr(f"array({', '.join(f'{end}(point[{no}])' for no in range(len(search.scale)))})")
-        for end in ("min", "max")
+    extents = (
+        known.selectExpr("cell", "posexplode(point) AS (input, value)")
+        .groupBy("cell", "input", F.expr(f"if(input < {search.n_numeric}, 0, int(value)) AS code"))
+        .agg(F.expr("count(*) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+        .toArrow()
+        .to_pandas()
     )
-    cells, sizes, low, high = known.groupBy("cell").agg(F.count("*"), *corners).toArrow().columns
-    tree.refit_boxes(cells.to_numpy(), as_matrix(low), as_matrix(high))
-    tiles = np.zeros(len(tree.child), dtype=np.int64)
-    tiles[cells.to_numpy()] = np.ceil(sizes.to_numpy() / (2 * search.cell_rows))
-    return _Tiling(tree, tiles)
+    first_input = extents[extents.input == 0]
+    sizes = np.bincount(first_input.cell, first_input.n, minlength=len(tree.child))
+    low, high = np.zeros((2, len(sizes), len(search.scale)))
+    numeric = extents[extents.input < search.n_numeric]
+    low[numeric.cell, numeric.input], high[numeric.cell, numeric.input] = numeric.low, numeric.high
+    # An indicator reaches 1 if its category occurs in the cell, and 0 if any other does.
+    coded = extents[extents.code > 0]
+    first_dimensions = np.cumsum([search.n_numeric, *search.n_categories])
+    dimensions = first_dimensions[coded.input - search.n_numeric] + coded.code - 1
+    low[coded.cell, dimensions], high[coded.cell, dimensions] = coded.n == sizes[coded.cell], 1
+    occupied = np.flatnonzero(sizes)
+    tree.refit_boxes(occupied, low[occupied], high[occupied])
+    return _Tiling(tree, np.ceil(sizes / (2 * search.cell_rows)).astype(np.int64))
 
 
 def _search_tiles(
@@ -181,7 +210,7 @@ def _search_tile(
         return pa.table({})
     # The index breaks ties by position, which this makes the order of the row ids.
     known = known.sort_by("row_id")
-    index = CellIndex(as_matrix(known["point"]), search.scale) if len(known) else None
+    index = CellIndex(search.expanded(known["point"]), search.scale) if len(known) else None
     kinds = asked["fold"].to_numpy() * len(search.metrics[0]) + asked["metric_no"].to_numpy()
     answers = []
     for kind in np.unique(kinds):
@@ -189,7 +218,7 @@ def _search_tile(
         fold, metric_no = divmod(int(kind), len(search.metrics[0]))
         metric, matches = search.metrics[fold][metric_no], NO_MATCHES
         if index:
-            points, radii = as_matrix(queries["point"]), queries["radius"].to_numpy()
+            points, radii = search.expanded(queries["point"]), queries["radius"].to_numpy()
             allowed = known["fold"].to_numpy() != fold
             matches = index.nearest(points, metric, search.k, radii, allowed)
         answers.append(
@@ -219,7 +248,8 @@ def _onward_visits(
     radii[complete] = matches.distances[counts.cumsum()[complete] - 1]
     visitors = tiles = np.empty(0, np.int64)
     if tiling:
-        visitors, tiles = tiling.within(points, metric, radii * search.reach)
+        places = search.expanded(queries["point"])
+        visitors, tiles = tiling.within(places, metric, radii * search.reach)
     visits = np.bincount(visitors[tiles != tile], minlength=len(queries))
     return {
         "radius": radii,

@@ -24,7 +24,7 @@ _KNOWN_SCHEMA = "row_id bigint, fold int, label double, point array<double>"
 def _points(rows: DataFrame, layout: Recipe, fold: str, label: str) -> DataFrame:
     """Rows with their filled but unscaled inputs as a ``point``. Scaling is left to the metric."""
     values = [Scaling(each.column, each.fill_value).sql() for each in layout.scalings]
-    values += [f"double({bit})" for each in layout.encodings for bit in each.indicators_sql()]
+    values += [f"double({each.position_sql()})" for each in layout.encodings]
     return rows.selectExpr(
         "row_id", f"{fold} AS fold", f"{label} AS label", f"array({', '.join(values)}) AS point"
     )
@@ -37,11 +37,12 @@ def _metric(layout: Recipe, recipe: Recipe, p: int) -> Metric:
     return Metric(np.array([weights.get(feature, 0.0) for feature in layout.features]), p)
 
 
-def _cutting_scale(layout: Recipe) -> np.ndarray:
-    """Cut between categories first: neighbours rarely cross them, so such borders cost nothing."""
+def _search(layout: Recipe, k: int, metrics: list[list[Metric]], reach: float = 1.0) -> Search:
     scale = _metric(layout, layout, 1).weights
+    # Cut space between categories first: neighbours rarely cross them, so such borders are cheap.
     scale[len(layout.scalings) :] = 1e12
-    return scale
+    n_categories = [len(each.categories) for each in layout.encodings]
+    return Search(k, metrics, scale, reach, n_categories=n_categories)
 
 
 def prediction_sql(k: int, weighting: str) -> str:
@@ -101,7 +102,7 @@ class NeighbourModel:
         """
         orders = list(orders or [self.p])
         metrics = [[_metric(self.recipe, self.recipe, p) for p in orders]]
-        search = Search(self.k, metrics, _cutting_scale(self.recipe), reach)
+        search = _search(self.recipe, self.k, metrics, reach)
         queries = _points(rows, self.recipe, fold="0", label="0D")
         return nearest_neighbours(self.known, self.n_known, queries, search).select(
             "row_id", F.lit(orders)[F.col("metric_no")].alias("p"), "neighbours"
@@ -113,6 +114,7 @@ class NeighbourModel:
 
 
 def fit_neighbours(training: TrainingSet, recipe: str, **params) -> NeighbourModel:
+    """Fit the recipe. The model itself is the table of training points."""
     fitted = training.whole.recipe(recipe)
     known = _points(training.rows, fitted, fold="-1", label=training.inputs.label)
     return NeighbourModel(fitted, known, training.size, **params)
@@ -130,7 +132,7 @@ def neighbour_fold_errors(training: TrainingSet, grid: Sequence[Params]) -> Fold
     metrics = [
         [_metric(layout, others.recipe(name), p) for name, p in variants] for others in folds
     ]
-    search = Search(max(each["k"] for each in grid), metrics, _cutting_scale(layout))
+    search = _search(layout, max(each["k"] for each in grid), metrics)
     points = _points(training.rows, layout, training.fold, training.inputs.label)
     means = list(dict.fromkeys((each["k"], each["weighting"]) for each in grid))
     rows = (

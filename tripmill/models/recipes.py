@@ -93,6 +93,8 @@ SCALERS: dict[str, Callable[[ColumnStats], tuple[float, float]]] = {
 
 @dataclass(frozen=True)
 class Steps:
+    """A recipe before it is fitted: keys of ``FILLS`` and ``SCALERS``, and how to encode."""
+
     fill: str
     scaler: str
     drop_first: bool
@@ -157,6 +159,7 @@ class Encoding:
 
 
 def feature_name(column: str, category: int | None) -> str:
+    """A model input's name, such as 'pickup_latitude' or 'passenger_count=2'."""
     return column if category is None else f"{column}={category}"
 
 

@@ -14,7 +14,7 @@ from tripmill.models.linear import LinearModel
 from tripmill.models.recipes import BASE_INPUTS, RECIPES
 from tripmill.models.runs import TrainingRun
 from tripmill.models.search import best_candidate
-from tripmill.models.versions import LATEST, TOP_RESULTS, newest_first
+from tripmill.models.versions import LATEST, TOP_RESULTS, newest_first, version_named
 from tripmill.operators.cleaning import TrimBounds
 from tripmill.runtime import in_parallel, utc_now
 from tripmill.sources.files import Folder
@@ -56,6 +56,7 @@ class Registry:
         self._earlier = earlier
 
     def versions(self) -> DataFrame:
+        """One record per version, the earlier ones included."""
         own = self._ledger.read("versions", VERSION_SCHEMA)
         if self._earlier is None:
             return own
@@ -73,13 +74,10 @@ class Registry:
 
     def resolve(self, name: str = LATEST) -> Row:
         """The record of the version that ``name`` stands for."""
-        named = self.versions().where((F.col("family") == name) | F.lit(name == LATEST))
-        version = newest_first(named).first()
-        if version is None:
-            raise Refused("no_model", f"no saved model is called {name!r}")
-        return version
+        return version_named(self.versions(), name)
 
     def newest_forest(self) -> Row | None:
+        """The record that a warm start begins from, if there is one."""
         return newest_first(self.versions().where("family = 'RF' AND n_trees > 0")).first()
 
     def bounds(self, version: Row) -> TrimBounds:

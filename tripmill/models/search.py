@@ -51,6 +51,7 @@ def suitable_families(profile: DatasetProfile) -> list[str]:
 
 
 def draw_family(families: Sequence[str], seed: int = DEFAULT_SEED) -> str:
+    """One of the families at random. The same seed draws the same one."""
     return random.Random(seed).choice(families)
 
 

@@ -1,8 +1,13 @@
-"""Queries on tables of model versions and of the fold errors of their searches."""
+"""Queries on tables of model versions and of the fold errors of their searches.
 
-from pyspark.sql import DataFrame, Window
+These tables gain a few rows per training run, however many trips there are.
+"""
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tripmill.errors import Refused
+
 LATEST = "latest"
 TOP_RESULTS = 5
 # Recorded means that agree to this many decimals are tied.
@@ -15,9 +20,19 @@ def scorable(versions: DataFrame) -> DataFrame:
 
 
 def newest_first(versions: DataFrame) -> DataFrame:
+    """Order by the time of saving, ties going to the higher id."""
     return versions.orderBy(F.desc("saved_at"), F.desc("version_id"))
 
 
+def version_named(versions: DataFrame, name: str) -> Row:
+    """The record that a family's name or ``LATEST`` stands for. Any other name is refused."""
+    matching = versions if name == LATEST else versions.where(F.col("family") == name)
+    version = newest_first(matching).first()
+    if version is None:
+        raise Refused("no_model", f"no saved model is called {name!r}")
+    return version
+
+
 def named_versions(versions: DataFrame) -> DataFrame:
     """The version that each ``model_name`` stands for: a family's newest, or the ``LATEST``."""
     age = F.struct("saved_at", "version_id")

@@ -248,8 +248,8 @@ def with_reason(
     reason = F.coalesce(
         *(F.when(~_passes(rules, step).eqNullSafe(True), step) for step in ALL_STEPS)
     )
-    judged = with_log_distance(_with_bounds(trips, [bounds]))
-    return judged.select(*trips.columns, reason.alias("reason"))
+    vetted = with_log_distance(_with_bounds(trips, [bounds]))
+    return vetted.select(*trips.columns, reason.alias("reason"))
 
 
 def step_counts(

@@ -21,7 +21,7 @@ from tripmill.plans.common import (
 )
 from tripmill.runtime import checkpointed, in_parallel
 from tripmill.schema import LABEL
-from tripmill.workspace import Workspace, new_run_id
+from tripmill.workspace import Workspace
 
 # The approximate search leaves its own cell only for cells within this share of its radius.
 APPROXIMATE_REACH = 0.5
@@ -34,12 +34,12 @@ def _fit(training: TrainingSet, family: str) -> Model:
     return FAMILIES[family].fit(training, DEFAULT_RECIPE, **FIXED_SETTINGS[family])
 
 
-def _reloaded(workspace: Workspace, model: Model) -> Model:
+def _reloaded(workspace: Workspace, family: str, model: Model) -> Model:
     """Save a model with its recipe, and load it again from those files alone."""
-    ledger, run_id = workspace.ledger("fitted"), new_run_id()
-    with ledger.append(run_id) as entry:
+    ledger = workspace.ledger(f"fitted/{family}")
+    with ledger.append_next() as entry:
         model.save(entry)
-    return load_model(ledger[run_id])
+    return load_model(ledger.newest())
 
 
 def _with_holdout(
@@ -56,9 +56,10 @@ def _with_holdout(
 
 
 def _predict_holdout(workspace: Workspace, data_dir: str, family: str, inputs: Inputs) -> DataFrame:
-    model, holdout = _with_holdout(
-        workspace.spark, data_dir, lambda rows: _reloaded(workspace, _fit(rows, family)), inputs
-    )
+    def fit_and_save(training: TrainingSet) -> Model:
+        return _reloaded(workspace, family, _fit(training, family))
+
+    model, holdout = _with_holdout(workspace.spark, data_dir, fit_and_save, inputs)
     return model.predict(holdout).select("row_id", LABEL, "prediction")
 
 
@@ -66,7 +67,7 @@ def fit_tree(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
     """Fit and save one regression tree; show the leaf and prediction of every training trip."""
     features = stored_features(spark, data_dir)
     with TrainingSet(features) as training:
-        tree = _reloaded(Workspace(spark, work_dir), _fit(training, "DT"))
+        tree = _reloaded(Workspace(spark, work_dir), "DT", _fit(training, "DT"))
     return tree.with_leaves(features).select("row_id", LABEL, "leaf", "prediction")
 
 
@@ -129,7 +130,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = N
         before, after = in_parallel(
             spark,
             lambda: model.predict(holdout).selectExpr("row_id", "prediction AS before"),
-            lambda: _reloaded(workspace, model).predict(holdout),
+            lambda: _reloaded(workspace, family, model).predict(holdout),
         )
         changed = F.expr(f"count_if(abs(prediction - before) > {TOLERANCE}) AS n_changed")
         errors = after.join(before, "row_id").agg(changed, *error_metrics())

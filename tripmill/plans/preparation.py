@@ -47,15 +47,15 @@ def build_features(spark: SparkSession, data_dir: str, work_dir: str | None = No
     bounds = learn_bounds(trips)
     features = feature_table(trips, bounds)
     off_globe = with_reason(trips, bounds).where("reason = 'bad_coordinates'")
-    ledger, run_id = Workspace(spark, work_dir).ledger("features"), new_run_id()
-    with ledger.append(run_id) as entry:
+    ledger = Workspace(spark, work_dir).ledger("features")
+    with ledger.append_next() as entry:
         in_parallel(
             spark,
             lambda: entry.write("features", features),
             lambda: entry.write("set_aside", off_globe),
             lambda: entry.write_json("report", _feature_report(trips, bounds)),
         )
-    return ledger[run_id].read("features", features.schema)
+    return ledger.newest().read("features", features.schema)
 
 
 def _feature_report(trips: DataFrame, bounds: TrimBounds) -> dict:

@@ -77,8 +77,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_recipes(workspace: Workspace) -> list[Recipe]:
     """The recipes that ``preprocess_recipes`` fitted last in this workspace."""
-    ledger = workspace.ledger("recipes")
-    return [Recipe.from_dict(each) for each in ledger[len(ledger) - 1].read_json("recipes")]
+    saved = workspace.ledger("recipes").newest().read_json("recipes")
+    return [Recipe.from_dict(recipe) for recipe in saved]
 
 
 def apply_recipes(trips: DataFrame, recipes: Iterable[Recipe]) -> DataFrame:
@@ -96,9 +96,8 @@ def preprocess_recipes(
 ) -> DataFrame:
     """Fit and save the three recipes on the store's features, and apply them to the holdout."""
     workspace = Workspace(spark, work_dir)
-    ledger = workspace.ledger("recipes")
     with TrainingSet(stored_features(spark, data_dir)) as training:
         recipes = [training.whole.recipe(name) for name in RECIPES]
-    with ledger.append(len(ledger)) as entry:
+    with workspace.ledger("recipes").append_next() as entry:
         entry.write_json("recipes", [asdict(recipe) for recipe in recipes])
     return apply_recipes(holdout_trips(spark, data_dir), saved_recipes(workspace))

@@ -6,4 +6,4 @@ batches AS (
 )
 SELECT request_id, status, if(status = 'ok', n, NULL) AS csv_total_size, batch_size, db_total_size,
   ((20000 * batch_size + db_total_size) // (2 * db_total_size)) / 100 AS batch_ratio, num_duplicates
-FROM @judged_requests() LEFT JOIN batches USING (request_id)
+FROM @vetted_requests() LEFT JOIN batches USING (request_id)

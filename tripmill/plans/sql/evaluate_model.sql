@@ -5,7 +5,7 @@ named AS (
   GROUP BY model_name
 )
 SELECT model_name, version_id, (SELECT count(*) FROM holdout_trips) AS n_rows,
-  (SELECT count(*) FROM @judged_trips(holdout_trips, NULL) WHERE failed_step > 4) AS n_clean,
+  (SELECT count(*) FROM @vetted_trips(holdout_trips, NULL) WHERE failed_step > 4) AS n_clean,
   count(prediction) AS n_scored,
   sqrt(avg(pow(prediction - log_trip_duration, 2))) AS rmse,
   avg(abs(prediction - log_trip_duration)) AS mae

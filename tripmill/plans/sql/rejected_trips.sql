@@ -1,2 +1,2 @@
 SELECT row_id, batch_id, id, step_name AS reason
-FROM @judged_trips(trips, NULL) JOIN @cleaning_steps() ON failed_step = step_no
+FROM @vetted_trips(trips, NULL) JOIN @cleaning_steps() ON failed_step = step_no

@@ -1,3 +1,3 @@
 -- The usable trips of $1 with all features. Rows with the same value of $2 share their quantiles.
-WITH usable AS (SELECT * FROM @judged_trips($1, $2) WHERE failed_step > 6)
+WITH usable AS (SELECT * FROM @vetted_trips($1, $2) WHERE failed_step > 6)
 SELECT * FROM @with_features(usable)

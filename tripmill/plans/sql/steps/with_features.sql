@@ -1,4 +1,4 @@
--- The judged trips of $1 with all features.
+-- The vetted trips of $1 with all features.
 WITH placed AS (
   SELECT * REPLACE (vendor_id - 1 AS vendor_id, if(store_and_fwd_flag = 'N', 0, 1) AS store_and_fwd_flag),
     ln(1 + trip_duration) AS log_trip_duration,

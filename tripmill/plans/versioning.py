@@ -1,8 +1,9 @@
 """Jobs on the records of saved models and of their searches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmill.models.versions import named_versions, top_results, version_history
+from tripmill.models.versions import named_versions, top_results, version_history, version_named
 from tripmill.runtime import in_parallel
 from tripmill.sources.tables import read_table
 from tripmill.workspace import Workspace
@@ -13,9 +14,16 @@ def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_results(read_table(spark, data_dir, "search_scores"))
 
 
-def resolve_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The version that ``latest`` and each family name stand for."""
-    named = named_versions(read_table(spark, data_dir, "saved_models"))
+def resolve_model(spark: SparkSession, data_dir: str, model_name: str | None = None) -> DataFrame:
+    """The version that ``latest`` and each family name stand for.
+
+    Given a ``model_name``, only that one is resolved, and it is refused if no saved model has it.
+    """
+    saved = read_table(spark, data_dir, "saved_models")
+    named = named_versions(saved)
+    if model_name is not None:
+        version_named(saved, model_name)
+        named = named.where(F.col("model_name") == model_name)
     return named.select("model_name", "version_id", "family", "saved_at", "model_file")
 
 
@@ -28,7 +36,7 @@ def register_model_versions(
     saved = read_table(spark, data_dir, "saved_models")
     history, results = version_history(saved, scores), top_results(scores)
     new = saved.join(ledger.read("versions", history.schema), "version_id", "left_anti")
-    with ledger.append(len(ledger)) as entry:
+    with ledger.append_next() as entry:
         in_parallel(
             spark,
             lambda: entry.write("versions", history.join(new, "version_id", "left_semi")),

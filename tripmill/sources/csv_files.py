@@ -121,7 +121,7 @@ def parse_errors(lines: DataFrame) -> DataFrame:
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:
-    """The narrowest storage type of every column of every file, judged on all its values."""
+    """The narrowest storage type of every column of every file, inferred from all its values."""
     headers = checkpointed(_headers(lines))
     field = F.col("field")
     tallies = (

@@ -8,7 +8,7 @@ this needs atomic renames and one writer at a time.
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -63,6 +63,16 @@ class Ledger:
         yield draft
         draft.rename(self[key])
 
+    def append_next(self) -> AbstractContextManager[Entry]:
+        """``append`` for a ledger whose entries are simply numbered from 0."""
+        return self.append(len(self))
+
+    def newest(self) -> Entry:
+        """The entry of the last ``append_next``."""
+        if not (n_entries := len(self)):
+            raise LookupError(f"nothing has been written to {self._entries.path}")
+        return self[n_entries - 1]
+
     def pattern(self, table: str) -> str:
         """The glob that any Parquet reader can use for ``table``."""
         return f"{self._entries.path}/*/{table}"

@@ -122,7 +122,7 @@ def _plan_batches(requests: DataFrame, sources: Mapping[str, Source], totals: To
         (source.files.withColumn("source_type", F.lit(name)) for name, source in sources.items()),
         small_table(requests.sparkSession, [], _FILES_SCHEMA),
     )
-    judged = (
+    vetted = (
         requests.join(files, _FILE_KEYS, "left")
         .withColumn("first_record", _position("slice_start"))
         .withColumn("end_record", _position("slice_end"))
@@ -130,7 +130,7 @@ def _plan_batches(requests: DataFrame, sources: Mapping[str, Source], totals: To
         .withColumn("batch_size", F.expr("if(status = 'ok', end_record - first_record, NULL)"))
     )
     before = {"rows_before": F.col("batch_size"), "batches_before": F.expr("int(status = 'ok')")}
-    return running_totals(checkpointed(judged), "request_id", before).selectExpr(
+    return running_totals(checkpointed(vetted), "request_id", before).selectExpr(
         "*",
         f"if(status = 'ok', {totals.next_batch_id}L + batches_before, NULL) AS batch_id",
         f"{totals.next_row_id}L + rows_before AS first_row_id",

@@ -26,6 +26,7 @@ class Totals:
     next_batch_id: int = 0
 
     def plus(self, rows: DataFrame) -> "Totals":
+        """The totals after ``rows`` have been stored."""
         [(added, *next_ids)] = rows.selectExpr(
             "count(*)", "max(row_id) + 1", "max(batch_id) + 1"
         ).collect()
@@ -62,8 +63,8 @@ class TripStore:
 
     def totals(self) -> Totals:
         """Every append notes the totals after it, so only the history is ever counted."""
-        if appends := len(self.ledger):
-            return Totals(**self.ledger[appends - 1].read_json("totals"))
+        if len(self.ledger):
+            return Totals(**self.ledger.newest().read_json("totals"))
         return Totals() if self._history is None else Totals().plus(self._history)
 
     @contextmanager
@@ -76,7 +77,7 @@ class TripStore:
         wrong = [each.name for each in STORED_SCHEMA if found.get(each.name) != each.dataType]
         if wrong:
             raise Refused("bad_schema", f"absent or of another type: {', '.join(wrong)}")
-        with self.ledger.append(len(self.ledger)) as entry:
+        with self.ledger.append_next() as entry:
             written = entry.write("trips", rows)
             yield entry, written
             after = before.plus(written)

@@ -36,6 +36,7 @@ SCHEMAS: dict[str, StructType | str] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table ``name``."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

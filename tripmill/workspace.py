@@ -13,6 +13,7 @@ from tripmill.sources.store import TripStore
 
 
 def new_run_id() -> str:
+    """An id for a run that is not meant to be resumed."""
     return uuid.uuid4().hex
 
 
@@ -41,11 +42,15 @@ class Workspace:
         self.registry = Registry(self.folder / "models", earlier_models)
 
     def ledger(self, name: str) -> Ledger:
+        """The ledger in the subfolder ``name``."""
         return Ledger(self.folder / name)
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a result as a new entry of the ledger ``name``; return it as read from there."""
-        ledger, run_id = self.ledger(name), new_run_id()
-        with ledger.append(run_id) as entry:
+        """Write the next version of the result table ``name``, and return it as read from there."""
+        with self.ledger(name).append_next() as entry:
             entry.write(name, rows)
-        return ledger[run_id].read(name, rows.schema)
+        return self.ledger(name).newest().read(name, rows.schema)
+
+    def kept(self, name: str) -> DataFrame:
+        """The newest version of a result table, such as ``features`` or ``quarantine``."""
+        return self.ledger(name).newest().read(name)
