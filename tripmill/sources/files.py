@@ -20,6 +20,11 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The absolute path with its file system, as libraries other than Spark need it."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._hadoop()
         return system.exists(path)
