@@ -1,6 +1,7 @@
 """Token ids of whole texts, with each distinct word encoded only once per worker."""
 
 import os
+from array import array
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -15,11 +16,11 @@ from tripmill.llm.texts import filled, offsets_of, ranges
 ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 1 << 19
 CACHED_WORD_BYTES = 40
-WORDS_PER_CALL = 512
 
 # A tokenizer is given single words only if that leaves its ids for this text unchanged.
 _PROBE = "It's  well-made\ttest,\nof 12 345\r\n\n words  . É ́ 中 　 文 'll "
-_SEPARATOR = "\x00"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = f"^ ?[{_LATIN_LETTERS}]+$"
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -58,59 +59,66 @@ class Encoder:
 
 
 class _CachingTokenizer:
-    """Encodes texts word by word, if that is shown to give the ids of the whole texts."""
+    """Encodes texts word by word, if a probe shows that this gives the ids of whole texts."""
 
     def __init__(self, definition: bytes):
-        self.whole, self.listing = (Tokenizer.from_buffer(definition) for _ in range(2))
-        for tokenizer in (self.whole, self.listing):
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-        self.listing.add_special_tokens([_SEPARATOR])
+        self.tokenizer = Tokenizer.from_buffer(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
-        added = [token.content for token in self.whole.get_added_tokens_decoder().values()]
-        probe = filled(pa.array([_PROBE, " a ".join(["", *added, ""])]))
+        self.spellings = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
+        self.spellings[ord(" ")] = self._spelled(" a").removesuffix(self._spelled("a"))
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probe = filled(pa.array([_PROBE, _LATIN_LETTERS, " a ".join(["", *added, ""])]))
         words_are_independent = np.array_equal(self._by_words(probe)[0], self._by_texts(probe)[0])
         self.encode = self._by_words if words_are_independent else self._by_texts
 
+    def _spelled(self, text: str) -> str:
+        """``text`` as it reaches the tokenizer's model."""
+        if (normalizer := self.tokenizer.normalizer) is not None:
+            text = normalizer.normalize_str(text)
+        if (splitter := self.tokenizer.pre_tokenizer) is not None:
+            text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+        return text
+
     def _by_texts(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = _joined(self._each(texts.to_pylist()))
+        ids, lengths = _joined(list(map(self._any_text, texts.to_pylist())))
         return ids, offsets_of(lengths)
 
     def _by_words(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = _words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        encodings = np.fromiter(map(self.known.get, distinct), object, len(distinct))
-        missing = np.flatnonzero(np.equal(encodings, None))
-        for asked in np.split(missing, range(WORDS_PER_CALL, len(missing), WORDS_PER_CALL)):
-            encodings[asked] = np.array(self._together(distinct[asked]), object)
-        is_short = pc.binary_length(coded.dictionary).to_numpy()[missing] <= CACHED_WORD_BYTES
-        learned = missing[is_short][: CACHED_WORDS - len(self.known)]
-        self.known.update(zip(distinct[learned], encodings[learned]))
-
-        ids, lengths = _joined(encodings)
+        ids, lengths = _joined(self._looked_up(coded.dictionary))
         codes = coded.indices.to_numpy()
         starts, lengths = offsets_of(lengths)[codes], lengths[codes]
         return ids[ranges(starts, lengths)], offsets_of(lengths)[first_words]
 
-    def _each(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = (self.whole.encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _looked_up(self, distinct: pa.Array) -> np.ndarray:
+        words = distinct.to_numpy(zero_copy_only=False)
+        encodings = np.fromiter(map(self.known.get, words), object, len(words))
+        new = np.flatnonzero(np.equal(encodings, None))
+        is_plain = np.asarray(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD))
+        for some, encode in ((new[is_plain], self._plain_word), (new[~is_plain], self._any_text)):
+            encodings[some] = np.fromiter(map(encode, words[some]), object, len(some))
+        is_short = pc.binary_length(distinct).to_numpy()[new] <= CACHED_WORD_BYTES
+        learned = new[is_short][: CACHED_WORDS - len(self.known)]
+        self.known.update(zip(words[learned], encodings[learned]))
+        return encodings
+
+    def _any_text(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _together(self, words: Sequence[str]) -> list[bytes]:
-        """The same as ``_each`` in one call, unless a word happens to hold the separator."""
-        [listed] = self.listing.encode_batch_fast([_SEPARATOR.join(words)], add_special_tokens=False)
-        ids = np.array(listed.ids, ID_TYPE)
-        ids[ids == self.listing.token_to_id(_SEPARATOR)] = 0xFFFFFFFF
-        encodings = ids.tobytes().split(b"\xff" * ID_TYPE.itemsize)
-        return encodings if len(encodings) == len(words) else self._each(words)
+    def _plain_word(self, word: str) -> bytes:
+        """A run of letters needs no splitting, which takes most of the tokenizer's time."""
+        tokens = self.tokenizer.model.tokenize(word.translate(self.spellings))
+        return array("I", [token.id for token in tokens]).tobytes()
 
 
 def _joined(encodings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all encodings, and how many each has."""
     joined = pa.array(encodings, pa.large_binary())
     lengths = pc.binary_length(joined).to_numpy() // ID_TYPE.itemsize
-    return np.frombuffer(joined.buffers()[2], ID_TYPE, lengths.sum()), lengths
+    return np.frombuffer(joined.buffers()[2], np.uint32, lengths.sum()), lengths
 
 
 def _words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
