@@ -1,16 +1,74 @@
 """Ready-made jobs that apply one operator each to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.llm.extraction import Extractor, labelled_layouts
 from tripmill.llm.jaccard import JaccardJoin
+from tripmill.llm.language import LanguageProfiles
+from tripmill.llm.mixing import mix_sources
 from tripmill.llm.packing import pack_documents
+from tripmill.llm.pii import find_personal_data
+from tripmill.llm.quality import BASIC, RuleLedger
 from tripmill.llm.token_files import TokenFiles
 from tripmill.llm.tokens import Encoder, tokenizer_file
-from tripmill.runtime import new_folder
+from tripmill.runtime import new_folder, on_all_cores
 from tripmill.sources.tables import read_table
 
 END_ID = 2
+# The kinds of personal data that are reported whatever their context.
+BASE_KINDS = ("email", "ip", "card", "phone")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans of personal data in each document, with counts and a digest of base kinds."""
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_personal_data(on_all_cores(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each document, and say whether the basic and the standard policy keep it."""
+    verdicts = RuleLedger.write(read_table(spark, data_dir, "documents")).verdicts()
+    return verdicts.select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        (~BASIC.keeps(F.col("failures"))).alias("base_failed"),
+        *("kept", "failures", "policy"),
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One shuffled epoch in which each source weighs the square root of its size."""
+    return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without menus, adverts, comments and the like."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = Extractor.fit(labelled_layouts(spark)).extract(on_all_cores(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language. A quarter is held out of training, to measure accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", "lang", held_out.eqNullSafe(True).alias("held_out")
+    )
+    profiles = LanguageProfiles.fit(docs.where("NOT held_out"))
+    return profiles.predict(on_all_cores(docs)).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Texts inside tasks: blocks of bounded size, their words, and hashes of word windows."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -60,14 +61,9 @@ def with_text_columns(
         return pa.concat_arrays(parts)
 
     # Filters are not pushed through a generator, so none of them calls the function a second time.
-    added = F.inline(F.array(computed(F.col(column).cast("string"))))
-    return df.select("*", added).drop(*(df[name] for name in clashing(df, struct.fieldNames())))
-
-
-def clashing(df: DataFrame, names: Iterable[str]) -> list[str]:
-    """The columns of ``df`` that Spark would mistake for one of ``names``."""
-    taken = {name.lower() for name in names}
-    return [name for name in df.columns if name.lower() in taken]
+    holder = f"computed_{uuid.uuid4().hex}"
+    held = df.withColumn(holder, F.explode(F.array(computed(F.col(column).cast("string")))))
+    return held.withColumns({name: held[holder][name] for name in struct.names}).drop(holder)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
