@@ -141,15 +141,13 @@ class JaccardJoin:
 
     def _tile_pairs(self, sets: DataFrame) -> GroupedData:
         """Pairs of tiles in which any two sets of a cell meet, unless both lie in its core."""
-
-        def tiles_for(chosen: Column) -> Column:
-            load = F.sum(F.when(chosen, F.col("load")).otherwise(0))
-            return F.least(F.ceil(load / (PAIRED_TILE_FACTOR * self.tile_load)), F.count_if(chosen))
-
-        in_core, n_loose, n_core = F.col("in_core"), F.col("n_loose"), F.col("n_core")
-        sets = over_groups(
-            sets, ["cell"], "set_id", n_loose=tiles_for(~in_core), n_core=tiles_for(in_core)
-        )
+        in_core = F.col("in_core")
+        loads = {
+            name: F.sum(F.when(chosen, F.col("load")).otherwise(0))
+            for name, chosen in (("loose_load", ~in_core), ("core_load", in_core))
+        }
+        sets = over_groups(sets, ["cell"], "set_id", **loads)
+        n_loose, n_core = (F.ceil(F.col(name) / PAIRED_TILE_FACTOR / self.tile_load) for name in loads)
         draw = F.xxhash64("set_id")
         home = F.when(in_core, n_loose + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_loose))
         n_met = F.when(in_core, n_loose).otherwise(n_loose + n_core)
