@@ -207,9 +207,11 @@ def find_personal_data(
     Spans of different kinds may overlap. A null or empty text has none. Every row is returned,
     repeated ones too, and an existing column ``spans`` is replaced.
     """
-    return with_text_columns(
-        docs, lambda texts: {"spans": _spans(texts, recognizers, min_score)}, f"spans {SPANS_TYPE}"
-    )
+
+    def find(texts: pa.Array) -> dict:
+        return {"spans": find_spans(texts, recognizers, min_score)}
+
+    return with_text_columns(docs, find, f"spans {SPANS_TYPE}")
 
 
 def redact_personal_data(
@@ -221,12 +223,16 @@ def redact_personal_data(
     """
 
     def redact(texts: pa.Array) -> dict:
-        return {"text": map(_redacted, texts.to_pylist(), _spans(texts, recognizers, min_score))}
+        spans = find_spans(texts, recognizers, min_score)
+        return {"text": list(map(_redacted, texts.to_pylist(), spans))}
 
     return with_text_columns(docs, redact, "text string")
 
 
-def _spans(texts: pa.Array, recognizers: Sequence[Recognizer], min_score: float) -> list[list[Span]]:
+def find_spans(
+    texts: pa.Array, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> list[list[Span]]:
+    """The spans of each text of a block."""
     found = [[] for _ in range(len(texts))]
     for recognizer in recognizers:
         for no in np.flatnonzero(pc.match_substring_regex(texts, recognizer.trigger)):
