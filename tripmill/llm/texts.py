@@ -18,8 +18,9 @@ BLOCK_ROWS = 4096
 
 
 def filled(texts: pa.Array) -> pa.LargeStringArray:
-    """``texts`` with the empty text for null."""
-    return pc.fill_null(texts.cast(pa.large_string()), "")
+    """A copy of ``texts`` that starts at offset 0, with the empty text for null."""
+    # Without the copy, Arrow's ASCII case functions misread a slice that has been cast.
+    return pc.fill_null(pa.concat_arrays([texts]).cast(pa.large_string()), "")
 
 
 def text_blocks(

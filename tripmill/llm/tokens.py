@@ -122,14 +122,13 @@ def _joined(encodings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where white space begins, or punctuation after an ASCII letter.
+    """Cut ``filled`` texts where white space begins, or punctuation after an ASCII letter.
 
     Also gives the number of each text's first word.
     """
     _, offset_buffer, data_buffer = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    offsets = np.frombuffer(offset_buffer, np.int64)[: len(texts) + 1]
+    data = np.frombuffer(data_buffer or b"", np.uint8)[: offsets[-1]]
 
     # Space, line feed, and the punctuation that comes before the digits in ASCII.
     places = np.flatnonzero(data[2:] < ord("0")) + 2
