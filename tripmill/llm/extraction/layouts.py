@@ -49,20 +49,33 @@ class Layout(random.Random):
     def page(self) -> str:
         headline, site = self.words(8), self.words(2)
         title = self.choice([headline, headline, f"{headline} | {site}", site, ""])
-        middle = self.article(headline) + self.some(self.teasers, self.comments, self.comments)
-        if self.chance(0.5):
-            middle = self.box("content", self.some(self.menu, self.advert) + middle, "main")
-        columns = [self.some(self.sidebar), middle, self.some(self.sidebar, self.sidebar)]
-        if self.chance(0.06):
-            middle = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in columns)}</tr></table>"
-        else:
-            middle = self.wrapped("".join(columns))
+        middle = self.in_table(headline) if self.chance(0.1) else self.in_boxes(headline)
         top = self.some(self.notice, lambda: self.masthead(site), self.menu, self.advert, share=0.6)
         end = self.some(self.advert, self.signup, self.notice, self.comments, share=0.2)
         end += self.some(self.colophon, share=2) + self.some(self.notice, self.hidden, share=0.15)
         return f"<html><head><title>{title}</title></head><body>{self.wrapped(top + middle + end)}"
 
-    def article(self, headline: str) -> str:
+    def in_boxes(self, headline: str) -> str:
+        middle = self.article(headline, bare_share=0.08)
+        middle += self.some(self.advert, self.teasers, self.comments, self.comments)
+        if self.chance(0.5):
+            middle = self.box("content", self.some(self.menu, self.advert) + middle, "main")
+        left, right = self.some(self.sidebar), self.some(self.sidebar, self.sidebar)
+        return self.wrapped(left + middle + right)
+
+    def in_table(self, headline: str) -> str:
+        def cell() -> str:
+            return f"<td>{self.choice([self.links, self.prose, self.sidebar, self.advert])()}</td>"
+
+        def row() -> str:
+            return f"<tr>{self.choice([cell(), f'<td>{self.words(8)}</td>'])}</tr>"
+
+        middle = f"<td>{self.article(headline, bare_share=0.7)}{self.some(self.comments)}</td>"
+        top, left, right, bottom = (self.some(part, share=0.6) for part in (row, cell, cell, row))
+        return f"<table>{top}<tr>{left}{middle}{right}</tr>{bottom}</table>"
+
+    def article(self, headline: str, bare_share: float) -> str:
+        """A bare article has no block element of its own."""
         tag = self.choice(["h1"] * 7 + ["h2", "h2", ""])
         heading = f"<{tag}{self.name('headline', 0.3)}{_MAIN}>{headline}</{tag}>" if tag else ""
         heading += self.some(self.byline, share=0.3 * self.names_tell)
@@ -82,6 +95,8 @@ class Layout(random.Random):
             body = self.wrapped(self.box("content", body))
         body += self.some(self.insert, self.comments, share=0.25 * self.names_tell)
         outside, inside = (heading, "") if self.chance(0.1) else ("", heading)
+        if self.chance(bare_share):
+            return f"<span{_MAIN}>{heading}{body}</span>"
         return outside + self.box("content", inside + body, "article", _MAIN)
 
     def paragraph(self) -> str:
@@ -163,7 +178,7 @@ class Layout(random.Random):
         tag = "article" if self.chance(0.3 * self.tags_tell) else self.choice(["div", "div", "li"])
         item, body = self.name("comments", 0.7), self.name("content", 0.4)
         signatures = ["<div>{}</div>", "<b>{}</b>", '<p><a href="/">{}</a></p>', "<h4>{}</h4>"]
-        signature = self.choice(signatures + [""] * 3 * (self.names_tell == 1))
+        signature = self.choice(signatures + [""] * 3)
         form = self.choice(["{}", f"<div{body}>{{}}</div>"])
 
         def comment() -> str:
