@@ -5,6 +5,7 @@ A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_c
 ``tool_call_id``. An argument ``"${id}"`` or ``"${id.field}"`` stands for the result of another call.
 
 Canonical JSON has sorted keys at every depth, no white space and no trailing zeros in decimals.
+Only quotes, backslashes and control characters are escaped, with hexadecimal digits in upper case.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tripmill.llm.columns import set_aside
 from tripmill.llm.groups import over_groups
 from tripmill.llm.jaccard.components import connected_components
 from tripmill.llm.jaccard.shingles import ranked_shingles
@@ -199,5 +200,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     copies = JaccardJoin.of(docs, width, percent).components().where("doc_id != component_id")
     originals = docs.where("doc_id IS NOT NULL").join(copies.select("doc_id"), "doc_id", "anti")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-    numbered = originals.select(F.struct("*").alias("row"), place.alias("place"))
-    return docs.where("doc_id IS NULL").unionByName(numbered.where("place = 1").select("row.*"))
+    numbered = originals.select(*set_aside(docs), place.alias("place"))
+    return docs.where("doc_id IS NULL").union(numbered.where("place = 1").drop("place"))

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.llm.columns import restored, set_aside
 from tripmill.llm.texts import filled, run_starts, text_blocks, with_text_columns
 from tripmill.runtime import collect_at_most, on_all_cores
 
@@ -82,6 +83,15 @@ class LanguageProfiles:
         schema = "lang_pred string, score double"
         return with_text_columns(docs, self._classify, schema, max_rows=TEXTS_PER_BLOCK)
 
+    def relabel(self, docs: DataFrame) -> DataFrame:
+        """Set ``lang`` to the prediction, and drop texts that resemble no language beyond chance."""
+        predicted = self.predict(docs.select(*set_aside(docs), "text"))
+        place = [name.lower() for name in docs.columns].index("lang")
+        recognised = predicted.where(F.col("score") >= self.chance_score)
+        columns = restored(docs)
+        columns[place] = F.col("lang_pred").alias("lang")
+        return recognised.select(*columns)
+
     def _classify(self, texts: pa.Array) -> dict:
         profiles = _bundles(_trigrams(texts), len(texts), self.prototypes.shape[1])
         cosines = _unit(profiles) @ _unit(self.prototypes).T

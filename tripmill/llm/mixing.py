@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.llm.columns import restored, set_aside
 from tripmill.operators.joins import join_lookup
 from tripmill.runtime import checkpointed, small_table
 
@@ -63,16 +64,16 @@ def mix_sources(
     names are replaced. A null text counts as empty and stays null. Repeated rows are each copied,
     equally often. No rows, or no weight on any source that has rows, give no rows.
     """
+    docs = docs.drop("copy", "shuffle_key")
     rates = source_rates(docs, weights, epochs, temperature)
     # In a struct, null is a key that a join can match.
     key = F.struct(F.col("source").cast("string").alias("source")).alias("key")
     draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
-    rows = docs.select(F.struct("*").alias("row"), key, draw)
+    rows = docs.select(*set_aside(docs), key, draw)
     tables = rates.select(key, poisson_table(F.col("rate")).alias("table"))
     uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
-    counted = join_lookup(rows, tables, ["key"], "draw").select(
-        "row", "draw", poisson_quantile(F.col("table"), uniform).alias("n")
-    )
+    count = poisson_quantile(F.col("table"), uniform)
+    counted = join_lookup(rows, tables, ["key"], "draw").withColumn("n", count).drop("key", "table")
     runs = counted.withColumn(
         "run", F.expr(f"explode(if(n > 0, sequence(0, n - 1, {COPIES_PER_RUN}), NULL))")
     )
@@ -82,9 +83,8 @@ def mix_sources(
     copies = runs.withColumn(
         "copy", F.expr(f"explode(sequence(run, least(run + {COPIES_PER_RUN}, n) - 1))")
     )
-    row = F.col("row").withField("copy", F.col("copy"))
-    row = row.withField("shuffle_key", F.xxhash64("draw", "copy"))
-    return copies.select(row.alias("row")).select("row.*").orderBy("shuffle_key")
+    shuffle_key = F.xxhash64("draw", "copy").alias("shuffle_key")
+    return copies.select(*restored(docs), "copy", shuffle_key).orderBy("shuffle_key")
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
