@@ -20,11 +20,7 @@ from tripmill.sources.tables import read_table
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language, and drop texts that resemble none beyond chance."""
-    profiles = LanguageProfiles.fit(docs)
-    predicted = profiles.predict(on_all_cores(docs).select(F.struct("*").alias("row"), "text"))
-    recognised = predicted.where(F.col("score") >= profiles.chance_score)
-    relabelled = F.col("row").withField("lang", F.col("lang_pred"))
-    return recognised.select(relabelled.alias("row")).select("row.*")
+    return LanguageProfiles.fit(docs).relabel(on_all_cores(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
