@@ -106,6 +106,29 @@ def tree(max_depth: int, min_split: int = 2, min_leaf: int = 1) -> Predictor:
     return predict
 
 
+def on_bins(predictor: Predictor, n_numeric: int = 4, bins: int = 256) -> Predictor:
+    """The same model on numeric inputs that are replaced by the number of their quantile bin."""
+
+    def predict(x: np.ndarray, y: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        x, queries = x.copy(), queries.copy()
+        for no in range(n_numeric):
+            edges = np.unique(np.sort(x[:, no])[len(x) * np.arange(1, bins) // bins])
+            x[:, no], queries[:, no] = edges.searchsorted(x[:, no]), edges.searchsorted(queries[:, no])
+        return predictor(x, y, queries)
+
+    return predict
+
+
+def forest(n_trees: int, max_depth: int) -> Predictor:
+    """The mean of exact trees on bootstrap samples. A depth of 0 is no limit."""
+
+    def predict(x: np.ndarray, y: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        samples = np.random.default_rng(0).integers(len(y), size=(n_trees, len(y)))
+        return np.mean([tree(max_depth or -1)(x[rows], y[rows], queries) for rows in samples], 0)
+
+    return predict
+
+
 def predictions(
     predictor: Predictor,
     train: pd.DataFrame,
@@ -123,9 +146,9 @@ def errors(predicted: np.ndarray, rows: pd.DataFrame) -> tuple[float, float]:
     return np.sqrt((misses**2).mean()), np.abs(misses).mean()
 
 
-def folds(features: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
-    """The training rows and held-out rows of five contiguous folds."""
-    for held_out in np.array_split(features.index, 5):
+def folds(features: pd.DataFrame, count: int = 5) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
+    """The training rows and held-out rows of contiguous folds."""
+    for held_out in np.array_split(features.index, count):
         yield features.drop(held_out), features.loc[held_out]
 
 

@@ -9,8 +9,10 @@ from tests.support import expected_features, frame
 from tripmill.models.families import grid_of, load_model
 from tripmill.models.recipes import RECIPES, Inputs
 from tripmill.models.training_set import TrainingSet
-from tripmill.models.trees.blocks import BRANCH_ROWS
+from tripmill.models.trees import branches, forest
+from tripmill.models.trees.blocks import BRANCH_ROWS, learn_edges
 from tripmill.models.trees.forest import fit_forest
+from tripmill.models.trees.nodes import CROWN, trees_in
 from tripmill.models.trees.validation import forest_fold_errors
 from tripmill.plans import prediction, training
 from tripmill.plans.common import holdout_features, stored_features
@@ -97,16 +99,27 @@ def test_rows_that_cannot_be_split_predict_their_mean(spark, branch_rows):
     assert list(predicted.prediction) == approx([predicted[LABEL].mean()] * 100)
 
 
-def test_a_deep_forest_with_binned_crowns_survives_saving(spark, small_data, tmp_path):
+def test_no_size_limit_changes_a_deep_forest(spark, small_data, tmp_path, monkeypatch):
     holdout = holdout_features(spark, small_data)
     with TrainingSet(stored_features(spark, small_data)) as known:
-        exact = fit_forest(known, "option3", branch_rows=9999, n_trees=10)
-        binned = fit_forest(known, "option3", branch_rows=600, n_trees=10)
-    binned.save(Folder(spark, tmp_path))
-    before = frame(binned.predict(holdout), "row_id")
+        usual = fit_forest(known, "option3", n_trees=3)
+        for module in (branches, forest):
+            monkeypatch.setattr(module, "CROWN_NODES_AT_ONCE", 100)
+        in_small_pieces = fit_forest(known, "option3", branch_rows=150, n_trees=3)
+    in_small_pieces.save(Folder(spark, tmp_path))
+    before = frame(usual.predict(holdout), "row_id")
     after = frame(load_model(Folder(spark, tmp_path)).predict(holdout, 0), "row_id")
-    assert list(after.prediction) == approx(list(before.prediction), abs=1e-12)
-    assert _rmse(after) <= 1.1 * _rmse(frame(exact.predict(holdout), "row_id"))
+    assert list(after.prediction) == approx(list(before.prediction), abs=1e-11)
+
+    crowns = [part for (_, no), part in trees_in(usual.pages.toArrow()).items() if no == CROWN]
+    assert max(crown.weight[crown.branches >= 0].max() for crown in crowns) < 0.6 * known.size
+
+
+def test_bins_come_from_the_training_folds_alone(spark, small_data):
+    with TrainingSet(stored_features(spark, small_data)) as known:
+        without_third = learn_edges(known, known.folds)[2]
+        with TrainingSet(known.rows.where(f"{known.fold} != 2")) as others:
+            assert learn_edges(others) == [without_third]
 
 
 @pytest.mark.parametrize("data_name", ["small_data", "odd_data"])
@@ -119,8 +132,12 @@ def test_leaves_of_a_single_tree(spark, request, data_name):
     assert sum(0.5 ** len(leaf) for leaf in set(rows.leaf)) == 1
     assert rows.leaf.value_counts().min() >= 4
     assert list(rows.prediction) == approx(list(rows.groupby("leaf")[LABEL].transform("mean")))
-    exact = brute.predictions(brute.tree(max_depth=10, min_leaf=4), features, features)
-    assert _rmse(rows) == approx(brute.errors(exact, features)[0])
+    exact = brute.tree(max_depth=10, min_leaf=4)
+    on_bins, on_values = (
+        brute.errors(brute.predictions(predictor, features, features), features)[0]
+        for predictor in (brute.on_bins(exact), exact)
+    )
+    assert _rmse(rows) == approx(on_bins) and on_bins <= 1.15 * on_values
 
 
 @pytest.mark.parametrize("folder", ["small_data", "odd_data"])
@@ -128,7 +145,7 @@ def test_fold_errors_of_a_single_tree(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     rows = sorted(training.cross_validate_tree(spark, data_dir).collect())
     for row, (train, rest) in zip(rows, brute.folds(expected_features(data_dir)), strict=True):
-        exact = brute.predictions(brute.tree(max_depth=10, min_leaf=4), train, rest)
+        exact = brute.predictions(brute.on_bins(brute.tree(max_depth=10, min_leaf=4)), train, rest)
         assert (row.n_train, row.n_scored) == (len(train), len(rest))
         # Several inputs can split a small node equally well but send unseen rows different ways.
         assert (row.rmse, row.mae) == approx(brute.errors(exact, rest), rel=0.02, abs=1e-9)
@@ -140,8 +157,18 @@ def test_tree_search_is_close_to_exact_trees(spark, small_data):
     assert (len(rows), rows.chosen.sum()) == (81, 1)
     for row in rows[::7].itertuples():
         predictor = brute.tree(row.max_depth, row.min_split, row.min_leaf)
-        expected = np.mean(brute.fold_mae(predictor, features, row.recipe))
-        assert -row.mean_test_score == approx(expected, rel=0.02)
+        for compared, tolerance in ((brute.on_bins(predictor), 0.02), (predictor, 0.15)):
+            expected = np.mean(brute.fold_mae(compared, features, row.recipe))
+            assert -row.mean_test_score == approx(expected, rel=tolerance)
+
+
+def test_forest_search_is_close_to_exact_forests(spark, small_data):
+    features = expected_features(small_data)
+    rows = training.train_forest(spark, small_data).where("n_trees = 10").collect()
+    for depth in (0, 2, 4):
+        expected = np.mean(brute.fold_mae(brute.forest(10, depth), features, "option1"))
+        found = [-row.mean_test_score for row in rows if row.max_depth == depth]
+        assert found == approx([expected] * 3, rel=0.15)
 
 
 def test_forest_search_beats_the_mean(spark, medium_data):

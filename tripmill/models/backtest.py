@@ -10,10 +10,10 @@ from tripmill.models.arrays import as_matrix
 from tripmill.models.base import error_metrics
 from tripmill.models.linear import least_squares, weighted_sum
 from tripmill.models.moments import Basis, Moments
-from tripmill.models.recipes import BASE_INPUTS, MAX_CATEGORIES, Inputs
+from tripmill.models.recipes import BASE_INPUTS, Inputs
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.ordering import running_totals
-from tripmill.runtime import checkpointed, collect_at_most, first_values
+from tripmill.runtime import checkpointed
 
 MIN_TRAINING_ROWS = 100
 
@@ -27,11 +27,9 @@ def backtest_linear(
     moments of its past, and the executors solve the small systems.
     """
     rows = inputs.cast(features)
-    basis = Basis.around(inputs, first_values(rows, inputs.measured))
+    basis = Basis.centered(inputs, rows)
     sums = checkpointed(basis.product_sums(rows, "batch_id"))
-    overall = collect_at_most(
-        sums.groupBy("pair").sum("total"), MAX_CATEGORIES**2 // 2, "pairs of categories to fit"
-    )
+    overall = sums.groupBy("pair").sum("total").collect()
     pairs = sorted(pair for pair, _ in overall)
     factors = Moments(basis, overall).standard_recipe().features
 

@@ -1,6 +1,6 @@
 """Contiguous, unshuffled cross-validation folds in ``row_id`` order.
 
-Of n rows, each fold holds n // FOLDS, and the first n % FOLDS folds hold one more.
+Of n rows, each of k folds holds n // k, and the first n % k folds hold one more.
 """
 
 from pyspark.sql import DataFrame
@@ -13,18 +13,20 @@ from tripmill.operators.quantiles import values_at_ranks
 FOLDS = 5
 
 
-def _later_fold_starts(size: int) -> list[int]:
-    each, longer = divmod(size, FOLDS)
-    return [fold * each + min(fold, longer) for fold in range(1, min(FOLDS, size))]
-
-
-def fold_index_sql(rows: DataFrame, id_range: tuple[int, int] | None = None) -> str:
+def fold_index_sql(
+    rows: DataFrame, id_range: tuple[int, int] | None = None, n_folds: int = FOLDS
+) -> str:
     """An expression for a row's fold, from 0.
 
     Only the ids at which folds begin are looked up, so the rows are neither sorted nor shuffled.
     """
+
+    def later_starts(size: int) -> list[int]:
+        each, longer = divmod(size, n_folds)
+        return [fold * each + min(fold, longer) for fold in range(1, min(n_folds, size))]
+
     likely = {"row_id": [id_range]} if id_range else None
-    [found] = values_at_ranks(rows, ["row_id"], _later_fold_starts, likely=likely)
+    [found] = values_at_ranks(rows, ["row_id"], later_starts, likely=likely)
     edges = sorted(found["row_id"].values.values())
     return by_interval("row_id", edges, [str(fold) for fold in range(len(edges) + 1)])
 

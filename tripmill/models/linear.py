@@ -30,7 +30,6 @@ from tripmill.models.recipes import (
 from tripmill.models.solvers import lasso_weights, ridge_weights
 from tripmill.models.training_set import TrainingSet
 from tripmill.operators.subsets import WHOLE, Subsets
-from tripmill.runtime import first_values
 from tripmill.schema import LABEL
 from tripmill.sources.files import Folder
 
@@ -212,7 +211,7 @@ def linear_fold_errors(solver: Solver, training: TrainingSet, grid: Sequence[Par
 
 def cross_validate_linear(training: TrainingSet) -> list[Errors]:
     """The errors on each fold of a least-squares fit on the other folds."""
-    models = [[least_squares(moments)] for moments in training.moments_without_fold()]
+    models = [[least_squares(moments)] for moments in training.moments(training.folds)[:-1]]
     errors = linear_errors(training.rows, models, training.fold, training.inputs.label)
     return [fold_errors for [fold_errors] in errors]
 
@@ -220,6 +219,6 @@ def cross_validate_linear(training: TrainingSet) -> list[Errors]:
 def subset_moments(
     features: DataFrame, subsets: Subsets = WHOLE, inputs: Inputs = BASE_INPUTS
 ) -> list[Moments]:
-    """Moments for least-squares fits that only score rows without gaps: one scan and no cache."""
+    """Moments for least-squares fits that only score rows without gaps: two scans, no cache."""
     rows = inputs.cast(features)
-    return Basis.around(inputs, first_values(rows, inputs.measured)).moments(rows, subsets)
+    return Basis.centered(inputs, rows).moments(rows, subsets)

@@ -13,16 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.sql_text import number, numbers, quoted
-from tripmill.models.recipes import (
-    DEFAULT_RECIPE,
-    MAX_CATEGORIES,
-    Encoding,
-    Inputs,
-    Recipe,
-    Scaling,
-)
+from tripmill.models.recipes import DEFAULT_RECIPE, Encoding, Inputs, Recipe, Scaling
 from tripmill.operators.subsets import WHOLE, Subsets
-from tripmill.runtime import collect_at_most
 
 # A variance this small next to the mean square is rounding noise of a constant column.
 CONSTANT_VARIANCE = 1e-13
@@ -44,10 +36,14 @@ class Basis:
     origin: Mapping[str, float]
 
     @classmethod
-    def around(cls, inputs: Inputs, some_values: Mapping[str, Sequence[float]]) -> "Basis":
-        """Measure every column from the middle of some of its sorted values."""
-        middles = {name: values[len(values) // 2] for name, values in some_values.items() if values}
-        return cls(inputs, {name: middles.get(name, 0.0) for name in inputs.measured})
+    def around(cls, inputs: Inputs, means: Sequence[float | None]) -> "Basis":
+        """Measure every column from its mean, rounded so that the order of rows has no part in it."""
+        origins = (float(f"{mean or 0:.9g}") for mean in means)
+        return cls(inputs, dict(zip(inputs.measured, origins, strict=True)))
+
+    @classmethod
+    def centered(cls, inputs: Inputs, rows: DataFrame) -> "Basis":
+        return cls.around(inputs, rows.agg(*(F.avg(quoted(name)) for name in inputs.measured)).first())
 
     def factors_of(self, pair: str) -> tuple[Factor, Factor]:
         """Decode a ``pair`` of ``product_sums``: two column numbers, with categories after '='."""
@@ -88,11 +84,7 @@ class Basis:
 
     def moments(self, rows: DataFrame, subsets: Subsets = WHOLE) -> list["Moments"]:
         """The moments of every subset of ``rows``, which come from ``Inputs.cast``."""
-        sums = collect_at_most(
-            self.product_sums(rows, subsets.part),
-            subsets.n_parts * MAX_CATEGORIES**2 // 2,
-            "pairs of categories to fit",
-        )
+        sums = self.product_sums(rows, subsets.part).collect()
         return [
             Moments(self, ((pair, total) for part, pair, total in sums if part in parts))
             for parts in subsets.members

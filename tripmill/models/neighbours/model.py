@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.models.base import FoldErrors, Params
-from tripmill.models.folds import FOLDS
 from tripmill.models.neighbours.join import Search, nearest_neighbours
 from tripmill.models.neighbours.kdtree import Metric
-from tripmill.models.recipes import DEFAULT_RECIPE, RECIPES, Recipe, Scaling
+from tripmill.models.recipes import DEFAULT_RECIPE, RECIPES, Recipe, point_sql
 from tripmill.models.training_set import TrainingSet
 from tripmill.sources.files import Folder
 
@@ -23,11 +22,8 @@ _KNOWN_SCHEMA = "row_id bigint, fold int, label double, point array<double>"
 
 def _points(rows: DataFrame, layout: Recipe, fold: str, label: str) -> DataFrame:
     """Rows with their filled but unscaled inputs as a ``point``. Scaling is left to the metric."""
-    values = [Scaling(each.column, each.fill_value).sql() for each in layout.scalings]
-    values += [f"double({each.position_sql()})" for each in layout.encodings]
-    return rows.selectExpr(
-        "row_id", f"{fold} AS fold", f"{label} AS label", f"array({', '.join(values)}) AS point"
-    )
+    point = point_sql(layout.scalings, layout.encodings)
+    return rows.selectExpr("row_id", f"{fold} AS fold", f"{label} AS label", f"{point} AS point")
 
 
 def _metric(layout: Recipe, recipe: Recipe, p: int) -> Metric:
@@ -147,7 +143,8 @@ def neighbour_fold_errors(training: TrainingSet, grid: Sequence[Params]) -> Fold
     }
     return {
         (recipe, place): [
-            errors[fold, recipe, each["p"]][each["k"], each["weighting"]] for fold in range(FOLDS)
+            errors[fold, recipe, each["p"]][each["k"], each["weighting"]]
+            for fold in range(training.n_folds)
         ]
         for recipe in RECIPES
         for place, each in enumerate(grid)

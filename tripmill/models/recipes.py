@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from tripmill.functions.sql_text import number, numbers, quoted
 from tripmill.operators.quantiles import Ranked, quantiles
 from tripmill.operators.summary import extents
-from tripmill.runtime import collect_at_most, in_parallel
+from tripmill.runtime import in_parallel
 from tripmill.schema import COORDINATES, LABEL
 
-MAX_CATEGORIES = 512
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
@@ -155,7 +154,15 @@ class Encoding:
 
     def digits(self) -> Column:
         """The indicators as text, such as '010'."""
-        return F.expr(f"concat({', '.join(f'string({bit})' for bit in self.indicators_sql())})")
+        position, zeros = self.position_sql(), f"repeat('0', {len(self.categories)})"
+        return F.expr(f"if({position} = 0, {zeros}, overlay({zeros}, '1', int({position})))")
+
+
+def point_sql(scalings: Sequence[Scaling], encodings: Sequence[Encoding]) -> str:
+    """An array of the filled but unscaled numbers, then of each categorical's indicator number."""
+    values = [Scaling(each.column, each.fill_value).sql() for each in scalings]
+    values += [f"double({each.position_sql()})" for each in encodings]
+    return f"array({', '.join(values)})"
 
 
 def feature_name(column: str, category: int | None) -> str:
@@ -216,10 +223,13 @@ def learn_column_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, Colum
 
 
 def learn_encodings(df: DataFrame, columns: Sequence[str]) -> list[Encoding]:
-    """The distinct values of each column, in ascending order."""
+    """The distinct values of each column, in ascending order.
+
+    They are collected, which takes no more room than the indicators of a few rows do.
+    """
     values = ", ".join(f"bigint({quoted(name)})" for name in columns)
     distinct = df.selectExpr(f"posexplode(array({values}))").dropna().distinct()
-    found = sorted(collect_at_most(distinct, MAX_CATEGORIES, "categories to encode"))
+    found = sorted(distinct.collect())
     return [
         Encoding(name, [category for place, category in found if place == column_no])
         for column_no, name in enumerate(columns)

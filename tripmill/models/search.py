@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tripmill.config import DEFAULT_SEED
 from tripmill.models.base import Errors, Params, error_metrics
 from tripmill.models.families import Family
-from tripmill.models.folds import FOLDS
 from tripmill.models.training_set import TrainingSet
 from tripmill.operators.quality import DatasetProfile
-from tripmill.runtime import in_parallel
+from tripmill.runtime import working_ahead
 
 # Sums from many tasks differ in their last bits. Rounding lets equal models tie.
 ERROR_DECIMALS = 12
+FOLDS_AT_ONCE = 5
 
 # The thresholds of the automatic choice.
 FEW_ROWS = 1000
@@ -104,7 +104,8 @@ def cross_validate_model(
             scored = family.fit(rest, recipe, **params).predict(own)
             return Errors(*scored.agg(*error_metrics(label=training.inputs.label)).first())
 
-    return in_parallel(training.spark, *(partial(errors_on, no) for no in range(FOLDS)))
+    fits = (partial(errors_on, no) for no in range(training.n_folds))
+    return list(working_ahead(training.spark, fits, FOLDS_AT_ONCE - 1))
 
 
 def best_candidate(candidates: Sequence[Candidate]) -> Candidate:

@@ -1,5 +1,6 @@
 """The rows that models are fitted on, and the statistics that all fits share."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_SEED
 from tripmill.errors import Refused
+from tripmill.functions.sql_text import quoted
 from tripmill.models.folds import FOLDS, fold_index_sql
 from tripmill.models.moments import Basis, Moments
 from tripmill.models.recipes import BASE_INPUTS, QUARTILES, ColumnStats, Inputs, Recipe
-from tripmill.operators.quantiles import likely_brackets, quantiles
+from tripmill.operators.quantiles import quantiles
 from tripmill.operators.subsets import WHOLE, Subsets
-from tripmill.runtime import first_values, in_parallel
+from tripmill.runtime import in_parallel
+
+# Searches for quantiles look first within this many standard deviations of the mean.
+LIKELY_DEVIATIONS = 4
 
 
 @dataclass(frozen=True)
@@ -31,19 +36,32 @@ class Statistics:
 class TrainingSet:
     """The model inputs of feature rows without gaps, cached for the length of a ``with`` block."""
 
-    def __init__(self, features: DataFrame, inputs: Inputs = BASE_INPUTS, seed: int = DEFAULT_SEED):
+    def __init__(
+        self,
+        features: DataFrame,
+        inputs: Inputs = BASE_INPUTS,
+        seed: int = DEFAULT_SEED,
+        n_folds: int = FOLDS,
+    ):
         self.spark = features.sparkSession
         self.inputs = inputs
         self.seed = seed
+        self.n_folds = n_folds
         self.rows = inputs.cast(features).select("row_id", *inputs.columns)
         self._whole: Statistics | None = None
 
     def __enter__(self) -> "TrainingSet":
-        extent = self.rows.persist().agg(F.count("*"), F.min("row_id"), F.max("row_id"))
-        [(self.size, *id_range)] = extent.collect()
+        measured = self.inputs.measured
+        figures = (F.array(*(figure(quoted(name)) for name in measured)) for figure in (F.avg, F.std))
+        extent = self.rows.persist().agg(F.count("*"), F.min("row_id"), F.max("row_id"), *figures)
+        [(self.size, *id_range, means, deviations)] = extent.collect()
         self._id_range = tuple(id_range) if self.size else None
-        self._some_values = first_values(self.rows, self.inputs.measured)
-        self._basis = Basis.around(self.inputs, self._some_values)
+        self._basis = Basis.around(self.inputs, means)
+        self.likely_brackets = {
+            name: [(mean - LIKELY_DEVIATIONS * deviation, mean + LIKELY_DEVIATIONS * deviation)]
+            for name, mean, deviation in zip(measured, means, deviations, strict=True)
+            if deviation is not None and math.isfinite(deviation)
+        }
         return self
 
     def __exit__(self, *_) -> None:
@@ -56,7 +74,12 @@ class TrainingSet:
     @cached_property
     def fold(self) -> str:
         """An SQL expression for a row's fold, from 0."""
-        return fold_index_sql(self.rows, self._id_range)
+        return fold_index_sql(self.rows, self._id_range, self.n_folds)
+
+    @property
+    def folds(self) -> Subsets:
+        """For each fold, all the others; and as a last subset, all rows."""
+        return Subsets.leaving_one_out(self.fold, self.n_folds)
 
     @property
     def whole(self) -> Statistics:
@@ -68,18 +91,18 @@ class TrainingSet:
     @cached_property
     def without_fold(self) -> list[Statistics]:
         """For each fold, the statistics of the other folds. The same scans also yield ``whole``."""
-        *others, self._whole = self._statistics(Subsets.leaving_one_out(self.fold, FOLDS))
+        *others, self._whole = self._statistics(self.folds)
         return others
 
-    def moments_without_fold(self) -> list[Moments]:
-        """The moments of ``without_fold`` alone, which spares the scans for quantiles."""
-        return self._basis.moments(self.rows, Subsets.leaving_one_out(self.fold, FOLDS))[:FOLDS]
+    def moments(self, subsets: Subsets = WHOLE) -> list[Moments]:
+        """The moments alone, which spares the scans for quantiles."""
+        return self._basis.moments(self.rows, subsets)
 
     def _statistics(self, subsets: Subsets) -> list[Statistics]:
-        numeric, likely = self.inputs.numeric, likely_brackets(self._some_values, QUARTILES)
+        numeric, likely = self.inputs.numeric, self.likely_brackets
         all_moments, all_ranked = in_parallel(
             self.spark,
-            lambda: self._basis.moments(self.rows, subsets),
+            lambda: self.moments(subsets),
             lambda: quantiles(self.rows, numeric, QUARTILES, subsets, likely),
         )
         return [

@@ -1,9 +1,12 @@
 """Regression trees and random forests on rows that no single task could hold.
 
-The *crown* of each tree is grown level by level from histograms that Spark sums over all rows.
-A node that is small enough for one task is left open. At the end, the rows of each open node are
-shuffled together and its whole *branch* is finished with exact splits. This follows PLANET (Panda
-et al., VLDB 2009).
+Numeric inputs are cut into bins at exact quantiles of the training rows. A node is split by one
+rule at every size: the best bin edge or category of its histogram, whose sums are exact.
+
+The *crown* of each tree is grown level by level from histograms that Spark sums over all rows. A
+node that is small enough for one task is left open. The rows of open nodes are then shuffled, once
+for a whole bundle of trees, and tasks go on below them. Where that happens changes no tree. This
+follows PLANET (Panda et al., VLDB 2009).
 
 MLlib is not used here because it keeps every node in the application's memory, which trees
 without a depth limit outgrow, and because it cannot share trees between the fits of a search.

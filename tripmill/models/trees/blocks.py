@@ -1,7 +1,7 @@
 """The training rows of trees, packed into blocks, and each tree's sample of them."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,26 +10,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.models.arrays import as_matrix
-from tripmill.models.recipes import Recipe
+from tripmill.models.recipes import Encoding, Scaling, point_sql
 from tripmill.models.training_set import TrainingSet
 from tripmill.models.trees.nodes import Limits
+from tripmill.models.trees.splitting import Grid
+from tripmill.operators.quantiles import values_at_ranks
+from tripmill.operators.subsets import WHOLE, Subsets
 from tripmill.runtime import checkpointed
 
-# A node with at most this many distinct rows is finished by one task.
+BINS = 256
+# A task finishes nodes of at most this many distinct rows, and of at most half of all rows.
 BRANCH_ROWS = 1 << 18
-BLOCK_ROWS = 1 << 14
-BLOCKS_PER_TASK = 16
+BLOCK_ROWS = 1 << 13
+BLOCKS_PER_TASK = 32
 NO_FOLD = -1
 
+# For each numeric input, the highest value of every bin but the last.
+Edges = Sequence[Sequence[float]]
 
-def point_sql(recipe: Recipe) -> str:
-    """The inputs of a tree: the scaled numbers, then per categorical the number of its indicator.
 
-    Splitting off one such number is the same as splitting on that indicator.
-    """
-    values = [each.sql() for each in recipe.scalings]
-    values += [each.position_sql() for each in recipe.encodings]
-    return f"array({', '.join(f'float({value})' for value in values)})"
+def learn_edges(training: TrainingSet, subsets: Subsets = WHOLE) -> list[Edges]:
+    """For each subset, the edges of bins that hold equal shares of its rows."""
+    numeric = training.inputs.numeric
+
+    def ranks(size: int) -> list[int]:
+        return [size * edge // BINS for edge in range(1, BINS)]
+
+    found = values_at_ranks(training.rows, numeric, ranks, subsets, training.likely_brackets)
+    return [[sorted(set(ranked[name].values.values())) for name in numeric] for ranked in found]
+
+
+def binned(points: pa.Array | pa.ChunkedArray, edges: Edges) -> np.ndarray:
+    """A column from ``point_sql`` as a matrix of bins. A category's number is its bin."""
+    columns = as_matrix(points).T
+    return np.array([*map(np.searchsorted, edges, columns), *columns[len(edges) :]], "i4").T.copy()
 
 
 @dataclass(frozen=True)
@@ -40,23 +54,30 @@ class Blocks:
     """
 
     training: TrainingSet
-    recipe: Recipe
+    grid: Grid
     table: DataFrame
     layout: np.dtype
     branch_rows: int
 
 
-def pack_blocks(training: TrainingSet, recipe: Recipe, fold: str, branch_rows: int) -> Blocks:
-    """Deal the distinct rows into blocks by a hash, whatever the partitioning of their table."""
-    width = len(recipe.scalings) + len(recipe.encodings)
-    layout = np.dtype(
-        [("point", "f4", (width,)), ("label", "f8"), ("copies", "i8"), ("fold", "i4")]
-    )
+def pack_blocks(
+    training: TrainingSet,
+    encodings: Sequence[Encoding],
+    binnings: Sequence[Edges],
+    fold: str,
+    branch_rows: int,
+) -> Blocks:
+    """Deal the distinct rows into blocks by a hash, with their bins under each of ``binnings``."""
+    scalings = [Scaling(name) for name in training.inputs.numeric]
+    n_bins = max([BINS, *(len(each.categories) + 1 for each in encodings)])
+    grid = Grid(len(scalings), len(scalings) + len(encodings), n_bins)
+    bins = ("bins", grid.bin_type, (len(binnings), grid.n_inputs))
+    layout = np.dtype([bins, ("label", "f8"), ("copies", "i8"), ("fold", "i4")])
 
     def pack(key: tuple, distinct: pa.Table) -> pa.Table:
         distinct = distinct.sort_by("first_row_id")
         rows = np.empty(len(distinct), layout)
-        rows["point"] = as_matrix(distinct["point"])
+        rows["bins"] = np.stack([binned(distinct["point"], edges) for edges in binnings], axis=1)
         for name in ("label", "copies", "fold"):
             rows[name] = distinct[name].to_numpy()
         return pa.table({"block_no": [key[1].as_py()], "packed": [rows.tobytes()]})
@@ -68,7 +89,7 @@ def pack_blocks(training: TrainingSet, recipe: Recipe, fold: str, branch_rows: i
         training.rows.groupBy(*training.inputs.columns, F.expr(f"{fold} AS fold"))
         .agg(F.expr("count(*) AS copies"), F.expr("min(row_id) AS first_row_id"))
         .selectExpr(
-            f"{point_sql(recipe)} AS point",
+            f"{point_sql(scalings, encodings)} AS point",
             f"{training.inputs.label} AS label",
             "copies",
             "fold",
@@ -80,7 +101,10 @@ def pack_blocks(training: TrainingSet, recipe: Recipe, fold: str, branch_rows: i
         .groupBy("task", "block_no")
         .applyInArrow(pack, "block_no long, packed binary")
     )
-    return Blocks(training, recipe, checkpointed(table), layout, branch_rows)
+    # Every training set is cut at least once, however small or repetitive it is.
+    table = checkpointed(table)
+    n_distinct = table.agg(F.sum(F.length("packed"))).first()[0] // layout.itemsize
+    return Blocks(training, grid, table, layout, max(min(branch_rows, n_distinct // 2), 1))
 
 
 def read_blocks(
@@ -94,17 +118,21 @@ def read_blocks(
 
 @dataclass(frozen=True)
 class Seedling:
-    """A tree to grow: number ``tree_no`` of ensemble ``ensemble_no``, without fold ``held_out``.
+    """A tree to grow: number ``tree_no`` of its forest, without fold ``held_out``.
 
     With a ``seed``, it grows on a bootstrap sample.
     """
 
-    ensemble_no: int
     tree_no: int
     limits: Limits
     seed: int | None
     held_out: int = NO_FOLD
 
+    @property
+    def binning_no(self) -> int:
+        """Blocks have a binning per held-out fold, or else only one."""
+        return max(self.held_out, 0)
+
     def weights(self, block_no: int, rows: np.ndarray) -> np.ndarray:
         """How often each row of a block is in the tree's sample.
 

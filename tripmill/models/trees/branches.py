@@ -1,9 +1,14 @@
-"""The shuffle that brings the rows of every open crown node to the task that finishes it."""
+"""The shuffle that brings the rows of open crown nodes to the tasks that finish them.
+
+Trees on the same rows have similar crowns. Open nodes that lie in the same part of the input space
+therefore form one *branch* across all trees of a bundle, and a row travels once per branch that
+needs it instead of once per tree.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import groupby
+from functools import reduce
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -11,147 +16,161 @@ from pyspark.sql import DataFrame
 
 from tripmill.models.arrays import pack_runs, unpack_runs
 from tripmill.models.trees.blocks import Blocks, Seedling, read_blocks
-from tripmill.models.trees.crowns import Crown
-from tripmill.models.trees.nodes import Limits, Tree
-from tripmill.models.trees.splitting import Sample, grow
-
-# Trees that have no crown share their rows, so this many share one shuffle and one sorting.
-BUNDLE_TREES = 5
+from tripmill.models.trees.crowns import Crown, grow_crowns
+from tripmill.models.trees.nodes import LEAF, Limits, Tree
+from tripmill.models.trees.splitting import Grid
+from tripmill.runtime import checkpointed
+
+BUNDLE_TREES = 20
+# Trees are grown in groups whose crowns have about this many nodes, or else one at a time.
+CROWN_NODES_AT_ONCE = 1 << 20
 MAX_TASKS = 1 << 16
 
-_PIECE_SCHEMA = "task int, bundle_no long, node long, block_no long, packed binary"
-
 
 @dataclass(frozen=True)
 class Bundle:
-    """Trees with the same ``crown``. ``places`` are their positions among all seedlings."""
+    """Trees that leave out the same fold. The open nodes of their ``crowns`` name their branches."""
 
-    places: Sequence[int]
     seedlings: Sequence[Seedling]
-    crown: Tree
-    open_nodes: np.ndarray
-    first_task: int
+    crowns: Sequence[Tree]
+    grid: Grid
 
-    def layout(self, block_layout: np.dtype) -> np.dtype:
-        """Shuffled rows have a weight per tree, and a ``key`` above 0 if they are held out."""
-        weights = ("weights", "f4", (len(self.seedlings),))
-        return np.dtype([*block_layout.descr[:3], ("key", "i8"), weights])
+    @property
+    def layout(self) -> np.dtype:
+        """A shuffled row. It has its ``place`` in its block if it is held out, and else -1."""
+        numbers = [("label", "f8"), ("copies", "i8"), ("block_no", "i4"), ("place", "i4")]
+        weights = ("weights", "f8", (len(self.seedlings),))
+        return np.dtype([("bins", self.grid.bin_type, (self.grid.n_inputs,)), *numbers, weights])
 
 
 @dataclass(frozen=True)
 class Branch:
-    """The rows below one crown ``node``. A negative node holds rows that end in the crown."""
+    """The rows below some open nodes. A negative ``number`` holds rows that end in a crown."""
 
     bundle: Bundle
-    node: int
+    number: int
     rows: np.ndarray
-    n_numeric: int
-
-    @cached_property
-    def _columns(self) -> np.ndarray:
-        return np.ascontiguousarray(self.rows["point"].T)
-
-    @cached_property
-    def _orders(self) -> list[np.ndarray]:
-        return [column.argsort(kind="stable") for column in self._columns[: self.n_numeric]]
-
-    def grow(self, member: int) -> Tree:
-        """The branch of one ``member`` of the bundle."""
-        limits, depths = self.bundle.seedlings[member].limits, self.bundle.crown.depth[[self.node]]
-        return self.grow_from(member, limits, np.zeros(len(self.rows), dtype=np.int8), depths)
-
-    def grow_from(
-        self, member: int, limits: Limits, root_of: np.ndarray, depths: np.ndarray
-    ) -> Tree:
-        """Grow from several roots at ``depths``. A row whose root is -1 is left out."""
-        weights = self.rows["weights"][:, member].astype(np.float64)
-        taken = (weights > 0) & (root_of >= 0)
-        listings = [np.flatnonzero(taken), *(order[taken.take(order)] for order in self._orders)]
-        if len(depths) > 1:
-            listings = [rows[root_of[rows].argsort(kind="stable")] for rows in listings]
-        sizes = np.bincount(root_of[listings[0]])
-        everything = Sample(self._columns, self.rows["label"], weights, [], sizes, depths)
-        return grow(everything.rearranged(listings[0], listings[1:], sizes, depths), limits)
-
-
-def finish_branches(
+
+    def grow(self, member: int) -> Tree | None:
+        """What one ``member`` of the bundle grows below its open nodes here, if it has any."""
+        crown = self.bundle.crowns[member]
+        nodes = crown.open_nodes(self.number)
+        limits = self.bundle.seedlings[member].limits
+        return self.grow_below(crown, nodes, member, limits) if len(nodes) else None
+
+    def grow_below(self, tree: Tree, nodes: np.ndarray, member: int, limits: Limits) -> Tree:
+        """Grow anew from the ascending ``nodes`` of a tree, on the sample of a ``member``."""
+        marked = np.isin(np.arange(len(tree.value)), nodes)
+        weights = self.rows["weights"][:, member]
+        sampled = np.flatnonzero(weights)
+        bins = self.rows["bins"][sampled]
+        ends = tree.descend(bins, halt=~tree.over(marked))
+        own = marked[ends]
+        sample = (bins[own], self.rows["label"][sampled[own]], weights[sampled[own]])
+        return self.bundle.grid.grow(*sample, nodes.searchsorted(ends[own]), tree.depth[nodes], limits)
+
+
+def grow_trees(
     blocks: Blocks,
     seedlings: Sequence[Seedling],
-    crowns: Sequence[Crown],
     harvest: Callable[[Branch], pa.Table],
     schema: str,
-    stops: Sequence[int] = (),
+    harvest_crowns: Callable[[Bundle], pa.Table] | None = None,
+) -> DataFrame:
+    """What ``harvest`` makes of every branch of every tree, and ``harvest_crowns`` of their tops."""
+    spark = blocks.training.spark
+    nodes_per_crown = 4 * blocks.training.size // blocks.branch_rows
+    groups = list(batched(seedlings, max(CROWN_NODES_AT_ONCE // nodes_per_crown, 1)))
+    parts = []
+    for group in groups:
+        bundles = _bundles(blocks, group, grow_crowns(blocks, group))
+        part = _finished(blocks, bundles, harvest, schema)
+        if harvest_crowns:
+            tops = pa.concat_tables(map(harvest_crowns, bundles))
+            part = part.union(spark.createDataFrame(tops).coalesce(1))
+        # Cutting the lineage lets go of this group's crowns.
+        parts.append(checkpointed(part) if len(groups) > 1 else part)
+    return reduce(DataFrame.union, parts)
+
+
+def _bundles(blocks: Blocks, seedlings: Sequence[Seedling], crowns: Sequence[Crown]) -> list[Bundle]:
+    bundles = []
+    for _, same_fold in groupby(zip(seedlings, crowns), lambda pair: pair[0].held_out):
+        for members in batched(same_fold, BUNDLE_TREES):
+            guide, numbers = members[0][1].tree, {}
+            for seedling, crown in members:
+                is_open = crown.unfinished(seedling.limits) & (crown.rows <= blocks.branch_rows)
+                regions, loads = guide.descend(_centers(crown.tree, blocks.grid)), {}
+                for node, region in zip(np.flatnonzero(is_open), regions[is_open].tolist()):
+                    # A region with more of this tree's rows than a task takes has several branches.
+                    key = region, loads.setdefault(region, 0) // blocks.branch_rows
+                    crown.tree.left[node] = numbers.setdefault(key, len(numbers))
+                    loads[region] += crown.rows[node]
+            own, tops = zip(*members)
+            bundles.append(Bundle(own, [crown.tree for crown in tops], blocks.grid))
+    return bundles
+
+
+def _centers(tree: Tree, grid: Grid) -> np.ndarray:
+    """For each node, the middle of the bins that can reach it."""
+    low = np.zeros((len(tree.value), grid.n_inputs), np.int32)
+    high = low + np.where(np.arange(grid.n_inputs) < grid.n_numeric, grid.n_bins, 0)
+    level = np.zeros(1, np.int64)
+    while len(level := level[tree.feature[level] != LEAF]):
+        left, right, feature = tree.left[level], tree.right[level], tree.feature[level]
+        for side in (left, right):
+            low[side], high[side] = low[level], high[level]
+        high[left, feature] = np.minimum(high[left, feature], tree.above[level])
+        low[right, feature] = tree.above[level] + 1
+        level = np.concatenate([left, right])
+    return (low + np.maximum(low, high)) // 2
+
+
+def _finished(
+    blocks: Blocks, bundles: list[Bundle], harvest: Callable[[Branch], pa.Table], schema: str
 ) -> DataFrame:
-    """What ``harvest`` makes of every branch. No bundle spans a tree number in ``stops``."""
-    bundles = _bundles(blocks, seedlings, crowns, stops)
-    n_branches = sum(bundle.open_nodes.sum() for bundle in bundles)
+    counts = [max(crown.branches.max() for crown in bundle.crowns) + 1 for bundle in bundles]
+    first_tasks, layout = np.cumsum([0, *counts]), blocks.layout
     cores = blocks.training.spark.sparkContext.defaultParallelism
-    tasks = int(min(max(n_branches, cores), MAX_TASKS))
-    layout, n_numeric = blocks.layout, len(blocks.recipe.scalings)
+    wanted = max(2 * cores, len(bundles) * blocks.training.size // blocks.branch_rows)
+    tasks = int(np.clip(first_tasks[-1], cores, min(wanted, MAX_TASKS)))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block_no, block in read_blocks(batches, layout):
             for bundle_no, bundle in enumerate(bundles):
-                yield _pieces(block_no, block, bundle_no, bundle, tasks)
+                branches, packed = _pieces(block_no, block, bundle)
+                task = ((first_tasks[bundle_no] + branches) % tasks).astype(np.int32)
+                keys = [task, np.full_like(branches, bundle_no), branches]
+                yield pa.record_batch([*keys, packed], ["task", "bundle_no", "branch", "packed"])
 
     def finish(key: tuple, pieces: pa.Table) -> pa.Table:
-        bundle, node = bundles[key[1].as_py()], key[2].as_py()
-        rows = unpack_runs(pieces.sort_by("block_no")["packed"], bundle.layout(layout))
-        return harvest(Branch(bundle, node, rows, n_numeric))
+        bundle = bundles[key[1].as_py()]
+        rows = unpack_runs(pieces.sort_by("packed")["packed"], bundle.layout)
+        return harvest(Branch(bundle, key[2].as_py(), rows))
 
     return (
-        blocks.table.mapInArrow(route, _PIECE_SCHEMA)
+        blocks.table.mapInArrow(route, "task int, bundle_no long, branch long, packed binary")
         .repartitionById(tasks, "task")
-        .groupBy("task", "bundle_no", "node")
+        .groupBy("task", "bundle_no", "branch")
         .applyInArrow(finish, schema)
     )
 
 
-def _bundles(
-    blocks: Blocks, seedlings: Sequence[Seedling], crowns: Sequence[Crown], stops: Sequence[int]
-) -> list[Bundle]:
-    size = BUNDLE_TREES if blocks.training.size <= blocks.branch_rows else 1
-
-    def kind(place: int) -> tuple[int, int, int]:
-        tree_no = seedlings[place].tree_no
-        return seedlings[place].ensemble_no, sum(tree_no >= stop for stop in stops), tree_no // size
-
-    bundles, first_task = [], 0
-    for _, members in groupby(range(len(seedlings)), kind):
-        places = list(members)
-        crown, own = crowns[places[0]], [seedlings[place] for place in places]
-        open_nodes = crown.unfinished(own[0].limits) & (crown.rows <= blocks.branch_rows)
-        bundles.append(Bundle(places, own, crown.tree, open_nodes, first_task))
-        first_task += open_nodes.sum()
-    return bundles
-
-
-def _pieces(
-    block_no: int, block: np.ndarray, bundle_no: int, bundle: Bundle, tasks: int
-) -> pa.RecordBatch:
-    """One packed piece of a block for each node of a bundle's crown that needs rows of it."""
-    held_out = block["fold"] == bundle.seedlings[0].held_out
+def _pieces(block_no: int, block: np.ndarray, bundle: Bundle) -> tuple[np.ndarray, pa.Array]:
+    """The branches that need rows of a block, and these rows packed for each."""
+    first = bundle.seedlings[0]
+    bins, held_out = block["bins"][:, first.binning_no].copy(), block["fold"] == first.held_out
     weights = np.array([seedling.weights(block_no, block) for seedling in bundle.seedlings])
-    ends = bundle.crown.descend(block["point"])
-    growing = bundle.open_nodes[ends]
-    # A finished leaf may be huge, so its held-out rows stay together only block by block.
-    targets = np.where(growing, ends, -1 - block_no)
-    needed = np.flatnonzero(held_out | growing & weights.any(axis=0))
-    needed = needed[targets[needed].argsort(kind="stable")]
-    nodes, counts = np.unique(targets[needed], return_counts=True)
-
-    rows = np.empty(len(needed), bundle.layout(block.dtype))
-    for name in ("point", "label", "copies"):
-        rows[name] = block[name].take(needed, axis=0)
-    rows["key"] = ((block_no << 24) + 1 + needed) * held_out[needed]
-    rows["weights"] = weights.take(needed, axis=1).T
-    ordinals = np.where(nodes < 0, block_no, np.flatnonzero(bundle.open_nodes).searchsorted(nodes))
-    return pa.record_batch(
-        {
-            "task": ((bundle.first_task + ordinals) % tasks).astype(np.int32),
-            "bundle_no": np.full(len(nodes), bundle_no),
-            "node": nodes,
-            "block_no": np.full(len(nodes), block_no),
-            "packed": pack_runs(rows, counts),
-        }
-    )
+    targets = np.array([crown.branches[crown.descend(bins)] for crown in bundle.crowns], np.int64)
+    needed = held_out | (targets >= 0) & (weights > 0)
+    # A leaf of a crown may be huge, so its held-out rows stay together only block by block.
+    targets[targets < 0] = -1 - block_no
+    visits = np.sort((targets * len(block) + np.arange(len(block)))[needed])
+    branches, places = np.divmod(visits[np.diff(visits, prepend=visits[:1] - 1) > 0], len(block))
+
+    rows = np.empty(len(places), bundle.layout)
+    rows["bins"], rows["weights"] = bins[places], weights.T[places]
+    rows["label"], rows["copies"] = block["label"][places], block["copies"][places]
+    rows["block_no"], rows["place"] = block_no, np.where(held_out[places], places, -1)
+    branches, counts = np.unique(branches, return_counts=True)
+    return branches, pack_runs(rows, counts)

@@ -6,21 +6,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
 
-from tripmill.functions.sql_text import numbers
+from tripmill.models.arrays import pack_runs, unpack_runs
 from tripmill.models.trees.blocks import Blocks, Seedling, read_blocks
 from tripmill.models.trees.nodes import LEAF, Limits, Tree
-from tripmill.models.trees.splitting import EARLIER_CATEGORY_PENALTY
+from tripmill.models.trees.splitting import Splits, in_units, summed
 
-BINS = 128
-MAX_CROWN_NODES = 1 << 24
-# A split must lower the mean squared error by more than rounding noise could.
-MIN_GAIN = 1e-20
+NODES_PER_MERGE = 16
 
-_BIN_KEYS = ("seedling", "node", "feature", "bin")
-_SUMS = ("rows", "weight", "total")
+_SUMS = ("weight", "units", "total", "rows")
+_CELL = np.dtype([("cell", "i8"), ("sums", "f8", (len(_SUMS),))])
+_TESTS = ("nodes", "feature", "above", "up_to")
+_SIDES = [f"{side}_{name}" for side in ("left", "right") for name in _SUMS]
 
 
 @dataclass(frozen=True)
@@ -35,15 +32,9 @@ class Crown:
 
 
 def grow_crowns(blocks: Blocks, seedlings: Sequence[Seedling]) -> list[Crown]:
-    """Split the nodes that are too large for a task, with one scan per level for all trees.
-
-    A large node that no bin edge or category can split stays a leaf.
-    """
+    """Split the roots and all nodes that are too large for a task, with one scan per level."""
     root = Tree.leaves(np.zeros(1), np.zeros(1), np.zeros(1))
-    crowns = [Crown(root, np.array([blocks.training.size]))] * len(seedlings)
-    if blocks.training.size <= blocks.branch_rows:
-        return crowns
-    edges = _bin_edges(blocks)
+    crowns = [Crown(root, np.array([np.inf]))] * len(seedlings)
     for depth in range(max(seedling.limits.max_depth for seedling in seedlings)):
         large = [
             crown.unfinished(seedling.limits)
@@ -53,108 +44,77 @@ def grow_crowns(blocks: Blocks, seedlings: Sequence[Seedling]) -> list[Crown]:
         ]
         if not any(nodes.any() for nodes in large):
             break
-        if sum(len(nodes) + 2 * nodes.sum() for nodes in large) > MAX_CROWN_NODES:
-            raise ValueError("the trees outgrow memory: limit their depth or their number")
-        histograms = _histograms(blocks, edges, list(zip(seedlings, crowns, large, strict=True)))
-        splits = _best_splits(histograms, seedlings, len(edges)).toArrow().to_pandas()
-        for index, own in splits.sort_values("node").groupby("seedling"):
-            crowns[index] = _extended(crowns[index], own, edges)
+        measured = _measured(blocks, list(zip(seedlings, crowns, large, strict=True)))
+        for place, own in measured.sort_values("nodes").groupby("place"):
+            crowns[place] = _extended(crowns[place], own)
     return crowns
 
 
-def _bin_edges(blocks: Blocks) -> list[np.ndarray]:
-    """For each numeric input, thresholds that cut the rows into bins of similar size."""
-    scaled = blocks.training.rows.selectExpr(
-        *(f"{each.sql()} AS input{no}" for no, each in enumerate(blocks.recipe.scalings))
-    )
-    shares = [edge / BINS for edge in range(1, BINS)]
-    found = scaled.approxQuantile(scaled.columns, shares, 1 / (8 * BINS))
-    return [np.unique(np.array(edges, dtype=np.float32)) for edges in found]
-
+def _measured(blocks: Blocks, trees: list[tuple[Seedling, Crown, np.ndarray]]) -> pd.DataFrame:
+    """Per tree and large node: its best split, or ``LEAF``, and the sums on both sides."""
+    layout, grid = blocks.layout, blocks.grid
 
-def _histograms(
-    blocks: Blocks, edges: list[np.ndarray], trees: list[tuple[Seedling, Crown, np.ndarray]]
-) -> DataFrame:
-    """Per tree, large node, input and bin: its rows, their weight and their weighted labels."""
-    layout = blocks.layout
-    n_bins = max([BINS, *(len(each.categories) + 1 for each in blocks.recipe.encodings)])
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = list(read_blocks(batches, layout))
         rows = np.concatenate([np.empty(0, layout), *(block for _, block in own)])
-        points, labels = rows["point"].copy(), rows["label"].copy()
-        bins = [np.searchsorted(cuts, column) for cuts, column in zip(edges, points.T)]
-        bins = np.array([*bins, *points.T[len(edges) :]], dtype=np.uint16)
-        for index, (seedling, crown, large) in enumerate(trees):
-            if not (large.any() and own):
+        all_bins, labels = rows["bins"].swapaxes(0, 1).copy(), rows["label"].copy()
+        for place, (seedling, crown, large) in enumerate(trees):
+            bins = all_bins[seedling.binning_no]
+            ends = crown.tree.descend(bins, halt=~crown.tree.over(large))
+            chosen = np.flatnonzero(large.take(ends))
+            if not len(chosen):
                 continue
-            ends = crown.tree.descend(points, halt=~crown.tree.over(large))
-            chosen, nodes = np.flatnonzero(large.take(ends)), np.flatnonzero(large)
-            first_cells = ((large.cumsum() - 1) * n_bins).take(ends.take(chosen))
             weights = np.concatenate([seedling.weights(*block) for block in own]).take(chosen)
-            amounts = (None, weights, weights * labels.take(chosen))
-            for feature, bin_of in enumerate(bins if len(chosen) else []):
-                cells = first_cells + bin_of.take(chosen)
-                sums = [np.bincount(cells, amount) for amount in amounts]
-                used = np.flatnonzero(sums[0])
-                keys = np.broadcast_arrays(index, nodes[used // n_bins], feature, used % n_bins)
-                columns = [*map(np.array, keys), *(values[used] for values in sums)]
-                yield pa.record_batch(columns, [*_BIN_KEYS, *_SUMS])
-
-    schema = f"{' long, '.join(_BIN_KEYS)} long, rows long, weight double, total double"
+            amounts = (weights * in_units(labels.take(chosen)), weights * labels.take(chosen))
+            cells, sums = grid.histogram(
+                ends.take(chosen), bins.take(chosen, 0), np.ones(len(chosen)), weights, *amounts
+            )
+            records = np.empty(len(cells), _CELL)
+            records["cell"], records["sums"] = cells, np.roll(sums, -1, axis=0).T
+            merges, counts = np.unique(
+                cells // (grid.cells_per_node * NODES_PER_MERGE), return_counts=True
+            )
+            packed = pack_runs(records, counts)
+            yield pa.record_batch([np.full_like(merges, place), merges, packed], ["place", "merge", "packed"])
+
+    limits = [seedling.limits for seedling, _, _ in trees]
+
+    def choose(key: tuple, parts: pa.Table) -> pa.Table:
+        place, records = key[0].as_py(), unpack_runs(parts["packed"], _CELL)
+        nodes, slots = np.divmod(records["cell"], grid.cells_per_node)
+        numbers, nodes = np.unique(nodes, return_inverse=True)
+        sampled = records["sums"][:, 0] > 0
+        cells = (nodes * grid.cells_per_node + slots)[sampled]
+        splits = grid.best_splits(*summed(cells, list(records["sums"][sampled, :2].T)), limits[place])
+        level = Tree.leaves(*np.zeros((3, len(numbers))))
+        splits.record_in(level, 0)
+        # Every input's bins cover all of a node's rows. Those of the tested one tell the sides.
+        feature, bin_no = np.divmod(slots, grid.n_bins)
+        tested = feature == np.maximum(level.feature, 0)[nodes]
+        sides = np.zeros((2 * len(numbers), len(_SUMS)))
+        places = 2 * nodes + level.goes_right(nodes, bin_no)
+        np.add.at(sides, places[tested], records["sums"][tested])
+        tests = np.array([np.full_like(numbers, place), numbers, *level[:3]], np.int64)
+        return pa.table([*tests, *sides.reshape(len(numbers), -1).T], ["place", *_TESTS, *_SIDES])
+
+    schema = f"place long, {' long, '.join(_TESTS)} long, {' double, '.join(_SIDES)} double"
     return (
-        blocks.table.mapInArrow(partial_sums, schema)
-        .groupBy(*_BIN_KEYS)
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        blocks.table.mapInArrow(partial_histograms, "place long, merge long, packed binary")
+        .groupBy("place", "merge")
+        .applyInArrow(choose, schema)
+        .toArrow()
+        .to_pandas()
     )
 
 
-def _best_splits(histograms: DataFrame, seedlings: Sequence[Seedling], n_numeric: int) -> DataFrame:
-    """Per node, the bin edge or category with the highest ``gain``, and the sums on both sides."""
-    bins = Window.partitionBy("seedling", "node", "feature").orderBy("bin")
-    whole = bins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numeric = F.col("feature") < n_numeric
-    sides = {}
-    for name in _SUMS:
-        of_node = F.sum(name).over(whole)
-        left = F.when(numeric, F.sum(name).over(bins)).otherwise(of_node - F.col(name))
-        sides |= {f"left_{name}": left, f"right_{name}": of_node - left}
-    min_leaf = numbers(each.limits.min_leaf for each in seedlings)
-    barred = (numbers([-1] * n_numeric + list(each.limits.no_indicator)) for each in seedlings)
-    gain = f"""if(
-        least(left_weight, right_weight) < {min_leaf}[seedling]
-            OR bin = array({", ".join(barred)})[seedling][feature],
-        0,
-        pow(left_total / left_weight - right_total / right_weight, 2)
-            * left_weight * right_weight / pow(left_weight + right_weight, 2)
-            * if(feature < {n_numeric}, 1, 1 - {EARLIER_CATEGORY_PENALTY} / (bin + 1)))"""
-    return (
-        histograms.repartition("seedling", "node")
-        .withColumns(sides)
-        .groupBy("seedling", "node")
-        .agg(F.max(F.struct(F.expr(gain).alias("gain"), "feature", "bin", *sides)).alias("best"))
-        .select("seedling", "node", "best.*")
-    )
-
-
-def _extended(crown: Crown, measured: pd.DataFrame, edges: list[np.ndarray]) -> Crown:
-    """``crown`` with the means of the ``measured`` nodes, and two leaves below those that gain."""
-    splits = measured[measured.gain > MIN_GAIN]
-    nodes = splits.node.to_numpy()
-    rows, weight, total = (
-        np.concatenate([splits[f"left_{name}"], splits[f"right_{name}"]]) for name in _SUMS
-    )
-    children = Tree.leaves(total / weight, weight, np.tile(crown.tree.depth[nodes] + 1, 2))
+def _extended(crown: Crown, measured: pd.DataFrame) -> Crown:
+    """``crown`` with the means of the ``measured`` nodes, and two leaves below those that split."""
+    split = measured[measured.feature != LEAF]
+    weight, _, total, rows = split[_SIDES].to_numpy().reshape(-1, len(_SUMS)).T
+    children = Tree.leaves(total / weight, weight, crown.tree.depth[split.nodes].repeat(2) + 1)
     tree = Tree.stacked([crown.tree, children])
     weights = measured.left_weight + measured.right_weight
-    tree.weight[measured.node] = weights
-    tree.value[measured.node] = (measured.left_total + measured.right_total) / weights
-    tree.feature[nodes] = splits.feature
-    tree.left[nodes] = len(crown.rows) + np.arange(len(nodes))
-    tree.right[nodes] = tree.left[nodes] + len(nodes)
-    for node, feature, bin_no in zip(nodes, splits.feature, splits.bin, strict=True):
-        if feature < len(edges):
-            tree.above[node] = edges[feature][bin_no]
-        else:
-            tree.above[node], tree.up_to[node] = bin_no - 0.5, bin_no + 0.5
+    tree.weight[measured.nodes] = weights
+    tree.value[measured.nodes] = (measured.left_total + measured.right_total) / weights
+    Splits(*split[list(_TESTS)].to_numpy().T).record_in(tree, len(crown.rows))
     return Crown(tree, np.concatenate([crown.rows, rows]))

@@ -1,24 +1,31 @@
 """Fitting a forest and predicting with it. A single tree is a forest of one, without resampling."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from itertools import batched
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.models.arrays import as_matrix, pack_runs, unpack_runs
-from tripmill.models.recipes import Recipe
+from tripmill.models.arrays import pack_runs, unpack_runs
+from tripmill.models.recipes import Recipe, point_sql
 from tripmill.models.training_set import TrainingSet
-from tripmill.models.trees.blocks import BRANCH_ROWS, Seedling, pack_blocks, point_sql
-from tripmill.models.trees.branches import Branch, finish_branches
-from tripmill.models.trees.crowns import grow_crowns
+from tripmill.models.trees.blocks import (
+    BRANCH_ROWS,
+    Edges,
+    Seedling,
+    binned,
+    learn_edges,
+    pack_blocks,
+)
+from tripmill.models.trees.branches import CROWN_NODES_AT_ONCE, Branch, Bundle, grow_trees
 from tripmill.models.trees.nodes import CROWN, PAGES_SCHEMA, Limits, Tree, trees_in
 from tripmill.operators.joins import salt_hot_keys
-from tripmill.runtime import checkpointed, on_all_cores
+from tripmill.runtime import checkpointed, in_parallel, on_all_cores
 from tripmill.sources.files import Folder
 
 # A max_depth of 0 stands for no limit, which this many levels are in practice.
@@ -42,18 +49,22 @@ class Shape:
     def depth_limit(self) -> int:
         return self.max_depth or UNLIMITED_DEPTH
 
-    def ends(self, tree: Tree, points: np.ndarray) -> np.ndarray:
+    def limits(self, no_indicator: Sequence[int]) -> Limits:
+        return Limits(self.depth_limit, self.min_leaf, no_indicator)
+
+    def ends(self, tree: Tree, points: np.ndarray, roots: np.ndarray | int = 0) -> np.ndarray:
         """Where points end in a tree that is cut back to this depth and ``min_split``."""
         cut = (tree.depth >= self.depth_limit) | (tree.weight < self.min_split)
-        return tree.descend(points, cut)
+        return tree.descend(points, cut, roots)
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A recipe and a table of nodes. Deep forests grow with the data, so it stays distributed."""
+    """A recipe, bins, and a table of nodes. That grows with the data, so it stays distributed."""
 
     kind: ClassVar[str] = "forest"
     recipe: Recipe
+    edges: Edges
     shape: Shape
     pages: DataFrame
     n_nodes: int
@@ -63,11 +74,11 @@ class ForestModel:
         saved = folder.read_json("model")
         recipe, shape = Recipe.from_dict(saved["recipe"]), Shape(**saved["shape"])
         pages = folder.spark.read.schema(PAGES_SCHEMA).parquet((folder / "pages").path)
-        return cls(recipe, shape, pages, saved["n_nodes"])
+        return cls(recipe, saved["edges"], shape, pages, saved["n_nodes"])
 
     def save(self, folder: Folder) -> None:
         self.pages.write.parquet((folder / "pages").path)
-        described = {"recipe": asdict(self.recipe), "shape": asdict(self.shape)}
+        described = {"recipe": asdict(self.recipe), "edges": self.edges, "shape": asdict(self.shape)}
         folder.write_json("model", {"kind": self.kind, **described, "n_nodes": self.n_nodes})
 
     @property
@@ -79,91 +90,111 @@ class ForestModel:
         """The whole trees of a small forest."""
         if self.n_nodes > BROADCAST_NODES:
             raise ValueError(f"a forest of {self.n_nodes} nodes is too large to collect")
-        trees = {}
-        for (tree_no, branch), part in trees_in(self.pages.toArrow()).items():
-            trees[tree_no] = part if branch == CROWN else trees[tree_no].graft([branch], part)
+        parts = trees_in(self.pages.toArrow())
+        trees = {tree_no: part for (tree_no, branch), part in parts.items() if branch == CROWN}
+        for (tree_no, branch), part in parts.items():
+            if branch != CROWN:
+                nodes = parts[tree_no, CROWN].open_nodes(branch)
+                trees[tree_no] = trees[tree_no].graft(nodes, part)
         return list(trees.values())
 
+    @property
+    def _point(self) -> Column:
+        return F.expr(point_sql(self.recipe.scalings, self.recipe.encodings))
+
     def predict(self, rows: DataFrame, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
         if self.n_nodes > broadcast_nodes:
             return rows.join(self._predict_at_branches(rows), "row_id")
-        trees, shape = self.trees, self.shape
+        trees, edges, shape = self.trees, self.edges, self.shape
 
         @F.arrow_udf("double")
         def mean_of_trees(points: pa.Array) -> pa.Array:
-            matrix = as_matrix(points)
+            matrix = binned(points, edges)
             total = sum(tree.value[shape.ends(tree, matrix)] for tree in trees)
             return pa.array(total / len(trees))
 
-        return rows.withColumn("prediction", mean_of_trees(F.expr(point_sql(self.recipe))))
+        return rows.withColumn("prediction", mean_of_trees(self._point))
 
     def with_leaves(self, rows: DataFrame) -> DataFrame:
         """For a single tree, add ``prediction`` and the ``leaf``, as the way from the root."""
-        [tree], shape = self.trees, self.shape
+        [tree], edges, shape = self.trees, self.edges, self.shape
         outcomes = pa.StructArray.from_arrays([tree.paths(), tree.value], ["leaf", "prediction"])
 
         @F.arrow_udf("leaf string, prediction double")
         def outcome_of(points: pa.Array) -> pa.Array:
-            return outcomes.take(shape.ends(tree, as_matrix(points)))
+            return outcomes.take(shape.ends(tree, binned(points, edges)))
 
-        reached = rows.withColumn("_outcome", outcome_of(F.expr(point_sql(self.recipe))))
+        reached = rows.withColumn("_outcome", outcome_of(self._point))
         return reached.select(*rows.columns, "_outcome.*")
 
     def _predict_at_branches(self, rows: DataFrame) -> DataFrame:
+        """The mean vote of all trees, whose crowns are collected a bounded group at a time."""
+        points = on_all_cores(checkpointed(rows.select("row_id", self._point.alias("point"))))
+        crown_nodes = self.pages.where(F.col("branch") == CROWN).agg(F.sum("n_nodes")).first()[0]
+        at_once = max(self.shape.n_trees * CROWN_NODES_AT_ONCE // crown_nodes, 1)
+        sums = (
+            checkpointed(self._votes(points, self.pages.where(F.col("tree_no").isin(*group))))
+            for group in batched(range(self.shape.n_trees), at_once)
+        )
+        mean = F.sum("votes") / self.shape.n_trees / VOTE_UNITS
+        return reduce(DataFrame.union, sums).groupBy("row_id").agg(mean.alias("prediction"))
+
+    def _votes(self, points: DataFrame, pages: DataFrame) -> DataFrame:
         """Send every row down each crown, and on to the task that holds the branch it reaches."""
-        crowns = trees_in(self.pages.where(F.col("branch") == CROWN).toArrow())
-        width = len(self.recipe.scalings) + len(self.recipe.encodings)
-        layout = np.dtype([("row_id", "i8"), ("point", "f4", (width,)), ("value", "f8")])
+        crowns = trees_in(pages.where(F.col("branch") == CROWN).toArrow())
+        bins = ("bins", "i4", (len(self.recipe.scalings) + len(self.recipe.encodings),))
+        layout = np.dtype([("row_id", "i8"), bins, ("root", "i4"), ("value", "f8")])
         shape = self.shape
 
-        def down_branch(visits: pa.Table, pages: pa.Table) -> pa.Table:
+        def down_branch(visits: pa.Table, own_pages: pa.Table) -> pa.Table:
             visitors = unpack_runs(visits["visitors"], layout)
             values = visitors["value"]
-            # A leaf of the crown has no branch, so its value stands.
-            for branch in trees_in(pages).values():
-                values = branch.value[shape.ends(branch, visitors["point"])]
+            # Where no branch goes on, the value of the crown stands.
+            for branch in trees_in(own_pages).values():
+                values = branch.value[shape.ends(branch, visitors["bins"], visitors["root"])]
             return pa.table({"row_id": visitors["row_id"].copy(), "value": values.copy()})
 
-        points = checkpointed(rows.selectExpr("row_id", f"{point_sql(self.recipe)} AS point"))
-        visits = on_all_cores(points).mapInArrow(
-            partial(_down_crowns, crowns=crowns, shape=shape, layout=layout),
+        visits = points.mapInArrow(
+            partial(_down_crowns, crowns=crowns, edges=self.edges, shape=shape, layout=layout),
             "tree_no long, branch long, n_visitors long, visitors binary",
         )
         keys = ["tree_no", "branch"]
-        branches = self.pages.where(F.col("branch") != CROWN)
+        branches = pages.where(F.col("branch") != CROWN)
         visits, branches = salt_hot_keys(visits, branches, keys, "visitors", weight="n_visitors")
-        # Whole numbers have the same sum in any order, so equal inputs get equal predictions.
-        mean = f"avg(rint(value * {VOTE_UNITS})) / {VOTE_UNITS} AS prediction"
         return (
             visits.groupBy(*keys, "salt")
             .cogroup(branches.groupBy(*keys, "salt"))
             .applyInArrow(down_branch, "row_id long, value double")
             .groupBy("row_id")
-            .agg(F.expr(mean))
+            # Whole numbers have the same sum in any order, so equal inputs get equal predictions.
+            .agg(F.expr(f"sum(rint(value * {VOTE_UNITS})) AS votes"))
         )
 
 
 def _down_crowns(
     batches: Iterator[pa.RecordBatch],
     crowns: Mapping[tuple[int, int], Tree],
+    edges: Edges,
     shape: Shape,
     layout: np.dtype,
 ) -> Iterator[pa.RecordBatch]:
-    """For every batch and tree, the rows that end at each crown node, packed with its value."""
+    """For every batch and tree, the rows that reach each branch, with their root in it."""
     for batch in batches:
-        points = as_matrix(batch["point"])
+        bins = binned(batch["point"], edges)
         visitors = np.empty(len(batch), layout)
-        visitors["row_id"], visitors["point"] = batch["row_id"].to_numpy(), points
+        visitors["row_id"], visitors["bins"] = batch["row_id"].to_numpy(), bins
         for (tree_no, _), crown in crowns.items():
-            ends = shape.ends(crown, points)
+            ends, order = shape.ends(crown, bins), crown.branches.argsort(kind="stable")
+            reached = crown.branches[ends].astype(np.int64)
+            visitors["root"] = order.argsort()[ends] - crown.branches[order].searchsorted(reached)
             visitors["value"] = crown.value[ends]
-            nodes, counts = np.unique(ends, return_counts=True)
+            branches, counts = np.unique(reached, return_counts=True)
             yield pa.record_batch(
                 {
-                    "tree_no": np.full_like(nodes, tree_no),
-                    "branch": nodes,
+                    "tree_no": np.full_like(branches, tree_no),
+                    "branch": branches,
                     "n_visitors": counts,
-                    "visitors": pack_runs(visitors.take(ends.argsort(kind="stable")), counts),
+                    "visitors": pack_runs(visitors.take(reached.argsort(kind="stable")), counts),
                 }
             )
 
@@ -176,20 +207,23 @@ def fit_forest(
     **params: int,
 ) -> ForestModel:
     """Grow trees of the given ``Shape``, each considering every input at every split."""
-    fitted, shape = training.whole.recipe(recipe), Shape(**params)
-    limits = Limits(shape.depth_limit, shape.min_leaf, [0] * len(fitted.encodings))
-    seed = training.seed if bootstrap else None
-    seedlings = [Seedling(0, tree_no, limits, seed) for tree_no in range(shape.n_trees)]
-    blocks = pack_blocks(training, fitted, "0", branch_rows)
-    crowns = grow_crowns(blocks, seedlings)
-    tops = pa.concat_tables(crown.tree.as_pages(no, CROWN) for no, crown in enumerate(crowns))
-    branches = finish_branches(blocks, seedlings, crowns, _grown_pages, PAGES_SCHEMA)
-    pages = checkpointed(branches.union(training.spark.createDataFrame(tops).coalesce(1)))
-    return ForestModel(fitted, shape, pages, pages.agg(F.sum("n_nodes")).first()[0])
-
-
-def _grown_pages(branch: Branch) -> pa.Table:
+    whole, [edges] = in_parallel(training.spark, lambda: training.whole, partial(learn_edges, training))
+    fitted, shape = whole.recipe(recipe), Shape(**params)
+    limits, seed = shape.limits([0] * len(fitted.encodings)), training.seed if bootstrap else None
+    seedlings = [Seedling(tree_no, limits, seed) for tree_no in range(shape.n_trees)]
+    blocks = pack_blocks(training, fitted.encodings, [edges], "0", branch_rows)
+    pages = checkpointed(grow_trees(blocks, seedlings, _branch_pages, PAGES_SCHEMA, _crown_pages))
+    return ForestModel(fitted, edges, shape, pages, pages.agg(F.sum("n_nodes")).first()[0])
+
+
+def _crown_pages(bundle: Bundle) -> pa.Table:
+    pairs = zip(bundle.seedlings, bundle.crowns, strict=True)
+    return pa.concat_tables(crown.as_pages(seedling.tree_no, CROWN) for seedling, crown in pairs)
+
+
+def _branch_pages(branch: Branch) -> pa.Table:
     return pa.concat_tables(
-        branch.grow(member).as_pages(seedling.tree_no, branch.node)
+        grown.as_pages(seedling.tree_no, branch.number)
         for member, seedling in enumerate(branch.bundle.seedlings)
+        if (grown := branch.grow(member))
     )

@@ -18,8 +18,8 @@ PAGE_NODES = 256
 NODE = np.dtype(
     [
         ("feature", "<i4"),
-        ("above", "<f4"),
-        ("up_to", "<f4"),
+        ("above", "<i4"),
+        ("up_to", "<i4"),
         ("left", "<i4"),
         ("right", "<i4"),
         ("value", "<f8"),
@@ -38,7 +38,10 @@ class Limits(NamedTuple):
 
 
 class Tree(NamedTuple):
-    """One entry per node, the root first. A point goes right if ``above < input <= up_to``."""
+    """One entry per node, the root first. A row goes right if ``above < bin <= up_to``.
+
+    In a leaf of a crown, ``left`` is the number of the branch that goes on from there, if any does.
+    """
 
     feature: np.ndarray
     above: np.ndarray
@@ -51,26 +54,39 @@ class Tree(NamedTuple):
 
     @classmethod
     def leaves(cls, value: np.ndarray, weight: np.ndarray, depth: np.ndarray) -> "Tree":
-        feature, left, right = np.full((3, len(value)), LEAF, dtype=np.int32)
-        above, up_to = np.full((2, len(value)), np.inf, dtype=np.float32)
-        return cls(feature, above, up_to, left, right, value, weight, depth.astype(np.int32))
+        return cls(*np.full((5, len(value)), LEAF, np.int32), value, weight, depth.astype(np.int32))
 
     @classmethod
     def stacked(cls, parts: Sequence["Tree"]) -> "Tree":
         return cls(*map(np.concatenate, zip(*parts)))
 
-    def descend(self, points: np.ndarray, halt: np.ndarray | None = None) -> np.ndarray:
+    @property
+    def branches(self) -> np.ndarray:
+        """For each node of a crown, the branch that goes on from there, or -1."""
+        return np.where(self.feature == LEAF, self.left, -1)
+
+    def open_nodes(self, branch: int) -> np.ndarray:
+        """The nodes of a crown that the roots of a branch stand for."""
+        return np.flatnonzero((self.branches == branch) & (branch >= 0))
+
+    def goes_right(self, nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        return (inputs > self.above.take(nodes)) & (inputs <= self.up_to.take(nodes))
+
+    def child(self, nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """Where rows go from their ``nodes``, given their bins of the inputs that these test."""
+        return self.left.take(nodes).astype(np.int64) + self.goes_right(nodes, inputs)
+
+    def descend(
+        self, points: np.ndarray, halt: np.ndarray | None = None, roots: np.ndarray | int = 0
+    ) -> np.ndarray:
         """The node at which each point ends: a leaf, or the first node marked in ``halt``."""
         inner = self.feature != LEAF if halt is None else (self.feature != LEAF) & ~halt
-        children = np.column_stack([self.left, self.right]).ravel()
         flat, width = points.ravel(), points.shape[1]
-        ends = np.zeros(len(points), dtype=np.int64)
+        ends = np.full(len(points), roots, dtype=np.int64)
         moving = np.flatnonzero(inner.take(ends))
         at = ends.take(moving)
         while len(moving):
-            inputs = flat.take(moving * width + self.feature.take(at))
-            goes_right = (inputs > self.above.take(at)) & (inputs <= self.up_to.take(at))
-            at = children.take(2 * at + goes_right).astype(np.int64)
+            at = self.child(at, flat.take(moving * width + self.feature.take(at)))
             goes_on = inner.take(at)
             if not goes_on.all():
                 ends[moving] = at
@@ -80,7 +96,8 @@ class Tree(NamedTuple):
 
     def over(self, marked: np.ndarray) -> np.ndarray:
         """Which nodes have a ``marked`` node somewhere below them."""
-        inner = np.flatnonzero(self.feature != LEAF)
+        # A grafted root also remains at its old place, which comes later and must not count.
+        inner = np.flatnonzero(self.feature != LEAF)[::-1]
         parent = np.zeros(len(marked), dtype=np.int64)
         parent[self.left[inner]] = parent[self.right[inner]] = inner
         found, nodes = np.zeros_like(marked), np.flatnonzero(marked)
@@ -88,6 +105,15 @@ class Tree(NamedTuple):
             found[nodes] = True
         return found
 
+    def topmost(self, marked: np.ndarray) -> np.ndarray:
+        """The ``marked`` nodes that have no marked one above them, in ascending order."""
+        level, found, leads_on = np.zeros(1, dtype=np.int64), [], self.over(marked) & ~marked
+        while len(level):
+            found.append(level[marked[level]])
+            level = level[leads_on[level]]
+            level = np.concatenate([self.left[level], self.right[level]])
+        return np.sort(np.concatenate(found))
+
     def graft(self, nodes: Sequence[int], branches: "Tree") -> "Tree":
         """Replace ``nodes`` by the roots of ``branches``, which are its first entries."""
         size = len(self.value)
@@ -108,7 +134,7 @@ class Tree(NamedTuple):
         return paths
 
     def as_pages(self, tree_no: int, branch: int) -> pa.Table:
-        """The nodes in ``PAGES_SCHEMA``. A branch is numbered by the crown node it replaces."""
+        """The nodes in ``PAGES_SCHEMA``."""
         nodes = np.rec.fromarrays(self, dtype=NODE)
         pages = np.split(nodes, range(PAGE_NODES, len(nodes), PAGE_NODES))
         return pa.table(

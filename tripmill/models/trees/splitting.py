@@ -1,151 +1,138 @@
-"""Finishing a branch inside one task, by exact greedy splits."""
+"""The split rule: histograms of nodes, and the best split of each."""
 
-from collections.abc import Iterator
-from itertools import chain
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from tripmill.models.trees.nodes import LEAF, Limits, Tree
+from tripmill.models.trees.nodes import Limits, Tree
 
-# A split must lower the sum of squared errors by more than rounding noise could.
-MIN_GAIN = 1e-13
+# Splits are chosen on labels in whole units of this size, whose sums are the same in any order.
+LABEL_UNIT = 2.0**-20
 # When only two categories are left, either indicator gives the same split. This picks the later.
 EARLIER_CATEGORY_PENALTY = 1e-7
 
 
-class Sample(NamedTuple):
-    """Weighted rows, lying node by node, so that the work on one node stays in the CPU's cache.
-
-    ``columns`` has one row per input. Each of ``orders`` lists the positions of every node's rows
-    in the order of one numeric input. ``sizes`` and ``depths`` describe the nodes.
-    """
-
-    columns: np.ndarray
-    labels: np.ndarray
-    weights: np.ndarray
-    orders: list[np.ndarray]
-    sizes: np.ndarray
-    depths: np.ndarray
-
-    def rearranged(
-        self, rows: np.ndarray, orders: list[np.ndarray], sizes: np.ndarray, depths: np.ndarray
-    ) -> "Sample":
-        """Move ``rows`` to the front and drop all others. ``orders`` use the old positions."""
-        moved_to = np.empty(len(self.labels), dtype=np.int64)
-        moved_to[rows] = np.arange(len(rows))
-        kept = (self.columns.take(rows, axis=1), self.labels.take(rows), self.weights.take(rows))
-        return Sample(*kept, [moved_to.take(order) for order in orders], sizes, depths)
-
-
-def grow(sample: Sample, limits: Limits) -> Tree:
-    """Grow a branch from each node of ``sample`` by exact greedy splits, a level at a time."""
-    levels, n_nodes = [], 0
-    while len(sample.sizes):
-        level = _best_splits(sample, limits)
-        split = np.flatnonzero(level.feature != LEAF)
-        n_nodes += len(sample.sizes)
-        level.left[split] = n_nodes + np.arange(len(split))
-        level.right[split] = level.left[split] + len(split)
-        levels.append(level)
-        sample = _children(sample, level, split)
-    return Tree.stacked(levels)
-
-
-def _best_splits(sample: Sample, limits: Limits) -> Tree:
-    """The nodes of ``sample``, each with its best split if it has one, but without children."""
-    starts, weights = sample.sizes.cumsum() - sample.sizes, sample.weights
-    totals = np.add.reduceat(weights, starts)
-    means = np.add.reduceat(weights * sample.labels, starts) / totals
-    level = Tree.leaves(means, totals, sample.depths)
-    if sample.depths.min() >= limits.max_depth:
-        return level
-    residuals = weights * (sample.labels - means.repeat(sample.sizes))
-    node_of = np.arange(len(totals)).repeat(sample.sizes)
-    splits = chain(
-        _best_thresholds(sample, residuals, totals, starts, node_of, limits.min_leaf),
-        _best_categories(sample, residuals, totals, node_of, limits),
-    )
-    best = np.where(sample.depths < limits.max_depth, MIN_GAIN / totals, np.inf)
-    for feature, (gain, above, up_to) in enumerate(splits):
-        better = np.flatnonzero(gain > best)
-        best[better], level.feature[better] = gain[better], feature
-        level.above[better], level.up_to[better] = above[better], up_to[better]
-    return level
-
-
-def _children(sample: Sample, level: Tree, split: np.ndarray) -> Sample:
-    """The rows of all left children, then those of all right children, each still in order."""
-    count, features = len(sample.labels), level.feature.repeat(sample.sizes)
-    inputs = sample.columns.take(features * np.int64(count) + np.arange(count))
-    right = inputs > level.above.repeat(sample.sizes)
-    right &= inputs <= level.up_to.repeat(sample.sizes)
-    sides = right.view(np.int8) - (features == LEAF)
-
-    def by_side(sides: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.flatnonzero(sides == 0), np.flatnonzero(sides == 1)])
-
-    starts = sample.sizes.cumsum() - sample.sizes
-    right_sizes = np.add.reduceat(right, starts, dtype=np.int64)[split]
-    return sample.rearranged(
-        by_side(sides),
-        [order.take(by_side(sides.take(order))) for order in sample.orders],
-        np.concatenate([sample.sizes[split] - right_sizes, right_sizes]),
-        np.tile(sample.depths[split] + 1, 2),
-    )
-
-
-def _gains(
-    residual: np.ndarray, inside: np.ndarray, total: np.ndarray, min_leaf: int
-) -> np.ndarray:
-    """The drop in a node's mean squared error, from one side's residual sum and weight."""
-    outside = total - inside
-    allowed = (inside >= min_leaf) & (outside >= min_leaf)
-    outside *= inside
-    outside[~allowed] = np.inf
-    return np.divide(np.square(residual), outside, out=outside)
-
-
-def _best_thresholds(
-    sample: Sample,
-    residuals: np.ndarray,
-    totals: np.ndarray,
-    starts: np.ndarray,
-    node_of: np.ndarray,
-    min_leaf: int,
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    # Weight and residual travel as one complex number, which halves the passes over the rows.
-    loads = np.column_stack([sample.weights, residuals]).view(np.complex128).ravel()
-    own_total, no_limit = totals.repeat(sample.sizes), np.full(len(totals), np.inf)
-    for column, order in zip(sample.columns, sample.orders):
-        values, running = column.take(order), loads.take(order)
-        # Residuals sum to zero within a node. With this, the weights restart at each node too.
-        running.real[starts[1:]] -= totals[:-1]
-        running.cumsum(out=running)
-        gains = _gains(running.imag, running.real.copy(), own_total, min_leaf)
-        gains[:-1] *= values[:-1] < values[1:]
-        best = np.maximum.reduceat(gains, starts)
-        winners = np.flatnonzero(gains == best.repeat(sample.sizes))
-        at = starts.copy()
-        at[node_of.take(winners)] = winners
-        low, high = values.take(at), values.take(at + 1, mode="clip")
-        middle = low + (high - low) / 2
-        yield best, np.where(middle < high, middle, low), no_limit
-
-
-def _best_categories(
-    sample: Sample, residuals: np.ndarray, totals: np.ndarray, node_of: np.ndarray, limits: Limits
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    categorical = sample.columns[len(sample.orders) :]
-    for column, barred in zip(categorical, limits.no_indicator, strict=True):
-        shape = (max(int(column.max()), barred) + 1, len(totals))
-        cells = column.astype(np.int64) * len(totals) + node_of
-        inside, residual = (
-            np.bincount(cells, amounts, shape[0] * shape[1]).reshape(shape)
-            for amounts in (sample.weights, residuals)
-        )
-        gains = _gains(residual, inside, totals, limits.min_leaf)
-        gains *= 1 - EARLIER_CATEGORY_PENALTY / np.arange(1, shape[0] + 1)[:, None]
-        gains[barred] = 0
-        code = gains.argmax(axis=0)
-        yield gains.max(axis=0), code - 0.5, code + 0.5
+class Splits(NamedTuple):
+    """For some nodes, a test as in ``Tree``."""
+
+    nodes: np.ndarray
+    feature: np.ndarray
+    above: np.ndarray
+    up_to: np.ndarray
+
+    def record_in(self, tree: Tree, first_child: int) -> None:
+        """Make the nodes inner ones, with their children in pairs from ``first_child`` on."""
+        left = first_child + 2 * np.arange(len(self.nodes))
+        for column, values in zip(tree, (self.feature, self.above, self.up_to, left, left + 1)):
+            column[self.nodes] = values
+
+
+def in_units(labels: np.ndarray) -> np.ndarray:
+    return np.rint(labels / LABEL_UNIT)
+
+
+def summed(cells: np.ndarray, amounts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The occupied cells in order, and a row of sums per amount. The first amount is positive."""
+    if cells.max() < 2 * len(cells):
+        sums = [np.bincount(cells, amount) for amount in amounts]
+        occupied = np.flatnonzero(sums[0])
+        return occupied, np.array([values.take(occupied) for values in sums])
+    order = cells.argsort()
+    cells = cells.take(order)
+    firsts = _run_starts(cells)
+    return cells.take(firsts), np.array([np.add.reduceat(a.take(order), firsts) for a in amounts])
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Numbers the cells of histograms by node, input and bin. Numeric inputs come first."""
+
+    n_numeric: int
+    n_inputs: int
+    n_bins: int
+
+    @property
+    def bin_type(self) -> np.dtype:
+        return np.min_scalar_type(self.n_bins - 1)
+
+    @property
+    def cells_per_node(self) -> int:
+        return self.n_inputs * self.n_bins
+
+    def histogram(self, nodes: np.ndarray, bins: np.ndarray, *amounts: np.ndarray) -> tuple:
+        """``summed`` over rows, each of which lies in a node and in one bin per input."""
+        cells = nodes[:, None] * self.cells_per_node + np.arange(self.n_inputs) * self.n_bins + bins
+        return summed(cells.ravel(), [amount.repeat(self.n_inputs) for amount in amounts])
+
+    def best_splits(self, cells: np.ndarray, sums: np.ndarray, limits: Limits) -> Splits:
+        """The split that lowers the squared error most, for each node in which any does.
+
+        The ``sums`` are the weight and the weighted label ``in_units``. A numeric input
+        is cut in the middle of the empty bins between its sides. A category is split off alone.
+        """
+        nodes = cells // self.cells_per_node
+        slots = cells - nodes * self.cells_per_node
+        firsts = _run_starts(cells // self.n_bins)
+        lengths = np.diff(firsts, append=len(cells))
+        lasts = firsts + lengths - 1
+        running = sums.cumsum(axis=1)
+        right = running.take(lasts, axis=1).repeat(lengths, axis=1) - running
+        weight, total = (right[:, firsts] + sums[:, firsts]).repeat(lengths, axis=1)
+        categories = np.flatnonzero(slots >= self.n_numeric * self.n_bins)
+        right[:, categories] = sums[:, categories]
+
+        left_weight = weight - right[0]
+        gains = np.square(right[1] * weight - right[0] * total)
+        gains /= np.maximum(left_weight * right[0], 1)
+        gains *= self._preferences(limits).take(slots)
+        gains *= np.minimum(left_weight, right[0]) >= limits.min_leaf
+        starts = firsts[:: self.n_inputs]
+        best = np.maximum.reduceat(gains, starts).repeat(np.diff(starts, append=len(cells)))
+        winners = np.flatnonzero((gains == best) & (gains > 0))
+        at = winners[np.diff(nodes[winners], prepend=-1) > 0]
+
+        feature, low = np.divmod(slots[at], self.n_bins)
+        high, is_numeric = slots.take(at + 1, mode="clip") % self.n_bins, feature < self.n_numeric
+        above = np.where(is_numeric, (low + high) // 2, low - 1)
+        return Splits(nodes[at], feature, above, np.where(is_numeric, self.n_bins, low))
+
+    def _preferences(self, limits: Limits) -> np.ndarray:
+        factors = np.ones((self.n_inputs, self.n_bins))
+        factors[self.n_numeric :] -= EARLIER_CATEGORY_PENALTY / np.arange(1, self.n_bins + 1)
+        for feature, category in enumerate(limits.no_indicator, self.n_numeric):
+            factors[feature, category] = 0
+        return factors.ravel()
+
+    def grow(
+        self,
+        bins: np.ndarray,
+        labels: np.ndarray,
+        weights: np.ndarray,
+        nodes: np.ndarray,
+        depths: np.ndarray,
+        limits: Limits,
+    ) -> Tree:
+        """Go on below nodes at ``depths`` whose rows are all at hand, each with one of ``nodes``."""
+        levels, n_nodes = [], 0
+        while len(depths):
+            weight = np.bincount(nodes, weights)
+            level = Tree.leaves(np.bincount(nodes, weights * labels) / weight, weight, depths)
+            levels.append(level)
+            n_nodes += len(depths)
+            kept = np.flatnonzero(((depths < limits.max_depth) & (np.bincount(nodes) > 1))[nodes])
+            if not len(kept):
+                break
+            bins, labels, weights, nodes = (a.take(kept, 0) for a in (bins, labels, weights, nodes))
+            histogram = self.histogram(nodes, bins, weights, weights * in_units(labels))
+            splits = self.best_splits(*histogram, limits)
+            splits.record_in(level, n_nodes)
+            kept = np.flatnonzero(level.left.take(nodes) >= 0)
+            bins, labels, weights, nodes = (a.take(kept, 0) for a in (bins, labels, weights, nodes))
+            inputs = bins[np.arange(len(nodes)), level.feature.take(nodes)]
+            nodes, depths = level.child(nodes, inputs) - n_nodes, depths[splits.nodes].repeat(2) + 1
+        return Tree.stacked(levels)

@@ -1,8 +1,8 @@
 """Cross-validation of tree and forest grids that grows each distinct tree only once.
 
 A shallower tree, or one with a larger ``min_split``, is a deeper one cut back, and a smaller
-forest is the start of a larger one. Scaling changes no tree. Dropping the first indicators only
-changes what lies below a split on one of them, so only those parts are grown again.
+forest is the start of a larger one. Bins follow ranks, so scaling changes no tree. Dropping the
+first indicators only changes what lies below a split on one of them, so only that is grown again.
 """
 
 from collections.abc import Sequence
@@ -14,16 +14,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tripmill.models.arrays import pack_runs, unpack_runs
 from tripmill.models.base import FoldErrors, Params
-from tripmill.models.folds import FOLDS
 from tripmill.models.moments import Moments
-from tripmill.models.recipes import DEFAULT_RECIPE, RECIPES, Recipe
+from tripmill.models.recipes import RECIPES, Encoding
 from tripmill.models.training_set import TrainingSet
-from tripmill.models.trees.blocks import BRANCH_ROWS, Blocks, Seedling, pack_blocks
-from tripmill.models.trees.branches import Branch, finish_branches
-from tripmill.models.trees.crowns import Crown, grow_crowns
+from tripmill.models.trees.blocks import BRANCH_ROWS, Blocks, Seedling, learn_edges, pack_blocks
+from tripmill.models.trees.branches import Branch, grow_trees
 from tripmill.models.trees.forest import Shape
-from tripmill.models.trees.nodes import Limits, Tree
+from tripmill.models.trees.nodes import Tree
+from tripmill.runtime import in_parallel
 
 
 def forest_fold_errors(
@@ -32,123 +32,130 @@ def forest_fold_errors(
     bootstrap: bool = True,
     branch_rows: int = BRANCH_ROWS,
 ) -> FoldErrors:
-    """Cross-validate every recipe and grid point."""
-    shapes, folds = [Shape(**params) for params in grid], training.without_fold
-    layout = training.whole.recipe(DEFAULT_RECIPE)
-    ensembles = list(product(range(FOLDS), sorted({shape.min_leaf for shape in shapes})))
-    depth, seed = max(shape.depth_limit for shape in shapes), training.seed if bootstrap else None
+    """Cross-validate every recipe and grid point. Each fold has bins from the other folds alone."""
+    shapes, folds, subsets = [Shape(**each) for each in grid], range(training.n_folds), training.folds
+    (*edges, _), (*moments, whole) = in_parallel(
+        training.spark, partial(learn_edges, training, subsets), partial(training.moments, subsets)
+    )
+    encodings = whole.encodings()
+    blocks = pack_blocks(training, encodings, edges, training.fold, branch_rows)
+    firsts = [_first_categories(encodings, others) for others in moments]
+    deepest = max(shapes, key=lambda shape: shape.depth_limit)
+    seed = training.seed if bootstrap else None
 
-    def seedlings(no_indicator: Sequence[Sequence[int]]) -> list[Seedling]:
+    def seedlings(fold: int, no_indicator: Sequence[int]) -> list[Seedling]:
         return [
-            Seedling(no, tree_no, Limits(depth, min_leaf, no_indicator[fold]), seed, fold)
-            for no, (fold, min_leaf) in enumerate(ensembles)
+            Seedling(tree_no, replace(deepest, min_leaf=min_leaf).limits(no_indicator), seed, fold)
+            for min_leaf in sorted({shape.min_leaf for shape in shapes})
             for tree_no in range(max(shape.n_trees for shape in shapes))
         ]
 
-    full = seedlings([[0] * len(layout.encodings)] * FOLDS)
-    narrow = seedlings([_first_categories(layout, others.moments) for others in folds])
-    blocks = pack_blocks(training, layout, training.fold, branch_rows)
-    crowns = grow_crowns(blocks, full)
-    if any(
-        _barred_splits(crown.tree, seedling.limits, len(layout.scalings)).any()
-        for crown, seedling in zip(crowns, narrow, strict=True)
-    ):
-        errors = _held_out_errors(blocks, crowns, [full], shapes)
-        errors += _held_out_errors(blocks, grow_crowns(blocks, narrow), [narrow], shapes)
-    else:
-        errors = _held_out_errors(blocks, crowns, [full, narrow], shapes)
+    full = [each for fold in folds for each in seedlings(fold, [0] * len(encodings))]
+    errors = _held_out_errors(blocks, full, firsts, shapes)
+    # A task cannot replace a split in a crown. Such folds are grown again from the root.
+    unknown = [fold for fold in folds if np.isnan(errors[fold]).any()]
+    if unknown:
+        narrow = [each for fold in unknown for each in seedlings(fold, firsts[fold])]
+        for fold, own in _held_out_errors(blocks, narrow, firsts, shapes).items():
+            errors[fold][1] = own[1]
     return {
-        (recipe, place): [
-            errors[steps.drop_first][ensembles.index((fold, shape.min_leaf)), shape]
-            for fold in range(FOLDS)
-        ]
+        (recipe, place): [errors[fold][int(steps.drop_first), place].item() for fold in folds]
         for recipe, steps in RECIPES.items()
-        for place, shape in enumerate(shapes)
+        for place in range(len(shapes))
     }
 
 
-def _first_categories(layout: Recipe, moments: Moments) -> list[int]:
-    """The numbers, in ``layout``, of the smallest categories that occur in some of its rows."""
-    pairs = zip(layout.encodings, moments.encodings(), strict=True)
+def _first_categories(encodings: Sequence[Encoding], moments: Moments) -> list[int]:
+    """The numbers, in ``encodings``, of the smallest categories that occur in some of the rows."""
+    pairs = zip(encodings, moments.encodings(), strict=True)
     return [everywhere.categories.index(here.categories[0]) + 1 for everywhere, here in pairs]
 
 
-def _barred_splits(tree: Tree, limits: Limits, n_numeric: int) -> np.ndarray:
-    """Which nodes split on an indicator that ``limits`` do not have."""
-    barred = np.zeros(len(tree.value), dtype=bool)
-    for feature, code in enumerate(limits.no_indicator, n_numeric):
-        barred |= (tree.feature == feature) & (tree.above == code - 0.5)
-    return barred
-
-
-def _regrown(grown: Tree, branch: Branch, member: int, limits: Limits) -> Tree:
-    """The branch as it would have grown under ``limits``, which may have fewer indicators."""
-    barred = _barred_splits(grown, limits, branch.n_numeric)
-    if not barred.any():
-        return grown
-    sampled = np.flatnonzero(branch.rows["weights"][:, member])
-    ends = grown.descend(branch.rows["point"].take(sampled, axis=0), barred | ~grown.over(barred))
-    forks, fork_nos = np.unique(ends[barred[ends]], return_inverse=True)
-    root_of = np.full(len(branch.rows), -1)
-    root_of[sampled[barred[ends]]] = fork_nos
-    return grown.graft(forks, branch.grow_from(member, limits, root_of, grown.depth[forks]))
-
-
-def _votes(
-    branch: Branch, variants: Sequence[Sequence[Seedling]], cuts: Sequence[Shape]
-) -> pa.Table:
-    """For each held-out row of a branch, its trees' summed predictions per variant and cut."""
-    bundle, held_out = branch.bundle, branch.rows[branch.rows["key"] > 0]
-    points = held_out["point"].copy()
-    sums = np.zeros((len(variants), len(cuts), len(held_out)))
-    for member, place in enumerate(bundle.places):
-        grown = branch.grow(member) if branch.node >= 0 else None
-        for variant_no, variant in enumerate(variants):
-            tree = bundle.crown
-            if grown:
-                own = _regrown(grown, branch, member, variant[place].limits)
-                tree = tree.graft([branch.node], own)
-            sums[variant_no] += [tree.value[cut.ends(tree, points)] for cut in cuts]
-    first = bundle.seedlings[0]
-    ids = {"ensemble_no": first.ensemble_no, "tree_no": first.tree_no}
-    return pa.table(
-        {name: np.full(len(held_out), value) for name, value in ids.items()}
-        | {name: held_out[name].copy() for name in ("key", "label", "copies")}
-        | {f"vote{no}": vote for no, vote in enumerate(np.concatenate(sums))}
-    )
+def _without_indicators(
+    tree: Tree, branch: Branch, member: int, no_indicator: Sequence[int]
+) -> Tree | None:
+    """The tree as it grows without some indicators, or ``None`` if its crown uses one of them."""
+
+    def barred(nodes: Tree) -> np.ndarray:
+        found = np.zeros(len(nodes.value), dtype=bool)
+        for feature, category in enumerate(no_indicator, branch.bundle.grid.n_numeric):
+            found |= (nodes.feature == feature) & (nodes.up_to == category)
+        return found
+
+    if barred(branch.bundle.crowns[member]).any():
+        return None
+    forks = tree.topmost(barred(tree))
+    if not len(forks):
+        return tree
+    limits = branch.bundle.seedlings[member].limits._replace(no_indicator=no_indicator)
+    return tree.graft(forks, branch.grow_below(tree, forks, member, limits))
+
+
+def _vote_layout(shapes: Sequence[Shape]) -> np.dtype:
+    """A held-out row with its share of the prediction per shape, with all and fewer indicators."""
+    votes = ("votes", "f8", (2, len(shapes)))
+    return np.dtype([("place", "i4"), ("label", "f8"), ("copies", "i8"), votes])
+
+
+def _votes(branch: Branch, firsts: Sequence[Sequence[int]], shapes: Sequence[Shape]) -> pa.Table:
+    """The held-out rows of a branch by block, with the predictions of its trees already added."""
+    bundle, fold = branch.bundle, branch.bundle.seedlings[0].held_out
+    held_out = branch.rows[branch.rows["place"] >= 0]
+    held_out = held_out[held_out["block_no"].argsort(kind="stable")]
+    bins, votes = held_out["bins"].copy(), np.zeros((2, len(shapes), len(held_out)))
+    for member, (seedling, crown) in enumerate(zip(bundle.seedlings, bundle.crowns)):
+        here = np.flatnonzero(crown.branches[crown.descend(bins)] == max(branch.number, -1))
+        if not len(here):
+            continue
+        grown = branch.grow(member)
+        full = crown.graft(crown.open_nodes(branch.number), grown) if grown else crown
+        variants, predicted = (full, _without_indicators(full, branch, member, firsts[fold])), {}
+        for (variant_no, tree), (place, shape) in product(enumerate(variants), enumerate(shapes)):
+            if shape.min_leaf == seedling.limits.min_leaf and seedling.tree_no < shape.n_trees:
+                cut = (tree is full, shape.max_depth, shape.min_split)
+                if cut not in predicted:
+                    predicted[cut] = tree.value[shape.ends(tree, bins[here])] if tree else np.nan
+                votes[variant_no, place, here] += predicted[cut] / shape.n_trees
+    records = np.empty(len(held_out), _vote_layout(shapes))
+    records["votes"] = votes.transpose(2, 0, 1)
+    for name in ("place", "label", "copies"):
+        records[name] = held_out[name]
+    blocks, counts = np.unique(held_out["block_no"], return_counts=True)
+    keys = {"fold": np.full_like(blocks, fold), "block_no": blocks}
+    return pa.table(keys | {"packed": pack_runs(records, counts)})
 
 
 def _held_out_errors(
     blocks: Blocks,
-    crowns: Sequence[Crown],
-    variants: Sequence[Sequence[Seedling]],
+    seedlings: Sequence[Seedling],
+    firsts: Sequence[Sequence[int]],
     shapes: Sequence[Shape],
-) -> list[dict[tuple[int, Shape], float]]:
-    """For each variant of the seedlings, the mean absolute error by ensemble and shape.
+) -> dict[int, np.ndarray]:
+    """Per fold, the mean absolute error of every shape with and without the first indicators.
 
     Held-out rows are predicted in the task that grows their branch, so no tree is ever stored.
     """
-    cut_of = {shape: replace(shape, n_trees=1, min_leaf=1) for shape in shapes}
-    cuts, sizes = list(dict.fromkeys(cut_of.values())), sorted({each.n_trees for each in shapes})
-    votes = [f"vote{no}" for no in range(len(variants) * len(cuts))]
-    schema = "ensemble_no long, tree_no long, key long, label double, copies long, "
-    schema += ", ".join(f"{vote} double" for vote in votes)
-    misses = {
-        f"miss{no}": f"abs(sum(if(tree_no < {size}, {vote}, 0)) / {size} - label)"
-        for no, (vote, size) in enumerate(product(votes, sizes))
-    }
-    harvest = partial(_votes, variants=variants, cuts=cuts)
-    rows = (
-        finish_branches(blocks, variants[0], crowns, harvest, schema, stops=sizes)
-        .groupBy("ensemble_no", "key", "label", "copies")
-        .agg(*(F.expr(f"{miss} AS {name}") for name, miss in misses.items()))
-        .groupBy("ensemble_no")
-        .agg(*(F.expr(f"sum(copies * {name}) / sum(copies)") for name in misses))
-        .collect()
+    layout = _vote_layout(shapes)
+
+    def block_errors(key: tuple, parts: pa.Table) -> pa.Table:
+        records = unpack_runs(parts["packed"], layout)
+        records = records[records["place"].argsort()]
+        _, starts = np.unique(records["place"], return_index=True)
+        predictions = np.add.reduceat(records["votes"].reshape(len(records), -1), starts)
+        copies = records["copies"][starts]
+        misses = copies @ np.abs(predictions - records["label"][starts, None])
+        return pa.table({"fold": [key[0]], "n_rows": [copies.sum()], "misses": [misses]})
+
+    harvest = partial(_votes, firsts=firsts, shapes=shapes)
+    found = (
+        grow_trees(blocks, seedlings, harvest, "fold int, block_no int, packed binary")
+        .groupBy("fold", "block_no")
+        .applyInArrow(block_errors, "fold int, n_rows long, misses array<double>")
+        .select("fold", "n_rows", F.posexplode("misses"))
+        .groupBy("fold", "pos")
+        .agg(F.sum("col") / F.sum("n_rows"))
     )
-    errors = [{} for _ in variants]
-    for ensemble_no, *maes in rows:
-        found = dict(zip(product(range(len(variants)), cuts, sizes), maes, strict=True))
-        for variant_no, shape in product(range(len(variants)), shapes):
-            errors[variant_no][ensemble_no, shape] = found[variant_no, cut_of[shape], shape.n_trees]
+    errors = {seedling.held_out: np.empty((2, len(shapes))) for seedling in seedlings}
+    for fold, place, error in found.collect():
+        errors[fold].flat[place] = error
     return errors

@@ -24,6 +24,8 @@ from tripmill.schema import TRIP_SCHEMA
 
 CLEAN_STEPS = ("incomplete", "duration_quantiles", "passengers", "duration_limits")
 ALL_STEPS = (*CLEAN_STEPS, "bad_coordinates", "distance_quantiles")
+# No two points on the globe are further apart than this allows.
+LOG_DISTANCE_RANGE = (0.0, 10.0)
 
 
 @dataclass(frozen=True)
@@ -126,6 +128,7 @@ def _ranked_distances(
         ["log_haversine"],
         rules.distance_quantiles,
         parts,
+        likely={"log_haversine": [LOG_DISTANCE_RANGE]},
         rank_error=rank_error,
     )
     return [part["log_haversine"] for part in found]

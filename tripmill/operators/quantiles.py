@@ -22,13 +22,11 @@ from tripmill.functions.sql_text import numbers, quoted
 from tripmill.functions.values import is_missing
 from tripmill.operators.ordering import running_totals
 from tripmill.operators.subsets import WHOLE, Subsets
-from tripmill.runtime import checkpointed, first_values
+from tripmill.runtime import checkpointed
 
 # At most about this many histogram cells are collected per scan, whatever the size of the table.
 CELLS_PER_SCAN = 1 << 17
 MIN_BINS = 32
-# A first guess reaches this many standard errors to each side of a quantile.
-GUESS_DEVIATIONS = 3.5
 
 Bracket = tuple[float, float]
 
@@ -75,34 +73,9 @@ def quantiles(
     doubles = df.withColumns(
         {name: F.expr(f"nanvl(double({quoted(name)}), NULL)") for name in columns}
     )
-    if likely is None:
-        likely = likely_brackets(first_values(doubles, columns), probabilities)
     return values_at_ranks(doubles, columns, ranks, subsets, likely, rank_error)
 
 
-def likely_brackets(
-    some_values: Mapping[str, Sequence[float]], probabilities: Sequence[float]
-) -> dict[str, list[Bracket]]:
-    """Where the quantiles probably lie, going by some sorted values of each column.
-
-    The range from minimum to maximum would be a poor guess, as one wild value stretches it.
-    """
-
-    def around(values: Sequence[float], probability: float) -> Bracket:
-        last = len(values) - 1
-        margin = GUESS_DEVIATIONS * math.sqrt(last * probability * (1 - probability))
-        low, high = math.floor(last * probability - margin), math.ceil(last * probability + margin)
-        return values[max(low, 0)], values[min(high, last)]
-
-    # The minimum and the maximum themselves come out of any scan.
-    inner = [probability for probability in probabilities if 0 < probability < 1]
-    return {
-        name: [around(values, probability) for probability in inner]
-        for name, values in some_values.items()
-        if values
-    }
-
-
 def values_at_ranks(
     df: DataFrame,
     columns: Sequence[str],
@@ -115,8 +88,8 @@ def values_at_ranks(
 
     Every scan counts the values in fine bins within a few brackets, and in the gaps between them.
     The cells that hold a wanted rank become the next brackets. ``likely`` names first brackets
-    per column: a good guess saves a scan and a bad one changes nothing. With a ``rank_error``, a
-    value may be off by that share of the rows, which saves the last scans.
+    per column, and a good guess saves a scan. With a ``rank_error``, a value may be off by that
+    share of the rows, which saves the last scans. Only then does the guess have a part in a result.
     """
     found = [{name: Ranked() for name in columns} for _ in subsets.members]
     brackets = {name: (likely or {}).get(name) or [(0, 0)] for name in columns}

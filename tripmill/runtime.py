@@ -1,6 +1,5 @@
 """Session helpers: shared storage, lineage cuts, small tables and concurrent actions."""
 
-import math
 import tempfile
 import uuid
 from collections import deque
@@ -15,8 +14,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripmill.functions.sql_text import quoted
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -99,18 +96,6 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def first_values(df: DataFrame, columns: Sequence[str], rows: int = 4096) -> dict[str, list]:
-    """The sorted finite values of number columns in the first few rows, without a full scan.
-
-    They tell a search where to start or a sum what to measure from. No result depends on them.
-    """
-    head = df.select(*map(quoted, columns)).take(rows)
-    return {
-        name: sorted(row[no] for row in head if row[no] is not None and math.isfinite(row[no]))
-        for no, name in enumerate(columns)
-    }
-
-
 def working_ahead(
     spark: SparkSession, actions: Iterable[Callable[[], object]], lookahead: int
 ) -> Iterator:
