@@ -43,6 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("file_path", help="file, folder or URL")
     load.add_argument("--landing", action="store_true", help="serve a folder of landing tables")
     load.add_argument("--request-id", type=int, help="makes a repeated call load nothing")
+    load.add_argument("--schema", help="the columns of a new store, as in 'id string, tip double'")
+    train.add_argument("--select", action="store_true", help="publish the best of all families")
+    train.add_argument("--folds", dest="n_folds", type=int, help="for cross-validation; 5 if left out")
     train.add_argument("--model", dest="family", help=f"{', '.join(FAMILIES)}; drawn if left out")
     train.add_argument("-w", "--warm-start", action="store_true", help="enlarge the newest forest")
     train.add_argument("--seed", type=int, help="for bootstrap samples and the drawn family")
@@ -62,6 +65,13 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("-e", "--end", type=int, help=f"{unit} to stop before")
     for sub in (load, test):
         sub.add_argument("--source-type", help=f"{', '.join(FORMATS)}; csv if left out")
+        sub.add_argument(
+            "--tolerant",
+            action="store_true",
+            help="accept line breaks inside quotes, fractions of seconds and dates without a time",
+        )
+    for sub in (train, test):
+        sub.add_argument("--charts", action="store_true", help="keep the figures of all six charts")
     for sub in (summ, train, test):
         sub.add_argument("--run-id", help="makes a repeated call return the first result")
     return parser

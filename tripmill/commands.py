@@ -8,20 +8,23 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmill.errors import Refused
 from tripmill.models.base import error_metrics
 from tripmill.models.families import family_named
+from tripmill.models.folds import FOLDS
 from tripmill.models.recipes import BASE_INPUTS, Inputs
-from tripmill.models.runs import TrainingRun, fit_best_model
+from tripmill.models.runs import TrainingRun, fit_best_family, fit_best_model
 from tripmill.models.versions import LATEST
 from tripmill.operators.inspection import Inspection, inspect_trips
 from tripmill.operators.summary import Roles, summary_statistics
-from tripmill.reports import add_report
+from tripmill.reports import add_charts, add_report, as_dataset
 from tripmill.runtime import in_parallel, small_table, utc_now
 from tripmill.schema import TRIP_CODES, TRIP_SCHEMA
 from tripmill.sources.formats import FORMATS, open_path, read_trips
 from tripmill.sources.loader import batch_log, serve_landed, serve_requests
+from tripmill.sources.source import Reading
 from tripmill.sources.tables import SCHEMAS
 from tripmill.workspace import Workspace, new_run_id
 
@@ -38,6 +41,8 @@ def add_data(
     source_type: str = "csv",
     request_id: int | None = None,
     landing: bool = False,
+    schema: StructType | str | None = None,
+    tolerant: bool = False,
 ) -> DataFrame:
     """Append the records ``start`` to ``end`` of a file, folder or URL; return the batch record.
 
@@ -46,15 +51,21 @@ def add_data(
 
     With ``landing``, the path is a folder of landing tables instead. All of its waiting
     ``load_requests`` are served, and the whole batch log is returned.
+
+    A ``schema`` gives a new store other columns than those of a trip. ``tolerant`` reads a path as
+    other tools export it: with line breaks inside quotes, fractions of seconds and dates alone.
     """
     spark, store = workspace.spark, workspace.store
+    if schema is not None:
+        store.expect(schema)
     if landing:
         serve_landed(store, file_path)
         return batch_log(store)
     if request_id is None:
         request_id = (batch_log(store).agg(F.max("request_id")).first()[0] or 0) + 1
     request = (request_id, utc_now(), file_path, source_type, start, end)
-    openers = {source_type: lambda _: open_path(spark, file_path, source_type)}
+    reading = Reading(store.schema, tolerant)
+    openers = {source_type: lambda _: open_path(spark, file_path, source_type, reading)}
     serve_requests(
         store,
         small_table(spark, [request], SCHEMAS["load_requests"]),
@@ -93,12 +104,20 @@ def train(
     warm_start: bool = False,
     inputs: Inputs = BASE_INPUTS,
     run_id: str | None = None,
+    select: bool = False,
+    n_folds: int = FOLDS,
+    charts: bool = False,
 ) -> TrainingRun:
     """Train on a range of the store, and publish the model as the latest and as its family's.
 
-    Without a ``family``, one that suits the raw rows is drawn. A ``warm_start`` searches forests
-    from the size of the newest one upwards.
+    Without a ``family``, one that suits the raw rows is drawn. With ``select``, all families are
+    cross-validated at their usual settings instead, and the best is taken. A ``warm_start`` searches
+    forests from the size of the newest one upwards. ``charts`` also keeps the range's chart figures.
     """
+    if n_folds < 2:
+        raise Refused("bad_folds", "cross-validation needs at least two folds")
+    if select and (family or warm_start):
+        raise Refused("bad_selection", "a selection cannot be given a family or a warm start")
     run_id = run_id or new_run_id()
     if finished := workspace.registry.run(run_id):
         return finished
@@ -106,7 +125,12 @@ def train(
         family_named(family)
     base = _forest_to_extend(workspace, family) if warm_start else None
     seen = inspect_trips(workspace.store.row_range(start, end), workspace.rules)
-    run, model = fit_best_model(run_id, seen, family, base, inputs, workspace.seed)
+    if select:
+        run, model = fit_best_family(run_id, seen, inputs, workspace.seed, n_folds)
+    else:
+        run, model = fit_best_model(run_id, seen, family, base, inputs, workspace.seed, n_folds)
+    if charts:
+        add_charts(workspace, run_id, as_dataset(seen.trips, "train", F.lit(run_id)))
     add_report(workspace, run_id, "training", seen.quality, seen.n_clean)
     return workspace.registry.publish(run, model)
 
@@ -156,10 +180,13 @@ def evaluate(
     source_type: str = "csv",
     training_bounds: bool = False,
     run_id: str | None = None,
+    tolerant: bool = False,
+    charts: bool = False,
 ) -> Evaluation:
     """The ``test`` command: a saved model's errors on a table, or on a path, of labelled trips.
 
     The trips are trimmed by their own quantiles or, with ``training_bounds``, by the model's.
+    ``tolerant`` is as in ``add_data``, and ``charts`` as in ``train``.
     """
     _checked_metric(metric)
     ledger, run_id = workspace.ledger("evaluations"), run_id or new_run_id()
@@ -167,8 +194,11 @@ def evaluate(
         return Evaluation(**ledger[run_id].read_json("evaluation"))
     version = workspace.registry.resolve(model_name)
     bounds = workspace.registry.bounds(version) if training_bounds else None
+    name = run_id
     if isinstance(labelled, str):
-        labelled = read_trips(workspace.spark, labelled, source_type)
+        name, labelled = labelled, read_trips(workspace.spark, labelled, source_type, tolerant)
+    if charts:
+        add_charts(workspace, f"{run_id}-test", as_dataset(labelled, "test", F.lit(name)))
     seen = inspect_trips(labelled, workspace.rules, bounds)
     evaluation, _ = in_parallel(
         workspace.spark,

@@ -2,13 +2,23 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    TimestampNTZType,
+)
 
 # The accepted spellings. A plain cast would also take '1f', 'Infinity' or a bare year.
 INTEGER = r"\A *[+-]?\d+ *\z"
 WHOLE_NUMBER = r"\A *[+-]?\d+(\.0)? *\z"
 DECIMAL = r"\A *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
 TIMESTAMP = r"\A *\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d *\z"
+DATE_OR_TIMESTAMP = r"\A *\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?)? *\z"
+BOOLEAN = r"(?i)\A *(true|false) *\z"
+TEXT_TYPES = (StringType(), LongType(), DoubleType(), BooleanType(), TimestampNTZType())
 
 # What CSV files write for a missing value.
 MISSING_MARKS = ("", "NA", "NaN")
@@ -19,8 +29,11 @@ _QUOTED_FIELD = r'(?<=")[^"]*+(?:""[^"]*+)*+(?="(?:,|\z))'
 _CSV_FIELD = rf',"?({_QUOTED_FIELD}|(?<!")[^,]*+)'
 
 
-def parse_as(text: Column, data_type: DataType) -> Column:
-    """``text`` as a value of ``data_type``, or null if it does not spell one."""
+def parse_as(text: Column, data_type: DataType, tolerant: bool = False) -> Column:
+    """``text`` as a value of ``data_type``, or null if it does not spell one.
+
+    If ``tolerant``, a time may have a fraction of a second, and a date alone means midnight.
+    """
     match data_type:
         case StringType():
             return text
@@ -29,8 +42,11 @@ def parse_as(text: Column, data_type: DataType) -> Column:
             return F.when(text.rlike(WHOLE_NUMBER), digits.try_cast(data_type))
         case DoubleType():
             return F.when(text.rlike(DECIMAL), text.try_cast(data_type))
+        case BooleanType():
+            return F.when(text.rlike(BOOLEAN), text.try_cast(data_type))
         case TimestampNTZType():
-            return F.when(text.rlike(TIMESTAMP), text.try_cast(data_type))
+            spelling = DATE_OR_TIMESTAMP if tolerant else TIMESTAMP
+            return F.when(text.rlike(spelling), text.try_cast(data_type))
     raise TypeError(f"no text form for {data_type.simpleString()}")
 
 

@@ -14,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def number(value: float | None) -> str:
     """An exact literal: a bigint for integers, otherwise a double."""
     if value is None:

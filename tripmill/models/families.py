@@ -23,6 +23,7 @@ from tripmill.models.neighbours.model import (
     fit_neighbours,
     neighbour_fold_errors,
 )
+from tripmill.models.recipes import DEFAULT_RECIPE
 from tripmill.models.training_set import TrainingSet
 from tripmill.models.trees.forest import ForestModel, fit_forest
 from tripmill.models.trees.validation import forest_fold_errors
@@ -67,10 +68,9 @@ class Family:
     fold_errors: Callable[[TrainingSet, Sequence[Params]], FoldErrors]
     grid: Sequence[Params]
 
-    @property
-    def min_rows(self) -> int:
+    def min_rows(self, n_folds: int = FOLDS) -> int:
         """A search needs a row for every fold."""
-        return FOLDS if self.grid else 1
+        return n_folds if self.grid else 1
 
 
 def _linear(solver: Solver, grid: Sequence[Params]) -> Family:
@@ -102,6 +102,12 @@ def family_named(name: str) -> Family:
     return FAMILIES[name]
 
 
+def fit_as_usual(training: TrainingSet, name: str) -> Model:
+    """Fit a family with the default recipe and its ``FIXED_SETTINGS``."""
+    training.require_rows()
+    return FAMILIES[name].fit(training, DEFAULT_RECIPE, **FIXED_SETTINGS[name])
+
+
 def load_model(folder: Folder) -> Model:
     """The model that ``Model.save`` wrote into ``folder``."""
     kinds = {each.kind: each for each in (LinearModel, NeighbourModel, ForestModel)}

@@ -58,6 +58,7 @@ ENGINEERED_INPUTS = Inputs(
         "passenger_count",
     ),
 )
+ALL_INPUTS = Inputs((*COORDINATES, *ENGINEERED_INPUTS.numeric), ENGINEERED_INPUTS.categorical)
 
 
 @dataclass(frozen=True)
@@ -199,6 +200,11 @@ class Recipe:
             [Encoding(**each) for each in saved["encodings"]],
         )
 
+    def without(self, column: str) -> "Recipe":
+        """The recipe of all other inputs."""
+        steps = (self.scalings, self.encodings)
+        return Recipe(self.name, *([each for each in own if each.column != column] for own in steps))
+
     @property
     def features(self) -> list[tuple[str, int | None]]:
         """The column and, for an indicator, the category of each model input."""

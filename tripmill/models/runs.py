@@ -1,17 +1,26 @@
 """One training run: choose a family, search its grid, and refit the best candidate on all rows."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from statistics import fmean
 
 from pyspark.sql import Row
 
 from tripmill.config import DEFAULT_SEED
-from tripmill.models.base import Model, Params
-from tripmill.models.families import family_named, warm_start_grid
+from tripmill.models.base import Errors, Model, Params
+from tripmill.models.families import (
+    FAMILIES,
+    FIXED_SETTINGS,
+    family_named,
+    fit_as_usual,
+    warm_start_grid,
+)
+from tripmill.models.folds import FOLDS
 from tripmill.models.recipes import BASE_INPUTS, DEFAULT_RECIPE, Inputs
 from tripmill.models.search import (
     Candidate,
     best_candidate,
+    cross_validate_families,
     draw_family,
     search_grid,
     suitable_families,
@@ -28,7 +37,8 @@ class TrainingRun:
     """What one run did.
 
     ``candidates`` is empty for a family without a grid, and ``drawn_from`` unless the family was
-    drawn. ``base_version_id`` names the forest of a warm start. Publishing sets ``version_id``.
+    drawn. ``compared`` has every family's errors per fold if the family was selected by them.
+    ``base_version_id`` names the forest of a warm start. Publishing sets ``version_id``.
     """
 
     run_id: str
@@ -41,6 +51,7 @@ class TrainingRun:
     drawn_from: Sequence[str] = ()
     base_version_id: int | None = None
     version_id: int | None = None
+    compared: Mapping[str, Sequence[Errors]] = field(default_factory=dict)
 
     @classmethod
     def from_dict(cls, saved: Mapping) -> "TrainingRun":
@@ -48,6 +59,10 @@ class TrainingRun:
         nested = {
             "bounds": TrimBounds(**saved["bounds"]),
             "candidates": [Candidate(**each) for each in saved["candidates"]],
+            "compared": {
+                name: [Errors(*each) for each in folds]
+                for name, folds in saved.get("compared", {}).items()
+            },
         }
         return cls(**{**saved, **nested})
 
@@ -67,6 +82,7 @@ def fit_best_model(
     base_forest: Row | None = None,
     inputs: Inputs = BASE_INPUTS,
     seed: int = DEFAULT_SEED,
+    n_folds: int = FOLDS,
 ) -> tuple[TrainingRun, Model]:
     """Fit on inspected trips, publishing nothing.
 
@@ -79,8 +95,8 @@ def fit_best_model(
         family_name = draw_family(suitable, seed)
     family = family_named(family_name)
     grid = warm_start_grid(base_forest.n_trees) if base_forest else family.grid
-    with TrainingSet(seen.features, inputs, seed) as training:
-        training.require_rows(family.min_rows)
+    with TrainingSet(seen.features, inputs, seed, n_folds) as training:
+        training.require_rows(family.min_rows(n_folds))
         run = TrainingRun(
             run_id,
             family_name,
@@ -94,3 +110,22 @@ def fit_best_model(
         )
         recipe, params = run.choice
         return run, family.fit(training, recipe, **params)
+
+
+def fit_best_family(
+    run_id: str,
+    seen: Inspection,
+    inputs: Inputs = BASE_INPUTS,
+    seed: int = DEFAULT_SEED,
+    n_folds: int = FOLDS,
+) -> tuple[TrainingRun, Model]:
+    """Refit the family with the lowest mean error on the same folds. Ties go to the first name."""
+    with TrainingSet(seen.features, inputs, seed, n_folds) as training:
+        training.require_rows(n_folds)
+        compared = cross_validate_families(training, sorted(FAMILIES))
+        fold_mae = {name: [each.mae for each in folds] for name, folds in compared.items()}
+        name = min(fold_mae, key=lambda family: fmean(fold_mae[family]))
+        chosen = Candidate(DEFAULT_RECIPE, 0, FIXED_SETTINGS[name], fold_mae[name], rank=1)
+        sizes = (seen.n_rows, seen.n_clean, training.size)
+        run = TrainingRun(run_id, name, *sizes, seen.bounds, [chosen], [], compared=compared)
+        return run, fit_as_usual(training, name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_SEED
 from tripmill.models.base import Errors, Params, error_metrics
-from tripmill.models.families import Family
+from tripmill.models.families import Family, fit_as_usual
 from tripmill.models.training_set import TrainingSet
 from tripmill.operators.quality import DatasetProfile
 from tripmill.runtime import working_ahead
@@ -92,20 +92,22 @@ def search_grid(family: Family, training: TrainingSet, grid: Sequence[Params]) -
     return candidates
 
 
-def cross_validate_model(
-    family: Family, training: TrainingSet, recipe: str, params: Params
-) -> list[Errors]:
-    """The errors on each fold of one model of any family, fitted on the other folds."""
+def cross_validate_families(training: TrainingSet, names: Sequence[str]) -> dict[str, list[Errors]]:
+    """Each family's errors on each fold, at its usual settings and fitted on the other folds."""
     fold = F.expr(training.fold)
 
-    def errors_on(fold_no: int) -> Errors:
-        others, own = training.rows.where(fold != fold_no), training.rows.where(fold == fold_no)
-        with TrainingSet(others, training.inputs, training.seed) as rest:
-            scored = family.fit(rest, recipe, **params).predict(own)
+    def errors_on(fold_no: int) -> list[Errors]:
+        def errors_of(name: str) -> Errors:
+            scored = fit_as_usual(rest, name).predict(training.rows.where(fold == fold_no))
             return Errors(*scored.agg(*error_metrics(label=training.inputs.label)).first())
 
+        others = training.rows.where(fold != fold_no)
+        with TrainingSet(others, training.inputs, training.seed) as rest:
+            return list(map(errors_of, names))
+
     fits = (partial(errors_on, no) for no in range(training.n_folds))
-    return list(working_ahead(training.spark, fits, FOLDS_AT_ONCE - 1))
+    by_fold = working_ahead(training.spark, fits, FOLDS_AT_ONCE - 1)
+    return dict(zip(names, map(list, zip(*by_fold)), strict=True))
 
 
 def best_candidate(candidates: Sequence[Candidate]) -> Candidate:

@@ -6,12 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.sql_text import numbers
+from tripmill.functions.sql_text import quoted, text
 from tripmill.functions.values import is_missing
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.quantiles import quantiles_of_counts
-from tripmill.operators.summary import extents, stack_numbers
-from tripmill.runtime import checkpointed, small_table
+from tripmill.runtime import checkpointed
 
 BINS = 50
 CURVE_POINTS = 200
@@ -23,101 +22,83 @@ POOLING_WIDTH = 1 / 32
 WHISKER_IQRS = 1.5
 
 
-def _with_constants(values: DataFrame, **constants: Sequence[float]) -> DataFrame:
-    """Give each of the stacked values the constants of its column."""
-    return values.withColumns(
-        {name: F.expr(f"{numbers(column)}[column_no]") for name, column in constants.items()}
-    )
+def _stacked(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row of ``by``, ``column_name`` and a double ``value`` per value that is not missing."""
+    pairs = ", ".join(f"{text(name)}, double({quoted(name)})" for name in columns)
+    stacked = df.selectExpr(*by, f"stack({len(columns)}, {pairs}) AS (column_name, value)")
+    return stacked.where("value IS NOT NULL AND NOT isnan(value)")
 
 
-def histograms(df: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
-    """Count each column in equal bins from its minimum to its maximum, empty bins included.
+def histograms(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), bins: int = BINS
+) -> DataFrame:
+    """Per group, count each column in equal bins from its minimum to its maximum.
 
-    The last bin holds the maximum. A constant column is first widened by 0.5 each way.
+    Empty bins are included, and the last holds the maximum. A constant column is first widened by
+    0.5 each way.
     """
-    ranges = {
-        name: (extent.low, extent.high)
-        if extent.low < extent.high
-        else (extent.low - 0.5, extent.high + 0.5)
-        for name, extent in extents(df, columns)[0].items()
-        if extent.n
-    }
-    edges = small_table(
-        df.sparkSession,
-        (
-            (column_no, name, no + 1, *(low + (high - low) * edge / bins for edge in (no, no + 1)))
-            for column_no, (name, (low, high)) in enumerate(ranges.items())
-            for no in range(bins)
-        ),
-        "column_no int, column_name string, bin_no int, bin_low double, bin_high double",
-    )
-    if not ranges:
-        return edges.drop("column_no").withColumn("n_values", F.expr("0L"))
-    lows, highs = zip(*ranges.values(), strict=True)
+    values, keys = _stacked(df, columns, by), [*by, "column_name"]
+    margin = "if(min(value) = max(value), 0.5D, 0D)"
+    ends = (f"min(value) - {margin} AS low", f"max(value) + {margin} AS high")
+    ranges = checkpointed(values.groupBy(*keys).agg(*map(F.expr, ends)))
     bin_no = f"least(1 + int({bins} * (value - low) / (high - low)), {bins}) AS bin_no"
-    counts = (
-        _with_constants(stack_numbers(df, list(ranges)), low=lows, high=highs)
-        .groupBy("column_no", F.expr(bin_no))
-        .count()
-    )
-    return edges.join(counts, ["column_no", "bin_no"], "left").selectExpr(
-        "column_name", "bin_no", "bin_low", "bin_high", "coalesce(count, 0) AS n_values"
+    found = join_lookup(values, ranges, keys, spread_by="value")
+    zeros = ranges.selectExpr("*", f"explode(sequence(1, {bins})) AS bin_no", "0 AS n")
+    return (
+        found.selectExpr(*ranges.columns, bin_no, "1 AS n")
+        .union(zeros)
+        .groupBy(*ranges.columns, "bin_no")
+        .agg(F.sum("n").alias("n_values"))
+        .selectExpr(
+            *(*keys, "bin_no", f"low + (high - low) * (bin_no - 1) / {bins} AS bin_low"),
+            *(f"low + (high - low) * bin_no / {bins} AS bin_high", "n_values"),
+        )
     )
 
 
 def density_curves(
     df: DataFrame,
     columns: Sequence[str],
+    by: Sequence[str] = (),
     approximate: bool = False,
     points: int = CURVE_POINTS,
     bins: int = BINS,
 ) -> DataFrame:
-    """Gaussian density curves with Scott's bandwidth, scaled to overlay ``histograms``.
+    """Per group, Gaussian density curves with Scott's bandwidth, scaled to overlay ``histograms``.
 
     Each distinct value contributes only to the points that its kernel reaches. ``approximate``
     first pools nearby values, after which the cost no longer grows with the distinct values.
     A column with fewer than two distinct values has no curve.
     """
-    varied = {
-        name: extent
-        for name, extent in extents(df, columns)[0].items()
-        if extent.n and extent.low < extent.high
-    }
-    grid = small_table(
-        df.sparkSession,
-        (
-            (column_no, name, no, extent.low + no * (extent.high - extent.low) / (points - 1))
-            for column_no, (name, extent) in enumerate(varied.items())
-            for no in range(points)
-        ),
-        "column_no int, column_name string, point_no int, x double",
-    )
-    if not varied:
-        return grid.drop("column_no").withColumn("height", F.lit(0.0))
-    constants = {
-        "low": [extent.low for extent in varied.values()],
-        "step": [(extent.high - extent.low) / (points - 1) for extent in varied.values()],
-        "width": [extent.sample_std * extent.n**-0.2 for extent in varied.values()],
-    }
-    values = _with_constants(stack_numbers(df, list(varied)), **constants)
-    if approximate:
-        pool = F.expr(f"floor((value - low) / (width * {POOLING_WIDTH}D))")
-        counts = values.groupBy("column_no", pool).agg(
-            F.expr("avg(value) AS value"), F.expr("count(*) AS count")
+    values, keys = _stacked(df, columns, by), [*by, "column_name"]
+    curves = checkpointed(
+        values.groupBy(*keys)
+        .agg(
+            F.expr("min(value) AS low"),
+            F.expr(f"(max(value) - min(value)) / {points - 1} AS step"),
+            F.expr("stddev_samp(value) * pow(count(*), -0.2) AS width"),
         )
-    else:
-        counts = values.groupBy("column_no", "value").count()
+        .where("step > 0")
+        .withColumn("curve", F.monotonically_increasing_id())
+    )
+    pool = f"floor((value - low) / (width * {POOLING_WIDTH}D))" if approximate else "value"
+    counts = (
+        join_lookup(values, curves, keys, spread_by="value")
+        .groupBy("curve", "low", "step", "width", F.expr(pool).alias("pool"))
+        .agg(F.expr(f"{'avg' if approximate else 'min'}(value) AS value"), F.count("*").alias("n"))
+    )
     first = f"int(greatest(floor((value - low - {KERNEL_REACH} * width) / step), 0))"
     last = f"int(least(ceil((value - low + {KERNEL_REACH} * width) / step), {points - 1}))"
     bell = f"exp(-0.5D * pow((low + point_no * step - value) / width, 2)) / {math.sqrt(math.tau)}D"
     heights = (
-        _with_constants(counts, **constants)
-        .withColumn("point_no", F.expr(f"explode(sequence({first}, {last}))"))
-        .groupBy("column_no", "point_no")
-        .agg(F.expr(f"sum(count * {bell} * step / width) * {points - 1} / {bins} AS height"))
+        counts.withColumn("point_no", F.expr(f"explode(sequence({first}, {last}))"))
+        .groupBy("curve", "point_no")
+        .agg(F.expr(f"sum(n * {bell} * step / width) * {points - 1} / {bins} AS height"))
     )
-    return grid.join(heights, ["column_no", "point_no"], "left").selectExpr(
-        "column_name", "point_no", "x", f"if(height >= {MIN_HEIGHT}, height, 0D) AS height"
+    grid = curves.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
+    return grid.join(heights, ["curve", "point_no"], "left").selectExpr(
+        *(*keys, "point_no", "low + point_no * step AS x"),
+        f"if(height >= {MIN_HEIGHT}, height, 0D) AS height",
     )
 
 

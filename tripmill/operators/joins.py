@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.runtime import checkpointed, small_table
+from tripmill.runtime import measured, small_table
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_TASK = 1 << 20
@@ -26,19 +26,13 @@ def join_lookup(
     The lookup is computed once and measured. A small one is broadcast. A large one is shuffled,
     with the rows of hot keys spread over several tasks by their ``spread_by`` column.
     """
-    lookup = checkpointed(lookup)
-    if _size_in_bytes(lookup) <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(keys))
-    rows, lookup = salt_hot_keys(rows, lookup, keys, spread_by)
+    known = measured(lookup)
+    if known.n_bytes <= broadcast_bytes:
+        return rows.join(F.broadcast(known.table), list(keys))
+    rows, lookup = salt_hot_keys(rows, known.table, keys, spread_by)
     return rows.join(lookup, [*keys, "salt"]).drop("salt")
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    """A generous estimate: the length of the rows as text, plus a word for every field."""
-    text = "octet_length(string(struct(*)))"
-    return df.selectExpr(f"coalesce(sum({text} + {8 * len(df.columns)}), 0)").collect()[0][0]
-
-
 def salt_hot_keys(
     rows: DataFrame,
     partners: DataFrame,
@@ -81,28 +75,27 @@ def join_ranges(
     position: str,
     start: str,
     end: str,
-    spread_by: str,
+    spread_by: str | None,
 ) -> DataFrame:
     """Pair each row with the non-empty ranges ``start <= position < end`` of its key.
 
     Both sides meet on blocks of positions. A hot key is thus spread over many tasks, and a row
     is compared only with the ranges that touch its block. A block that very many ranges touch is
-    salted by their ``spread_by`` column.
+    salted by their ``spread_by`` column, which may be ``None`` if the ranges are known to be few.
     """
     first, last = (f"shiftright({bound}, {RANGE_BLOCK_BITS})" for bound in (start, f"{end} - 1"))
     # Blocks are listed in runs, so that no single array grows with the length of a range.
     run = 1 << RANGE_BLOCK_BITS
     runs = ranges.withColumn("_run", F.expr(f"explode(sequence({first}, {last}, {run}))"))
     in_run = f"explode(sequence(_run, least(_run + {run - 1}, {last})))"
-    blocks, placed = salt_hot_keys(
-        runs.withColumn("_block", F.expr(in_run)),
-        rows.withColumn("_block", F.shiftright(position, RANGE_BLOCK_BITS)),
-        [*keys, "_block"],
-        spread_by,
-        rows_per_task=ROWS_PER_TASK >> RANGE_BLOCK_BITS,
-    )
+    blocks, on = runs.withColumn("_block", F.expr(in_run)), [*keys, "_block"]
+    placed = rows.withColumn("_block", F.shiftright(position, RANGE_BLOCK_BITS))
+    if spread_by:
+        per_task = ROWS_PER_TASK >> RANGE_BLOCK_BITS
+        blocks, placed = salt_hot_keys(blocks, placed, on, spread_by, per_task)
+        on.append("salt")
     return (
-        placed.join(blocks, [*keys, "_block", "salt"])
+        placed.join(blocks, on)
         .where(f"{position} >= {start} AND {position} < {end}")
         .drop("_run", "_block", "salt")
     )

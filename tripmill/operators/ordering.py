@@ -27,18 +27,20 @@ def running_totals(
     by: Sequence[str] = (),
     overall: Mapping[str, tuple[Merge, Column]] | None = None,
     window_rows: int = WINDOW_ROWS,
+    n_rows: float = math.inf,
 ) -> DataFrame:
     """Add, for each entry of ``before``, its sum over the earlier rows of the ``by`` group.
 
     ``order`` is a numeric column without missing values that is unique within a group. Each
     ``overall`` entry adds an aggregate of the whole group, such as ``(F.min, column)``; it must be
     one that can be applied to its own results. ``df`` is read more than once, so it should be
-    cheap or checkpointed.
+    cheap or checkpointed. A known bound ``n_rows`` on its size may spare the measuring.
     """
     overall = overall or {}
     rows = df.withColumns({**before, **{name: value for name, (_, value) in overall.items()}})
     merges = {name: merge for name, (merge, _) in overall.items()}
-    return _Totals(order, list(before), merges, window_rows).per_group(rows, list(by))
+    totals = _Totals(order, list(before), merges, window_rows)
+    return (totals.in_window if n_rows <= window_rows else totals.per_group)(rows, list(by))
 
 
 def number_rows(df: DataFrame, order: str, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -60,12 +62,12 @@ class _Totals:
         group = F.xxhash64(F.lit(0), *by)
         large = self._large_groups(df, group)
         if not large:
-            return self._in_window(df, by)
+            return self.in_window(df, by)
         width = max(large[0].half_span / self.window_rows * 4, math.ulp(0))
         if not by or len(large) > MAX_LISTED_GROUPS:
             return self._in_blocks(df, by, width)
         is_large = group.isin([row.group for row in large])
-        small = self._in_window(df.where(~is_large), by)
+        small = self.in_window(df.where(~is_large), by)
         return small.unionByName(self._in_blocks(df.where(is_large), by, width))
 
     def _large_groups(self, df: DataFrame, group: Column) -> list[Row]:
@@ -81,7 +83,7 @@ class _Totals:
             .take(MAX_LISTED_GROUPS + 1)
         )
 
-    def _in_window(self, df: DataFrame, by: list[str], order: str | None = None) -> DataFrame:
+    def in_window(self, df: DataFrame, by: list[str], order: str | None = None) -> DataFrame:
         group = Window.partitionBy(*by).orderBy(order or self.order)
         earlier = group.rowsBetween(Window.unboundedPreceding, -1)
         whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -104,7 +106,7 @@ class _Totals:
             *(aggregate(name).alias(name) for name, aggregate in aggregates.items())
         )
         # The carried rows have no ordering key, so each sorts first in its block.
-        carried = self._in_window(blocks, by, order=block)
+        carried = self.in_window(blocks, by, order=block)
         both = rows.drop(*self.merges).unionByName(carried, allowMissingColumns=True)
-        totalled = self._in_window(both, keys) if is_narrow else self.per_group(both, keys)
+        totalled = self.in_window(both, keys) if is_narrow else self.per_group(both, keys)
         return totalled.where(F.col(self.order).isNotNull()).select(*df.columns)

@@ -1,6 +1,7 @@
 """When and where trips happen. ``features`` arguments are rows from ``feature_rows``."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +19,20 @@ def _with_calendar(trips: DataFrame) -> DataFrame:
     return trips.where("pickup_datetime IS NOT NULL").withColumns(calendar_parts("pickup_datetime"))
 
 
-def calendar_counts(trips: DataFrame) -> DataFrame:
+def calendar_counts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``trip_count`` and ``mean_duration`` by pickup hour, month and weekday. Works on streams."""
     return (
         _with_calendar(trips)
-        .groupBy(*CALENDAR_KEYS)
+        .groupBy(*by, *CALENDAR_KEYS)
         .agg(F.count("*").alias("trip_count"), F.avg("trip_duration").alias("mean_duration"))
     )
 
 
-def hourly_profile(trips: DataFrame) -> DataFrame:
+def hourly_profile(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per month and hour, the mean of the trip counts of the weekdays that have trips."""
     return (
-        calendar_counts(trips)
-        .groupBy("month", "hour")
+        calendar_counts(trips, by)
+        .groupBy(*by, "month", "hour")
         .agg(
             F.count("*").cast("int").alias("n_weekdays"),
             F.avg("trip_count").alias("mean_trip_count"),
@@ -39,11 +40,11 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
     )
 
 
-def weekday_duration(trips: DataFrame) -> DataFrame:
+def weekday_duration(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per weekday, the trips that have a duration and their mean in seconds."""
     return (
         _with_calendar(trips.where("trip_duration IS NOT NULL"))
-        .groupBy("day_of_week")
+        .groupBy(*by, "day_of_week")
         .agg(F.count("*").alias("trip_count"), F.avg("trip_duration").alias("mean_duration"))
     )
 

@@ -7,9 +7,10 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tripmill.functions.sql_text import numbers
+from tripmill.functions.values import any_of
 from tripmill.models.versions import newest_first, scorable
 from tripmill.operators.features import feature_rows
-from tripmill.operators.subsets import MAX_SUBSETS, Subsets
+from tripmill.operators.subsets import MAX_SUBSETS, RowRange, Subsets, in_range
 from tripmill.sources.tables import read_table
 from tripmill.workspace import Workspace
 
@@ -49,7 +50,15 @@ class RequestedRanges:
     """The row ranges of a few train requests, as subsets that can share their scans."""
 
     request_ids: list[int]
-    subsets: Subsets
+    ranges: list[RowRange]
+
+    @property
+    def subsets(self) -> Subsets:
+        return Subsets.of_ranges(self.ranges)
+
+    def rows_of(self, trips: DataFrame) -> DataFrame:
+        """The trips in any of the ranges. The filter reaches the Parquet scan."""
+        return trips.where(any_of(in_range(*bounds) for bounds in dict.fromkeys(self.ranges)))
 
     def by_request(self, rows: DataFrame) -> DataFrame:
         """Replace the column ``subset`` by a leading ``request_id``."""
@@ -62,4 +71,4 @@ def requested_ranges(spark: SparkSession, data_dir: str) -> Iterator[RequestedRa
     requests = read_table(spark, data_dir, "train_requests")
     for group in batched(requests.toLocalIterator(), MAX_SUBSETS):
         ranges = [(request.range_start, request.range_end) for request in group]
-        yield RequestedRanges([request.request_id for request in group], Subsets.of_ranges(ranges))
+        yield RequestedRanges([request.request_id for request in group], ranges)

@@ -8,14 +8,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.operators import distributions, traffic
-from tripmill.operators.cleaning import clean_trips, with_log_distance
+from tripmill.operators import charts, traffic
+from tripmill.operators.cleaning import clean_trips
 from tripmill.operators.drift import batch_drift
-from tripmill.plans.common import stored_features, stored_trips
+from tripmill.plans.common import holdout_trips, stored_features, stored_trips
+from tripmill.plans.loading import scan_ranges
+from tripmill.reports import add_charts, as_dataset
 from tripmill.runtime import in_parallel
 from tripmill.schema import COORDINATES, LABEL
-
-CHARTED = ("trip_duration", "log_haversine")
+from tripmill.workspace import Workspace, new_run_id
 
 
 def _by_stage(
@@ -43,38 +44,30 @@ def weekday_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty-bin histograms of duration and log distance."""
-    return _by_stage(
-        spark, data_dir, lambda trips: distributions.histograms(with_log_distance(trips), CHARTED)
-    )
+    return _by_stage(spark, data_dir, charts.trip_histograms)
 
 
 def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Gaussian density curves of duration and log distance, scaled to their histograms."""
-    return _by_stage(
-        spark,
-        data_dir,
-        lambda trips: distributions.density_curves(with_log_distance(trips), CHARTED),
-    )
+    return _by_stage(spark, data_dir, charts.trip_densities)
 
 
 def approx_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density curves of the clean trips from pooled values, close enough for a chart."""
-    clean = with_log_distance(clean_trips(stored_trips(spark, data_dir)))
-    return distributions.density_curves(clean, CHARTED, approximate=True)
+    return charts.trip_densities(clean_trips(stored_trips(spark, data_dir)), approximate=True)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot figures of passengers by vendor, and of duration by passengers."""
+    return _by_stage(spark, data_dir, charts.trip_boxes)
 
-    def boxes(trips: DataFrame) -> DataFrame:
-        charted = trips.selectExpr(
-            """stack(2, 'passengers_by_vendor', vendor_id, passenger_count,
-                        'duration_by_passengers', passenger_count, trip_duration)
-               AS (chart, group_value, measured)"""
-        )
-        return distributions.box_stats(charted, ["chart", "group_value"], "measured")
 
-    return _by_stage(spark, data_dir, boxes)
+def chart_reports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep and return the figures of all charts for every requested range and labelled file."""
+    ranges = as_dataset(scan_ranges(spark, data_dir), "train", F.col("request_id"))
+    files = as_dataset(holdout_trips(spark, data_dir), "test", F.col("file_path"))
+    figures = add_charts(Workspace(spark, work_dir), new_run_id(), ranges.union(files))
+    return figures.drop("report_id", "reported_at")
 
 
 def hourly_airport_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tripmill.commands import run_command
+from tripmill.errors import Refused
+from tripmill.operators.cleaning import learn_trim
 from tripmill.plans.common import holdout_trips, over_stored_trips, requested_ranges, stored_trips
 from tripmill.runtime import in_parallel, small_table
-from tripmill.schema import TRIP_COLUMNS
+from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripmill.sources.csv_files import infer_schema, parse_errors
 from tripmill.sources.feeds import Getter, feed_source, fetch_replies, http_get
 from tripmill.sources.formats import FORMATS, open_landed
@@ -17,6 +20,8 @@ from tripmill.sources.source import FILE_PROBLEM
 from tripmill.sources.tables import read_table
 from tripmill.workspace import Workspace
 
+SHARED_RIDE_SCHEMA = StructType([*TRIP_SCHEMA, StructField("shared_ride", BooleanType())])
+
 
 def add_data(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Serve all load requests, whatever their format, and return each one's status and sizes."""
@@ -57,6 +62,18 @@ def ingest_parquet(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return _ingest(over_stored_trips(spark, data_dir, work_dir), data_dir, "parquet")
 
 
+def ingest_with_schema(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    schema: StructType | str = SHARED_RIDE_SCHEMA,
+) -> DataFrame:
+    """Serve all load requests into a store with further columns, by default ``shared_ride``."""
+    workspace = Workspace(spark, work_dir)
+    run_command(workspace, "add_data", file_path=data_dir, landing=True, schema=schema)
+    return loaded_trips(workspace.store).drop("batch_id")
+
+
 def fetch_live_api(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, get: Getter = http_get
 ) -> DataFrame:
@@ -68,16 +85,16 @@ def fetch_live_api(
     replies = fetch_replies(requests.selectExpr("file_path AS url"), get)
     feed = feed_source(Workspace(spark, work_dir).keep("api_responses", replies))
     failed = feed.files.selectExpr("file_path", f"{FILE_PROBLEM} AS status").dropna()
-    trips = feed.records.withColumn("status", F.lit("ok"))
+    trips = feed.records().withColumn("status", F.lit("ok"))
     return failed.unionByName(trips, allowMissingColumns=True).withColumnRenamed("file_path", "url")
 
 
 def scan_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips in the row range of every train request, from scans that they share."""
-    trips = stored_trips(spark, data_dir)
+    trips, groups = stored_trips(spark, data_dir), requested_ranges(spark, data_dir)
     return reduce(
         DataFrame.union,
-        (each.by_request(each.subsets.tag(trips)) for each in requested_ranges(spark, data_dir)),
+        (each.by_request(each.subsets.tag(each.rows_of(trips))) for each in groups),
         small_table(spark, [], f"request_id bigint, {trips.schema.toDDL()}"),
     )
 
@@ -87,7 +104,7 @@ def check_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def checked(source_type: str) -> DataFrame:
         return open_landed(spark, data_dir, source_type).files.select(
-            F.lit(source_type).alias("source_type"),
+            "source_type",
             "file_path",
             F.expr(f"coalesce({FILE_PROBLEM}, 'ok') AS status"),
             "n_records",
@@ -111,18 +128,28 @@ def csv_parse_errors(spark: SparkSession, data_dir: str, work_dir: str | None =
 def ingest_train_test(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run all four commands: load every source, summarize, train a linear model and test it.
 
-    Started again on the same ``work_dir``, it repeats no command that has finished.
+    Started again on the same ``work_dir``, it repeats no command that has finished. Without usable
+    trips there is no model, so nothing is scored and the errors are null.
     """
     workspace, run_id = Workspace(spark, work_dir), "first-model"
     run_command(workspace, "add_data", file_path=data_dir, landing=True)
-    _, run = in_parallel(
-        spark,
-        lambda: run_command(workspace, "summ", run_id=run_id),
-        lambda: run_command(workspace, "train", family="LR", run_id=run_id),
-    )
-    tested = run_command(workspace, "test", labelled=holdout_trips(spark, data_dir), run_id=run_id)
+    try:
+        _, run = in_parallel(
+            spark,
+            lambda: run_command(workspace, "summ", run_id=run_id),
+            lambda: run_command(workspace, "train", family="LR", run_id=run_id),
+        )
+    except Refused as refusal:
+        if refusal.reason != "empty_range":
+            raise
+        trim = learn_trim(workspace.store.trips())
+        figures = (trim.n_rows, trim.n_clean, 0, 0, None, None)
+    else:
+        holdout = holdout_trips(spark, data_dir)
+        tested = run_command(workspace, "test", labelled=holdout, run_id=run_id)
+        figures = (run.n_rows, run.n_clean, run.n_train, tested.n_scored, tested.rmse, tested.mae)
     return small_table(
         spark,
-        [(run.n_rows, run.n_clean, run.n_train, tested.n_scored, tested.rmse, tested.mae)],
+        [figures],
         "n_stored bigint, n_clean bigint, n_train bigint, n_scored bigint, rmse double, mae double",
     )

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.models.base import Model, error_metrics
-from tripmill.models.families import FAMILIES, FIXED_SETTINGS, load_model
+from tripmill.models.families import FAMILIES, fit_as_usual, load_model
 from tripmill.models.neighbours.model import WEIGHTINGS, prediction_sql
-from tripmill.models.recipes import BASE_INPUTS, DEFAULT_RECIPE, ENGINEERED_INPUTS, Inputs
+from tripmill.models.recipes import BASE_INPUTS, ENGINEERED_INPUTS, Inputs
 from tripmill.models.registry import predict_with_record
 from tripmill.models.training_set import TrainingSet
 from tripmill.operators.features import recode
@@ -29,11 +29,6 @@ APPROXIMATE_REACH = 0.5
 TOLERANCE = 1e-9
 
 
-def _fit(training: TrainingSet, family: str) -> Model:
-    training.require_rows()
-    return FAMILIES[family].fit(training, DEFAULT_RECIPE, **FIXED_SETTINGS[family])
-
-
 def _reloaded(workspace: Workspace, family: str, model: Model) -> Model:
     """Save a model with its recipe, and load it again from those files alone."""
     ledger = workspace.ledger(f"fitted/{family}")
@@ -57,7 +52,7 @@ def _with_holdout(
 
 def _predict_holdout(workspace: Workspace, data_dir: str, family: str, inputs: Inputs) -> DataFrame:
     def fit_and_save(training: TrainingSet) -> Model:
-        return _reloaded(workspace, family, _fit(training, family))
+        return _reloaded(workspace, family, fit_as_usual(training, family))
 
     model, holdout = _with_holdout(workspace.spark, data_dir, fit_and_save, inputs)
     return model.predict(holdout).select("row_id", LABEL, "prediction")
@@ -67,7 +62,7 @@ def fit_tree(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
     """Fit and save one regression tree; show the leaf and prediction of every training trip."""
     features = stored_features(spark, data_dir)
     with TrainingSet(features) as training:
-        tree = _reloaded(Workspace(spark, work_dir), "DT", _fit(training, "DT"))
+        tree = _reloaded(Workspace(spark, work_dir), "DT", fit_as_usual(training, "DT"))
     return tree.with_leaves(features).select("row_id", LABEL, "leaf", "prediction")
 
 
@@ -92,7 +87,7 @@ def fit_forest_engineered(
 
 def knn_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every holdout trip from its five nearest stored trips, under both distances."""
-    model, holdout = _with_holdout(spark, data_dir, partial(_fit, family="KNN"), BASE_INPUTS)
+    model, holdout = _with_holdout(spark, data_dir, partial(fit_as_usual, name="KNN"), BASE_INPUTS)
     return model.neighbours(holdout, orders=(1, 2)).selectExpr(
         "row_id",
         "p",
@@ -103,7 +98,7 @@ def knn_regress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """List five nearly nearest stored trips for every holdout trip, shuffling fewer queries."""
-    model, holdout = _with_holdout(spark, data_dir, partial(_fit, family="KNN"), BASE_INPUTS)
+    model, holdout = _with_holdout(spark, data_dir, partial(fit_as_usual, name="KNN"), BASE_INPUTS)
     return (
         model.neighbours(holdout, reach=APPROXIMATE_REACH)
         .withColumn("prediction", F.expr(prediction_sql(model.k, model.weighting)))
@@ -126,7 +121,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = N
     )
 
     def compare(family: str) -> DataFrame:
-        model = _fit(training, family)
+        model = fit_as_usual(training, family)
         before, after = in_parallel(
             spark,
             lambda: model.predict(holdout).selectExpr("row_id", "prediction AS before"),

@@ -36,7 +36,7 @@ def summarize_ranges(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def _summarize_requested(workspace: Workspace, ranges: RequestedRanges) -> DataFrame:
-    spark, trips = workspace.spark, workspace.store.trips()
+    spark, trips = workspace.spark, ranges.rows_of(workspace.store.trips())
 
     def refuse_empty() -> list[int]:
         sizes = zip(ranges.request_ids, ranges.subsets.sizes(trips), strict=True)

@@ -5,21 +5,22 @@ A search returns one row per recipe and grid point: the mean and deviation of it
 """
 
 from collections.abc import Callable, Sequence
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.commands import train
+from tripmill.errors import Refused
 from tripmill.models import folds
 from tripmill.models.base import Errors, Params, error_metrics
-from tripmill.models.families import FAMILIES, FIXED_SETTINGS, LASSO_GRID, RIDGE_GRID
+from tripmill.models.families import LASSO_GRID, RIDGE_GRID
 from tripmill.models.linear import Solver, cross_validate_linear, fit_linear, lasso, ridge
-from tripmill.models.recipes import DEFAULT_RECIPE
 from tripmill.models.runs import TrainingRun
 from tripmill.models.search import (
     best_candidate,
-    cross_validate_model,
+    cross_validate_families,
     draw_family,
     suitable_families,
 )
@@ -39,6 +40,7 @@ PATH_RECIPE = "option2"
 
 _PENALTY_COLUMNS = "alpha_no int, alpha double"
 _FOREST_COLUMNS = "n_trees int, max_depth int"
+_FOLD_COLUMNS = "fold int, n_train long, n_scored long, mae double, rmse double, mean_mae double"
 
 
 def _search_table(spark: SparkSession, run: TrainingRun | None, grid_columns: str) -> DataFrame:
@@ -130,6 +132,28 @@ def train_auto(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     )
 
 
+def select_model_family(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, n_folds: int = 3
+) -> DataFrame:
+    """Cross-validate all six families on the same folds, and publish the one that errs least.
+
+    One row per family and fold. With fewer usable trips than folds there is nothing to compare.
+    """
+    schema = f"family string, {_FOLD_COLUMNS}, chosen boolean"
+    try:
+        run = train(over_stored_trips(spark, data_dir, work_dir), select=True, n_folds=n_folds)
+    except Refused as refusal:
+        if refusal.reason != "empty_range":
+            raise
+        return small_table(spark, [], schema)
+    rows = [
+        (family, *figures, family == run.family)
+        for family, errors in run.compared.items()
+        for figures in _fold_rows(errors, run.n_train)
+    ]
+    return small_table(spark, rows, schema)
+
+
 def model_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families that suit the raw store, and the one that the default seed draws."""
     suitable = suitable_families(profile_dataset(stored_trips(spark, data_dir), TRIP_COLUMNS))
@@ -153,21 +177,22 @@ def fold_duplicate_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fold_rows(errors: Sequence[Errors], n_rows: int) -> list[tuple]:
+    mean_mae = fmean(each.mae for each in errors) if errors else None
+    return [
+        (fold, n_rows - each.n_scored, each.n_scored, each.mae, each.rmse, mean_mae)
+        for fold, each in enumerate(errors, 1)
+    ]
+
+
 def _fold_table(
     spark: SparkSession, data_dir: str, validate: Callable[[TrainingSet], list[Errors]]
 ) -> DataFrame:
     with TrainingSet(stored_features(spark, data_dir)) as training:
         errors = validate(training) if training.size >= folds.FOLDS else []
-    means = [sum(getattr(each, name) for each in errors) / folds.FOLDS for name in ("mae", "rmse")]
-    return small_table(
-        spark,
-        [
-            (fold, training.size - each.n_scored, each.n_scored, each.mae, each.rmse, *means)
-            for fold, each in enumerate(errors, 1)
-        ],
-        "fold int, n_train bigint, n_scored bigint, mae double, rmse double, mean_mae double,"
-        " mean_rmse double",
-    )
+    mean_rmse = sum(each.rmse for each in errors) / folds.FOLDS
+    rows = [(*figures, mean_rmse) for figures in _fold_rows(errors, training.size)]
+    return small_table(spark, rows, f"{_FOLD_COLUMNS}, mean_rmse double")
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +204,7 @@ def cross_validate_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """One regression tree's errors on the same five folds: does it beat the linear model?"""
 
     def validate(training: TrainingSet) -> list[Errors]:
-        return cross_validate_model(FAMILIES["DT"], training, DEFAULT_RECIPE, FIXED_SETTINGS["DT"])
+        return cross_validate_families(training, ["DT"])["DT"]
 
     return _fold_table(spark, data_dir, validate)
 

@@ -1,8 +1,9 @@
-"""The history of quality reports: every trip column's gaps and variety, and what cleaning kept."""
+"""The history of reports: each column's gaps and variety, what cleaning kept, and chart figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.charts import chart_figures
 from tripmill.operators.cleaning import clean_per_group
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.quality import column_quality
@@ -16,6 +17,36 @@ REPORT_SCHEMA = (
     " n_unique bigint, duplicates bigint, uniqueness double, cleaned_rows bigint,"
     " cleaned_columns int"
 )
+CHART_SCHEMA = (
+    "report_id string, reported_at timestamp_ntz, command string, dataset string, stage string,"
+    " panel string, series string, point bigint, statistic string, figure double"
+)
+
+
+def chart_history(workspace: Workspace) -> DataFrame:
+    """The chart figures of all runs so far."""
+    return workspace.ledger("charts").read("figures", CHART_SCHEMA)
+
+
+def as_dataset(trips: DataFrame, command: str, dataset: Column) -> DataFrame:
+    """Trips with the ``command`` and ``dataset`` under which ``add_charts`` files their figures."""
+    labels = (F.lit(command).alias("command"), dataset.cast("string").alias("dataset"))
+    return trips.select(*labels, "row_id", *TRIP_COLUMNS)
+
+
+def add_charts(workspace: Workspace, report_id: str, datasets: DataFrame) -> DataFrame:
+    """Append the chart figures of some data sets, unless this id has them, and return them."""
+    ledger = workspace.ledger("charts")
+    if report_id not in ledger:
+        figures = chart_figures(datasets, ["command", "dataset"], workspace.rules)
+        with ledger.append(report_id) as entry:
+            entry.write("figures", figures.withColumns(_stamp(report_id)))
+    return ledger[report_id].read("figures", CHART_SCHEMA)
+
+
+def _stamp(report_id: str) -> dict[str, Column]:
+    now = F.lit(utc_now().isoformat()).cast("timestamp_ntz")
+    return {"report_id": F.lit(report_id), "reported_at": now}
 
 
 def quality_reports(workspace: Workspace) -> DataFrame:
@@ -52,9 +83,7 @@ def _append(workspace: Workspace, report_id: str, subject: str, quality: DataFra
     ledger = workspace.ledger("quality")
     if report_id in ledger:
         return
-    labels = {
-        "report_id": F.lit(report_id),
-        "reported_at": F.lit(utc_now().isoformat()).cast("timestamp_ntz"),
+    labels = _stamp(report_id) | {
         "subject": F.lit(subject),
         "n_columns": F.lit(len(TRIP_COLUMNS)),
         "cleaned_columns": F.lit(len(TRIP_COLUMNS)),

@@ -1,16 +1,19 @@
 """Session helpers: shared storage, lineage cuts, small tables and concurrent actions."""
 
+import json
 import tempfile
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,6 +45,32 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@dataclass(frozen=True)
+class Measured:
+    """A table with upper bounds on its size, and other ``figures`` that were asked for."""
+
+    table: DataFrame
+    n_rows: int
+    n_bytes: int
+    figures: dict
+
+
+def measured(df: DataFrame, **figures: Column) -> Measured:
+    """``checkpointed``, with aggregates that are taken on the way and so cost no job.
+
+    Bytes are a generous estimate: the length of the rows as text, plus a word for every field.
+    """
+    n_bytes = F.sum(F.octet_length(F.struct("*").cast("string")) + 8 * len(df.columns))
+    asked = figures | {"n_rows": F.count("*"), "n_bytes": n_bytes}
+    aggregates, label = [value.alias(name) for name, value in asked.items()], uuid.uuid4().hex
+    observed = df.observe(label, *aggregates)
+    table = checkpointed(observed)
+    # Read from the finished plan. An ``Observation`` would wait for an event that can be dropped.
+    seen = observed._jdf.queryExecution().observedMetrics().get(label)
+    found = json.loads(seen.get().json()) if seen.isDefined() else table.agg(*aggregates).first().asDict()
+    return Measured(table, found.pop("n_rows"), found.pop("n_bytes") or 0, found)
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet, for large results that are read column by column."""
     path = new_folder(df.sparkSession, "stage")

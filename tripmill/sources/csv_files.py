@@ -1,21 +1,29 @@
 """CSV files, as a table of ``file_path``, ``line_no`` and ``line_text``.
 
 Every file has its own header, so columns are matched by name file by file, which Spark's CSV
-reader cannot do. Empty lines are skipped. A record is one line: fields hold no line breaks.
+reader cannot do. Empty lines are skipped. A record is one line, unless the files are read
+with ``read_records``.
 """
 
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
 from tripmill.functions.parsing import DECIMAL, INTEGER, MISSING_MARKS, csv_fields, parse_as
 from tripmill.operators.joins import join_lookup
-from tripmill.operators.ordering import number_rows
-from tripmill.runtime import checkpointed, on_all_cores
-from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from tripmill.sources.source import Source, only_wanted
+from tripmill.operators.ordering import running_totals
+from tripmill.runtime import checkpointed, on_all_cores, staged
+from tripmill.schema import TRIP_SCHEMA
+from tripmill.sources.source import (
+    STRICT_TRIPS,
+    Reading,
+    Source,
+    block_of,
+    numbered_blocks,
+    only_wanted,
+)
 
 _PROBLEMS = {
     LongType(): "bad_number",
@@ -24,13 +32,13 @@ _PROBLEMS = {
 }
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The lines of the files at ``path``, read in parallel and numbered in order, with gaps."""
     # Only a file's last split can be shorter than the others, so this ratio rises with the split.
     split = "least(_metadata.file_block_start div _metadata.file_block_length, shiftleft(1L, 29))"
     within_task = "monotonically_increasing_id() % shiftleft(1L, 33)"
-    return checkpointed(
-        spark.read.text(path).selectExpr(
+    return staged(
+        spark.read.text(path, lineSep=line_end).selectExpr(
             "_metadata.file_path AS file_path",
             f"shiftleft({split}, 33) + {within_task} AS line_no",
             "value AS line_text",
@@ -38,18 +46,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-@cache
-def _fields() -> Column:
-    return csv_fields(F.col("line_text"))
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, but a line break inside quotes stays in its field and ends no record.
+
+    Files are still read in parallel. A running count of the lines with an odd number of quotes
+    tells which lines belong together, so a quote may only stand in or around a quoted field.
+    """
+    lines = read_lines(spark, path, "\n").withColumn(
+        "odd", F.expr("""(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2""")
+    )
+    counted = running_totals(lines, "line_no", {"before": F.col("odd")}, ["file_path"])
+    is_whole = F.expr("odd = 0 AND before % 2 = 0")
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text
+    joined = (
+        counted.where(~is_whole)
+        .groupBy("file_path", F.expr("before div 2"))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(parts, "\n").alias("line_text"))
+    )
+    records = counted.where(is_whole).unionByName(joined, allowMissingColumns=True)
+    return records.select("file_path", "line_no", F.rtrim("line_text", F.lit("\r")).alias("line_text"))
 
 
 @cache
-def _typed(column: str) -> Column:
-    """A record's value for a trip column; null if it is absent, marked as missing or unparsable."""
-    text, data_type = F.expr(f"get(fields, {column}_at)"), TRIP_SCHEMA[column].dataType
-    if data_type == StringType():
-        return F.when(~text.isin(*MISSING_MARKS), text).alias(column)
-    return parse_as(text, data_type).alias(column)
+def _fields() -> Column:
+    return csv_fields(F.col("line_text"))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -74,18 +94,31 @@ def _record_lines(lines: DataFrame, headers: DataFrame, *layout: str) -> DataFra
     return joined.where("line_no > header_no").withColumn("fields", _fields())
 
 
-def csv_source(lines: DataFrame, wanted: DataFrame | None = None) -> Source:
-    """Type the records of the ``wanted`` files. Fields that do not convert become null."""
-    foreign = F.expr(f"exists(names, name -> name NOT IN {TRIP_COLUMNS})")
-    headers = checkpointed(only_wanted(_headers(lines), wanted).withColumn("bad_schema", foreign))
-    places = (f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in TRIP_COLUMNS)
-    typed = _record_lines(lines, headers.where("NOT bad_schema"), *places).select(
-        "file_path", "line_no", *map(_typed, TRIP_COLUMNS)
+def csv_source(
+    lines: DataFrame, wanted: DataFrame | None = None, reading: Reading = STRICT_TRIPS
+) -> Source:
+    """Count the lines of the ``wanted`` files, and match their headers with the columns."""
+    filled_no = "if(line_text != '', line_no, NULL)"
+    counted = lines.groupBy("file_path", block_of("line_no").alias("block")).agg(
+        F.expr(f"count({filled_no}) AS n"), F.expr(f"min_by(line_text, {filled_no}) AS line_text")
+    )
+    first_line = F.expr("if(n > 0, struct(block, line_text), NULL)")
+    blocks = numbered_blocks(only_wanted(counted, wanted), header=(F.min, first_line))
+    blocks = blocks.withColumn("names", csv_fields(F.col("header.line_text")))
+    known = F.lit(reading.schema.names)
+    files = blocks.where("block = first_block").select(
+        "file_path",
+        F.expr("string(NULL) AS failure"),
+        F.expr("greatest(n_records - 1, 0) AS n_records"),
+        (F.array_size(F.array_except("names", known)) > 0).alias("bad_schema"),
     )
-    return Source(
-        headers.selectExpr("file_path", "string(NULL) AS failure", "n_records", "bad_schema"),
-        number_rows(typed, "line_no", "record_no", ["file_path"]).drop("line_no"),
+    without_header = blocks.select(
+        *("file_path", "block", F.expr("greatest(first_no - 1, 0) AS first_no")),
+        F.expr("n - int(block = header.block) AS n"),
+        F.transform(known, lambda name: F.array_position("names", name).cast("int") - 1).alias("places"),
     )
+    rows = lines.where("line_text != ''").selectExpr("file_path", "line_no AS place", "line_text")
+    return Source.of("csv", files, without_header, rows, reading)
 
 
 @cache

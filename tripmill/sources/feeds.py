@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripmill.sources.json_files import json_source
-from tripmill.sources.source import Source
+from tripmill.sources.source import STRICT_TRIPS, Reading, Source
 from tripmill.sources.tables import SCHEMAS
 
 TIMEOUT_SECONDS = 30
@@ -62,9 +62,11 @@ def fetch_replies(urls: DataFrame, get: Getter = http_get) -> DataFrame:
     return spread.mapInArrow(fetch, SCHEMAS["api_responses"])
 
 
-def feed_source(replies: DataFrame, wanted: DataFrame | None = None) -> Source:
+def feed_source(
+    replies: DataFrame, wanted: DataFrame | None = None, reading: Reading = STRICT_TRIPS
+) -> Source:
     """Parse the replies with status 200 as JSON files. All others fail as ``http_error``."""
     bodies = replies.selectExpr(
         "url AS file_path", "body", "if(http_status = 200, NULL, 'http_error') AS failure"
     )
-    return json_source(bodies, wanted)
+    return json_source(bodies, wanted, reading, "api")

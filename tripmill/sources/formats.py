@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.errors import Refused
 from tripmill.runtime import checkpointed, small_table, staged
 from tripmill.schema import TRIP_COLUMNS
-from tripmill.sources.csv_files import csv_source, read_lines
+from tripmill.sources.csv_files import csv_source, read_lines, read_records
 from tripmill.sources.feeds import feed_source, fetch_replies
 from tripmill.sources.files import Folder
 from tripmill.sources.json_files import json_source, read_bodies
 from tripmill.sources.parquet_files import parquet_source, read_rows
-from tripmill.sources.source import FILE_PROBLEM, Source
+from tripmill.sources.source import FILE_PROBLEM, STRICT_TRIPS, Reading, Source
 from tripmill.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ class Format:
 
     landing_table: str
     land: Callable[[SparkSession, str], DataFrame]
-    parse: Callable[[DataFrame, DataFrame | None], Source]
+    parse: Callable[[DataFrame, DataFrame | None, Reading], Source]
 
 
 def _call(spark: SparkSession, url: str) -> DataFrame:
@@ -39,27 +39,36 @@ FORMATS = {
 
 
 def open_landed(
-    spark: SparkSession, data_dir: str, source_type: str, wanted: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    source_type: str,
+    wanted: DataFrame | None = None,
+    reading: Reading = STRICT_TRIPS,
 ) -> Source:
     """The files in a data folder's landing table for one format: all, or the ``wanted`` ones."""
     chosen = FORMATS[source_type]
-    return chosen.parse(read_table(spark, data_dir, chosen.landing_table), wanted)
+    return chosen.parse(read_table(spark, data_dir, chosen.landing_table), wanted, reading)
 
 
-def open_path(spark: SparkSession, path: str, source_type: str) -> Source | None:
+def open_path(
+    spark: SparkSession, path: str, source_type: str, reading: Reading = STRICT_TRIPS
+) -> Source | None:
     """A file, a folder of files or a URL as one source, or ``None`` if nothing is there."""
     if source_type != "api" and not Folder(spark, path).exists():
         return None
     chosen = FORMATS[source_type]
-    return chosen.parse(chosen.land(spark, path), None).concatenated(path)
+    land = read_records if source_type == "csv" and reading.tolerant else chosen.land
+    return chosen.parse(land(spark, path), None, reading).concatenated(source_type, path)
 
 
-def read_trips(spark: SparkSession, path: str, source_type: str = "csv") -> DataFrame:
+def read_trips(
+    spark: SparkSession, path: str, source_type: str = "csv", tolerant: bool = False
+) -> DataFrame:
     """All trips at ``path``, with their position as ``row_id``."""
     if source_type not in FORMATS:
         raise Refused("bad_type", f"{source_type!r} is not one of {', '.join(FORMATS)}")
-    source = open_path(spark, path, source_type)
+    source = open_path(spark, path, source_type, Reading(tolerant=tolerant))
     problem = source.files.selectExpr(FILE_PROBLEM).first()[0] if source else "not_found"
     if problem:
         raise Refused(problem, f"cannot read trips from {path}")
-    return staged(source.records.selectExpr("record_no AS row_id", *TRIP_COLUMNS))
+    return staged(source.records().selectExpr("record_no AS row_id", *TRIP_COLUMNS))

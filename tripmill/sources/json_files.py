@@ -5,51 +5,66 @@ integer index. Each body is taken apart where it lies, without a shuffle, so thi
 streams.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.parsing import parse_as
+from tripmill.functions.sql_text import text
 from tripmill.functions.values import computed_once
 from tripmill.runtime import checkpointed, on_all_cores
-from tripmill.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from tripmill.sources.source import FILE_PROBLEM, Source, only_wanted
-
-# A JSON number that is the value of a key.
-_BARE_NUMBER = r'":(?<=\w":)\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+from tripmill.sources.source import (
+    BLOCK_BITS,
+    FILE_PROBLEM,
+    STRICT_TRIPS,
+    Reading,
+    Source,
+    only_wanted,
+    typed,
+)
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Everything up to the next number that is the value of a key, and then that number.
+_TO_BARE_NUMBER = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+-?\d))*+:\s*+)({_NUMBER})'
+# A key that spells an integer with spaces, a needless sign or leading zeros.
+_PADDED_INDEX = r'"(?=[ +]|-?0|-?\d++ ) *+(?:-(?=0++\D)|\+|(-))?0*(\d+) *+"(?=\s*+:)'
 
 
 def read_bodies(spark: SparkSession, path: str) -> DataFrame:
     """The files at ``path``, one row each, without any byte order mark."""
     texts = spark.read.text(path, wholetext=True)
-    return texts.selectExpr(
-        "_metadata.file_path AS file_path", r"trim(LEADING '\uFEFF' FROM value) AS body"
-    )
+    body = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("body")
+    return texts.select("_metadata.file_path", body)
 
 
-def _strictly_parsed(opening: str, data_type: str) -> Column:
+def _strictly_parsed(body: Column, opening: str, data_type: str) -> Column:
     """The body as ``data_type``, or null if any part of it is something else.
 
-    Spark's parser stops at the end of the first value, so the body is wrapped in an object whose
-    last field is only reached when nothing else follows.
+    Spark's parser stops at the end of the first value. Only a body with nothing after that value
+    can stand both in an object and as the single element of an array.
     """
     # The parser would respell bare numbers, turning the whole number 12345678.0 into 1.2345678E7.
-    body = F.regexp_replace("body", _BARE_NUMBER, '":"$1"')
+    spelled = F.regexp_replace(body, _TO_BARE_NUMBER, '$1"$2"')
     parsed = F.from_json(
-        F.concat(F.lit('{"value":'), body, F.lit(',"closed":true}')),
-        f"value {data_type}, closed boolean, damage string",
+        F.concat(F.lit('{"value":'), spelled, F.lit("}")),
+        f"value {data_type}, damage string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"},
     )
-    sound = F.filter(F.array(parsed), lambda result: result.closed & result.damage.isNull())
-    return F.when(F.col("body").rlike(rf"\A\s*\{opening}"), F.get(sound, 0).value)
+    skipped = "array<struct<>>" if opening == "[" else "struct<>"
+    in_array = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{skipped}>")
+    sound = F.filter(F.array(parsed), lambda result: result.damage.isNull())
+    is_alone = F.col("body").rlike(rf"\A\s*\{opening}") & (F.array_size(in_array) == 1)
+    return F.when(is_alone, F.get(sound, 0).value)
 
 
 @cache
 def _layouts() -> Column:
+    plain_indexes = F.regexp_replace("body", _PADDED_INDEX, '"$1$2"')
     return F.struct(
-        _strictly_parsed("[", "array<map<string, string>>").alias("by_record"),
-        _strictly_parsed("{", "map<string, map<string, string>>").alias("by_column"),
+        _strictly_parsed(F.col("body"), "[", "array<map<string, string>>").alias("by_record"),
+        _strictly_parsed(plain_indexes, "{", "map<string, map<string, string>>").alias("by_column"),
     )
 
 
@@ -60,35 +75,35 @@ def _indexes_sql() -> str:
     return f"sort_array(transform({keys}, key -> {index}))"
 
 
-def _records_sql() -> str:
-    """Either layout as an array of structs, with a text per trip column; otherwise null."""
-    picked = ", ".join(f"record['{name}'] AS {name}" for name in TRIP_COLUMNS)
+def _records_sql(names: Sequence[str]) -> str:
+    """Either layout as an array of records, each with a text per column; otherwise null."""
+    picked = ", ".join(f"record[{text(name)}]" for name in names)
     # Zipping a series onto the map of all indexes puts it in their order and fills its gaps.
     aligned = ", ".join(
         f"""map_values(map_zip_with(
             map_from_arrays(indexes.text, indexes.number),
-            coalesce(by_column['{name}'], map()),
+            coalesce(by_column[{text(name)}], map()),
             (index, number, value) -> value))"""
-        for name in TRIP_COLUMNS
+        for name in names
     )
-    record_type = ", ".join(f"{name}: string" for name in TRIP_COLUMNS)
+    zipped = ", ".join(f"record.`{no}`" for no in range(len(names)))
     return f"""CASE
         WHEN forall(by_record, record -> record IS NOT NULL)
-            THEN transform(by_record, record -> struct({picked}))
+            THEN transform(by_record, record -> array({picked}))
         WHEN forall(indexes, index -> index.number IS NOT NULL)
-            THEN CAST(arrays_zip({aligned}) AS array<struct<{record_type}>>)
+            THEN transform(arrays_zip({aligned}), record -> array({zipped}))
         END"""
 
 
-def _bad_schema_sql() -> str:
-    """Whether the body names anything but a trip column anywhere."""
+def _bad_schema_sql(names: Sequence[str]) -> str:
+    """Whether the body names another column anywhere."""
     in_records = "flatten(transform(by_record, record -> map_keys(record)))"
-    foreign = f"array_except(coalesce({in_records}, map_keys(by_column)), array{TRIP_COLUMNS})"
-    return f"array_size({foreign}) > 0"
+    known = f"array({', '.join(map(text, names))})"
+    return f"array_size(array_except(coalesce({in_records}, map_keys(by_column)), {known})) > 0"
 
 
-def parse_bodies(bodies: DataFrame) -> DataFrame:
-    """The rows of ``Source.files``, each with its ``records`` as structs of texts.
+def parse_bodies(bodies: DataFrame, reading: Reading = STRICT_TRIPS) -> DataFrame:
+    """The rows of ``Source.files``, each with its ``records`` as arrays of texts.
 
     A ``failure`` column in ``bodies`` marks those that are not worth parsing.
     """
@@ -98,32 +113,39 @@ def parse_bodies(bodies: DataFrame) -> DataFrame:
         bodies.withColumn("body", F.expr("if(failure IS NULL, body, NULL)"))
         .select("file_path", "failure", F.inline(F.array(_layouts())))
         .withColumn("indexes", F.expr(_indexes_sql()))
-        .withColumn("records", computed_once(F.expr(_records_sql())))
+        .withColumn("records", computed_once(F.expr(_records_sql(reading.schema.names))))
         .selectExpr(
             "file_path",
             "coalesce(failure, if(records IS NULL, 'unreadable', NULL)) AS failure",
             "bigint(array_size(records)) AS n_records",
-            f"{_bad_schema_sql()} AS bad_schema",
+            f"{_bad_schema_sql(reading.schema.names)} AS bad_schema",
             "records",
         )
     )
 
 
-@cache
-def _typed(column: str) -> Column:
-    return parse_as(F.col("record")[column], TRIP_SCHEMA[column].dataType).alias(column)
+def _rows(parsed: DataFrame) -> DataFrame:
+    loadable = parsed.where(f"{FILE_PROBLEM} IS NULL")
+    return loadable.selectExpr("file_path", "posexplode(records) AS (place, texts)")
 
 
 def typed_records(parsed: DataFrame) -> DataFrame:
-    """The trips of the files in ``parse_bodies`` that can be loaded."""
-    return (
-        parsed.where(f"{FILE_PROBLEM} IS NULL")
-        .selectExpr("file_path", "posexplode(records) AS (place, record)")
-        .select("file_path", F.expr("bigint(place) AS record_no"), *map(_typed, TRIP_COLUMNS))
+    """The trips of the files in ``parse_bodies`` that can be loaded, without a shuffle."""
+    return typed(_rows(parsed), STRICT_TRIPS, "file_path", "bigint(place) AS record_no")
+
+
+def json_source(
+    bodies: DataFrame,
+    wanted: DataFrame | None = None,
+    reading: Reading = STRICT_TRIPS,
+    source_type: str = "json",
+) -> Source:
+    """Parse the ``wanted`` files once."""
+    parsed = checkpointed(parse_bodies(only_wanted(on_all_cores(bodies), wanted), reading))
+    blocks = parsed.where("n_records > 0").selectExpr(
+        "*", f"explode(sequence(0L, shiftright(n_records - 1, {BLOCK_BITS}))) AS block"
     )
-
-
-def json_source(bodies: DataFrame, wanted: DataFrame | None = None) -> Source:
-    """Parse the ``wanted`` files once. Values that do not convert become null."""
-    parsed = checkpointed(parse_bodies(only_wanted(on_all_cores(bodies), wanted)))
-    return Source(parsed.drop("records"), typed_records(parsed))
+    first_no = f"shiftleft(block, {BLOCK_BITS})"
+    size = f"least(n_records - {first_no}, {1 << BLOCK_BITS}) AS n"
+    blocks = blocks.selectExpr("file_path", "block", f"{first_no} AS first_no", size)
+    return Source.of(source_type, parsed.drop("records"), blocks, _rows(parsed), reading)

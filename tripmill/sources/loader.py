@@ -1,25 +1,25 @@
 """Serving load requests: each appends a slice of one source to the store as a batch.
 
-All waiting requests are served together. Their sizes follow from the files' record counts, so
-one running total gives every batch its ids, and one join cuts all the slices.
+All waiting requests are planned together. Their sizes follow from the files' record counts, so
+one running total gives every batch its ids. A large plan is then committed in several groups.
 """
 
+import math
 import time
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tripmill.functions.values import rounded_share
 from tripmill.operators.duplicates import count_duplicates
-from tripmill.operators.joins import join_ranges
 from tripmill.operators.ordering import running_totals
-from tripmill.runtime import checkpointed, in_parallel, small_table
-from tripmill.schema import STORED_SCHEMA, TRIP_COLUMNS
+from tripmill.runtime import Measured, checkpointed, in_parallel, measured, small_table, utc_now
 from tripmill.sources.formats import FORMATS, open_landed
-from tripmill.sources.source import Source
+from tripmill.sources.source import FILE_KEYS, Reading, Source
 from tripmill.sources.store import Totals, TripStore
 from tripmill.sources.tables import SCHEMAS, read_table
 
@@ -28,11 +28,10 @@ BATCH_SCHEMA = (
     " batch_size bigint, db_total_size bigint, batch_ratio double, num_duplicates bigint,"
     " elapsed_time_sec double"
 )
-LOADED_SCHEMA = StructType(
-    [StructField("request_id", LongType()), StructField("record_no", LongType()), *STORED_SCHEMA]
-)
+ROWS_PER_COMMIT = 1 << 30
+# Every commit scans the sources again, so very large loads take larger groups instead of more.
+MAX_COMMITS = 32
 
-_FILE_KEYS = ["source_type", "file_path"]
 _FILES_SCHEMA = (
     "source_type string, file_path string, failure string, n_records bigint, bad_schema boolean"
 )
@@ -50,19 +49,27 @@ Opener = Callable[[DataFrame], Source | None]
 
 
 def batch_log(store: TripStore) -> DataFrame:
-    """One record per served request, refused ones included."""
+    """One record per served request, refused ones included.
+
+    Requests are served together, so ``elapsed_time_sec`` is a batch's share of the time, by rows.
+    """
     return store.ledger.read("batches", BATCH_SCHEMA)
 
 
+def _loaded_schema(store: TripStore) -> StructType:
+    return StructType([*StructType.fromDDL("request_id long, record_no long"), *store.stored_schema])
+
+
 def loaded_trips(store: TripStore) -> DataFrame:
     """The loaded trips, each with its request and its position in the source."""
-    return store.ledger.read("trips", LOADED_SCHEMA)
+    return store.ledger.read("trips", _loaded_schema(store))
 
 
 def serve_requests(store: TripStore, requests: DataFrame, openers: Mapping[str, Opener]) -> None:
     """Serve the requests that the batch log lacks, in ``request_id`` order.
 
-    Rows and log records are published together, so a stopped run can simply be started again.
+    The rows and log records of a group of requests are published together. A stopped run keeps the
+    groups that it has finished and can simply be started again.
     """
     started = time.monotonic()
     if len(store.ledger):
@@ -77,12 +84,35 @@ def serve_requests(store: TripStore, requests: DataFrame, openers: Mapping[str,
             for name, opener in openers.items()
         ),
     )
-    sources = {name: source for name, source in zip(openers, opened, strict=True) if source}
-    batches = checkpointed(_plan_batches(requests, sources, totals))
-    with store.appending(_cut_slices(batches, sources), totals) as (entry, written):
-        duplicates = count_duplicates(written, TRIP_COLUMNS, ["request_id"])
-        records = batches.join(duplicates, "request_id", "left").select(
-            *requests.columns,
+    source = Source.union(list(filter(None, opened))) if any(opened) else None
+    files = source.files if source else small_table(store.spark, [], _FILES_SCHEMA)
+    plan = _planned(requests, files, totals)
+    n_rows = plan.figures["n_loaded"] or 0
+    group_rows = max(ROWS_PER_COMMIT, math.ceil(n_rows / MAX_COMMITS))
+    for first in range(0, n_rows + 1, group_rows):
+        group = plan.table.where(F.col("rows_before").between(first, first + group_rows - 1))
+        _commit(store, source, replace(plan, table=group), totals, started)
+        totals, started = store.totals(), time.monotonic()
+
+
+def _commit(
+    store: TripStore, source: Source | None, batches: Measured, before: Totals, started: float
+) -> None:
+    if source:
+        row_id = "first_row_id + record_no - first_record AS row_id"
+        accepted = batches.table.where("status = 'ok'").select(
+            *FILE_KEYS, "request_id", "batch_id", "first_row_id", "first_record", "end_record"
+        )
+        cut = source.cut(replace(batches, table=accepted), "request_id", "record_no", row_id, "batch_id")
+        # In this order, Parquet's statistics let a read of a row range skip the other pages.
+        rows = cut.sortWithinPartitions("row_id")
+    else:
+        rows = small_table(store.spark, [], _loaded_schema(store))
+    with store.appending(rows, before) as (entry, written, n_written):
+        duplicates = count_duplicates(written, store.schema.names, ["request_id"])
+        seconds_per_row = (time.monotonic() - started) / max(n_written, 1)
+        records = batches.table.join(duplicates, "request_id", "left").select(
+            *StructType.fromDDL(SCHEMAS["load_requests"]).names,
             "status",
             "batch_id",
             F.expr("if(status = 'ok', n_records, NULL) AS csv_total_size"),
@@ -90,7 +120,7 @@ def serve_requests(store: TripStore, requests: DataFrame, openers: Mapping[str,
             "db_total_size",
             F.when(F.expr("status = 'ok'"), batch_ratio()).alias("batch_ratio"),
             F.col("n_duplicates").alias("num_duplicates"),
-            F.lit(round(time.monotonic() - started, 2)).alias("elapsed_time_sec"),
+            (F.zeroifnull("batch_size") * seconds_per_row).alias("elapsed_time_sec"),
         )
         entry.write("batches", records)
 
@@ -100,9 +130,21 @@ def serve_landed(store: TripStore, data_dir: str, source_type: str | None = None
     requests = read_table(store.spark, data_dir, "load_requests")
     if source_type:
         requests = requests.where(F.col("source_type") == source_type)
+    opener = partial(open_landed, store.spark, data_dir, reading=Reading(store.schema))
     names = [source_type] if source_type else FORMATS
-    openers = {name: partial(open_landed, store.spark, data_dir, name) for name in names}
-    serve_requests(store, requests, openers)
+    serve_requests(store, requests, {name: partial(opener, name) for name in names})
+
+
+def load_files(store: TripStore, source: Source, request_id: Column) -> None:
+    """Append every file of a source whole, as one batch each, by a number from its ``file_path``."""
+    requests = source.files.select(
+        request_id.cast("long").alias("request_id"),
+        F.lit(utc_now().isoformat()).cast("timestamp_ntz").alias("requested_at"),
+        *FILE_KEYS,
+        F.expr("0L AS slice_start"),
+        F.expr("bigint(NULL) AS slice_end"),
+    )
+    serve_requests(store, checkpointed(requests), {"files": lambda _: source})
 
 
 def batch_ratio() -> Column:
@@ -110,53 +152,28 @@ def batch_ratio() -> Column:
     return rounded_share("batch_size", "db_total_size", percent=True)
 
 
-def _position(bound: str) -> Column:
+def _position(bound: str) -> str:
     """A slice bound as a position within the file. A negative one counts from the end."""
-    return F.expr(f"if({bound} < 0, greatest(n_records + {bound}, 0), least({bound}, n_records))")
+    return f"if({bound} < 0, greatest(n_records + {bound}, 0), least({bound}, n_records))"
 
 
-def _plan_batches(requests: DataFrame, sources: Mapping[str, Source], totals: Totals) -> DataFrame:
+def _planned(requests: DataFrame, files: DataFrame, totals: Totals) -> Measured:
     """Give every request its status and, if it is accepted, its records and place in the store."""
-    files = reduce(
-        DataFrame.unionByName,
-        (source.files.withColumn("source_type", F.lit(name)) for name, source in sources.items()),
-        small_table(requests.sparkSession, [], _FILES_SCHEMA),
-    )
-    vetted = (
-        requests.join(files, _FILE_KEYS, "left")
-        .withColumn("first_record", _position("slice_start"))
-        .withColumn("end_record", _position("slice_end"))
-        .withColumn("status", F.expr(_STATUS))
-        .withColumn("batch_size", F.expr("if(status = 'ok', end_record - first_record, NULL)"))
+    vetted = measured(
+        requests.join(files, FILE_KEYS, "left").selectExpr(
+            "*",
+            f"{_position('slice_start')} AS first_record",
+            f"{_position('slice_end')} AS end_record",
+            f"{_STATUS} AS status",
+            "if(status = 'ok', end_record - first_record, NULL) AS batch_size",
+        ),
+        n_loaded=F.sum("batch_size"),
     )
     before = {"rows_before": F.col("batch_size"), "batches_before": F.expr("int(status = 'ok')")}
-    return running_totals(checkpointed(vetted), "request_id", before).selectExpr(
+    planned = running_totals(vetted.table, "request_id", before, n_rows=vetted.n_rows).selectExpr(
         "*",
         f"if(status = 'ok', {totals.next_batch_id}L + batches_before, NULL) AS batch_id",
         f"{totals.next_row_id}L + rows_before AS first_row_id",
         f"{totals.n_rows}L + rows_before + batch_size AS db_total_size",
     )
-
-
-def _cut_slices(batches: DataFrame, sources: Mapping[str, Source]) -> DataFrame:
-    if not sources:
-        return small_table(batches.sparkSession, [], LOADED_SCHEMA)
-    records = reduce(
-        DataFrame.unionByName,
-        (source.records.withColumn("source_type", F.lit(name)) for name, source in sources.items()),
-    )
-    requested = join_ranges(
-        records,
-        batches.where("status = 'ok'"),
-        _FILE_KEYS,
-        position="record_no",
-        start="first_record",
-        end="end_record",
-        spread_by="request_id",
-    )
-    return (
-        requested.withColumn("row_id", F.expr("first_row_id + record_no - first_record"))
-        .select(*LOADED_SCHEMA.fieldNames())
-        # In this order, Parquet's statistics let a read of a row range skip the other pages.
-        .sortWithinPartitions("row_id")
-    )
+    return replace(vetted, table=planned)

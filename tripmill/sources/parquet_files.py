@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     FractionalType,
     IntegralType,
@@ -15,11 +16,16 @@ from pyspark.sql.types import (
 )
 
 from tripmill.functions.parsing import parse_as
+from tripmill.functions.sql_text import quoted
 from tripmill.functions.values import nan_to_null
-from tripmill.operators.joins import join_lookup
-from tripmill.operators.ordering import number_rows
-from tripmill.schema import TRIP_SCHEMA
-from tripmill.sources.source import Source, only_wanted
+from tripmill.sources.source import (
+    STRICT_TRIPS,
+    Reading,
+    Source,
+    block_of,
+    numbered_blocks,
+    only_wanted,
+)
 
 
 def read_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -28,35 +34,47 @@ def read_rows(spark: SparkSession, path: str) -> DataFrame:
     return rows.selectExpr("_metadata.file_path AS file_path", "_metadata.row_index AS row_no", "*")
 
 
-def _conformed(found: DataType | None, stored: StructField) -> Column | None:
+def _conformed(found: DataType | None, stored: StructField, tolerant: bool) -> Column | None:
     """A column of type ``found`` in its stored type, or ``None`` if the two do not fit."""
-    column = F.col(stored.name)
+    column = F.col(quoted(stored.name))
     match found, stored.dataType:
         case (None | NullType()), _:
             return F.lit(None).cast(stored.dataType)
         case StringType(), _:
-            return parse_as(column, stored.dataType)
+            return parse_as(column, stored.dataType, tolerant)
         case FractionalType(), IntegralType():
             return F.when(column % 1 == 0, column.try_cast(stored.dataType))
         case (
             (NumericType(), NumericType() | StringType())
             | (TimestampType() | TimestampNTZType(), TimestampNTZType())
+            | (BooleanType(), BooleanType())
         ):
             return column.cast(stored.dataType)
     return None
 
 
-def parquet_source(rows: DataFrame, wanted: DataFrame | None = None) -> Source:
-    """Check the schema of ``rows`` against the store's; number the ``wanted`` files' records."""
+def parquet_source(
+    rows: DataFrame, wanted: DataFrame | None = None, reading: Reading = STRICT_TRIPS
+) -> Source:
+    """Check the columns of ``rows`` against those to read; count the ``wanted`` files' records."""
+
+    def conformed(found: dict[str, DataType]) -> dict[str, Column | None]:
+        return {
+            stored.name: _conformed(found.get(stored.name), stored, reading.tolerant)
+            for stored in reading.schema
+        }
+
     found = {column.name: column.dataType for column in rows.drop("file_path", "row_no").schema}
-    columns = {stored.name: _conformed(found.get(stored.name), stored) for stored in TRIP_SCHEMA}
-    bad_schema = any(columns.get(name) is None for name in found)
-    if bad_schema:
-        columns = {stored.name: _conformed(None, stored) for stored in TRIP_SCHEMA}
-    files = only_wanted(rows.groupBy("file_path").count(), wanted).selectExpr(
-        "file_path", "string(NULL) AS failure", "count AS n_records", f"{bad_schema} AS bad_schema"
+    columns = conformed(found)
+    if bad_schema := any(columns.get(name) is None for name in found):
+        columns = conformed({})
+    counted = rows.groupBy("file_path", block_of("row_no").alias("block")).agg(F.count("*").alias("n"))
+    blocks = numbered_blocks(only_wanted(counted, wanted))
+    files = blocks.where("block = first_block").selectExpr(
+        "file_path", "string(NULL) AS failure", "n_records", f"{bad_schema} AS bad_schema"
+    )
+    records = nan_to_null(rows.withColumns(columns)).selectExpr(
+        "file_path", "row_no AS place", f"struct({', '.join(map(quoted, columns))}) AS values"
     )
-    typed = nan_to_null(rows.withColumns(columns).select("file_path", "row_no", *columns))
-    loadable = files.where("NOT bad_schema").select("file_path")
-    records = join_lookup(typed, loadable, ["file_path"], spread_by="row_no")
-    return Source(files, number_rows(records, "row_no", "record_no", ["file_path"]).drop("row_no"))
+    positions = blocks.select("file_path", "block", "first_no", "n")
+    return Source.of("parquet", files, positions, records, reading)

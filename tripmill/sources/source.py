@@ -1,52 +1,197 @@
-"""What every format is read into."""
+"""What every format is read into, and how slices are cut from it.
 
-from dataclasses import dataclass
+A source first only counts its records, in blocks. A slice then picks the blocks that it touches, so
+only these are shuffled and numbered, and only the records that are kept are converted.
+"""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cache, partial, reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tripmill.functions.parsing import MISSING_MARKS, csv_fields, parse_as
+from tripmill.functions.values import computed_once
+from tripmill.operators.joins import BROADCAST_BYTES, join_ranges, salt_hot_keys
+from tripmill.operators.ordering import running_totals
+from tripmill.runtime import Measured, measured
+from tripmill.schema import TRIP_SCHEMA
 
-from tripmill.operators.joins import join_lookup
+BLOCK_BITS = 10
+# A block that more slices than this touch is spread over several tasks.
+SLICES_PER_TASK = 1 << 13
 
 # Why a file cannot be loaded whole, or null if it can.
 FILE_PROBLEM = (
     "CASE WHEN failure IS NOT NULL THEN failure WHEN n_records = 0 THEN 'empty_file'"
     " WHEN bad_schema THEN 'bad_schema' END"
 )
+FILE_KEYS = ["source_type", "file_path"]
+
+_BLOCK_KEYS = ["source_type", "origin", "block"]
+_unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+
+
+@dataclass(frozen=True)
+class Reading:
+    """The columns to read. ``tolerant`` also takes times with a fraction, and dates alone."""
+
+    schema: StructType = TRIP_SCHEMA
+    tolerant: bool = False
+
+
+STRICT_TRIPS = Reading()
 
 
 @dataclass(frozen=True)
 class Source:
-    """Any number of files of one format.
+    """Any number of files. All three tables have a ``source_type``.
 
     ``files`` has one row per ``file_path``, with ``failure`` (why it could not be read, or null),
-    ``n_records`` and ``bad_schema`` (whether its columns do not fit the store). ``records`` has
-    ``file_path``, ``record_no`` (from 0, in file order) and the typed trip columns.
+    ``n_records`` and ``bad_schema`` (whether its columns do not fit).
+
+    ``rows`` has the records as they were found, by ``origin``, ``block`` and ``place``. A record is
+    a ``line_text``, or ``texts`` in the order of the schema, or a struct of ``values``.
+
+    ``blocks`` says where a block lies in a ``file_path``: its last ``n`` rows are the records from
+    ``first_no`` on. For lines it also has the ``places`` of the columns.
     """
 
     files: DataFrame
-    records: DataFrame
+    blocks: DataFrame
+    rows: DataFrame
+    reading: Reading
+
+    @classmethod
+    def of(
+        cls, source_type: str, files: DataFrame, blocks: DataFrame, rows: DataFrame, reading: Reading
+    ) -> "Source":
+        """Complete tables that have a ``file_path``, and of which ``rows`` have only a ``place``."""
+        labels = {"source_type": F.lit(source_type), "origin": F.col("file_path")}
+        rows = rows.withColumns(labels | {"block": block_of("place")}).drop("file_path")
+        return cls(files.withColumns(labels).drop("origin"), blocks.withColumns(labels), rows, reading)
 
-    def concatenated(self, path: str) -> "Source":
+    @classmethod
+    def union(cls, sources: Sequence["Source"]) -> "Source":
+        """Sources of different types that are read in the same way, as one."""
+        tables = zip(*((each.files, each.blocks, each.rows) for each in sources), strict=True)
+        return cls(*(reduce(_unite, parts) for parts in tables), sources[0].reading)
+
+    def concatenated(self, source_type: str, path: str) -> "Source":
         """The files of one folder, in the order of their names, as a single file ``path``."""
         # This window holds one row per file, so no more than the listing of the folder did.
         earlier = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
-        starts = self.files.select(
-            "file_path", F.coalesce(F.sum("n_records").over(earlier), F.lit(0)).alias("start")
+        start = F.coalesce(F.sum("n_records").over(earlier), F.lit(0)).alias("start")
+        blocks = self.blocks.join(self.files.select("file_path", start), "file_path").withColumns(
+            {"file_path": F.lit(path), "first_no": F.expr("first_no + start")}
         )
-        records = join_lookup(self.records, starts, ["file_path"], spread_by="record_no")
         whole = self.files.agg(
+            F.lit(source_type).alias("source_type"),
+            F.lit(path).alias("file_path"),
             F.expr("min(failure) AS failure"),
             F.expr("coalesce(sum(n_records), 0) AS n_records"),
             F.expr("any(bad_schema) AS bad_schema"),
         )
-        return Source(
-            whole.withColumn("file_path", F.lit(path)),
-            records.withColumns(
-                {"file_path": F.lit(path), "record_no": F.expr("start + record_no")}
-            ).drop("start"),
+        return replace(self, files=whole, blocks=blocks.drop("start"))
+
+    def records(self) -> DataFrame:
+        """``file_path``, ``record_no`` from 0 and the typed columns, of all files that can be loaded."""
+        whole = self.files.where(f"{FILE_PROBLEM} IS NULL").selectExpr(
+            *FILE_KEYS, "0L AS first_record", "n_records AS end_record"
         )
+        return self.cut(measured(whole), "file_path", "record_no")
+
+    def cut(self, slices: Measured, *kept: str) -> DataFrame:
+        """The typed records from ``first_record`` to before ``end_record`` of non-empty slices.
+
+        ``kept`` are SQL expressions over the columns of the slices and ``record_no``.
+        """
+        # A block touches a slice if it starts in it, or less than a block before.
+        reach = f"(first_record - {1 << BLOCK_BITS})"
+        visits = measured(
+            join_ranges(
+                self.blocks,
+                slices.table,
+                FILE_KEYS,
+                position="first_no",
+                start=reach,
+                end="end_record",
+                spread_by=_all_columns(slices.table) if slices.n_rows > SLICES_PER_TASK else None,
+            ).where("first_no + n > first_record")
+        )
+        is_small = visits.n_bytes <= BROADCAST_BYTES and slices.n_rows <= SLICES_PER_TASK
+        touched = visits.table.select(*_BLOCK_KEYS)
+        touched = F.broadcast(touched) if is_small else touched.distinct()
+        rank = F.row_number().over(Window.partitionBy(*_BLOCK_KEYS).orderBy(F.desc("place")))
+        rows = self.rows.join(touched, _BLOCK_KEYS, "left_semi").withColumn("from_end", rank)
+        if is_small:
+            met = rows.join(F.broadcast(visits.table), _BLOCK_KEYS)
+        else:
+            salted, rows = salt_hot_keys(
+                visits.table, rows, _BLOCK_KEYS, _all_columns(slices.table), SLICES_PER_TASK
+            )
+            met = rows.join(salted, [*_BLOCK_KEYS, "salt"])
+        numbered = met.where("from_end <= n").withColumn("record_no", F.expr("first_no + n - from_end"))
+        return typed(numbered.where("record_no >= first_record AND record_no < end_record"), self.reading, *kept)
+
+
+def _all_columns(df: DataFrame) -> str:
+    return ", ".join(df.columns)
+
+
+def block_of(place: str) -> Column:
+    return F.shiftright(F.col(place).cast("long"), BLOCK_BITS)
+
+
+def numbered_blocks(counted: DataFrame, **overall) -> DataFrame:
+    """Give the blocks of each ``file_path`` the sum of the ``n`` before them, as ``first_no``.
+
+    They also get their file's ``n_records`` and ``first_block``, and the ``overall`` aggregates of
+    ``running_totals``.
+    """
+    blocks = measured(counted)
+    overall |= {"n_records": (F.sum, F.col("n")), "first_block": (F.min, F.col("block"))}
+    before = {"first_no": F.col("n")}
+    return running_totals(blocks.table, "block", before, ["file_path"], overall, n_rows=blocks.n_rows)
+
+
+@cache
+def _line_texts() -> Column:
+    """The fields of a line at the ``places`` of the columns; null if absent or marked as missing."""
+
+    def picked(fields: Column) -> Column:
+        found = F.transform("places", lambda place: F.get(fields, place))
+        return F.transform(found, lambda text: F.when(~text.isin(*MISSING_MARKS), text))
+
+    return F.transform(F.array(csv_fields(F.col("line_text"))), picked)[0]
+
+
+@cache
+def _parsed(reading: Reading) -> list[Column]:
+    return [
+        parse_as(F.col("texts")[no], column.dataType, reading.tolerant)
+        for no, column in enumerate(reading.schema)
+    ]
+
+
+def typed(rows: DataFrame, reading: Reading, *kept: str) -> DataFrame:
+    """The ``kept`` expressions, then the columns of records as in ``Source.rows``.
+
+    Values that do not convert become null.
+    """
+    forms = {"texts": F.col("texts"), "line_text": _line_texts()}
+    readings = []
+    if texts := [value for name, value in forms.items() if name in rows.columns]:
+        rows = rows.withColumn("texts", computed_once(F.coalesce(*texts)))
+        readings.append(_parsed(reading))
+    if "values" in rows.columns:
+        readings.append([F.col("values")[name] for name in reading.schema.names])
+    columns = (F.coalesce(*own).alias(name) for name, *own in zip(reading.schema.names, *readings))
+    return rows.select(*map(F.expr, kept), *columns)
 
 
 def only_wanted(files: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    """Of a table with one row per file, those that ``wanted`` names, or all without it."""
+    """Of a table with few rows per file, those that ``wanted`` names, or all without it."""
     return files if wanted is None else files.join(wanted.distinct(), "file_path", "left_semi")

@@ -7,15 +7,19 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripmill.errors import Refused
+from tripmill.functions.parsing import TEXT_TYPES
 from tripmill.operators.subsets import in_range
-from tripmill.schema import STORED_SCHEMA
+from tripmill.schema import TRIP_SCHEMA
 from tripmill.sources.files import Folder
 from tripmill.sources.ledger import Entry, Ledger
 
 logger = logging.getLogger(__name__)
 
+_OWN_NAMES = {"row_id", "batch_id", "request_id", "record_no", "file_path", "row_no"}
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -48,14 +52,43 @@ class TripStore:
         self.spark = folder.spark
         self.ledger = Ledger(folder)
         self._history = history
+        self._expected: StructType | None = None
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of a trip: those of the first batch, or until then the expected ones."""
+        return self._fixed_schema() or self._expected or TRIP_SCHEMA
+
+    @property
+    def stored_schema(self) -> StructType:
+        ids = (StructField(name, LongType()) for name in ("row_id", "batch_id"))
+        return StructType([*ids, *self.schema])
+
+    def _fixed_schema(self) -> StructType | None:
+        if self._history is not None:
+            return TRIP_SCHEMA
+        if not len(self.ledger) or not self.totals().n_rows:
+            return None
+        return StructType.fromJson(self.ledger.newest().read_json("schema"))
+
+    def expect(self, schema: StructType | str) -> None:
+        """Give an empty store its columns. One that holds trips must have exactly these."""
+        given = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        given = StructType([StructField(each.name, each.dataType) for each in given])
+        for column in given:
+            if column.dataType not in TEXT_TYPES or column.name.lower() in _OWN_NAMES:
+                raise Refused("bad_schema", f"cannot store {column.simpleString()}")
+        if self._fixed_schema() not in (None, given):
+            raise Refused("bad_schema", f"the store has the columns {self.schema.toDDL()}")
+        self._expected = given
 
     def trips(self) -> DataFrame:
         """All stored trips."""
         if self._history is None:
-            return self.ledger.read("trips", STORED_SCHEMA)
+            return self.ledger.read("trips", self.stored_schema)
         if not len(self.ledger):
             return self._history
-        return self._history.unionByName(self.ledger.read("trips", STORED_SCHEMA))
+        return self._history.unionByName(self.ledger.read("trips", self.stored_schema))
 
     def row_range(self, start: int | None = None, end: int | None = None) -> DataFrame:
         """The trips with ``start <= row_id < end``. The filter reaches the Parquet scan."""
@@ -68,30 +101,34 @@ class TripStore:
         return Totals() if self._history is None else Totals().plus(self._history)
 
     @contextmanager
-    def appending(self, rows: DataFrame, before: Totals) -> Iterator[tuple[Entry, DataFrame]]:
+    def appending(self, rows: DataFrame, before: Totals) -> Iterator[tuple[Entry, DataFrame, int]]:
         """Append ``rows`` together with whatever the block adds to the entry.
 
-        The block also gets the rows as they were written. ``before`` are the current ``totals``.
+        The block also gets the rows as written, and their number. ``before`` are the ``totals``.
         """
         found = {column.name: column.dataType for column in rows.schema}
-        wrong = [each.name for each in STORED_SCHEMA if found.get(each.name) != each.dataType]
+        wrong = [each.name for each in self.stored_schema if found.get(each.name) != each.dataType]
         if wrong:
             raise Refused("bad_schema", f"absent or of another type: {', '.join(wrong)}")
         with self.ledger.append_next() as entry:
             written = entry.write("trips", rows)
-            yield entry, written
             after = before.plus(written)
+            yield entry, written, after.n_rows - before.n_rows
+            entry.write_json("schema", self.schema.jsonValue())
             entry.write_json("totals", asdict(after))
         logger.info("stored %d rows, making %d", after.n_rows - before.n_rows, after.n_rows)
 
     def add_new_rows(self, rows: DataFrame) -> None:
-        """Append rows that bring their own ids, except for those whose ``row_id`` is stored."""
+        """Append rows that bring their own ids. Each ``row_id`` is stored once, however it repeats."""
         totals = self.totals()
-        if totals.n_rows:
-            [(low, high)] = rows.selectExpr("min(row_id)", "max(row_id)").collect()
-            # Ids mostly rise, so there is usually nothing to compare with.
-            if low is not None and low < totals.next_row_id:
-                stored = self.trips().where(F.col("row_id").between(low, high))
-                rows = rows.join(stored, "row_id", "left_anti")
+        [(low, high, has_repeats)] = rows.selectExpr(
+            "min(row_id)", "max(row_id)", "count(*) > count(DISTINCT row_id)"
+        ).collect()
+        if has_repeats:
+            rows = rows.dropDuplicates(["row_id"])
+        # Ids mostly rise, so there is usually nothing to compare with.
+        if totals.n_rows and low is not None and low < totals.next_row_id:
+            stored = self.trips().where(F.col("row_id").between(low, high))
+            rows = rows.join(stored, "row_id", "left_anti")
         with self.appending(rows, totals):
             pass

@@ -28,18 +28,27 @@ STATE_ON_DISK = {
 }
 
 
-def arrivals(spark: SparkSession, pattern: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files in a folder, or in the folders that a glob names, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_DELIVERY)
+def arrivals(
+    spark: SparkSession, pattern: str, schema: StructType | str, files_per_delivery: int | None = None
+) -> DataFrame:
+    """The Parquet files in a folder, or in the folders that a glob names, as a stream.
+
+    Deliveries are cut by size, unless a job whose result depends on the cuts gives its own.
+    """
+    by_files = {"maxFilesPerTrigger": files_per_delivery}
+    limit = by_files if files_per_delivery else {"maxBytesPerTrigger": BYTES_PER_DELIVERY}
+    reader = spark.readStream.schema(schema).options(**limit)
     # By default, Spark would skip a file that is a week older than the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(pattern)
 
 
-def table_arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table_arrivals(
+    spark: SparkSession, data_dir: str, name: str, files_per_delivery: int | None = None
+) -> DataFrame:
     """A table of a data folder as a stream, read in place."""
     folder, _, file_name = table_path(data_dir, name).rpartition("/")
     # As a glob, the path may also be a single file.
-    return arrivals(spark, f"{folder}/{{{file_name}}}", SCHEMAS[name])
+    return arrivals(spark, f"{folder}/{{{file_name}}}", SCHEMAS[name], files_per_delivery)
 
 
 @contextmanager
