@@ -37,7 +37,13 @@ def result(conv_id, turn, call_id, text="done"):
 
 CONVERSATIONS = [
     (1, 0, "user", 'Say "é"\n', None, None),
-    calling(1, 1, ("c", '{"q":"${b.x}","n":"${a}"}'), ("b", '{"q":"${a}"}'), ("a", '{ "q":"x", "n":2.0}')),
+    calling(
+        1,
+        1,
+        ("c", '{"q":"${b.x}","n":"${a}"}'),
+        ("b", '{"q":"${a}"}'),
+        ("a", '{ "q":"x", "n":2.0}'),
+    ),
     *(result(1, turn, call_id, call_id) for turn, call_id in ((2, "c"), (3, "a"), (9, "b"))),
     (1, 5, "assistant", "so", None, None),
     *[calling(2, 0, ("a", '{"q":"${b}"}'), ("b", '{"q":"${a}"}')), result(2, 1, "a")] * 2,
@@ -116,7 +122,9 @@ def test_arguments_are_validated_at_every_depth(spark):
 
 
 def test_long_and_tied_conversations_come_in_bounded_records(spark, tools):
-    rows = [(1, no, "user", "hi") for no in range(25)] + [(2, 0, "user", str(no)) for no in range(200)]
+    rows = [(1, no, "user", "hi") for no in range(25)] + [
+        (2, 0, "user", str(no)) for no in range(200)
+    ]
     messages = small_table(spark, rows, "conv_id long, turn long, role string, text string")
     records = transcripts(link_tool_calls(messages, tools.limit(0)), turns_per_part=10)
     sizes = tuples(records, "conv_id", "part", "n_messages")

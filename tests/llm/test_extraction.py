@@ -41,14 +41,17 @@ OTHER = f"<p>{prose(40, 'other')}</p>"
 SITES = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{HEADLINE}{BODY}
         <aside>{OTHER}</aside><footer>Tags</footer></article><section id=comments><h2>Comments</h2>
-        {f"<article class=comment>{OTHER}</article>" * 9}</section></main><footer>{OTHER}</footer>""",
+        {f"<article class=comment>{OTHER}</article>" * 9}</section></main>
+        <footer>{OTHER}</footer>""",
     "named": f"""<div class=cookieNotice>{OTHER}<button>OK</button></div><div id=menu>{LINKS}</div>
         <div class="wrap has-sidebar"><div class=post>{HEADLINE}<div class=entry-content>{BODY}
         <div class=ad-slot>{OTHER}</div></div><div class=comments>{OTHER * 4}</div></div>
         <div class=sidebar>{OTHER}</div></div><form>{OTHER}<input></form><div id=footer>Us</div>""",
     "anonymous": f"""<div class=q1>{LINKS}</div><div class=q2><div class=q3>{HEADLINE}{BODY}</div>
-        <div class=q4>{f"<div><b>Ann</b>{OTHER}</div>" * 6}</div></div><div class=q5>{OTHER}</div>""",
-    "table": f"""<table><tr><td colspan=3>Site<tr><td>{LINKS}<td>{HEADLINE}{"<br><br>".join(BLOCKS[1:])}
+        <div class=q4>{f"<div><b>Ann</b>{OTHER}</div>" * 6}</div></div>
+        <div class=q5>{OTHER}</div>""",
+    "table": f"""<table><tr><td colspan=3>Site<tr><td>{LINKS}<td>{HEADLINE}
+        {"<br><br>".join(BLOCKS[1:])}
         <td>{OTHER}</table><center>All rights reserved</center>""",
 }
 
@@ -63,7 +66,9 @@ def test_held_out_layouts(extract):
     unlabelled = [re.sub(' data-main="."', "", page) for page in pages]
     scores = []
     for page, text in zip(pages, extract(unlabelled)):
-        wanted, got = {node.text for node in Forest([page]).nodes if node.is_main}, {*text.split("\n")}
+        wanted, got = {
+            node.text for node in Forest([page]).nodes if node.is_main
+        }, {*text.split("\n")}
         scores.append(len("".join(wanted & got)) / len("".join(wanted | got)))
     assert np.mean(scores) > 0.97
 
@@ -77,7 +82,8 @@ def test_sample_pages_give_the_text_of_their_article_element(spark, extractor, m
 
 def test_odd_pages(extract):
     marked_up = """<article><h1> A&nbsp;&lt;b&gt; </h1><script>"</p>x"</script><!-- <p>y -->
-        <p>one<b>two</b>\n <a href=/>three</a> &#x1F600; and some more words<style>p{}</style><p>z"""
+        <p>one<b>two</b>\n <a href=/>three</a> &#x1F600; and some more words
+        <style>p{}</style><p>z"""
     long_page = f"<article>{HEADLINE}{BODY * 2000}</article>"
     deep_page = "<div>" * 3000 + f"<article>{HEADLINE}{BODY}"
     found = extract([None, "", "<p> </p>", marked_up, marked_up, long_page, deep_page])
@@ -98,4 +104,5 @@ def test_decoding_finds_the_best_consistent_choice_in_any_markup(page, seed):
     choices = np.arange(1 << len(log_odds))[:, None] >> np.arange(len(log_odds)) & 1
     allowed = choices[:, forest.parent] & (forest.upward(forest.chars) > 0)
     consistent = choices[(choices <= allowed).all(axis=1)]
-    assert decode(forest, log_odds).tolist() == consistent[(consistent @ log_odds).argmax()].tolist()
+    best = consistent[(consistent @ log_odds).argmax()]
+    assert decode(forest, log_odds).tolist() == best.tolist()

@@ -41,7 +41,9 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
 
 
 def test_a_group_has_the_fingerprint_of_all_its_paragraphs(spark):
-    parts, whole = (fp.with_fingerprints(documents(spark, own)) for own in (LINES, ["\n".join(LINES)]))
+    parts, whole = (
+        fp.with_fingerprints(documents(spark, own)) for own in (LINES, ["\n".join(LINES)])
+    )
     assert tuples(fp.group_fingerprints(parts, "source")) == tuples(whole, "source", "fingerprint")
 
 

@@ -22,9 +22,10 @@ def shingles(text: str | None) -> frozenset:
 
 
 def linked_pairs(sets: list[frozenset]) -> dict[tuple[int, int], float]:
-    pairs = ((a, b, sets[a], sets[b]) for a, b in combinations(range(len(sets)), 2))
     return {
-        (a, b): len(x & y) / len(x | y) for a, b, x, y in pairs if x and 4 * len(x & y) >= 3 * len(x | y)
+        (a, b): len(x & y) / len(x | y)
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if x and 4 * len(x & y) >= 3 * len(x | y)
     }
 
 
@@ -63,7 +64,9 @@ def test_components_and_links_equal_a_comparison_of_all_pairs(spark, texts, tile
     sets = list(map(shingles, texts))
     pairs = linked_pairs(sets)
     roots = smallest_reachable(range(len(sets)), pairs)
-    join = JaccardJoin.of(documents(spark, texts).withColumn("size", F.lit("x")), tile_load=tile_load)
+    join = JaccardJoin.of(
+        documents(spark, texts).withColumn("size", F.lit("x")), tile_load=tile_load
+    )
 
     assert join.has_split_cells == (tile_load < 1 << 20)
     assert tuples(join.components()) == [(no, len(own), roots[no]) for no, own in enumerate(sets)]

@@ -68,8 +68,11 @@ def test_new_texts_odd_texts_and_a_foreign_script(spark, labelled):
 
 
 def test_ties_and_nothing_to_learn(spark):
-    twins = small_table(spark, [("same text", "b"), ("same text", "a")] * 2, "text string, lang string")
-    assert tuples(LanguageProfiles.fit(twins).predict(twins), "lang_pred", "score") == [("a", 1)] * 4
+    twins = small_table(
+        spark, [("same text", "b"), ("same text", "a")] * 2, "text string, lang string"
+    )
+    tied = LanguageProfiles.fit(twins).predict(twins)
+    assert tuples(tied, "lang_pred", "score") == [("a", 1)] * 4
     untrained = LanguageProfiles.fit(twins.limit(0))
     assert tuples(untrained.predict(twins), "lang_pred", "score") == [("und", 0)] * 4
 

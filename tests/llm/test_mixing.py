@@ -26,10 +26,14 @@ def quantile_by_hand(rate: float, level: float) -> int:
 
 
 def test_the_inverse_equals_a_sum_of_masses(spark):
-    cases = [(r, u) for r in (0.0, 0.01, 1.0, 7.5, 130.0, 5000.0) for u in (1e-9, 0.3, 0.5, 0.999999)]
+    cases = [
+        (r, u) for r in (0.0, 0.01, 1.0, 7.5, 130.0, 5000.0) for u in (1e-9, 0.3, 0.5, 0.999999)
+    ]
     table = small_table(spark, cases, "rate double, level double")
     tabled = table.withColumn("table", poisson_table(F.col("rate")))
-    counts = tabled.select("rate", "level", poisson_quantile(F.col("table"), F.col("level")).alias("n"))
+    counts = tabled.select(
+        "rate", "level", poisson_quantile(F.col("table"), F.col("level")).alias("n")
+    )
     assert tuples(counts) == [(*case, quantile_by_hand(*case)) for case in cases]
 
 

@@ -90,4 +90,6 @@ def test_the_job_lists_checksums_of_all_ids(spark, small_data):
     rows = packed_sequences(spark, small_data).collect()
     assert sum(row["length"] for row in rows) == sum(map(len, ids.values()))
     for row in rows:
-        assert row.ids_crc32 == zlib.crc32(np.array(ids[row.doc_id][row.start :][: row["length"]], "<u4"))
+        assert row.ids_crc32 == zlib.crc32(
+            np.array(ids[row.doc_id][row.start :][: row["length"]], "<u4")
+        )

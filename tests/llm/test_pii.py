@@ -108,5 +108,7 @@ def test_the_job_counts_and_digests_the_base_spans(spark, medium_data):
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
-        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
+        assert all(
+            row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in BASE_KINDS
+        )
     assert not rows

@@ -36,7 +36,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert tuples(redacted, "doc_id", "text", "n_chars") == expected
     assert set(tuples(mixed)) < set(tuples(redacted))
     copies = Counter(tuples(mixed, "doc_id"))
-    assert Counter(tuples(packed.where("start = 0"), "doc_id")) == copies and max(copies.values()) > 1
+    assert Counter(tuples(packed.where("start = 0"), "doc_id")) == copies
+    assert max(copies.values()) > 1
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

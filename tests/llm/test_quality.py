@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import tuples
-from tripmill.llm.quality import BASIC, POLICIES, RULES, STANDARD, STRICT, RuleLedger, mask_of, measure
+from tripmill.llm.quality import (
+    BASIC,
+    POLICIES,
+    RULES,
+    STANDARD,
+    STRICT,
+    RuleLedger,
+    mask_of,
+    measure,
+)
 from tripmill.llm.queries import quality_verdicts
 from tripmill.llm.texts import filled
 from tripmill.sources.tables import read_table
@@ -33,7 +42,9 @@ def by_hand(text: str) -> dict[str, int]:
     }
 
 
-TEXTS = st.lists(st.sampled_from([*"a😀#\n\n\r\v\x1c ", "a b c d ", "a a a "]), max_size=25).map("".join)
+TEXTS = st.lists(
+    st.sampled_from([*"a😀#\n\n\r\v\x1c ", "a b c d ", "a a a "]), max_size=25
+).map("".join)
 
 
 @settings(max_examples=200, deadline=None)
@@ -91,7 +102,9 @@ def test_later_policies_are_stricter(ledger):
 
 
 def test_an_ablation_equals_the_policy_without_the_rule(ledger):
-    policies, ablations = {policy.version: policy for policy in POLICIES}, ledger.ablations().collect()
+    policies, ablations = {
+        policy.version: policy for policy in POLICIES
+    }, ledger.ablations().collect()
     assert len(ablations) == len(POLICIES) * len(RULES)
 
     def kept_without(row):

@@ -67,7 +67,9 @@ def test_round_trip_in_order_of_ids(spark, encoder, tmp_path):
 
 def test_shards_are_small_seekable_and_checksummed(spark, encoder, tmp_path):
     texts = [prose(20_000, 0)]
-    shard = TokenFiles.write(documents(spark, texts), str(tmp_path), encoder, 4096).manifest().first()
+    shard = TokenFiles.write(
+        documents(spark, texts), str(tmp_path), encoder, 4096
+    ).manifest().first()
     ids, data = list(chain(*token_ids(VOCABULARY, texts))), (tmp_path / shard.file).read_bytes()
     assert shard.n_bytes == len(data) < 2 * len(ids)
 

@@ -1,8 +1,8 @@
 """Link tool calls to their results, order them by their dependencies and write canonical JSON.
 
 A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may have ``tool_calls``, an array of
-``id``, ``name`` and ``arguments`` as JSON text. A result has the role ``tool`` and names its call in
-``tool_call_id``. An argument ``"${id}"`` or ``"${id.field}"`` stands for the result of another call.
+``id``, ``name`` and ``arguments`` as JSON text. A result has the role ``tool``, and its call
+in ``tool_call_id``. An argument ``"${id}"`` or ``"${id.field}"`` stands for another call's result.
 
 Canonical JSON has sorted keys at every depth, no white space and no trailing zeros in decimals.
 Only quotes, backslashes and control characters are escaped, with hexadecimal digits in upper case.
@@ -60,11 +60,13 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         _named({"missing_turn": F.isnull("turn"), "missing_role": F.isnull("role")}),
     )
     calls = waves.select("*", F.inline("wave.calls"), F.col("wave.is_cyclic")).select(
-        "conv_id", "id", "name", "arguments", "is_json", "needs", "is_cyclic",
+        *("conv_id", "id", "name", "arguments", "is_json", "needs", "is_cyclic"),
         _place(F.col("wave_no"), F.col("no")).alias("place"),
     )
     results = messages.where(is_result).select(
-        "conv_id", F.col("tool_call_id").alias("id"), "text", _place(F.lit(0), F.lit(0)).alias("place")
+        "conv_id", F.col("tool_call_id").alias("id"), "text", _place(F.lit(0), F.lit(0)).alias(
+            "place"
+        )
     )
     return said.unionByName(_answers(_checked(_keyed(calls), tools), _keyed(results)))
 
@@ -74,7 +76,7 @@ def transcripts(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 
     A part covers ``turns_per_part`` turn numbers, so a record stays small however long its
     conversation is. Messages without a turn form the part null, and those without a ``conv_id`` one
-    conversation. Should ties crowd a part, it is dealt into several pieces. Equal events count once.
+    conversation. Should ties crowd a part, it is dealt into pieces. Equal events count once.
     """
     part = F.floor(F.col("place.turn") / turns_per_part).alias("part")
     events = staged(events.withColumn("key", F.struct("conv_id", part)))

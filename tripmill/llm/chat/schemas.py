@@ -20,7 +20,9 @@ def violations(value: Column, schema: Column, placeholder: str) -> Column:
 
     def descended(state: Column, _: Column) -> Column:
         children = F.flatten(F.transform(state.frontier, _children))
-        return F.struct(children.alias("frontier"), F.concat(state.seen, state.frontier).alias("seen"))
+        return F.struct(
+            children.alias("frontier"), F.concat(state.seen, state.frontier).alias("seen")
+        )
 
     root = F.array(_node(F.lit("$"), value, F.try_parse_json(schema)))
     start = F.struct(root.alias("frontier"), F.slice(root, 1, 0).alias("seen"))
@@ -83,7 +85,11 @@ def _failures(node: Column, placeholder: str) -> Column:
         "maximum": _keyword(node, "maximum", "double") < number,
         "minLength": _keyword(node, "minLength", "long") > F.length(text),
         "maxLength": _keyword(node, "maxLength", "long") < F.length(text),
-        "required": F.size(F.array_except(_keyword(node, "required", "array<string>"), present)) > 0,
+        "required": F.size(
+            F.array_except(_keyword(node, "required", "array<string>"), present)
+        ) > 0,
     }
-    found = (F.when(failed, F.concat(node.path, F.lit(f": {name}"))) for name, failed in fails.items())
+    found = (
+        F.when(failed, F.concat(node.path, F.lit(f": {name}"))) for name, failed in fails.items()
+    )
     return F.when(text.rlike(placeholder), F.array()).otherwise(F.array_compact(F.array(*found)))

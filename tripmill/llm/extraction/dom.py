@@ -28,7 +28,8 @@ ATTRIBUTE_TOKENS = {
     "content": "article body content entry hentry main post primary prose story text",
     "headline": "headline title",
     "masthead": "brand head header logo masthead top topbar",
-    "menu": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination toolbar",
+    "menu": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager"
+    " pagination toolbar",
     "sidebar": "aside complementary more popular rail recommended related secondary side sidebar"
     " teaser trending widget",
     "advert": "ad ads adsbygoogle advert advertisement advertising banner promo sponsor sponsored",
@@ -45,10 +46,14 @@ FLAGS = {
 }
 
 _BLOCK_FLAGS = {tag: FLAGS[kind] for kind, tags in BLOCK_TAGS.items() for tag in tags.split()}
-_TOKEN_FLAGS = {word: FLAGS[kind] for kind, some in ATTRIBUTE_TOKENS.items() for word in some.split()}
+_TOKEN_FLAGS = {
+    word: FLAGS[kind] for kind, some in ATTRIBUTE_TOKENS.items() for word in some.split()
+}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = frozenset("button input select textarea".split())
-_UNREAD = _CONTROLS | set("audio canvas iframe noscript script style svg template title video".split())
+_UNREAD = _CONTROLS | set(
+    "audio canvas iframe noscript script style svg template title video".split()
+)
 # Opening one of these closes the innermost blocks for as long as they are among its values.
 _CLOSES = {
     "li": ("p", "li"),

@@ -30,7 +30,9 @@ class Extractor:
         Spark computes the features of all nodes. At most ``max_nodes`` of them, drawn by a hash,
         are collected for the fit. Without any text to learn from, this is a ``ValueError``.
         """
-        nodes = labelled.select("html").mapInArrow(_labelled_nodes, "features binary, label boolean")
+        nodes = labelled.select("html").mapInArrow(
+            _labelled_nodes, "features binary, label boolean"
+        )
         sample = nodes.orderBy(F.xxhash64("features"), "label").limit(max_nodes).toArrow()
         if not len(sample):
             raise ValueError("the labelled pages have no text")

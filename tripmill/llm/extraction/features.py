@@ -88,7 +88,10 @@ class Forest:
                 *(self.flags & flag > 0 for flag in FLAGS.values()),
                 *(flags & mask > 0 for flags in (inherited, aside) for mask in _SURROUNDINGS),
                 *(contained & mask > 0 for mask in _CONTENTS),
-                *(contained[self.root] & _mask(name) > 0 for name in ("article", "main", "content")),
+                *(
+                    contained[self.root] & _mask(name) > 0
+                    for name in ("article", "main", "content")
+                ),
                 *self._relation(to_anchor),
                 *self._relation(to_prose),
                 *(has_headline, self.share_of_title, self.depth, self.chars),
@@ -124,7 +127,7 @@ class Forest:
         )
 
     def _path_to_headline(self, inherited: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Flags the block that is most like a headline and its ancestors, in pages that have one."""
+        """Flags the likeliest headline and its ancestors, and the nodes of pages with one."""
         is_heading = self.flags & _mask("title heading headline") > 0
         evidence = (self.chars > 0) * (
             3 * np.sqrt(self.share_of_title)
@@ -143,7 +146,7 @@ class Forest:
         return self.upward(is_best, np.logical_or)
 
     def _relation(self, path: np.ndarray) -> list[np.ndarray]:
-        """The steps from a node up to the path, from there down to its end, and the text between."""
+        """The steps from a node up to the path and down to its end, and the blocks between."""
         end = np.maximum.reduceat(path * np.arange(len(path)), self.offsets[:-1])[self.page]
         joint = self.downward(path * self.depth, np.maximum)
         n_blocks = np.cumsum(self.chars > 0)

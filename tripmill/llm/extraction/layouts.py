@@ -187,21 +187,27 @@ class Layout(random.Random):
 
         items = self.several(comment)
         listed = f"<ol>{items}</ol>" if tag == "li" else items
-        return self.box("comments", self.heading() + listed + self.some(self.signup), label=_NOT_MAIN)
+        return self.box(
+            "comments", self.heading() + listed + self.some(self.signup), label=_NOT_MAIN
+        )
 
     def colophon(self) -> str:
-        return self.box("colophon", self.choice([self.words(14), self.prose()]) + self.some(self.links))
+        return self.box(
+            "colophon", self.choice([self.words(14), self.prose()]) + self.some(self.links)
+        )
 
     def box(self, kind: str, inner: str, tag: str = "", label: str = "") -> str:
         tag = (tag or _SEMANTIC_TAGS.get(kind, "div")) if self.chance(self.tags_tell) else "div"
-        return f"<{tag}{self.name(kind, 1 if tag in ('div', 'section') else 0.4)}{label}>{inner}</{tag}>"
+        name = self.name(kind, 1 if tag in ("div", "section") else 0.4)
+        return f"<{tag}{name}{label}>{inner}</{tag}>"
 
     def wrapped(self, inner: str) -> str:
         """Wrappers mean nothing, though their names may suggest otherwise."""
         while self.chance(0.35):
             name = self.token(self.choice(list(ATTRIBUTE_TOKENS))) if self.chance(0.15) else "row"
             tag = "form" if self.chance(0.04) else "div"
-            inner = f'<{tag} class="with-{name}">{inner}</{tag}>' if "<h1" in inner else f"<div>{inner}</div>"
+            misleading = f'<{tag} class="with-{name}">{inner}</{tag}>'
+            inner = misleading if "<h1" in inner else f"<div>{inner}</div>"
         return inner
 
     def name(self, kind: str, share: float = 1) -> str:

@@ -20,7 +20,9 @@ SIGN_LANES, SIGN_BITS = 128, 16
 _BITS = [DIGEST_BITS] * DIGEST_LANES + [SIGN_BITS] * SIGN_LANES
 
 
-def with_fingerprints(docs: DataFrame, column: str = "text", name: str = "fingerprint") -> DataFrame:
+def with_fingerprints(
+    docs: DataFrame, column: str = "text", name: str = "fingerprint"
+) -> DataFrame:
     """Add the fingerprint of every whole text as an array of lanes, replacing any ``name``.
 
     A null, empty or blank text gets all zeros. Every row is returned, repeated ones too.
@@ -75,7 +77,7 @@ def group_fingerprints(docs: DataFrame, *keys: str, name: str = "fingerprint") -
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """1 for equal fingerprints. Otherwise about the cosine of the multisets, to within 0.1 or so."""
+    """1 for equal fingerprints. Otherwise the cosine of the multisets, give or take 0.1."""
 
     def signed(lane: Column) -> Column:
         half = 1 << SIGN_BITS - 1
@@ -87,7 +89,9 @@ def likeness(first: Column, second: Column) -> Column:
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     cosine = F.try_divide(dot(first, second), F.sqrt(dot(first, first) * dot(second, second)))
-    return F.when(first == second, 1.0).otherwise(F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0)))
+    return F.when(first == second, 1.0).otherwise(
+        F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0))
+    )
 
 
 def as_hex(lanes: Column) -> Column:

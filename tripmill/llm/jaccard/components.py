@@ -43,4 +43,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     around = over_groups(edges, ["node"], "other", lowest=F.min("other"))
-    return around.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other").distinct()
+    attached = around.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")
+    return attached.distinct()

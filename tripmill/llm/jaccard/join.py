@@ -22,7 +22,7 @@ from tripmill.llm.jaccard.tiles import all_links, merged_labels
 from tripmill.operators.joins import salt_hot_keys
 from tripmill.runtime import releasing_shuffles, staged
 
-# A set weighs its shared shingles plus SET_LOAD, which bounds both the bytes and the sets of a tile.
+# A set weighs its shared shingles plus SET_LOAD, which bounds the bytes and the sets of a tile.
 SET_LOAD = 1 << 10
 TILE_LOAD = 1 << 18
 # Tiles that are compared in pairs are this much larger, so that each set is copied less often.
@@ -148,7 +148,9 @@ class JaccardJoin:
             for name, chosen in (("loose_load", ~in_core), ("core_load", in_core))
         }
         sets = over_groups(sets, ["cell"], "set_id", **loads)
-        n_loose, n_core = (F.ceil(F.col(name) / PAIRED_TILE_FACTOR / self.tile_load) for name in loads)
+        n_loose, n_core = (
+            F.ceil(F.col(name) / PAIRED_TILE_FACTOR / self.tile_load) for name in loads
+        )
         draw = F.xxhash64("set_id")
         home = F.when(in_core, n_loose + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_loose))
         n_met = F.when(in_core, n_loose).otherwise(n_loose + n_core)

@@ -52,7 +52,9 @@ class LanguageProfiles:
         """
         if dimensions < 4 * _LANES_PER_WORD or dimensions % _LANES_PER_WORD:
             raise ValueError(f"dimensions must be a multiple of {_LANES_PER_WORD}, at least 64")
-        labelled = docs.where("lang IS NOT NULL").selectExpr("string(lang) lang", "string(text) text")
+        labelled = docs.where("lang IS NOT NULL").selectExpr(
+            "string(lang) lang", "string(text) text"
+        )
         sums = on_all_cores(labelled).mapInArrow(
             partial(_language_sums, dimensions=dimensions), "lang string, sums array<long>"
         )
@@ -70,11 +72,11 @@ class LanguageProfiles:
 
     @property
     def chance_score(self) -> float:
-        """The score that a text without any trigram of the learned languages hardly ever reaches."""
+        """The score that a text without any of the learned trigrams hardly ever reaches."""
         return CHANCE_DEVIATIONS / self.prototypes.shape[1] ** 0.5
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and ``score``, the cosine but at least 0, from the whole ``text`` alone.
+        """Add ``lang_pred`` and ``score``, the cosine but at least 0, from the whole ``text``.
 
         A text that is null or has no letter gets ``und`` and 0, as does any text if no language was
         learned. A tie goes to the first language. Every row is returned, and columns of the new
@@ -84,7 +86,7 @@ class LanguageProfiles:
         return with_text_columns(docs, self._classify, schema, max_rows=TEXTS_PER_BLOCK)
 
     def relabel(self, docs: DataFrame) -> DataFrame:
-        """Set ``lang`` to the prediction, and drop texts that resemble no language beyond chance."""
+        """Set ``lang`` to the prediction, and drop texts that match no language beyond chance."""
         predicted = self.predict(docs.select(*set_aside(docs), "text"))
         place = [name.lower() for name in docs.columns].index("lang")
         recognised = predicted.where(F.col("score") >= self.chance_score)
@@ -139,7 +141,8 @@ def _trigrams(texts: pa.Array) -> _Trigrams:
     # A trigram belongs to the text of its middle letter, or to that on both sides of its space.
     inside = (points[1:-1] != 0) | (owners[:-2] == owners[2:])
     inside &= np.append(has_letter, False)[owners[1:-1]]
-    coded = pa.array((points[:-2] << 42 | points[1:-1] << 21 | points[2:])[inside]).dictionary_encode()
+    keys = points[:-2] << 42 | points[1:-1] << 21 | points[2:]
+    coded = pa.array(keys[inside]).dictionary_encode()
     pairs = np.sort(owners[1:-1][inside] << 32 | coded.indices.to_numpy())
     starts = np.flatnonzero(run_starts(pairs))
     weights = np.rint(np.sqrt(np.diff(starts, append=len(pairs)))).astype(np.int64)

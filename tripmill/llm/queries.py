@@ -58,7 +58,9 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page, without menus, adverts, comments and the like."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     extracted = Extractor.fit(labelled_layouts(spark)).extract(on_all_cores(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

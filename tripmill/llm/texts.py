@@ -131,7 +131,7 @@ class Parts:
         return run_sums(per_distinct.to_numpy(zero_copy_only=False)[self.codes], self.offsets)
 
     def window_hashes(self, width: int) -> np.ndarray:
-        """For each part, a 64-bit hash of the ``width`` parts from there, or up to its text's end."""
+        """For each part, a 64-bit hash of up to ``width`` parts of its text from there on."""
         raw = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
         # Blanks between the texts keep a window from reaching into the next one.

@@ -72,7 +72,11 @@ class TokenFiles:
         text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         tasks = max(spark.sparkContext.defaultParallelism, text_bytes // TEXT_BYTES_PER_TASK)
         write_shards = partial(
-            _write_shards, uri=target.uri(), encoder=encoder, chunk_ids=chunk_ids, shard_ids=shard_ids
+            _write_shards,
+            uri=target.uri(),
+            encoder=encoder,
+            chunk_ids=chunk_ids,
+            shard_ids=shard_ids,
         )
         # The last key lets a range end among the repeats of one row.
         ordered = docs.withColumn("origin", F.spark_partition_id()).repartitionByRange(
