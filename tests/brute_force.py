@@ -113,7 +113,9 @@ def on_bins(predictor: Predictor, n_numeric: int = 4, bins: int = 256) -> Predic
         x, queries = x.copy(), queries.copy()
         for no in range(n_numeric):
             edges = np.unique(np.sort(x[:, no])[len(x) * np.arange(1, bins) // bins])
-            x[:, no], queries[:, no] = edges.searchsorted(x[:, no]), edges.searchsorted(queries[:, no])
+            x[:, no], queries[:, no] = edges.searchsorted(x[:, no]), edges.searchsorted(
+                queries[:, no]
+            )
         return predictor(x, y, queries)
 
     return predict

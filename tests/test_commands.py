@@ -76,6 +76,8 @@ def test_a_job_runs_from_the_command_line(spark, odd_data, tmp_path):
         ("unknown_model", "train", {"family": "ridge"}),
         ("bad_warm_start", "train", {"family": "LR", "warm_start": True}),
         ("bad_warm_start", "train", {"family": "RF", "warm_start": True}),
+        ("bad_folds", "train", {"select": True, "n_folds": 1}),
+        ("bad_selection", "train", {"select": True, "family": "LR"}),
         ("no_model", "test", {"labelled": "trips.csv"}),
         ("bad_metric", "test", {"labelled": "trips.csv", "metric": "R2"}),
     ],

@@ -48,5 +48,14 @@ def test_every_column_still_gets_its_zeros(spark, no_data, job):
     assert all(set(row) == {0} for row in figures)
 
 
+@pytest.mark.parametrize("name", ["chart_reports", "input_importance", "select_model_family"])
+def test_no_rows(spark, no_data, name):
+    assert catalog()[name](spark, no_data).isEmpty()
+
+
+def test_the_four_commands_have_no_errors_to_report(spark, no_data):
+    assert tuples(catalog()["ingest_train_test"](spark, no_data)) == [(0, 0, 0, 0, None, None)]
+
+
 def test_continuous_training_has_no_errors_to_report(spark, no_data):
     assert tuples(retraining.stream_retrain(spark, no_data)) == [(0, 0, 0, None, None)]

@@ -8,7 +8,7 @@ from pytest import approx
 
 from tests import brute_force as brute
 from tests.support import expected_features, frame
-from tripmill.models.neighbours import kdtree
+from tripmill.models.neighbours import join, kdtree
 from tripmill.models.neighbours.join import Search, nearest_neighbours
 from tripmill.models.neighbours.kdtree import CellIndex, Metric
 from tripmill.models.neighbours.model import prediction_sql
@@ -58,8 +58,11 @@ def test_search_within_a_cell_under_tight_memory_bounds(monkeypatch):
     assert list(rows) == list(brute.nearest(points, queries, 5, 2)[0].ravel())
 
 
-@pytest.mark.parametrize(("n_known", "cell_rows"), [(3, 50), (900, 50), (300, 4)])
-def test_join_across_cells_tiles_and_salts(spark, n_known, cell_rows):
+@pytest.mark.parametrize(
+    ("n_known", "cell_rows", "max_cells"), [(3, 50, 99), (900, 50, 99), (300, 4, 99), (900, 8, 4)]
+)
+def test_join_across_cells_tiles_and_salts(spark, monkeypatch, n_known, cell_rows, max_cells):
+    monkeypatch.setattr(join, "MAX_CELLS", max_cells)
     random = np.random.default_rng(n_known)
     points, queries = _awkward_points(random, n_known), _awkward_points(random, 300)
     metrics = [[Metric(np.ones(3), p) for p in (1, 2)]]
@@ -125,7 +128,18 @@ def test_approximate_neighbours_are_real_and_mostly_the_nearest(spark, medium_da
     assert (np.diff(distances) >= 0).all() and np.diff(np.sort(positions)).all()
     fifth = brute.nearest(x, queries, 5, 2)[1][:, -1:] + 1e-9
     assert (distances <= fifth).mean() >= 0.97
-    assert (distances <= fifth / prediction.APPROXIMATE_REACH).all()
+
+
+@pytest.mark.parametrize("recall", [0.5, 0.95])
+def test_a_wanted_recall_is_met_where_most_queries_lie_near_a_border(spark, recall):
+    points, queries = np.random.default_rng(0).normal(size=(2, 300, 3))
+    search = Search(5, [[Metric(np.ones(3), 2)]], np.ones(3), recall, cell_rows=40)
+    known, asked = _table(spark, points, np.full(300, -1)), _table(
+        spark, queries, np.zeros(300, int)
+    )
+    found = frame(nearest_neighbours(known, 300, asked, search), "row_id").neighbours
+    distances = np.array([[each["distance"] for each in row] for row in found])
+    assert (distances <= brute.nearest(points, queries, 5, 2)[1][:, -1:] + 1e-9).mean() >= recall
 
 
 @pytest.mark.parametrize("data_name", ["small_data", "odd_data"])

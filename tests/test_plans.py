@@ -1,14 +1,15 @@
 """The shapes of physical plans that decide whether a job scales."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import physical_plan, session_setting
+from tests.support import add_file, physical_plan, random_trips, session_setting
 from tripmill.operators.cleaning import TrimBounds
 from tripmill.operators.features import feature_table
 from tripmill.operators.traffic import weekday_duration
-from tripmill.plans import exploration, preprocessing, profiling
+from tripmill.plans import exploration, loading, preprocessing, profiling
 from tripmill.plans.common import stored_trips
 from tripmill.runtime import new_folder, shared_folder, working_ahead
 
@@ -25,6 +26,19 @@ def test_a_chart_reads_only_its_columns(spark, small_data):
     assert "ReadSchema: struct<pickup_datetime:timestamp_ntz,trip_duration:bigint>" in plan
 
 
+def test_requested_ranges_reach_the_scan(spark, tmp_path):
+    add_file(tmp_path, "trips", random_trips(30))
+    ranges = [{"range_start": 10, "range_end": 40}, {"range_start": 70}]
+    add_file(
+        tmp_path, "train_requests", ({"request_id": no} | own for no, own in enumerate(ranges))
+    )
+    [pushed] = re.findall("PushedFilters: .*", physical_plan(loading.scan_ranges(spark, tmp_path)))
+    bounds = (
+        "GreaterThanOrEqual(row_id,10)", "LessThan(row_id,40)", "GreaterThanOrEqual(row_id,70)"
+    )
+    assert all(bound in pushed for bound in bounds)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -4,6 +4,7 @@ import io
 import json
 import urllib.error
 import urllib.request
+from datetime import datetime
 
 import pytest
 from pyspark.sql.types import StructType
@@ -23,13 +24,15 @@ from tests.support import (
 )
 from tripmill.commands import add_data
 from tripmill.errors import Refused
-from tripmill.plans import loading, preparation, profiling, versioning
+from tripmill.plans import evaluation, loading, preparation, profiling, versioning
 from tripmill.reports import quality_reports
 from tripmill.runtime import small_table
 from tripmill.schema import TRIP_COLUMNS
+from tripmill.sources import loader
 from tripmill.sources.feeds import http_get
 from tripmill.sources.files import Folder
 from tripmill.sources.formats import read_trips
+from tripmill.sources.json_files import parse_bodies
 from tripmill.sources.keyed_table import KeyedTable
 from tripmill.sources.ledger import Ledger
 from tripmill.sources.loader import batch_log
@@ -116,6 +119,98 @@ def test_json_numbers_are_read_as_they_are_written(spark, tmp_path):
     assert found == [(no, 'a": 1.50', seconds) for no, seconds in enumerate(durations.values())]
 
 
+def parsed_records(spark, bodies: list[str]) -> list:
+    table = small_table(spark, enumerate(bodies), "file_path long, body string")
+    return [records for _, records in tuples(parse_bodies(table), "file_path", "records")]
+
+
+def test_json_values_do_not_depend_on_white_space(spark):
+    numbers = {"trip_duration": "12345678.0", "passenger_count": "2.00", "vendor_id": "-1e0"}
+    fields = {"id": r'"x\\\":1,\\"', "store_and_fwd_flag": '"' + r"\"" * 20_000 + '"', **numbers}
+    bodies = [
+        f"[{{{','.join(f'{gap}"{key}"{gap}:{gap}{text}{gap}' for key, text in fields.items())}}}]"
+        for gap in ("", " ", "\n\t ")
+    ]
+    [written] = json.loads(bodies[0], parse_float=str)
+    assert parsed_records(spark, bodies) == [[list(map(written.get, TRIP_COLUMNS))]] * 3
+
+
+def test_json_is_readable_exactly_if_python_reads_it(spark):
+    def is_valid(body: str) -> bool:
+        try:
+            return bool(json.loads(body))
+        except ValueError:
+            return False
+
+    endings = [
+        "", " \n", ',"x":1', ',"value":[{"id":"b"}]', "}", "]", "]}", "}]", ",[]", ",{}", " 1"
+    ]
+    bodies = [start + end for start in ('[{"id":"a"}]', '{"id":{"0":"a"}}') for end in endings]
+    bodies += ['{"id":{1:"a"}}', '[{"vendor_id":01}]', '[{"vendor_id":1.}]']
+    readable = [records is not None for records in parsed_records(spark, bodies)]
+    assert readable == list(map(is_valid, bodies))
+
+
+def test_json_indexes_are_integers_however_they_are_spelled(spark):
+    ids = {"1": "one", "-0": "zero", "-02": "007", "10": "ten"}
+    body = json.dumps({"id": ids, "vendor_id": {"01": 1, "000": 0, "-2": -2, "+10": 10}})
+    [records] = parsed_records(spark, [body])
+    expected = [["007", "-2"], ["zero", "0"], ["one", "1"], ["ten", "10"]]
+    assert [record[:2] for record in records] == expected
+
+
+def test_tolerant_reading_keeps_line_breaks_fractions_and_dates(spark, tmp_path):
+    records = ['"a\r\n\n""b"",\nc",2024-01-02,"x\ny"', "plain,2024-01-02T03:04:05.25,N", ""] * 40
+    path = tmp_path / "export.csv"
+    path.write_bytes("\r\n".join(["id,pickup_datetime,store_and_fwd_flag", *records]).encode())
+    workspace = Workspace(spark)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "700"):
+        add_data(workspace, str(path), tolerant=True)
+    found = tuples(workspace.store.trips(), "row_id", "id", "pickup_datetime", "store_and_fwd_flag")
+    assert [row[1:] for row in found] == 40 * [
+        ('a\r\n\n"b",\nc', datetime(2024, 1, 2), "x\ny"),
+        ("plain", datetime(2024, 1, 2, 3, 4, 5, 250_000), "N"),
+    ]
+
+
+def test_a_store_keeps_the_schema_of_its_first_batch(spark, tmp_path):
+    path, folder = str(tmp_path / "tips.csv"), str(tmp_path / "work")
+    (tmp_path / "tips.csv").write_text("tip,id,paid\n1.5,a, TRUE\n1.5,a,true\n1.5,a,yes")
+    first = add_data(Workspace(spark, folder), path, schema="id string, tip double, paid boolean")
+    assert first.first().num_duplicates == 1
+    reopened = Workspace(spark, folder)
+    add_data(reopened, path, end=1)
+    assert tuples(reopened.store.row_range(2)) == [(2, 0, "a", 1.5, None), (3, 1, "a", 1.5, True)]
+    for other in ("id string, tip long, paid boolean", "row_id long", "id array<int>"):
+        with pytest.raises(Refused, match="bad_schema"):
+            add_data(reopened, path, schema=other)
+
+
+def test_a_wider_schema_loads_all_that_the_trip_schema_does(spark, medium_data, tmp_path):
+    loading.add_data(spark, medium_data, tmp_path)
+    narrow = loader.loaded_trips(Workspace(spark, tmp_path).store).drop("row_id", "batch_id")
+    wide = loading.ingest_with_schema(spark, medium_data)
+    assert narrow.exceptAll(wide.select(*narrow.columns)).isEmpty()
+    assert tuples(wide.select("shared_ride").distinct()) == [(None,), (False,), (True,)]
+    numbered = tuples(wide, "request_id", "record_no", "row_id")
+    assert [row_id for *_, row_id in numbered] == list(range(len(numbered)))
+
+
+def test_a_stop_keeps_the_groups_that_were_committed(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(loader, "ROWS_PER_COMMIT", 20)
+    with crashing(Folder, "rename", afterwards=True):
+        loading.ingest_csv(spark, odd_data, tmp_path)
+    kept = Workspace(spark, tmp_path).store.trips().count()
+    finished = loading.ingest_csv(spark, odd_data, tmp_path)
+    assert 20 <= kept < finished.count()
+    assert_as_defined(finished, "ingest_csv", odd_data)
+
+
+def test_slices_that_are_too_many_to_broadcast(spark, odd_data, monkeypatch):
+    monkeypatch.setattr("tripmill.sources.source.SLICES_PER_TASK", 2)
+    assert_as_defined(loading.ingest_csv(spark, odd_data), "ingest_csv", odd_data)
+
+
 def test_parquet_columns_are_converted_to_the_stored_types(spark, tmp_path):
     types = {"vendor_id": "int32", "passenger_count": "float64", "pickup_datetime": "str"}
     trips_frame(TRIPS).astype(types).to_parquet(tmp_path / "t.parquet", coerce_timestamps="us")
@@ -170,6 +265,19 @@ def test_the_quality_history_gains_one_report_per_new_batch(spark, tmp_path):
     assert quality_reports(Workspace(spark, work_dir)).select("reported_at").distinct().count() == 2
 
 
+def test_jobs_keep_their_reports_and_refusals(spark, odd_data, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+    clean = preparation.profile_and_clean(spark, odd_data, tmp_path)
+    tested = evaluation.evaluate_model(spark, odd_data, tmp_path).first()
+    reports = quality_reports(workspace).groupBy("subject", "n_rows", "cleaned_rows").count()
+    n_stored = spark.read.parquet(f"{odd_data}/trips.parquet").count()
+    expected = [("store", n_stored, clean.count(), 11), ("test", tested.n_rows, tested.n_clean, 11)]
+    assert tuples(reports) == expected
+    profiling.summarize_ranges(spark, odd_data, tmp_path)
+    refused = workspace.ledger("refused_ranges").read("refused_ranges", "request_id long")
+    assert tuples(refused) == [(5,), (6,)]
+
+
 def test_registering_versions_again_adds_nothing(spark, odd_data, tmp_path):
     versioning.register_model_versions(spark, odd_data, tmp_path)
     again = versioning.register_model_versions(spark, odd_data, tmp_path)

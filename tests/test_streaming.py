@@ -7,7 +7,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import add_file, assert_as_defined, crashing, random_trips, tuples
+from tests import brute_force as brute
+from tests.support import (
+    add_file,
+    assert_as_defined,
+    crashing,
+    expected_features,
+    random_trips,
+    tuples,
+)
 from tripmill.reports import quality_reports
 from tripmill.sources.files import Folder
 from tripmill.sources.ledger import Ledger
@@ -55,6 +63,14 @@ def test_rows_that_are_delivered_again_are_stored_once(spark, tmp_path):
     assert Workspace(spark, work_dir).store.trips().count() == 60
 
 
+def test_a_replay_within_one_delivery_is_stored_once(spark, tmp_path):
+    trips = random_trips(60)
+    for delivery in (trips[:40], trips[20:]):
+        add_file(tmp_path, "trips", delivery)
+    log = ingest.stream_ingest(spark, tmp_path)
+    assert tuples(log, "batch_id", "batch_size", "num_duplicates") == [(0, 50, 0), (1, 10, 0)]
+
+
 def test_refused_files_are_recorded(spark, odd_data, tmp_path):
     ingest.stream_ingest_files(spark, odd_data, tmp_path)
     ledger = Ledger(Folder(spark, tmp_path) / "arrived_files")
@@ -109,6 +125,19 @@ def test_a_backfilled_series_goes_on_with_new_trips(spark, tmp_path):
     assert Workspace(spark, work_dir).registry.versions().count() == 3
 
 
+def test_a_table_of_several_files_is_streamed_in_place(spark, tmp_path):
+    data_dir, work_dir, trips = tmp_path / "data", tmp_path / "work", random_trips(90)
+    add_file(data_dir, "holdout_trips", random_trips(50, seed=1))
+    for no in range(3):
+        add_file(data_dir, "trips", trips[no::3])
+    last = retraining.stream_retrain(spark, data_dir, work_dir).first()
+    train, holdout = (expected_features(data_dir, name) for name in ("trips", "holdout_trips"))
+    once = brute.errors(brute.predictions(brute.linear(), train, holdout), holdout)
+    assert (last.n_stored, last.rmse, last.mae) == pytest.approx((90, *once))
+    assert not (work_dir / "inbox").exists()
+    assert Workspace(spark, work_dir).registry.versions().count() == 2
+
+
 def test_continuous_forests_start_from_the_one_before(spark, odd_data, tmp_path):
     series = retraining.stream_retrain_forest(spark, odd_data, tmp_path)
     first, second = sorted(series.collect())

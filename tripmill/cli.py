@@ -45,7 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--request-id", type=int, help="makes a repeated call load nothing")
     load.add_argument("--schema", help="the columns of a new store, as in 'id string, tip double'")
     train.add_argument("--select", action="store_true", help="publish the best of all families")
-    train.add_argument("--folds", dest="n_folds", type=int, help="for cross-validation; 5 if left out")
+    train.add_argument(
+        "--folds", dest="n_folds", type=int, help="for cross-validation; 5 if left out"
+    )
     train.add_argument("--model", dest="family", help=f"{', '.join(FAMILIES)}; drawn if left out")
     train.add_argument("-w", "--warm-start", action="store_true", help="enlarge the newest forest")
     train.add_argument("--seed", type=int, help="for bootstrap samples and the drawn family")

@@ -111,8 +111,8 @@ def train(
     """Train on a range of the store, and publish the model as the latest and as its family's.
 
     Without a ``family``, one that suits the raw rows is drawn. With ``select``, all families are
-    cross-validated at their usual settings instead, and the best is taken. A ``warm_start`` searches
-    forests from the size of the newest one upwards. ``charts`` also keeps the range's chart figures.
+    cross-validated at their usual settings instead, and the best is taken. A ``warm_start``
+    searches forests from the size of the newest one upwards. ``charts`` also keeps chart figures.
     """
     if n_folds < 2:
         raise Refused("bad_folds", "cross-validation needs at least two folds")

@@ -37,13 +37,15 @@ class Basis:
 
     @classmethod
     def around(cls, inputs: Inputs, means: Sequence[float | None]) -> "Basis":
-        """Measure every column from its mean, rounded so that the order of rows has no part in it."""
+        """Measure every column from its mean, rounded to be the same in any order of rows."""
         origins = (float(f"{mean or 0:.9g}") for mean in means)
         return cls(inputs, dict(zip(inputs.measured, origins, strict=True)))
 
     @classmethod
     def centered(cls, inputs: Inputs, rows: DataFrame) -> "Basis":
-        return cls.around(inputs, rows.agg(*(F.avg(quoted(name)) for name in inputs.measured)).first())
+        return cls.around(
+            inputs, rows.agg(*(F.avg(quoted(name)) for name in inputs.measured)).first()
+        )
 
     def factors_of(self, pair: str) -> tuple[Factor, Factor]:
         """Decode a ``pair`` of ``product_sums``: two column numbers, with categories after '='."""

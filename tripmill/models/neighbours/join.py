@@ -5,17 +5,17 @@ which bounds the distance to its true neighbours. Only the queries whose ball re
 cells are sent there in a second pass, and the results are merged.
 
 No task grows with the data. Of equal points only the first k can ever be neighbours, so the rest
-are not shuffled. A cell with too many points is divided into tiles that are all searched, and the
-queries of a busy tile are salted over several tasks.
+are not shuffled. A cell with too many points is cut into a grid of tiles at its own quantiles, and
+the queries of a busy tile are salted over several tasks.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.models.arrays import as_lists, as_matrix
@@ -26,13 +26,13 @@ from tripmill.runtime import checkpointed, in_parallel, small_table
 CELL_ROWS = 1 << 16
 SEARCHES_PER_TASK = 1 << 15
 MIN_CELLS, MAX_CELLS = 4, 1 << 15
-# Cell borders are drawn on a sample of bounded size. They affect the speed, never the result.
+# Cell borders are drawn on a sample of bounded size. They have no part in an exact result.
 SAMPLE_PER_CELL, MIN_SAMPLE = 64, 4096
 
 _FOUND_SCHEMA = (
     "row_id bigint, fold int, label double, metric_no int,"
     " neighbours array<struct<distance: double, row_id: bigint, label: double>>,"
-    " radius double, other_tiles array<bigint>, point array<double>"
+    " radius double, n_certain int, other_tiles array<bigint>, point array<double>"
 )
 
 
@@ -40,8 +40,8 @@ _FOUND_SCHEMA = (
 class Search:
     """What to look for. ``metrics[fold]`` are the distances under which that fold is searched.
 
-    ``scale`` stretches the dimensions when space is cut. A ``reach`` below 1 skips the cells
-    beyond that share of a query's radius; a neighbour is then at most 1 / reach times too far.
+    ``scale`` stretches the dimensions when space is cut. With a ``recall`` below 1, queries stay
+    in their own tile as long as that share of all neighbours is proven to be among the true ones.
 
     A point may end in category numbers, from 1, or 0 for none. Each stands for ``n_categories``
     indicator dimensions, which are only spelled out inside tasks.
@@ -50,7 +50,7 @@ class Search:
     k: int
     metrics: Sequence[Sequence[Metric]]
     scale: np.ndarray
-    reach: float = 1.0
+    recall: float = 1.0
     cell_rows: int = CELL_ROWS
     searches_per_task: int = SEARCHES_PER_TASK
     n_categories: Sequence[int] = ()
@@ -71,17 +71,34 @@ class Search:
 
 @dataclass(frozen=True)
 class _Tiling:
-    """The cells of a tree, each with ``tiles[cell]`` consecutively numbered tiles."""
+    """The cells of a tree, each cut along every numeric input at ``cuts[cell, input]``.
+
+    Unused cuts are infinite. Where ties leave a box of that grid too full, every box of its cell is
+    dealt into ``parts[cell]`` tiles. A cell without points has no parts.
+    """
 
     tree: KdTree
-    tiles: np.ndarray
+    cuts: np.ndarray
+    parts: np.ndarray
+    n_tasks: int
+
+    def with_box(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's ``box`` among those of all cells, and its ``parts``."""
+        table = zip(range(len(self.parts)), self.cuts.tolist(), self.parts.tolist())
+        cells = small_table(
+            rows.sparkSession, table, "cell long, cuts array<array<double>>, parts long"
+        )
+        box, (_, n_inputs, n_cuts) = "cell", self.cuts.shape
+        for no in range(n_inputs if n_cuts else 0):
+            box = f"({box}) * {n_cuts + 1} + size(filter(cuts[{no}], cut -> cut < point[{no}]))"
+        return rows.join(F.broadcast(cells), "cell").selectExpr(
+            *rows.columns, "parts", f"{box} AS box"
+        )
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Give each row one ``tile`` of its ``cell``, or -1 if the cell has no points."""
-        table = zip(range(len(self.tiles)), self._first_tiles().tolist(), self.tiles.tolist())
-        cells = small_table(rows.sparkSession, table, "cell long, first_tile long, tiles long")
-        tile = "coalesce(first_tile + pmod(hash(row_id), nullif(tiles, 0)), -1) AS tile"
-        return rows.join(F.broadcast(cells), "cell").selectExpr(*rows.drop("cell").columns, tile)
+        tile = f"coalesce(box * {self.parts.max()} + pmod(hash(row_id), nullif(parts, 0)), -1)"
+        return self.with_box(rows).selectExpr(*rows.drop("cell").columns, f"{tile} AS tile")
 
     def within(
         self, points: np.ndarray, metric: Metric, radii: np.ndarray
@@ -91,13 +108,21 @@ class _Tiling:
         pairs += self.tree.leaves_within(points, metric, radii**metric.p * SLACK)
         owners, cells = map(np.concatenate, zip(*pairs))
         ranking = np.argsort(owners, kind="stable")
-        owners, cells = owners[ranking], cells[ranking]
-        counts = self.tiles[cells]
-        firsts = self._first_tiles()[cells] - (counts.cumsum() - counts)
-        return owners.repeat(counts), firsts.repeat(counts) + np.arange(counts.sum())
+        owners, cells, boxes = owners[ranking], cells[ranking], cells[ranking]
+        for no, cuts in enumerate(self.cuts.swapaxes(0, 1)):
+            reach = radii[owners] * SLACK / metric.weights[no]
+            ends = (points[owners, no] - reach, points[owners, no] + reach)
+            first, last = ((cuts[cells] < end[:, None]).sum(axis=1) for end in ends)
+            sources, boxes = _runs(boxes * (cuts.shape[1] + 1) + first, last - first + 1)
+            owners, cells = owners[sources], cells[sources]
+        sources, tiles = _runs(boxes * self.parts.max(), self.parts[cells])
+        return owners[sources], tiles
+
 
-    def _first_tiles(self) -> np.ndarray:
-        return self.tiles.cumsum() - self.tiles
+def _runs(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of consecutive numbers: which run each number comes from, and the numbers."""
+    sources = np.arange(len(counts)).repeat(counts)
+    return sources, (firsts - counts.cumsum() + counts)[sources] + np.arange(counts.sum())
 
 
 def nearest_neighbours(
@@ -128,17 +153,23 @@ def nearest_neighbours(
     tiling = _measure_cells(known, tree, search)
     # Fresh column identities: in cross-validation, both sides stem from one table.
     known = tiling.assign(known.toDF(*known.columns))
+    # A query crosses the shuffle once, with a list of the metrics that it is searched under.
+    n_metrics = len(search.metrics[0])
     at_home = tiling.assign(queries).selectExpr(
         "*",
-        f"explode(sequence(0, {len(search.metrics[0]) - 1})) AS metric_no",
-        "double('inf') AS radius",
+        f"sequence(0, {n_metrics - 1}) AS metric_nos",
+        f"array_repeat(double('inf'), {n_metrics}) AS radii",
     )
     first_pass = checkpointed(_search_tiles(at_home, known, search, tiling, look_further=True))
-    unsettled = first_pass.where("size(other_tiles) > 0")
-    abroad = unsettled.withColumn("tile", F.explode("other_tiles")).select(*at_home.columns)
-    second_pass = _search_tiles(abroad, known, search, tiling, look_further=False)
+    keys, goes_on = ["row_id", "fold", "label", "metric_no"], _who_goes_on(first_pass, search)
+    if goes_on is None:
+        return first_pass.select(*keys, "neighbours")
+    unsettled = first_pass.where(goes_on)
+    abroad = unsettled.withColumn("tile", F.explode("other_tiles")).withColumns(
+        {"metric_nos": F.array("metric_no"), "radii": F.array("radius")}
+    )
+    second_pass = _search_tiles(abroad[at_home.columns], known, search, tiling, look_further=False)
 
-    keys = ["row_id", "fold", "label", "metric_no"]
     # The k nearest lie in the k lists that start nearest, so no group collects more than those.
     best_first = Window.partitionBy(*keys).orderBy(F.expr("neighbours[0]"))
     merged = (
@@ -149,7 +180,20 @@ def nearest_neighbours(
         .groupBy(*keys)
         .agg(F.expr(f"slice(sort_array(flatten(collect_list(neighbours))), 1, {search.k})"))
     )
-    return first_pass.where("size(other_tiles) = 0").select(*keys, "neighbours").union(merged)
+    return first_pass.where(~goes_on).select(*keys, "neighbours").union(merged)
+
+
+def _who_goes_on(first_pass: DataFrame, search: Search) -> Column | None:
+    """The queries that must visit other tiles, the most doubtful first; ``None`` if none must."""
+    if search.recall == 1:
+        return F.size("other_tiles") > 0
+    counts = dict(first_pass.groupBy("n_certain").count().collect())
+    allowed_doubts = (1 - search.recall) * search.k * sum(counts.values())
+    for n_certain, n_queries in sorted(counts.items(), reverse=True):
+        allowed_doubts -= (search.k - n_certain) * n_queries
+        if allowed_doubts < 0 or n_certain < 0:
+            return F.col("n_certain") <= n_certain
+    return None
 
 
 def _cut_space(known: DataFrame, n_known: int, search: Search) -> KdTree:
@@ -162,7 +206,7 @@ def _cut_space(known: DataFrame, n_known: int, search: Search) -> KdTree:
 
 
 def _measure_cells(known: DataFrame, tree: KdTree, search: Search) -> _Tiling:
-    """Shrink the cells to the boxes of their rows, and divide those that the sample underrated."""
+    """Shrink the cells to the boxes of their rows, and divide those with too many."""
     extents = (
         known.selectExpr("cell", "posexplode(point) AS (input, value)")
         .groupBy("cell", "input", F.expr(f"if(input < {search.n_numeric}, 0, int(value)) AS code"))
@@ -182,7 +226,26 @@ def _measure_cells(known: DataFrame, tree: KdTree, search: Search) -> _Tiling:
     low[coded.cell, dimensions], high[coded.cell, dimensions] = coded.n == sizes[coded.cell], 1
     occupied = np.flatnonzero(sizes)
     tree.refit_boxes(occupied, low[occupied], high[occupied])
-    return _Tiling(tree, np.ceil(sizes / (2 * search.cell_rows)).astype(np.int64))
+    return _divided(known, tree, np.ceil(sizes / (2 * search.cell_rows)).astype(np.int64), search)
+
+
+def _divided(known: DataFrame, tree: KdTree, n_tiles: np.ndarray, search: Search) -> _Tiling:
+    """Lay a grid over each cell that needs several tiles. Few cuts per input make many boxes."""
+    sides = np.ceil(n_tiles ** (1 / search.n_numeric)).astype(np.int64)
+    cuts = np.full((len(sides), search.n_numeric, sides.max() - 1), np.inf)
+    tiling = _Tiling(tree, cuts, np.minimum(n_tiles, 1), int(n_tiles.sum()))
+    if sides.max() == 1:
+        return tiling
+    shares = np.linspace(0, 1, 4 * sides.max() + 1).tolist()
+    inputs = (F.col("point")[no] for no in range(search.n_numeric))
+    spreads = F.array(*(F.percentile_approx(value, shares, 10 * len(shares)) for value in inputs))
+    for cell, values in known.groupBy("cell").agg(spreads).collect():
+        picked = np.arange(1, sides[cell]) * (len(shares) - 1) // sides[cell]
+        cuts[cell, :, : len(picked)] = np.array(values)[:, picked]
+    parts, boxes = tiling.parts.copy(), tiling.with_box(known).groupBy("cell", "box").count()
+    for cell, fullest in boxes.groupBy("cell").max("count").collect():
+        parts[cell] = math.ceil(fullest / (2 * search.cell_rows))
+    return replace(tiling, parts=parts)
 
 
 def _search_tiles(
@@ -192,12 +255,14 @@ def _search_tiles(
         return _search_tile(asked, points, search, tiling if look_further else None)
 
     # A search costs far more than its bytes suggest, so the tasks must not be merged by size.
-    tasks = 2 * (int(tiling.tiles.sum()) + known.sparkSession.sparkContext.defaultParallelism)
+    tasks = 2 * (tiling.n_tasks + known.sparkSession.sparkContext.defaultParallelism)
     # The salts of a busy tile go to consecutive tasks; a hash would let them collide.
     task = F.expr(f"int(pmod(hash(tile) + salt, {tasks}))")
     asked, points = (
         side.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "tile", "salt")
-        for side in salt_hot_keys(queries, known, ["tile"], "row_id", search.searches_per_task)
+        for side in salt_hot_keys(
+            queries, known, ["tile"], "row_id", search.searches_per_task, "size(metric_nos)"
+        )
     )
     return asked.cogroup(points).applyInArrow(search_tile, _FOUND_SCHEMA)
 
@@ -208,6 +273,12 @@ def _search_tile(
     """Search one tile. With a ``tiling``, also list the other tiles that each query must visit."""
     if not len(asked):
         return pa.table({})
+    lists = {
+        "metric_no": asked["metric_nos"].combine_chunks(), "radius": asked["radii"].combine_chunks()
+    }
+    asked = asked.drop(["metric_nos", "radii"]).take(lists["radius"].value_parent_indices())
+    for name, values in lists.items():
+        asked = asked.append_column(name, values.flatten())
     # The index breaks ties by position, which this makes the order of the row ids.
     known = known.sort_by("row_id")
     index = CellIndex(search.expanded(known["point"]), search.scale) if len(known) else None
@@ -240,7 +311,10 @@ def _neighbour_lists(matches: Matches, n_queries: int, known: pa.Table) -> pa.Li
 def _onward_visits(
     queries: pa.Table, matches: Matches, metric: Metric, search: Search, tiling: _Tiling | None
 ) -> dict:
-    """Each query's ``radius``, the ``other_tiles`` within it, and its ``point`` if it has any."""
+    """Each query's ``radius``, the ``other_tiles`` within it, and its ``point`` if it has any.
+
+    ``n_certain`` of its neighbours are nearer than any other tile. It is -1 if it has too few.
+    """
     points, tile = as_matrix(queries["point"]), queries["tile"][0].as_py()
     counts = np.bincount(matches.owners, minlength=len(queries))
     complete = counts == search.k
@@ -249,10 +323,17 @@ def _onward_visits(
     visitors = tiles = np.empty(0, np.int64)
     if tiling:
         places = search.expanded(queries["point"])
-        visitors, tiles = tiling.within(places, metric, radii * search.reach)
+        visitors, tiles = tiling.within(places, metric, radii)
     visits = np.bincount(visitors[tiles != tile], minlength=len(queries))
+    n_certain = np.where(complete, search.k, -1).astype(np.int32)
+    if tiling and search.recall < 1:
+        doubted = np.flatnonzero((complete & (visits > 0))[matches.owners])
+        owners = matches.owners[doubted]
+        balls, touched = tiling.within(places[owners], metric, matches.distances[doubted])
+        np.subtract.at(n_certain, owners[np.unique(balls[touched != tile])], 1)
     return {
         "radius": radii,
+        "n_certain": n_certain,
         "other_tiles": as_lists(tiles[tiles != tile], visits),
         "point": as_lists(points[visits > 0].ravel(), (visits > 0) * points.shape[1]),
     }

@@ -33,12 +33,12 @@ def _metric(layout: Recipe, recipe: Recipe, p: int) -> Metric:
     return Metric(np.array([weights.get(feature, 0.0) for feature in layout.features]), p)
 
 
-def _search(layout: Recipe, k: int, metrics: list[list[Metric]], reach: float = 1.0) -> Search:
+def _search(layout: Recipe, k: int, metrics: list[list[Metric]], recall: float = 1.0) -> Search:
     scale = _metric(layout, layout, 1).weights
     # Cut space between categories first: neighbours rarely cross them, so such borders are cheap.
     scale[len(layout.scalings) :] = 1e12
     n_categories = [len(each.categories) for each in layout.encodings]
-    return Search(k, metrics, scale, reach, n_categories=n_categories)
+    return Search(k, metrics, scale, recall, n_categories=n_categories)
 
 
 def prediction_sql(k: int, weighting: str) -> str:
@@ -90,15 +90,15 @@ class NeighbourModel:
         return self.recipe.feature_names
 
     def neighbours(
-        self, rows: DataFrame, orders: Sequence[int] | None = None, reach: float = 1.0
+        self, rows: DataFrame, orders: Sequence[int] | None = None, recall: float = 1.0
     ) -> DataFrame:
         """``row_id``, ``p`` and ``neighbours`` for each row and each of the Minkowski ``orders``.
 
-        A ``reach`` below 1 trades accuracy for speed; see ``Search``.
+        A ``recall`` below 1 trades accuracy for speed; see ``Search``.
         """
         orders = list(orders or [self.p])
         metrics = [[_metric(self.recipe, self.recipe, p) for p in orders]]
-        search = _search(self.recipe, self.k, metrics, reach)
+        search = _search(self.recipe, self.k, metrics, recall)
         queries = _points(rows, self.recipe, fold="0", label="0D")
         return nearest_neighbours(self.known, self.n_known, queries, search).select(
             "row_id", F.lit(orders)[F.col("metric_no")].alias("p"), "neighbours"

@@ -203,7 +203,9 @@ class Recipe:
     def without(self, column: str) -> "Recipe":
         """The recipe of all other inputs."""
         steps = (self.scalings, self.encodings)
-        return Recipe(self.name, *([each for each in own if each.column != column] for own in steps))
+        return Recipe(
+            self.name, *([each for each in own if each.column != column] for own in steps)
+        )
 
     @property
     def features(self) -> list[tuple[str, int | None]]:

@@ -52,7 +52,9 @@ class TrainingSet:
 
     def __enter__(self) -> "TrainingSet":
         measured = self.inputs.measured
-        figures = (F.array(*(figure(quoted(name)) for name in measured)) for figure in (F.avg, F.std))
+        figures = (
+            F.array(*(figure(quoted(name)) for name in measured)) for figure in (F.avg, F.std)
+        )
         extent = self.rows.persist().agg(F.count("*"), F.min("row_id"), F.max("row_id"), *figures)
         [(self.size, *id_range, means, deviations)] = extent.collect()
         self._id_range = tuple(id_range) if self.size else None

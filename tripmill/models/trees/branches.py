@@ -29,7 +29,7 @@ MAX_TASKS = 1 << 16
 
 @dataclass(frozen=True)
 class Bundle:
-    """Trees that leave out the same fold. The open nodes of their ``crowns`` name their branches."""
+    """Trees that leave out the same fold. Open nodes of the ``crowns`` name their branches."""
 
     seedlings: Sequence[Seedling]
     crowns: Sequence[Tree]
@@ -67,7 +67,9 @@ class Branch:
         ends = tree.descend(bins, halt=~tree.over(marked))
         own = marked[ends]
         sample = (bins[own], self.rows["label"][sampled[own]], weights[sampled[own]])
-        return self.bundle.grid.grow(*sample, nodes.searchsorted(ends[own]), tree.depth[nodes], limits)
+        return self.bundle.grid.grow(
+            *sample, nodes.searchsorted(ends[own]), tree.depth[nodes], limits
+        )
 
 
 def grow_trees(
@@ -77,7 +79,7 @@ def grow_trees(
     schema: str,
     harvest_crowns: Callable[[Bundle], pa.Table] | None = None,
 ) -> DataFrame:
-    """What ``harvest`` makes of every branch of every tree, and ``harvest_crowns`` of their tops."""
+    """What ``harvest`` makes of every branch, and ``harvest_crowns`` of every bundle."""
     spark = blocks.training.spark
     nodes_per_crown = 4 * blocks.training.size // blocks.branch_rows
     groups = list(batched(seedlings, max(CROWN_NODES_AT_ONCE // nodes_per_crown, 1)))
@@ -93,7 +95,9 @@ def grow_trees(
     return reduce(DataFrame.union, parts)
 
 
-def _bundles(blocks: Blocks, seedlings: Sequence[Seedling], crowns: Sequence[Crown]) -> list[Bundle]:
+def _bundles(
+    blocks: Blocks, seedlings: Sequence[Seedling], crowns: Sequence[Crown]
+) -> list[Bundle]:
     bundles = []
     for _, same_fold in groupby(zip(seedlings, crowns), lambda pair: pair[0].held_out):
         for members in batched(same_fold, BUNDLE_TREES):

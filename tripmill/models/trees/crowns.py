@@ -75,7 +75,9 @@ def _measured(blocks: Blocks, trees: list[tuple[Seedling, Crown, np.ndarray]]) -
                 cells // (grid.cells_per_node * NODES_PER_MERGE), return_counts=True
             )
             packed = pack_runs(records, counts)
-            yield pa.record_batch([np.full_like(merges, place), merges, packed], ["place", "merge", "packed"])
+            yield pa.record_batch(
+                [np.full_like(merges, place), merges, packed], ["place", "merge", "packed"]
+            )
 
     limits = [seedling.limits for seedling, _, _ in trees]
 
@@ -85,7 +87,9 @@ def _measured(blocks: Blocks, trees: list[tuple[Seedling, Crown, np.ndarray]]) -
         numbers, nodes = np.unique(nodes, return_inverse=True)
         sampled = records["sums"][:, 0] > 0
         cells = (nodes * grid.cells_per_node + slots)[sampled]
-        splits = grid.best_splits(*summed(cells, list(records["sums"][sampled, :2].T)), limits[place])
+        splits = grid.best_splits(
+            *summed(cells, list(records["sums"][sampled, :2].T)), limits[place]
+        )
         level = Tree.leaves(*np.zeros((3, len(numbers))))
         splits.record_in(level, 0)
         # Every input's bins cover all of a node's rows. Those of the tested one tell the sides.

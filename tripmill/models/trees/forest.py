@@ -78,7 +78,9 @@ class ForestModel:
 
     def save(self, folder: Folder) -> None:
         self.pages.write.parquet((folder / "pages").path)
-        described = {"recipe": asdict(self.recipe), "edges": self.edges, "shape": asdict(self.shape)}
+        described = {
+            "recipe": asdict(self.recipe), "edges": self.edges, "shape": asdict(self.shape)
+        }
         folder.write_json("model", {"kind": self.kind, **described, "n_nodes": self.n_nodes})
 
     @property
@@ -207,7 +209,9 @@ def fit_forest(
     **params: int,
 ) -> ForestModel:
     """Grow trees of the given ``Shape``, each considering every input at every split."""
-    whole, [edges] = in_parallel(training.spark, lambda: training.whole, partial(learn_edges, training))
+    whole, [edges] = in_parallel(
+        training.spark, lambda: training.whole, partial(learn_edges, training)
+    )
     fitted, shape = whole.recipe(recipe), Shape(**params)
     limits, seed = shape.limits([0] * len(fitted.encodings)), training.seed if bootstrap else None
     seedlings = [Seedling(tree_no, limits, seed) for tree_no in range(shape.n_trees)]

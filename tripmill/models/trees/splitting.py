@@ -117,7 +117,7 @@ class Grid:
         depths: np.ndarray,
         limits: Limits,
     ) -> Tree:
-        """Go on below nodes at ``depths`` whose rows are all at hand, each with one of ``nodes``."""
+        """Go on below nodes at ``depths`` whose rows are all at hand, with their ``nodes``."""
         levels, n_nodes = [], 0
         while len(depths):
             weight = np.bincount(nodes, weights)

@@ -19,7 +19,9 @@ def trip_histograms(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return distributions.histograms(with_log_distance(trips), CHARTED, by)
 
 
-def trip_densities(trips: DataFrame, by: Sequence[str] = (), approximate: bool = False) -> DataFrame:
+def trip_densities(
+    trips: DataFrame, by: Sequence[str] = (), approximate: bool = False
+) -> DataFrame:
     return distributions.density_curves(with_log_distance(trips), CHARTED, by, approximate)
 
 
@@ -54,7 +56,9 @@ PANELS = {
 }
 
 
-def chart_figures(trips: DataFrame, by: Sequence[str], rules: TripRules = DEFAULT_RULES) -> DataFrame:
+def chart_figures(
+    trips: DataFrame, by: Sequence[str], rules: TripRules = DEFAULT_RULES
+) -> DataFrame:
     """One row per group, ``stage``, ``panel``, ``series``, ``point`` and ``statistic``.
 
     The stage 'raw' shows all of a group's trips, and 'clean' those that its own quantiles leave.

@@ -20,7 +20,7 @@ class Inspection:
     """Raw ``trips``, their ``quality``, what cleaning left of them, and their ``features``."""
 
     trips: DataFrame
-    quality: DataFrame
+    quality: DataFrame | None
     bounds: TrimBounds
     n_rows: int
     n_clean: int
@@ -34,14 +34,19 @@ def measure_quality(trips: DataFrame) -> DataFrame:
 
 
 def inspect_trips(
-    trips: DataFrame, rules: TripRules = DEFAULT_RULES, bounds: TrimBounds | None = None
+    trips: DataFrame,
+    rules: TripRules = DEFAULT_RULES,
+    bounds: TrimBounds | None = None,
+    profile: bool = True,
 ) -> Inspection:
     """Profile the raw rows while working out what cleaning leaves, by their own or given bounds."""
 
     def trimmed() -> Trim:
         return apply_trim(trips, bounds, rules) if bounds else learn_trim(trips, rules)
 
-    quality, trim = in_parallel(trips.sparkSession, lambda: measure_quality(trips), trimmed)
+    quality, trim = in_parallel(
+        trips.sparkSession, lambda: measure_quality(trips) if profile else None, trimmed
+    )
     logger.info("%d of %d rows are clean under %s", trim.n_clean, trim.n_rows, trim.bounds)
     features = feature_rows(trips, trim.bounds, rules)
     return Inspection(trips, quality, trim.bounds, trim.n_rows, trim.n_clean, features)

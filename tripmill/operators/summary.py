@@ -16,7 +16,7 @@ from tripmill.runtime import in_parallel, small_table
 # The reported percentiles.
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 TOP_VALUES = 10
-SKETCHES_PER_CORE = 4
+MAX_SKETCHES = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -225,9 +225,8 @@ def estimate_percentiles(
             )
         )
     # One task merges the sketches of all others, so their number must not grow with the table.
-    tasks = SKETCHES_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
     return (
-        df.coalesce(tasks)
+        df.coalesce(MAX_SKETCHES)
         .agg(F.array(*sketches).alias("columns"))
         .select(F.inline("columns"))
         .selectExpr("*", f"posexplode({shares}) AS (place, share)")

@@ -1,6 +1,7 @@
 """Jobs that fit one model with fixed settings, or take a saved one, and predict every trip."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ from tripmill.runtime import checkpointed, in_parallel
 from tripmill.schema import LABEL
 from tripmill.workspace import Workspace
 
-# The approximate search leaves its own cell only for cells within this share of its radius.
-APPROXIMATE_REACH = 0.5
+# At least this share of the approximate search's neighbours is proven to be among the true ones.
+APPROXIMATE_RECALL = 0.9
 # Predictions that differ by more than this have changed.
 TOLERANCE = 1e-9
 
@@ -37,25 +38,28 @@ def _reloaded(workspace: Workspace, family: str, model: Model) -> Model:
     return load_model(ledger.newest())
 
 
+@contextmanager
 def _with_holdout(
-    spark: SparkSession, data_dir: str, fit: Callable[[TrainingSet], Model], inputs: Inputs
-) -> tuple[Model, DataFrame]:
-    """Fit a model on the store while the holdout's features are being prepared."""
+    spark: SparkSession,
+    data_dir: str,
+    fit: Callable[[TrainingSet], Model],
+    inputs: Inputs = BASE_INPUTS,
+) -> Iterator[list]:
+    """A model of the store and the holdout's features. The block still has the store's cached."""
+    with ExitStack() as stack:
 
-    def fitted() -> Model:
-        with TrainingSet(stored_features(spark, data_dir), inputs) as training:
-            return fit(training)
+        def fitted() -> Model:
+            return fit(stack.enter_context(TrainingSet(stored_features(spark, data_dir), inputs)))
 
-    model, holdout = in_parallel(spark, fitted, partial(holdout_features, spark, data_dir))
-    return model, holdout
+        yield in_parallel(spark, fitted, partial(holdout_features, spark, data_dir))
 
 
 def _predict_holdout(workspace: Workspace, data_dir: str, family: str, inputs: Inputs) -> DataFrame:
     def fit_and_save(training: TrainingSet) -> Model:
         return _reloaded(workspace, family, fit_as_usual(training, family))
 
-    model, holdout = _with_holdout(workspace.spark, data_dir, fit_and_save, inputs)
-    return model.predict(holdout).select("row_id", LABEL, "prediction")
+    with _with_holdout(workspace.spark, data_dir, fit_and_save, inputs) as (model, holdout):
+        return model.predict(holdout).select("row_id", LABEL, "prediction")
 
 
 def fit_tree(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -85,10 +89,15 @@ def fit_forest_engineered(
     return _predict_holdout(Workspace(spark, work_dir), data_dir, "RF", ENGINEERED_INPUTS)
 
 
+def _holdout_neighbours(spark: SparkSession, data_dir: str, **options) -> tuple[Model, DataFrame]:
+    with _with_holdout(spark, data_dir, partial(fit_as_usual, name="KNN")) as (model, holdout):
+        return model, model.neighbours(holdout, **options)
+
+
 def knn_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every holdout trip from its five nearest stored trips, under both distances."""
-    model, holdout = _with_holdout(spark, data_dir, partial(fit_as_usual, name="KNN"), BASE_INPUTS)
-    return model.neighbours(holdout, orders=(1, 2)).selectExpr(
+    model, found = _holdout_neighbours(spark, data_dir, orders=(1, 2))
+    return found.selectExpr(
         "row_id",
         "p",
         *(f"{prediction_sql(model.k, name)} AS prediction_{name}" for name in WEIGHTINGS),
@@ -97,11 +106,10 @@ def knn_regress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_knn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List five nearly nearest stored trips for every holdout trip, shuffling fewer queries."""
-    model, holdout = _with_holdout(spark, data_dir, partial(fit_as_usual, name="KNN"), BASE_INPUTS)
+    """List five nearly nearest stored trips for every holdout trip, mostly in one pass."""
+    model, found = _holdout_neighbours(spark, data_dir, recall=APPROXIMATE_RECALL)
     return (
-        model.neighbours(holdout, reach=APPROXIMATE_REACH)
-        .withColumn("prediction", F.expr(prediction_sql(model.k, model.weighting)))
+        found.withColumn("prediction", F.expr(prediction_sql(model.k, model.weighting)))
         .selectExpr("row_id", "prediction", "posexplode(neighbours) AS (place, neighbour)")
         .selectExpr(
             "row_id",

@@ -67,7 +67,10 @@ def measured(df: DataFrame, **figures: Column) -> Measured:
     table = checkpointed(observed)
     # Read from the finished plan. An ``Observation`` would wait for an event that can be dropped.
     seen = observed._jdf.queryExecution().observedMetrics().get(label)
-    found = json.loads(seen.get().json()) if seen.isDefined() else table.agg(*aggregates).first().asDict()
+    if seen.isDefined():
+        found = json.loads(seen.get().json())
+    else:
+        found = table.agg(*aggregates).first().asDict()
     return Measured(table, found.pop("n_rows"), found.pop("n_bytes") or 0, found)
 
 

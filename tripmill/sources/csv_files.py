@@ -64,7 +64,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.min("line_no").alias("line_no"), F.array_join(parts, "\n").alias("line_text"))
     )
     records = counted.where(is_whole).unionByName(joined, allowMissingColumns=True)
-    return records.select("file_path", "line_no", F.rtrim("line_text", F.lit("\r")).alias("line_text"))
+    return records.select(
+        "file_path", "line_no", F.rtrim("line_text", F.lit("\r")).alias("line_text")
+    )
 
 
 @cache
@@ -115,7 +117,9 @@ def csv_source(
     without_header = blocks.select(
         *("file_path", "block", F.expr("greatest(first_no - 1, 0) AS first_no")),
         F.expr("n - int(block = header.block) AS n"),
-        F.transform(known, lambda name: F.array_position("names", name).cast("int") - 1).alias("places"),
+        F.transform(
+            known, lambda name: F.array_position("names", name).cast("int") - 1
+        ).alias("places"),
     )
     rows = lines.where("line_text != ''").selectExpr("file_path", "line_no AS place", "line_text")
     return Source.of("csv", files, without_header, rows, reading)

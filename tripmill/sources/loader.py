@@ -57,7 +57,9 @@ def batch_log(store: TripStore) -> DataFrame:
 
 
 def _loaded_schema(store: TripStore) -> StructType:
-    return StructType([*StructType.fromDDL("request_id long, record_no long"), *store.stored_schema])
+    return StructType(
+        [*StructType.fromDDL("request_id long, record_no long"), *store.stored_schema]
+    )
 
 
 def loaded_trips(store: TripStore) -> DataFrame:
@@ -103,7 +105,9 @@ def _commit(
         accepted = batches.table.where("status = 'ok'").select(
             *FILE_KEYS, "request_id", "batch_id", "first_row_id", "first_record", "end_record"
         )
-        cut = source.cut(replace(batches, table=accepted), "request_id", "record_no", row_id, "batch_id")
+        cut = source.cut(
+            replace(batches, table=accepted), "request_id", "record_no", row_id, "batch_id"
+        )
         # In this order, Parquet's statistics let a read of a row range skip the other pages.
         rows = cut.sortWithinPartitions("row_id")
     else:
@@ -136,7 +140,7 @@ def serve_landed(store: TripStore, data_dir: str, source_type: str | None = None
 
 
 def load_files(store: TripStore, source: Source, request_id: Column) -> None:
-    """Append every file of a source whole, as one batch each, by a number from its ``file_path``."""
+    """Append each file of a source as one batch. ``request_id`` numbers it by ``file_path``."""
     requests = source.files.select(
         request_id.cast("long").alias("request_id"),
         F.lit(utc_now().isoformat()).cast("timestamp_ntz").alias("requested_at"),

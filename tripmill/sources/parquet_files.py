@@ -68,7 +68,9 @@ def parquet_source(
     columns = conformed(found)
     if bad_schema := any(columns.get(name) is None for name in found):
         columns = conformed({})
-    counted = rows.groupBy("file_path", block_of("row_no").alias("block")).agg(F.count("*").alias("n"))
+    counted = rows.groupBy(
+        "file_path", block_of("row_no").alias("block")
+    ).agg(F.count("*").alias("n"))
     blocks = numbered_blocks(only_wanted(counted, wanted))
     files = blocks.where("block = first_block").selectExpr(
         "file_path", "string(NULL) AS failure", "n_records", f"{bad_schema} AS bad_schema"

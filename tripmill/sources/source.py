@@ -66,12 +66,19 @@ class Source:
 
     @classmethod
     def of(
-        cls, source_type: str, files: DataFrame, blocks: DataFrame, rows: DataFrame, reading: Reading
+        cls,
+        source_type: str,
+        files: DataFrame,
+        blocks: DataFrame,
+        rows: DataFrame,
+        reading: Reading,
     ) -> "Source":
-        """Complete tables that have a ``file_path``, and of which ``rows`` have only a ``place``."""
+        """From tables with a ``file_path``. The blocks of ``rows`` follow from their places."""
         labels = {"source_type": F.lit(source_type), "origin": F.col("file_path")}
         rows = rows.withColumns(labels | {"block": block_of("place")}).drop("file_path")
-        return cls(files.withColumns(labels).drop("origin"), blocks.withColumns(labels), rows, reading)
+        return cls(
+            files.withColumns(labels).drop("origin"), blocks.withColumns(labels), rows, reading
+        )
 
     @classmethod
     def union(cls, sources: Sequence["Source"]) -> "Source":
@@ -97,7 +104,7 @@ class Source:
         return replace(self, files=whole, blocks=blocks.drop("start"))
 
     def records(self) -> DataFrame:
-        """``file_path``, ``record_no`` from 0 and the typed columns, of all files that can be loaded."""
+        """``file_path``, ``record_no`` from 0 and the typed columns, of all loadable files."""
         whole = self.files.where(f"{FILE_PROBLEM} IS NULL").selectExpr(
             *FILE_KEYS, "0L AS first_record", "n_records AS end_record"
         )
@@ -133,8 +140,9 @@ class Source:
                 visits.table, rows, _BLOCK_KEYS, _all_columns(slices.table), SLICES_PER_TASK
             )
             met = rows.join(salted, [*_BLOCK_KEYS, "salt"])
-        numbered = met.where("from_end <= n").withColumn("record_no", F.expr("first_no + n - from_end"))
-        return typed(numbered.where("record_no >= first_record AND record_no < end_record"), self.reading, *kept)
+        numbered = met.withColumn("record_no", F.expr("first_no + n - from_end"))
+        is_kept = "from_end <= n AND record_no >= first_record AND record_no < end_record"
+        return typed(numbered.where(is_kept), self.reading, *kept)
 
 
 def _all_columns(df: DataFrame) -> str:
@@ -154,12 +162,14 @@ def numbered_blocks(counted: DataFrame, **overall) -> DataFrame:
     blocks = measured(counted)
     overall |= {"n_records": (F.sum, F.col("n")), "first_block": (F.min, F.col("block"))}
     before = {"first_no": F.col("n")}
-    return running_totals(blocks.table, "block", before, ["file_path"], overall, n_rows=blocks.n_rows)
+    return running_totals(
+        blocks.table, "block", before, ["file_path"], overall, n_rows=blocks.n_rows
+    )
 
 
 @cache
 def _line_texts() -> Column:
-    """The fields of a line at the ``places`` of the columns; null if absent or marked as missing."""
+    """A line's fields at the ``places`` of the columns; null if absent or marked as missing."""
 
     def picked(fields: Column) -> Column:
         found = F.transform("places", lambda place: F.get(fields, place))

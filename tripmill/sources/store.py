@@ -119,7 +119,7 @@ class TripStore:
         logger.info("stored %d rows, making %d", after.n_rows - before.n_rows, after.n_rows)
 
     def add_new_rows(self, rows: DataFrame) -> None:
-        """Append rows that bring their own ids. Each ``row_id`` is stored once, however it repeats."""
+        """Append rows that bring their own ids. A ``row_id`` that repeats is stored once."""
         totals = self.totals()
         [(low, high, has_repeats)] = rows.selectExpr(
             "min(row_id)", "max(row_id)", "count(*) > count(DISTINCT row_id)"

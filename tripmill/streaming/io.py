@@ -29,7 +29,10 @@ STATE_ON_DISK = {
 
 
 def arrivals(
-    spark: SparkSession, pattern: str, schema: StructType | str, files_per_delivery: int | None = None
+    spark: SparkSession,
+    pattern: str,
+    schema: StructType | str,
+    files_per_delivery: int | None = None,
 ) -> DataFrame:
     """The Parquet files in a folder, or in the folders that a glob names, as a stream.
 
