@@ -85,6 +85,13 @@ def test_context_words_move_the_score():
     assert low < plain < high
 
 
+def test_numbers_are_found_next_to_others_and_only_once():
+    card, phone, iban = "4111111111111111", "+1 (020) 555-0100", "BE68 5390 0754 7034"
+    assert found(f"call {phone} or {card}") == [("phone", phone), ("card", card)]
+    assert found(f"{phone} {card}") == [("adjacent_phone", phone), ("adjacent_card", card)]
+    assert ("iban", iban) in found(f"{iban} IS MINE")
+
+
 def test_long_runs_take_linear_time():
     text = f"{'a' * 300_000} {'7' * 300_000}.1.1 {'9' * 5000}.1.1.1 @ me@example.org"
     assert found(text) == [("email", "me@example.org")]

@@ -41,7 +41,8 @@ class Recognizer:
     """Leftmost non-overlapping matches of ``pattern`` that ``is_valid`` accepts get ``score``.
 
     ``trigger`` is an RE2 pattern that every text with a match contains; other texts are skipped.
-    A score below ``MIN_SCORE`` makes a kind depend on one of its ``context`` words.
+    A score below ``MIN_SCORE`` makes a kind depend on one of its ``context`` words. A fallback
+    only reports what no earlier recognizer has covered.
     """
 
     kind: str
@@ -50,6 +51,7 @@ class Recognizer:
     is_valid: Callable[[str], bool]
     score: float
     context: str
+    is_fallback: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
         for match in regex.finditer(self.pattern, text):
@@ -106,6 +108,9 @@ def _looks_random(key: str) -> bool:
     return len(set(key)) >= 10 and 0 < len(_digits(key)) < len(key)
 
 
+_CARD_WORDS = "amex card carte credit debit karte mastercard tarjeta visa"
+_PHONE_WORDS = "call cell fax mobile phone tel telefon teléfono téléphone"
+
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -130,7 +135,7 @@ RECOGNIZERS = (
         r"[0-9]([ -]?[0-9]){11}",
         lambda number: 12 <= len(_digits(number)) <= 19 and passes_luhn(number),
         0.7,
-        "amex card carte credit debit karte mastercard tarjeta visa",
+        _CARD_WORDS,
     ),
     Recognizer(
         "phone",
@@ -138,16 +143,37 @@ RECOGNIZERS = (
         r"\+[0-9]",
         lambda number: 9 <= len(_digits(number)) <= 15,
         0.65,
-        "call cell fax mobile phone tel telefon teléfono téléphone",
+        _PHONE_WORDS,
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}"
+        # The last group needs a digit, or a short word in capitals would be taken for it.
+        r"|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?<=[0-9][A-Z]{0,3}))\b",
         r"[A-Z]{2}[0-9]{2}",
         passes_mod_97,
         0.8,
         "account bank compte cuenta iban konto transfer",
     ),
+    # Next to another number, a card or a phone makes one run that is too long to be either.
+    Recognizer(
+        "adjacent_card",
+        r"(?<![\w.])(?:[0-9]{15,16}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b",
+        r"[0-9]([ -]?[0-9]){15}",
+        passes_luhn,
+        0.6,
+        _CARD_WORDS,
+        is_fallback=True,
+    ),
+    Recognizer(
+        "adjacent_phone",
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}\b",
+        r"\+[0-9]",
+        bool,
+        0.6,
+        _PHONE_WORDS,
+        is_fallback=True,
+    ),
     Recognizer(
         "ipv6",
         r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])",
@@ -158,11 +184,12 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "national_phone",
-        r"(?<![\w+.-]|\+[0-9]{1,3} )(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
+        r"(?<![\w+.-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b",
         r"[0-9]{3}[ .-][0-9]{4}",
         bool,
         0.3,
-        "call cell fax mobile phone tel telefon teléfono téléphone",
+        _PHONE_WORDS,
+        is_fallback=True,
     ),
     Recognizer(
         "ssn",
@@ -236,11 +263,21 @@ def find_spans(
     found = [[] for _ in range(len(texts))]
     for recognizer in recognizers:
         for no in np.flatnonzero(pc.match_substring_regex(texts, recognizer.trigger)):
-            spans = recognizer.spans(texts[no].as_py())
-            found[no] += (span for span in spans if span.score >= min_score)
+            text = texts[no].as_py()
+            spans = [span for span in recognizer.spans(text) if span.score >= min_score]
+            if recognizer.is_fallback:
+                spans = _uncovered(spans, found[no], len(text))
+            found[no] += spans
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
+def _uncovered(spans: list[Span], earlier: list[Span], length: int) -> list[Span]:
+    covered = np.zeros(length, bool)
+    for span in earlier:
+        covered[span.start : span.end] = True
+    return [span for span in spans if not covered[span.start : span.end].all()]
+
+
 def _redacted(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for span in spans:
