@@ -71,6 +71,11 @@ class Packing:
             F.least(turn, 2 * n_devices - 1 - turn).alias("device"),
         )
 
+    def scheduled_pieces(self, n_devices: int = 8) -> DataFrame:
+        """The pieces, each with the ``step`` and ``device`` of its sequence."""
+        schedule = self.steps(n_devices).select("sequence_id", "step", "device")
+        return join_lookup(self.pieces, schedule, ["sequence_id"], "offset")
+
 
 def pack_documents(docs: DataFrame, encoder: Encoder, tiers: Sequence[int] = TIERS) -> Packing:
     """Encode every whole ``text`` and pack the ids. Each lies in exactly one piece.

@@ -15,6 +15,7 @@ from tripmill.llm.tokens import Encoder, tokenizer_file
 from tripmill.runtime import new_folder, on_all_cores
 from tripmill.sources.tables import read_table
 
+BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_ID = 2
 # The kinds of personal data that are reported whatever their context.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -82,22 +83,19 @@ def token_files(
     spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the token ids of all documents to ``folder``, and list what the files hold."""
-    encoder = Encoder(spark, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), END_ID)
+    encoder = Encoder(spark, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), END_ID)
     docs = read_table(spark, data_dir, "documents")
     files = TokenFiles.write(docs, folder or new_folder(spark, "tokens"), encoder)
     checksum = F.crc32("ids").alias("ids_crc32")
     return files.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of up to 4,096 tokens, and list the pieces."""
-    return packing_list(read_table(spark, data_dir, "documents"))
-
-
-def packing_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs``. Per piece: where it comes from, where it lies, and its training step."""
-    encoder = Encoder(docs.sparkSession, tokenizer_file("word_bpe_49k.json", tokenizer_dir), END_ID)
-    packing = pack_documents(docs, encoder)
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents. Per piece: where it comes from, where it lies, and its training step."""
+    encoder = Encoder(spark, tokenizer_file(WORD_VOCABULARY, tokenizer_dir), END_ID)
+    packing = pack_documents(read_table(spark, data_dir, "documents"), encoder)
     pieces = packing.pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "tier")
     return pieces.join(packing.steps(), "sequence_id").select(
         *("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"),
