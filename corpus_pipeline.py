@@ -12,8 +12,10 @@ from tripmill.functions.sql_text import quoted
 from tripmill.llm.jaccard import drop_near_duplicates
 from tripmill.llm.language import LanguageProfiles
 from tripmill.llm.mixing import mix_sources
+from tripmill.llm.packing import pack_documents
 from tripmill.llm.pii import redact_personal_data
-from tripmill.llm.queries import packing_list
+from tripmill.llm.queries import END_ID, WORD_VOCABULARY
+from tripmill.llm.tokens import Encoder, tokenizer_file
 from tripmill.runtime import on_all_cores, releasing_shuffles, staged
 from tripmill.sources.tables import read_table
 
@@ -40,8 +42,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences and steps, and list the pieces."""
-    return packing_list(docs)
+    """Pack every row into sequences and steps, and give the pieces with their token ids."""
+    packing = pack_documents(docs, Encoder(spark, tokenizer_file(WORD_VOCABULARY), END_ID))
+    return packing.scheduled_pieces().withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
