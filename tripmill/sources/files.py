@@ -34,12 +34,6 @@ class Folder:
         system, path = self._hadoop()
         return len(system.listStatus(path)) if system.exists(path) else 0
 
-    def children(self) -> list["Folder"]:
-        """What lies directly in this folder; nothing if it does not exist."""
-        system, path = self._hadoop()
-        listing = system.listStatus(path) if system.exists(path) else []
-        return [self / status.getPath().getName() for status in listing]
-
     def rename(self, target: "Folder") -> None:
         """Give the folder a path that must not be taken yet."""
         system, path = self._hadoop()

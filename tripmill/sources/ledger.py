@@ -81,8 +81,10 @@ class Ledger:
         self, table: str, schema: StructType | str, keys: Iterable[str | int] | None = None
     ) -> DataFrame:
         """The rows of ``table`` in all published entries, or in those of the given ``keys``."""
-        entries = self._entries.children() if keys is None else [self[key] for key in keys]
-        paths = [(entry / table).path for entry in entries]
+        if keys is None:
+            paths = [self.pattern(table)] if len(self) else []
+        else:
+            paths = [(self[key] / table).path for key in keys]
         if not paths:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
