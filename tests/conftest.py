@@ -23,6 +23,8 @@ def spark() -> SparkSession:
         # Thousands of tiny jobs spend their time on compiling, not on rows.
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving, which wall-clock times must not be affected by.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

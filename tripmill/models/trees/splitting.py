@@ -1,6 +1,7 @@
 """The split rule: histograms of nodes, and the best split of each."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,7 @@ from tripmill.models.trees.nodes import Limits, Tree
 LABEL_UNIT = 2.0**-20
 # When only two categories are left, either indicator gives the same split. This picks the later.
 EARLIER_CATEGORY_PENALTY = 1e-7
+RUN_ROWS = 1 << 12
 
 
 class Splits(NamedTuple):
@@ -38,10 +40,14 @@ def summed(cells: np.ndarray, amounts: list[np.ndarray]) -> tuple[np.ndarray, np
         sums = [np.bincount(cells, amount) for amount in amounts]
         occupied = np.flatnonzero(sums[0])
         return occupied, np.array([values.take(occupied) for values in sums])
-    order = cells.argsort()
-    cells = cells.take(order)
-    firsts = _run_starts(cells)
-    return cells.take(firsts), np.array([np.add.reduceat(a.take(order), firsts) for a in amounts])
+    # Sorting cells together with their positions is much faster than an indirect sort.
+    bits = len(cells).bit_length()
+    keys = np.sort(cells << bits | np.arange(len(cells)))
+    cells, order = keys >> bits, keys & (1 << bits) - 1
+    is_first = np.append(True, cells[1:] != cells[:-1])
+    ranks = np.empty_like(order)
+    ranks[order] = is_first.cumsum() - 1
+    return cells.compress(is_first), np.array([np.bincount(ranks, amount) for amount in amounts])
 
 
 def _run_starts(keys: np.ndarray) -> np.ndarray:
@@ -108,6 +114,23 @@ class Grid:
             factors[feature, category] = 0
         return factors.ravel()
 
+    def _splits_of_rows(
+        self,
+        nodes: np.ndarray,
+        bins: np.ndarray,
+        weights: np.ndarray,
+        totals: np.ndarray,
+        limits: Limits,
+    ) -> Splits:
+        """``best_splits`` of rows that lie node by node, in runs that fit the CPU's cache."""
+        found = []
+        for start, end in pairwise([*np.unique(nodes.searchsorted(nodes[::RUN_ROWS])), None]):
+            rows = (values[start:end] for values in (bins, weights, totals))
+            histogram = self.histogram(nodes[start:end] - nodes[start], *rows)
+            splits = self.best_splits(*histogram, limits)
+            found.append(splits._replace(nodes=splits.nodes + nodes[start]))
+        return Splits(*map(np.concatenate, zip(*found)))
+
     def grow(
         self,
         bins: np.ndarray,
@@ -127,9 +150,9 @@ class Grid:
             kept = np.flatnonzero(((depths < limits.max_depth) & (np.bincount(nodes) > 1))[nodes])
             if not len(kept):
                 break
+            kept = kept[nodes.take(kept).argsort(kind="stable")]
             bins, labels, weights, nodes = (a.take(kept, 0) for a in (bins, labels, weights, nodes))
-            histogram = self.histogram(nodes, bins, weights, weights * in_units(labels))
-            splits = self.best_splits(*histogram, limits)
+            splits = self._splits_of_rows(nodes, bins, weights, weights * in_units(labels), limits)
             splits.record_in(level, n_nodes)
             kept = np.flatnonzero(level.left.take(nodes) >= 0)
             bins, labels, weights, nodes = (a.take(kept, 0) for a in (bins, labels, weights, nodes))
