@@ -45,7 +45,8 @@ def lasso_weights(covariance: np.ndarray, with_label: np.ndarray, penalty: float
             continue
         weights = target
         pull = np.where(active, 0, with_label - system @ weights)
-        entering = np.abs(pull).argmax()
+        # Complementary indicators pull equally. The first enters, whatever rounding says.
+        entering = (np.abs(pull) >= np.abs(pull).max() - 1e-12).argmax()
         if abs(pull[entering]) <= penalty + 1e-11:
             return weights
         signs[entering] = np.sign(pull[entering])
