@@ -49,6 +49,8 @@ class TrainingSet:
         self.n_folds = n_folds
         self.rows = inputs.cast(features).select("row_id", *inputs.columns)
         self._whole: Statistics | None = None
+        # A search of trees leaves the bin edges of all rows here, for the final fit.
+        self.bin_edges: list | None = None
 
     def __enter__(self) -> "TrainingSet":
         measured = self.inputs.measured

@@ -31,6 +31,8 @@ Edges = Sequence[Sequence[float]]
 
 def learn_edges(training: TrainingSet, subsets: Subsets = WHOLE) -> list[Edges]:
     """For each subset, the edges of bins that hold equal shares of its rows."""
+    if subsets == WHOLE and training.bin_edges:
+        return [training.bin_edges]
     numeric = training.inputs.numeric
 
     def ranks(size: int) -> list[int]:

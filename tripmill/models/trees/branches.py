@@ -136,7 +136,7 @@ def _finished(
     counts = [max(crown.branches.max() for crown in bundle.crowns) + 1 for bundle in bundles]
     first_tasks, layout = np.cumsum([0, *counts]), blocks.layout
     cores = blocks.training.spark.sparkContext.defaultParallelism
-    wanted = max(2 * cores, len(bundles) * blocks.training.size // blocks.branch_rows)
+    wanted = max(8 * cores, len(bundles) * blocks.training.size // blocks.branch_rows)
     tasks = int(np.clip(first_tasks[-1], cores, min(wanted, MAX_TASKS)))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,6 +58,7 @@ def _measured(blocks: Blocks, trees: list[tuple[Seedling, Crown, np.ndarray]]) -
         own = list(read_blocks(batches, layout))
         rows = np.concatenate([np.empty(0, layout), *(block for _, block in own)])
         all_bins, labels = rows["bins"].swapaxes(0, 1).copy(), rows["label"].copy()
+        units = in_units(labels)
         for place, (seedling, crown, large) in enumerate(trees):
             bins = all_bins[seedling.binning_no]
             ends = crown.tree.descend(bins, halt=~crown.tree.over(large))
@@ -65,10 +66,13 @@ def _measured(blocks: Blocks, trees: list[tuple[Seedling, Crown, np.ndarray]]) -
             if not len(chosen):
                 continue
             weights = np.concatenate([seedling.weights(*block) for block in own]).take(chosen)
-            amounts = (weights * in_units(labels.take(chosen)), weights * labels.take(chosen))
+            amounts = (weights * units.take(chosen), weights * labels.take(chosen))
+            ranks = (large.cumsum() - 1).take(ends.take(chosen))
             cells, sums = grid.histogram(
-                ends.take(chosen), bins.take(chosen, 0), np.ones(len(chosen)), weights, *amounts
+                ranks, bins.take(chosen, 0), np.ones(len(chosen)), weights, *amounts
             )
+            ranks, slots = np.divmod(cells, grid.cells_per_node)
+            cells = np.flatnonzero(large)[ranks] * grid.cells_per_node + slots
             records = np.empty(len(cells), _CELL)
             records["cell"], records["sums"] = cells, np.roll(sums, -1, axis=0).T
             merges, counts = np.unique(

@@ -35,11 +35,7 @@ def in_units(labels: np.ndarray) -> np.ndarray:
 
 
 def summed(cells: np.ndarray, amounts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The occupied cells in order, and a row of sums per amount. The first amount is positive."""
-    if cells.max() < 2 * len(cells):
-        sums = [np.bincount(cells, amount) for amount in amounts]
-        occupied = np.flatnonzero(sums[0])
-        return occupied, np.array([values.take(occupied) for values in sums])
+    """The occupied cells in order, and a row of sums per amount."""
     # Sorting cells together with their positions is much faster than an indirect sort.
     bits = len(cells).bit_length()
     keys = np.sort(cells << bits | np.arange(len(cells)))
@@ -71,9 +67,19 @@ class Grid:
         return self.n_inputs * self.n_bins
 
     def histogram(self, nodes: np.ndarray, bins: np.ndarray, *amounts: np.ndarray) -> tuple:
-        """``summed`` over rows, each of which lies in a node and in one bin per input."""
-        cells = nodes[:, None] * self.cells_per_node + np.arange(self.n_inputs) * self.n_bins + bins
-        return summed(cells.ravel(), [amount.repeat(self.n_inputs) for amount in amounts])
+        """``summed`` over rows, each in a node and a bin per input. The first amount is above 0."""
+        n_nodes = nodes.max() + 1
+        if n_nodes * self.n_bins > 2 * len(nodes):
+            firsts = nodes[:, None] * self.cells_per_node + np.arange(self.n_inputs) * self.n_bins
+            return summed((firsts + bins).ravel(), [each.repeat(self.n_inputs) for each in amounts])
+        # With many rows per node, counting into all cells is cheaper than sorting.
+        sums = np.empty((len(amounts), n_nodes, self.n_inputs, self.n_bins))
+        for feature, column in enumerate(bins.T):
+            places = nodes * self.n_bins + column
+            for own, amount in zip(sums[:, :, feature], amounts):
+                own[:] = np.bincount(places, amount, own.size).reshape(own.shape)
+        occupied = np.flatnonzero(sums[0])
+        return occupied, sums.reshape(len(amounts), -1).take(occupied, axis=1)
 
     def best_splits(self, cells: np.ndarray, sums: np.ndarray, limits: Limits) -> Splits:
         """The split that lowers the squared error most, for each node in which any does.

@@ -36,7 +36,7 @@ def forest_fold_errors(
     shapes, folds, subsets = [Shape(**each) for each in grid], range(
         training.n_folds
     ), training.folds
-    (*edges, _), (*moments, whole) = in_parallel(
+    (*edges, training.bin_edges), (*moments, whole) = in_parallel(
         training.spark, partial(learn_edges, training, subsets), partial(training.moments, subsets)
     )
     encodings = whole.encodings()
