@@ -29,7 +29,7 @@ UNDETERMINED = "und"
 DIMENSIONS = 4096
 # More than ISO 639-3 has codes. Prototypes are collected, so labels must be languages.
 MAX_LANGUAGES = 8192
-TEXTS_PER_BLOCK = 512
+TEXTS_PER_BLOCK = 256
 TRIGRAMS_PER_TABLE = 1 << 13
 # A cosine that is this many standard deviations above zero is no longer due to chance.
 CHANCE_DEVIATIONS = 4
@@ -202,7 +202,7 @@ def _bundles(trigrams: _Trigrams, n_owners: int, dimensions: int) -> np.ndarray:
 def _language_sums(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
     """A task's sum of profiles per language. Weights are added first, as bundling is linear."""
     sums = {}
-    for docs in text_blocks(batches):
+    for docs in text_blocks(batches, max_rows=TEXTS_PER_BLOCK):
         labels, found = docs["lang"].dictionary_encode(), _trigrams(docs["text"])
         pairs = labels.indices.to_numpy().astype(np.int64)[found.owners] << 32 | found.codes
         pairs, pair_of = np.unique(pairs, return_inverse=True)

@@ -35,6 +35,9 @@ def text_blocks(
             rows = int(np.clip(fitting, 1, max_rows))
             yield batch.slice(start, rows)
             start += rows
+        # Workers outlive their tasks, and idle ones would keep their peak memory from the others.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def with_text_columns(

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tripmill.llm.texts import filled, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 18
 CACHED_WORD_BYTES = 40
 
 # A tokenizer is given single words only if that leaves its ids for this text unchanged.
