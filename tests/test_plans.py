@@ -5,13 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import add_file, physical_plan, random_trips, session_setting
+from tests.support import add_file, assert_same_table, physical_plan, random_trips, session_setting
 from tripmill.operators.cleaning import TrimBounds
 from tripmill.operators.features import feature_table
 from tripmill.operators.traffic import weekday_duration
 from tripmill.plans import exploration, loading, preprocessing, profiling
 from tripmill.plans.common import stored_trips
 from tripmill.runtime import new_folder, shared_folder, working_ahead
+from tripmill.sources import loader
 
 
 def test_features_are_one_jvm_stage_with_the_trim_pushed_into_the_scan(spark, small_data):
@@ -39,6 +40,12 @@ def test_requested_ranges_reach_the_scan(spark, tmp_path):
     assert all(bound in pushed for bound in bounds)
 
 
+def test_spreading_the_requests_of_busy_files_changes_no_batch(spark, small_data, monkeypatch):
+    usual = loading.add_data(spark, small_data).toArrow()
+    monkeypatch.setattr(loader, "REQUESTS_PER_TASK", 1)
+    assert_same_table(loading.add_data(spark, small_data).toArrow(), usual)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tripmill.functions.values import rounded_share
 from tripmill.operators.duplicates import count_duplicates
+from tripmill.operators.joins import salt_hot_keys
 from tripmill.operators.ordering import running_totals
 from tripmill.runtime import Measured, checkpointed, in_parallel, measured, small_table, utc_now
 from tripmill.sources.formats import FORMATS, open_landed
@@ -31,6 +32,8 @@ BATCH_SCHEMA = (
 ROWS_PER_COMMIT = 1 << 30
 # Every commit scans the sources again, so very large loads take larger groups instead of more.
 MAX_COMMITS = 32
+# The requests for a file that gets more than this many are vetted in several tasks.
+REQUESTS_PER_TASK = 1 << 20
 
 _FILES_SCHEMA = (
     "source_type string, file_path string, failure string, n_records bigint, bad_schema boolean"
@@ -163,8 +166,10 @@ def _position(bound: str) -> str:
 
 def _planned(requests: DataFrame, files: DataFrame, totals: Totals) -> Measured:
     """Give every request its status and, if it is accepted, its records and place in the store."""
+    requests, files = salt_hot_keys(requests, files, FILE_KEYS, "request_id", REQUESTS_PER_TASK)
+    matched = requests.join(files, [*FILE_KEYS, "salt"], "left").drop("salt")
     vetted = measured(
-        requests.join(files, FILE_KEYS, "left").selectExpr(
+        matched.selectExpr(
             "*",
             f"{_position('slice_start')} AS first_record",
             f"{_position('slice_end')} AS end_record",
