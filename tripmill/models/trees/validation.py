@@ -33,9 +33,8 @@ def forest_fold_errors(
     branch_rows: int = BRANCH_ROWS,
 ) -> FoldErrors:
     """Cross-validate every recipe and grid point. Each fold has bins from the other folds alone."""
-    shapes, folds, subsets = [Shape(**each) for each in grid], range(
-        training.n_folds
-    ), training.folds
+    shapes = [Shape(**each) for each in grid]
+    folds, subsets = range(training.n_folds), training.folds
     (*edges, training.bin_edges), (*moments, whole) = in_parallel(
         training.spark, partial(learn_edges, training, subsets), partial(training.moments, subsets)
     )
