@@ -64,9 +64,10 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         _place(F.col("wave_no"), F.col("no")).alias("place"),
     )
     results = messages.where(is_result).select(
-        "conv_id", F.col("tool_call_id").alias("id"), "text", _place(F.lit(0), F.lit(0)).alias(
-            "place"
-        )
+        "conv_id",
+        F.col("tool_call_id").alias("id"),
+        "text",
+        _place(F.lit(0), F.lit(0)).alias("place"),
     )
     return said.unionByName(_answers(_checked(_keyed(calls), tools), _keyed(results)))
 
