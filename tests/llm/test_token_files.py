@@ -20,7 +20,7 @@ from tripmill.llm.token_files import ShardReader, TokenFiles
 from tripmill.llm.tokens import Encoder, tokenizer_file
 
 VOCABULARY = "byte_bpe_50k.json"
-PIECES = [*" \n\t\r'.,!sSd1éßµΣİ中\x00\x1c\x85\xa0 ́", " ", "'ll", "<|endoftext|>"]
+PIECES = [*" \n\t\r'.,!sSd1éÀ×÷ßµΣİ中\x00\x1c\x85\xa0 ́", " ", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -1,28 +1,28 @@
-"""Token ids of whole texts, with each distinct word encoded only once per worker."""
+"""Token ids of whole texts. A worker remembers the ids of the words that it has met."""
 
 import os
-from array import array
-from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
-from tripmill.llm.texts import filled, offsets_of, ranges
+from tripmill.llm.texts import filled
+from tripmill.llm.word_cache import WordCache
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 1 << 18
-CACHED_WORD_BYTES = 40
 
+_ID_LISTS = pa.large_list(pa.uint32())
 # A tokenizer is given single words only if that leaves its ids for this text unchanged.
-_PROBE = "It's  well-made\ttest,\nof 12 345\r\n\n words  . É ́ 中 　 文 'll "
+_PROBE = "It's  well-made\ttest,\nof café's 12 345\r\n\n words  . É ́ 中 　 文 'll "
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _PLAIN_WORD = f"^ ?[{_LATIN_LETTERS}]+$"
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+_IN_WIDE_SPACE = np.isin(np.arange(0x100), (0x80, 0x81, 0x9A, 0xC2))
+_IS_SEPARATOR = np.isin(np.arange(0x100), list(b" \n"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,7 +65,10 @@ class _CachingTokenizer:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        if isinstance(model := self.tokenizer.model, models.BPE):
+            # The model is only asked about new words, for which its own cache is a burden.
+            model._resize_cache(0)
+        self.cache = WordCache(self._new_words, max(self.tokenizer.get_vocab().values()))
         self.spellings = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
         self.spellings[ord(" ")] = self._spelled(" a").removesuffix(self._spelled("a"))
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -82,49 +85,36 @@ class _CachingTokenizer:
         return text
 
     def _by_texts(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = _joined(list(map(self._any_text, texts.to_pylist())))
-        return ids, offsets_of(lengths)
+        lists = self._any_texts(texts)
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()
 
     def _by_words(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = _words(texts)
-        coded = words.dictionary_encode()
-        ids, lengths = _joined(self._looked_up(coded.dictionary))
-        codes = coded.indices.to_numpy()
-        starts, lengths = offsets_of(lengths)[codes], lengths[codes]
-        return ids[ranges(starts, lengths)], offsets_of(lengths)[first_words]
-
-    def _looked_up(self, distinct: pa.Array) -> np.ndarray:
-        words = distinct.to_numpy(zero_copy_only=False)
-        encodings = np.fromiter(map(self.known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(encodings, None))
-        is_plain = np.asarray(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD))
-        for some, encode in ((new[is_plain], self._plain_word), (new[~is_plain], self._any_text)):
-            encodings[some] = np.fromiter(map(encode, words[some]), object, len(some))
-        is_short = pc.binary_length(distinct).to_numpy()[new] <= CACHED_WORD_BYTES
-        learned = new[is_short][: CACHED_WORDS - len(self.known)]
-        self.known.update(zip(words[learned], encodings[learned]))
-        return encodings
-
-    def _any_text(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _plain_word(self, word: str) -> bytes:
-        """A run of letters needs no splitting, which takes most of the tokenizer's time."""
-        tokens = self.tokenizer.model.tokenize(word.translate(self.spellings))
-        return array("I", [token.id for token in tokens]).tobytes()
+        ids, offsets = self.cache.encode(words)
+        return ids, offsets[first_words]
+
+    def _new_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        is_other = ~np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
+        plain, other = words.filter(~is_other), words.filter(is_other)
+        places = is_other.argsort(kind="stable").argsort(kind="stable")
+        return pa.concat_arrays([self._plain_words(plain), self._any_texts(other)]).take(places)
 
+    def _any_texts(self, texts: pa.LargeStringArray) -> pa.LargeListArray:
+        encode = partial(self.tokenizer.encode, add_special_tokens=False)
+        return pa.array([encode(text).ids for text in texts.to_pylist()], _ID_LISTS)
 
-def _joined(encodings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all encodings, and how many each has."""
-    joined = pa.array(encodings, pa.large_binary())
-    lengths = pc.binary_length(joined).to_numpy() // ID_TYPE.itemsize
-    return np.frombuffer(joined.buffers()[2], np.uint32, lengths.sum()), lengths
+    def _plain_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """A run of letters needs no splitting, which takes most of the tokenizer's time."""
+        lines = "\n".join(words.to_numpy(zero_copy_only=False)).translate(self.spellings)
+        encodings = map(self.tokenizer.model.tokenize, lines.split("\n")[: len(words)])
+        return pa.array([[token.id for token in tokens] for tokens in encodings], _ID_LISTS)
 
 
 def _words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
-    """Cut ``filled`` texts where white space begins, or punctuation after an ASCII letter.
+    """Cut ``filled`` texts where white space begins, or punctuation after a Latin letter.
 
-    Also gives the number of each text's first word.
+    A single line feed before a letter is a word of its own. Also gives the number of each text's
+    first word.
     """
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[: len(texts) + 1]
@@ -132,14 +122,22 @@ def _words(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
 
     # Space, line feed, and the punctuation that comes before the digits in ASCII.
     places = np.flatnonzero(data[2:] < ord("0")) + 2
-    here, before = data[places], data[places - 1]
-    maybe_wide_space = (before >= 0x80) & np.isin(data[places - 2], _WIDE_SPACE_BYTES)
-    begins_space = np.isin(here, list(b" \n")) & (before > ord(" ")) & ~maybe_wide_space
-    ends_letters = (here > ord(" ")) & ((before | 0x20) - np.uint8(ord("a")) < 26)
+    here, before, earlier = data[places], data[places - 1], data[places - 2]
+    maybe_wide_space = (before >= 0x80) & _IN_WIDE_SPACE.take(earlier)
+    begins_space = _IS_SEPARATOR.take(here) & (before > ord(" ")) & ~maybe_wide_space
+    # Behind this first byte lie the letters from À to ÿ, and the signs for times and divided by.
+    after_accent = (earlier == 0xC3) & (before | 0x20 != 0xB7)
+    ends_letters = (here > ord(" ")) & (_is_ascii_letter(before) | after_accent)
+    line_starts = places[begins_space & (here == ord("\n"))] + 1
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[places[begins_space | ends_letters]] = True
+    is_cut[line_starts[_is_ascii_letter(data.take(line_starts, mode="clip"))]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
     return words, np.searchsorted(cuts, offsets)
+
+
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - np.uint8(ord("a")) < 26
