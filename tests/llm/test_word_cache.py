@@ -1,3 +1,6 @@
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -16,36 +19,36 @@ def ids_of(word: str) -> list[int]:
     return [HIGH_ID - byte for byte in word.replace("-", "").encode()]
 
 
-def counting_cache(slot_bits: int) -> tuple[WordCache, list[str]]:
+def cached_encoder(slot_bits: int) -> tuple[Callable, list[str]]:
     asked = []
 
     def encode_new(words: pa.Array) -> pa.Array:
         asked.extend(words.to_pylist())
         return pa.array(list(map(ids_of, words.to_pylist())), pa.large_list(pa.uint32()))
 
-    return WordCache(encode_new, HIGH_ID, slot_bits), asked
+    return partial(WordCache(HIGH_ID, slot_bits).encode, encode_new=encode_new), asked
 
 
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.lists(WORDS)), st.sampled_from([1, 8]))
 def test_ids_stay_right_when_words_collide_and_are_replaced(blocks, slot_bits):
-    cache, _ = counting_cache(slot_bits)
+    encode, _ = cached_encoder(slot_bits)
     for words in blocks * 2:
-        ids, offsets = cache.encode(pa.array(["sliced off", *words], pa.large_string())[1:])
+        ids, offsets = encode(pa.array(["sliced off", *words], pa.large_string())[1:])
         assert [own.tolist() for own in np.split(ids, offsets)[1:-1]] == list(map(ids_of, words))
 
 
 def test_only_long_words_are_encoded_again():
-    cache, asked = counting_cache(12)
+    encode, asked = cached_encoder(12)
     short, long = ["a", "a\0", "-" * 15, "b" * 8], ["-" * 16, "b" * 9]
     for _ in range(2):
-        cache.encode(pa.array((short + long) * 3, pa.large_string()))
+        encode(pa.array((short + long) * 3, pa.large_string()))
     assert asked == short + long + long
 
 
 def test_runs_of_words_are_joined_in_order():
-    cache, _ = counting_cache(8)
+    encode, _ = cached_encoder(8)
     words = [str(no % 1000) for no in range(2 * RUN_WORDS + 1)]
-    ids, offsets = cache.encode(pa.array(words, pa.large_string()))
+    ids, offsets = encode(pa.array(words, pa.large_string()))
     assert ids.tolist() == ids_of("".join(words))
     assert np.diff(offsets).tolist() == list(map(len, words))

@@ -59,7 +59,10 @@ class Encoder:
 
 
 class _CachingTokenizer:
-    """Encodes texts word by word, if a probe shows that this gives the ids of whole texts."""
+    """Encodes texts word by word, if a probe shows that this gives the ids of whole texts.
+
+    It keeps none of its own bound methods, so a worker frees it before loading the next one.
+    """
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_buffer(definition)
@@ -68,13 +71,15 @@ class _CachingTokenizer:
         if isinstance(model := self.tokenizer.model, models.BPE):
             # The model is only asked about new words, for which its own cache is a burden.
             model._resize_cache(0)
-        self.cache = WordCache(self._new_words, max(self.tokenizer.get_vocab().values()))
+        self.cache = WordCache(max(self.tokenizer.get_vocab().values()))
         self.spellings = {ord(letter): self._spelled(letter) for letter in _LATIN_LETTERS}
         self.spellings[ord(" ")] = self._spelled(" a").removesuffix(self._spelled("a"))
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         probe = filled(pa.array([_PROBE, _LATIN_LETTERS, " a ".join(["", *added, ""])]))
-        words_are_independent = np.array_equal(self._by_words(probe)[0], self._by_texts(probe)[0])
-        self.encode = self._by_words if words_are_independent else self._by_texts
+        self.splits_words = np.array_equal(self._by_words(probe)[0], self._by_texts(probe)[0])
+
+    def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        return self._by_words(texts) if self.splits_words else self._by_texts(texts)
 
     def _spelled(self, text: str) -> str:
         """``text`` as it reaches the tokenizer's model."""
@@ -90,7 +95,7 @@ class _CachingTokenizer:
 
     def _by_words(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         words, first_words = _words(texts)
-        ids, offsets = self.cache.encode(words)
+        ids, offsets = self.cache.encode(words, self._new_words)
         return ids, offsets[first_words]
 
     def _new_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:

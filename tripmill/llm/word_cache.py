@@ -19,38 +19,40 @@ _PLACES = np.arange(WORD_BYTES + 1)
 _KEY_MASKS = (np.uint8(0xFF) * (_PLACES < np.arange(WORD_BYTES + 2)[:, None])).view(np.uint64)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+# Gives a list of ids for each of some distinct words.
+WordEncoder = Callable[[pa.LargeStringArray], pa.LargeListArray]
+
 
 class WordCache:
-    """Spares calls of ``encode_new``, which gives a list of ids for each of some distinct words.
+    """Remembers what one ``WordEncoder`` has given, and asks it only about the other words.
 
     A key holds the word itself, so no hash collision can change an id. The table takes 35 MB for
     ids of 16 bits. Once the slots of a word are all taken, it replaces one of their words.
     """
 
-    def __init__(
-        self,
-        encode_new: Callable[[pa.LargeStringArray], pa.LargeListArray],
-        highest_id: int,
-        slot_bits: int = SLOT_BITS,
-    ):
+    def __init__(self, highest_id: int, slot_bits: int = SLOT_BITS):
         n_slots = (1 << slot_bits) + PROBES
-        self.encode_new, self.slot_bits = encode_new, slot_bits
+        self.slot_bits = slot_bits
         self.keys = np.zeros((n_slots, 2), np.uint64)
         self.ids = np.zeros((n_slots, WORD_IDS), np.min_scalar_type(highest_id))
         self.counts = np.zeros(n_slots, np.uint8)
         self.n_runs = 0
 
-    def encode(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, words: pa.LargeStringArray, encode_new: WordEncoder
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all non-empty ``words``, and the offset of each word among them."""
-        starts = range(0, max(len(words), 1), RUN_WORDS)
-        ids, counts = zip(*(self._encode_run(words.slice(start, RUN_WORDS)) for start in starts))
+        runs = (words.slice(start, RUN_WORDS) for start in range(0, max(len(words), 1), RUN_WORDS))
+        ids, counts = zip(*(self._encode_run(run, encode_new) for run in runs))
         return np.concatenate(ids), offsets_of(np.concatenate(counts))
 
-    def _encode_run(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_run(
+        self, words: pa.LargeStringArray, encode_new: WordEncoder
+    ) -> tuple[np.ndarray, np.ndarray]:
         slots = self._slots(_keys(words))
         missed = np.flatnonzero(slots < 0)
         coded = words.take(missed).dictionary_encode()
-        codes, lists = coded.indices.to_numpy(), self.encode_new(coded.dictionary)
+        codes, lists = coded.indices.to_numpy(), encode_new(coded.dictionary)
         new_ids, new_counts = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
 
         counts = self.counts.take(slots).astype(np.int64)
