@@ -8,12 +8,15 @@ from pytest import approx
 
 from tests import brute_force as brute
 from tests.support import expected_features, frame
+from tripmill.models.families import NEIGHBOUR_GRID
 from tripmill.models.neighbours import join, kdtree
 from tripmill.models.neighbours.join import Search, nearest_neighbours
 from tripmill.models.neighbours.kdtree import CellIndex, Metric
-from tripmill.models.neighbours.model import prediction_sql
+from tripmill.models.neighbours.model import neighbour_fold_errors, prediction_sql
+from tripmill.models.recipes import Inputs
+from tripmill.models.training_set import TrainingSet
 from tripmill.plans import prediction, training
-from tripmill.runtime import small_table
+from tripmill.runtime import measured, small_table
 from tripmill.schema import LABEL
 
 POINTS = "row_id bigint, fold int, label double, point array<double>"
@@ -158,3 +161,32 @@ def test_search_refits_the_recipe_for_every_fold(spark, request, data_name):
                 predicted = brute.neighbour_mean(labels[:, :k], distances[:, :k], weighting)
                 expected[no] -= brute.errors(predicted, rest)[1] / 5
         assert list(candidates.mean_test_score) == approx(list(expected))
+
+
+def test_little_is_stored_between_the_passes(spark, monkeypatch):
+    sizes = []
+
+    def weighed(rows):
+        binary = [name for name, kind in rows.dtypes if kind == "binary"]
+        texts = rows.withColumns({name: rows[name].cast("string") for name in binary})
+        sizes.append(measured(texts).n_bytes)
+        return rows.checkpoint()
+
+    monkeypatch.setattr(join, "checkpointed", weighed)
+    values = np.random.default_rng(0).normal(size=(3, 5000)).tolist()
+    schema = f"row_id bigint, x double, y double, {LABEL} double"
+    rows = small_table(spark, zip(range(5000), *values), schema)
+    with TrainingSet(rows, Inputs(("x", "y"), ())) as known:
+        assert len(neighbour_fold_errors(known, NEIGHBOUR_GRID)) == 48
+    assert max(sizes) < 200 * 5000
+
+
+def test_queries_of_one_tile_in_several_batches(spark):
+    random = np.random.default_rng(0)
+    points, queries = random.normal(size=(100, 2)), random.normal(size=(5 * join.BATCH_QUERIES, 2))
+    search = Search(3, [[Metric(np.ones(2), 2)]], np.ones(2))
+    known = _table(spark, points, np.full(100, -1))
+    asked = _table(spark, queries, np.zeros(len(queries), int))
+    found = nearest_neighbours(known, 100, asked, search)
+    ids = frame(found.selectExpr("row_id", "neighbours.row_id AS ids"), "row_id").ids
+    assert list(map(list, ids)) == brute.nearest(points, queries, 3, 2)[0].tolist()

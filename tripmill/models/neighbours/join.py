@@ -7,32 +7,79 @@ cells are sent there in a second pass, and the results are merged.
 No task grows with the data. Of equal points only the first k can ever be neighbours, so the rest
 are not shuffled. A cell with too many points is cut into a grid of tiles at its own quantiles, and
 the queries of a busy tile are salted over several tasks.
+
+Queries are searched in batches that lie close together. Between the passes, a batch holds each of
+its queries and candidate points once for all metrics, and a neighbour is a position among them.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tripmill.models.arrays import as_lists, as_matrix
-from tripmill.models.neighbours.kdtree import NO_MATCHES, SLACK, CellIndex, KdTree, Matches, Metric
+from tripmill.models.neighbours.kdtree import SLACK, CellIndex, KdTree, Metric, nearest_first
 from tripmill.operators.joins import salt_hot_keys
 from tripmill.runtime import checkpointed, in_parallel, small_table
 
 CELL_ROWS = 1 << 16
-SEARCHES_PER_TASK = 1 << 15
+MIN_SEARCHES_PER_TASK, SEARCHES_PER_TASK = 1 << 15, 1 << 20
+BATCH_QUERIES = 1 << 14
 MIN_CELLS, MAX_CELLS = 4, 1 << 15
 # Cell borders are drawn on a sample of bounded size. They have no part in an exact result.
 SAMPLE_PER_CELL, MIN_SAMPLE = 64, 4096
 
-_FOUND_SCHEMA = (
+# What passes hand on. A parcel holds a batch's searches that are ``done``, its ``n`` searches with
+# the same ``n_certain``, its ``visitors`` to a ``tile``, or ``picks`` among some ``points``. The
+# picks from its own tile come with its unsettled ``queries``.
+_PARCEL_SCHEMA = (
+    "batch string, tile long, n long, n_certain int, visitors binary, queries binary,"
+    " picks binary, points binary"
+)
+
+
+class Found(NamedTuple):
+    """Finished searches: each one's query and metric, and a row of ``k`` places per search.
+
+    The neighbours come nearest first. Places that no neighbour fills are not ``present``.
+    """
+
+    queries: np.ndarray
+    metric_nos: np.ndarray
+    present: np.ndarray
+    distances: np.ndarray
+    row_ids: np.ndarray
+    labels: np.ndarray
+
+
+class Digest(NamedTuple):
+    """What tasks make of finished searches, and the schema of that."""
+
+    of: Callable[[Found], pa.Table]
+    schema: str
+
+
+def _neighbour_lists(found: Found) -> pa.Table:
+    columns = [each[found.present] for each in (found.distances, found.row_ids, found.labels)]
+    neighbours = pa.StructArray.from_arrays(columns, ["distance", "row_id", "label"])
+    return pa.table(
+        {name: found.queries[name].copy() for name in ("row_id", "fold", "label")}
+        | {"metric_no": found.metric_nos.astype(np.int32)}
+        | {"neighbours": as_lists(neighbours, found.present.sum(axis=1))}
+    )
+
+
+NEIGHBOUR_LISTS = Digest(
+    _neighbour_lists,
     "row_id bigint, fold int, label double, metric_no int,"
-    " neighbours array<struct<distance: double, row_id: bigint, label: double>>,"
-    " radius double, n_certain int, other_tiles array<bigint>, point array<double>"
+    " neighbours array<struct<distance: double, row_id: bigint, label: double>>",
 )
 
 
@@ -59,9 +106,45 @@ class Search:
     def n_numeric(self) -> int:
         return len(self.scale) - sum(self.n_categories)
 
-    def expanded(self, points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """A column of points as a matrix with one column per dimension."""
-        numeric, codes = np.hsplit(as_matrix(points), [self.n_numeric])
+    @property
+    def n_metrics(self) -> int:
+        return len(self.metrics[0])
+
+    @property
+    def row_layout(self) -> np.dtype:
+        point = ("point", "f8", (self.n_numeric + len(self.n_categories),))
+        return np.dtype([("row_id", "i8"), ("label", "f8"), point, ("fold", "i4")])
+
+    @property
+    def visitor_layout(self) -> np.dtype:
+        """A query of a batch in another tile. Its radius is -1 under metrics that stay away."""
+        per_metric = [("radii", "f4", (self.n_metrics,)), ("n_certain", "i4", (self.n_metrics,))]
+        point = ("point", self.row_layout["point"])
+        return np.dtype([("query_no", "i4"), point, ("fold", "i4"), *per_metric])
+
+    @property
+    def pick_layout(self) -> np.dtype:
+        """A search of a batch and the positions of its neighbours in one tile, filled with -1."""
+        return np.dtype([("search_no", "i4"), ("places", "i4", (self.k,))])
+
+    def records(self, rows: pa.Table) -> np.ndarray:
+        records = np.empty(len(rows), self.row_layout)
+        for name in records.dtype.names if len(rows) else ():
+            records[name] = as_matrix(rows[name]) if name == "point" else rows[name].to_numpy()
+        return records
+
+    def by_metric(
+        self, folds: np.ndarray, metric_nos: np.ndarray
+    ) -> Iterator[tuple[int, Metric, np.ndarray]]:
+        """Each fold and metric that some searches have, with the positions of these."""
+        kinds = folds * self.n_metrics + metric_nos
+        for kind in np.unique(kinds):
+            fold, metric_no = divmod(int(kind), self.n_metrics)
+            yield fold, self.metrics[fold][metric_no], np.flatnonzero(kinds == kind)
+
+    def expanded(self, points: np.ndarray) -> np.ndarray:
+        """A matrix of points as one with a column per dimension."""
+        numeric, codes = np.hsplit(points, [self.n_numeric])
         indicators = (
             code[:, None] == np.arange(1, count + 1)
             for code, count in zip(codes.T, self.n_categories, strict=True)
@@ -126,19 +209,24 @@ def _runs(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def nearest_neighbours(
-    known: DataFrame, n_known: int, queries: DataFrame, search: Search
+    known: DataFrame,
+    n_known: int,
+    queries: DataFrame,
+    search: Search,
+    digest: Digest = NEIGHBOUR_LISTS,
 ) -> DataFrame:
     """For every query and metric, its ``k`` nearest ``known`` rows outside its own fold.
 
     Both tables have ``row_id``, ``fold``, ``label`` and the array ``point``. The result has the
     query's ``row_id``, ``fold`` and ``label``, ``metric_no``, and ``neighbours``: an array of
     (``distance``, ``row_id``, ``label``), nearest first, with ties going to the lower ``row_id``.
+    Another ``digest`` can sum searches up in the task that finishes them, so no list is stored.
     """
     tree = _cut_space(known, n_known, search)
 
     @F.arrow_udf("long")
     def cell_of(points: pa.Array) -> pa.Array:
-        return pa.array(tree.leaf_of(search.expanded(points)))
+        return pa.array(tree.leaf_of(search.expanded(as_matrix(points))))
 
     # Sorting by a hash first spares almost all comparisons of whole points.
     inputs = (F.expr(f"point[{no}]") for no in range(search.n_numeric + len(search.n_categories)))
@@ -153,54 +241,70 @@ def nearest_neighbours(
     tiling = _measure_cells(known, tree, search)
     # Fresh column identities: in cross-validation, both sides stem from one table.
     known = tiling.assign(known.toDF(*known.columns))
-    # A query crosses the shuffle once, with a list of the metrics that it is searched under.
-    n_metrics = len(search.metrics[0])
-    at_home = tiling.assign(queries).selectExpr(
-        "*",
-        f"sequence(0, {n_metrics - 1}) AS metric_nos",
-        f"array_repeat(double('inf'), {n_metrics}) AS radii",
-    )
-    first_pass = checkpointed(_search_tiles(at_home, known, search, tiling, look_further=True))
-    keys, goes_on = ["row_id", "fold", "label", "metric_no"], _who_goes_on(first_pass, search)
-    if goes_on is None:
-        return first_pass.select(*keys, "neighbours")
-    unsettled = first_pass.where(goes_on)
-    abroad = unsettled.withColumn("tile", F.explode("other_tiles")).withColumns(
-        {"metric_nos": F.array("metric_no"), "radii": F.array("radius")}
+    cores = known.sparkSession.sparkContext.defaultParallelism
+    even_share = max(queries.count() * search.n_metrics // (2 * cores), MIN_SEARCHES_PER_TASK)
+    per_task = min(search.searches_per_task, even_share)
+    schema = StructType.fromDDL(f"{_PARCEL_SCHEMA}, done array<struct<{digest.schema}>>")
+    layout = to_arrow_schema(schema)
+
+    def in_tiles(asked: DataFrame, spread_by: str, weight: str, work: Callable) -> DataFrame:
+        # A search costs far more than its bytes suggest, so the tasks must not be merged by size.
+        tasks = 2 * (tiling.n_tasks + cores)
+        # The salts of a busy tile go to consecutive tasks; a hash would let them collide.
+        task, keys = F.expr(f"int(pmod(hash(tile) + salt, {tasks}))"), ["task", "tile", "salt"]
+        asked, points = (
+            side.withColumn("task", task).repartitionById(tasks, "task").groupBy(*keys)
+            for side in salt_hot_keys(asked, known, ["tile"], spread_by, per_task, weight)
+        )
+        return asked.cogroup(points).applyInArrow(work, schema)
+
+    def at_home(key: tuple, asked: pa.Table, points: pa.Table) -> pa.Table:
+        tile, salt = key[1].as_py(), key[2].as_py()
+        return _parcels(_at_home(tile, salt, asked, points, search, tiling, digest), layout)
+
+    first_pass = checkpointed(
+        in_tiles(tiling.assign(queries), "row_id", str(search.n_metrics), at_home)
     )
-    second_pass = _search_tiles(abroad[at_home.columns], known, search, tiling, look_further=False)
-
-    # The k nearest lie in the k lists that start nearest, so no group collects more than those.
-    best_first = Window.partitionBy(*keys).orderBy(F.expr("neighbours[0]"))
-    merged = (
-        unsettled.unionByName(second_pass)
-        .where("size(neighbours) > 0")
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= search.k)
-        .groupBy(*keys)
-        .agg(F.expr(f"slice(sort_array(flatten(collect_list(neighbours))), 1, {search.k})"))
+    most_certain = _who_goes_on(first_pass, search)
+
+    def abroad(parcels: pa.Table, points: pa.Table) -> pa.Table:
+        return _parcels(_abroad(parcels, points, search, most_certain), layout)
+
+    def merged(parcels: pa.Table) -> pa.Table:
+        return digest.of(_merged(parcels, search))
+
+    visits = first_pass.where(f"visitors IS NOT NULL AND n_certain <= {most_certain}")
+    second_pass = in_tiles(visits.select("batch", "tile", "n", "visitors"), "batch", "n", abroad)
+    unsettled = (
+        first_pass.where("picks IS NOT NULL")
+        .union(second_pass)
+        .select("batch", "queries", "picks", "points")
+        .repartition(tiling.n_tasks + cores, "batch")
+        .groupBy("batch")
+        .applyInArrow(merged, digest.schema)
     )
-    return first_pass.where(~goes_on).select(*keys, "neighbours").union(merged)
+    return first_pass.select(F.inline("done")).union(unsettled)
 
 
-def _who_goes_on(first_pass: DataFrame, search: Search) -> Column | None:
-    """The queries that must visit other tiles, the most doubtful first; ``None`` if none must."""
+def _who_goes_on(first_pass: DataFrame, search: Search) -> int:
+    """Searches with at most this many certain neighbours must visit the other tiles in reach."""
     if search.recall == 1:
-        return F.size("other_tiles") > 0
-    counts = dict(first_pass.groupBy("n_certain").count().collect())
+        return search.k
+    tallies = first_pass.where("n IS NOT NULL AND visitors IS NULL")
+    counts = dict(tallies.groupBy("n_certain").sum("n").collect())
     allowed_doubts = (1 - search.recall) * search.k * sum(counts.values())
     for n_certain, n_queries in sorted(counts.items(), reverse=True):
         allowed_doubts -= (search.k - n_certain) * n_queries
-        if allowed_doubts < 0 or n_certain < 0:
-            return F.col("n_certain") <= n_certain
-    return None
+        if allowed_doubts < 0:
+            return n_certain
+    return -1
 
 
 def _cut_space(known: DataFrame, n_known: int, search: Search) -> KdTree:
     n_cells = min(max(math.ceil(n_known / search.cell_rows), MIN_CELLS), MAX_CELLS)
     share = min(max(n_cells * SAMPLE_PER_CELL, MIN_SAMPLE) / n_known, 1.0)
     [points] = known.sample(share, seed=0).select("point").toArrow().columns
-    sample = np.unique(search.expanded(points), axis=0)
+    sample = np.unique(search.expanded(as_matrix(points)), axis=0)
     leaf_rows = max(math.ceil(len(sample) / n_cells), 4 * search.k)
     return KdTree(sample, search.scale, leaf_rows, min_rows=search.k)
 
@@ -248,92 +352,207 @@ def _divided(known: DataFrame, tree: KdTree, n_tiles: np.ndarray, search: Search
     return replace(tiling, parts=parts)
 
 
-def _search_tiles(
-    queries: DataFrame, known: DataFrame, search: Search, tiling: _Tiling, look_further: bool
-) -> DataFrame:
-    def search_tile(asked: pa.Table, points: pa.Table) -> pa.Table:
-        return _search_tile(asked, points, search, tiling if look_further else None)
-
-    # A search costs far more than its bytes suggest, so the tasks must not be merged by size.
-    tasks = 2 * (tiling.n_tasks + known.sparkSession.sparkContext.defaultParallelism)
-    # The salts of a busy tile go to consecutive tasks; a hash would let them collide.
-    task = F.expr(f"int(pmod(hash(tile) + salt, {tasks}))")
-    asked, points = (
-        side.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "tile", "salt")
-        for side in salt_hot_keys(
-            queries, known, ["tile"], "row_id", search.searches_per_task, "size(metric_nos)"
-        )
-    )
-    return asked.cogroup(points).applyInArrow(search_tile, _FOUND_SCHEMA)
-
-
-def _search_tile(
-    asked: pa.Table, known: pa.Table, search: Search, tiling: _Tiling | None
-) -> pa.Table:
-    """Search one tile. With a ``tiling``, also list the other tiles that each query must visit."""
+def _parcels(parcels: Iterator[dict], layout: pa.Schema) -> pa.Table:
+    tables, plain = [], []
+    for parcel in parcels:
+        if "done" in parcel:
+            rows = parcel["done"].to_struct_array().combine_chunks()
+            columns = [pa.nulls(1, column.type) for column in layout][:-1]
+            columns.append(as_lists(rows, np.array([len(rows)])))
+            tables.append(pa.table(columns, schema=layout))
+        else:
+            plain.append(parcel)
+    return pa.concat_tables([*tables, pa.Table.from_pylist(plain, layout)]).combine_chunks()
+
+
+class _Tile:
+    """The known ``rows`` of one tile, ready to be searched."""
+
+    def __init__(self, known: pa.Table, search: Search):
+        # The index breaks ties by position, which this makes the order of the row ids.
+        self.rows, self._search = search.records(known.sort_by("row_id")), search
+        points = search.expanded(self.rows["point"])
+        self._index = CellIndex(points, search.scale) if len(points) else None
+
+    def batches(self, queries: np.ndarray) -> list[np.ndarray]:
+        """The queries in batches that lie close together, and so share their neighbours."""
+        if self._index:
+            places = self._index.places_near(self._search.expanded(queries["point"]))
+            queries = queries.take(np.lexsort((queries["row_id"], places)))
+        else:
+            queries = queries.take(queries["row_id"].argsort())
+        return np.array_split(queries, math.ceil(len(queries) / BATCH_QUERIES))
+
+    def nearest(
+        self, queries: np.ndarray, metric_nos: np.ndarray, radii: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per search, ``k`` places in ``rows`` and their distances, filled with -1 and infinity."""
+        search = self._search
+        places = np.full((len(queries), search.k), -1, np.int32)
+        distances = np.full(places.shape, np.inf)
+        if self._index:
+            for fold, metric, own in search.by_metric(queries["fold"], metric_nos):
+                points, allowed = search.expanded(queries["point"][own]), self.rows["fold"] != fold
+                found = self._index.nearest(points, metric, search.k, radii[own], allowed)
+                slots = own[found.owners], _ranks(found.owners)
+                places[slots], distances[slots] = found.rows, found.distances
+        return places, distances
+
+    def picks(self, search_nos: np.ndarray, places: np.ndarray) -> dict:
+        """The ``picks`` and ``points`` of a parcel. Each picked row is in it once."""
+        used = np.zeros(len(self.rows) + 1, bool)
+        used[places] = True
+        picks = np.empty(len(places), self._search.pick_layout)
+        picks["search_no"] = search_nos
+        picks["places"] = np.where(places < 0, -1, used.cumsum()[places] - 1)
+        return {"picks": picks.tobytes(), "points": self.rows.compress(used[:-1]).tobytes()}
+
+
+def _ranks(owners: np.ndarray) -> np.ndarray:
+    """For ascending numbers, how many equal ones come before each."""
+    counts = np.bincount(owners)
+    return np.arange(len(owners)) - (counts.cumsum() - counts).take(owners)
+
+
+def _found(
+    queries: np.ndarray,
+    metric_nos: np.ndarray,
+    places: np.ndarray,
+    distances: np.ndarray,
+    points: np.ndarray,
+) -> Found:
+    ids, labels = (np.append(points[name], 0).take(places) for name in ("row_id", "label"))
+    return Found(queries, metric_nos, places >= 0, distances, ids, labels)
+
+
+def _at_home(
+    tile_no: int,
+    salt: int,
+    asked: pa.Table,
+    known: pa.Table,
+    search: Search,
+    tiling: _Tiling,
+    digest: Digest,
+) -> Iterator[dict]:
+    """Search queries in their own tile. Those whose ball stays inside it are done."""
     if not len(asked):
-        return pa.table({})
-    lists = {
-        "metric_no": asked["metric_nos"].combine_chunks(), "radius": asked["radii"].combine_chunks()
-    }
-    asked = asked.drop(["metric_nos", "radii"]).take(lists["radius"].value_parent_indices())
-    for name, values in lists.items():
-        asked = asked.append_column(name, values.flatten())
-    # The index breaks ties by position, which this makes the order of the row ids.
-    known = known.sort_by("row_id")
-    index = CellIndex(search.expanded(known["point"]), search.scale) if len(known) else None
-    kinds = asked["fold"].to_numpy() * len(search.metrics[0]) + asked["metric_no"].to_numpy()
-    answers = []
-    for kind in np.unique(kinds):
-        queries = asked.filter(kinds == kind)
-        fold, metric_no = divmod(int(kind), len(search.metrics[0]))
-        metric, matches = search.metrics[fold][metric_no], NO_MATCHES
-        if index:
-            points, radii = search.expanded(queries["point"]), queries["radius"].to_numpy()
-            allowed = known["fold"].to_numpy() != fold
-            matches = index.nearest(points, metric, search.k, radii, allowed)
-        answers.append(
-            {name: queries[name] for name in ("row_id", "fold", "label", "metric_no")}
-            | {"neighbours": _neighbour_lists(matches, len(queries), known)}
-            | _onward_visits(queries, matches, metric, search, tiling)
-        )
-    return pa.concat_tables(map(pa.table, answers))
-
-
-def _neighbour_lists(matches: Matches, n_queries: int, known: pa.Table) -> pa.ListArray:
-    ids, labels = (known[name].to_numpy()[matches.rows] for name in ("row_id", "label"))
-    neighbours = pa.StructArray.from_arrays(
-        [matches.distances, ids, labels], ["distance", "row_id", "label"]
-    )
-    return as_lists(neighbours, np.bincount(matches.owners, minlength=n_queries))
-
-
-def _onward_visits(
-    queries: pa.Table, matches: Matches, metric: Metric, search: Search, tiling: _Tiling | None
-) -> dict:
-    """Each query's ``radius``, the ``other_tiles`` within it, and its ``point`` if it has any.
-
-    ``n_certain`` of its neighbours are nearer than any other tile. It is -1 if it has too few.
+        return
+    tile = _Tile(known, search)
+    for batch_no, batch in enumerate(tile.batches(search.records(asked))):
+        name = {"batch": f"{tile_no}/{salt}/{batch_no}"}
+        query_nos, metric_nos = np.indices((len(batch), search.n_metrics)).reshape(2, -1)
+        queries = batch.take(query_nos)
+        places, distances = tile.nearest(queries, metric_nos, np.full(len(queries), np.inf))
+        searches, tiles, n_certain = _reach(tile_no, queries, metric_nos, distances, search, tiling)
+        for value, count in zip(*np.unique(n_certain, return_counts=True), strict=True):
+            yield {"n_certain": int(value), "n": int(count)}
+        settled = np.bincount(searches, minlength=len(queries)) == 0
+        if settled.any():
+            own = (each.compress(settled, 0) for each in (queries, metric_nos, places, distances))
+            yield {"done": digest.of(_found(*own, tile.rows))}
+        if settled.all():
+            continue
+        waits = ~settled.reshape(len(batch), -1).all(axis=1)
+        waiting = batch.compress(waits)
+        search_nos = (waits.cumsum() - 1).take(query_nos) * search.n_metrics + metric_nos
+        picks = tile.picks(search_nos[~settled], places[~settled])
+        yield name | picks | {"queries": waiting.tobytes()}
+        order = tiles.argsort(kind="stable")
+        others, starts = np.unique(tiles[order], return_index=True)
+        for other, own in zip(others.tolist(), np.split(searches[order], starts[1:]), strict=True):
+            visit = _visit(waiting, search_nos[own], distances[own, -1], n_certain[own], search)
+            yield name | visit | {"tile": other}
+
+
+def _reach(
+    tile_no: int,
+    queries: np.ndarray,
+    metric_nos: np.ndarray,
+    distances: np.ndarray,
+    search: Search,
+    tiling: _Tiling,
+) -> tuple[np.ndarray, ...]:
+    """The pairs of a search and another tile within its radius, and each search's ``n_certain``.
+
+    So many of its neighbours are nearer than any other tile. It is -1 if it has too few.
     """
-    points, tile = as_matrix(queries["point"]), queries["tile"][0].as_py()
-    counts = np.bincount(matches.owners, minlength=len(queries))
-    complete = counts == search.k
-    radii = np.full(len(queries), np.inf)
-    radii[complete] = matches.distances[counts.cumsum()[complete] - 1]
-    visitors = tiles = np.empty(0, np.int64)
-    if tiling:
-        places = search.expanded(queries["point"])
-        visitors, tiles = tiling.within(places, metric, radii)
-    visits = np.bincount(visitors[tiles != tile], minlength=len(queries))
-    n_certain = np.where(complete, search.k, -1).astype(np.int32)
-    if tiling and search.recall < 1:
-        doubted = np.flatnonzero((complete & (visits > 0))[matches.owners])
-        owners = matches.owners[doubted]
-        balls, touched = tiling.within(places[owners], metric, matches.distances[doubted])
-        np.subtract.at(n_certain, owners[np.unique(balls[touched != tile])], 1)
-    return {
-        "radius": radii,
-        "n_certain": n_certain,
-        "other_tiles": as_lists(tiles[tiles != tile], visits),
-        "point": as_lists(points[visits > 0].ravel(), (visits > 0) * points.shape[1]),
-    }
+    n_certain, pairs = np.where(distances[:, -1] < np.inf, search.k, -1), []
+    for _, metric, own in search.by_metric(queries["fold"], metric_nos):
+        points = search.expanded(queries["point"][own])
+        visitors, tiles = tiling.within(points, metric, distances[own, -1])
+        visitors, tiles = visitors[tiles != tile_no], tiles[tiles != tile_no]
+        pairs.append((own[visitors], tiles))
+        if search.recall < 1:
+            doubted = np.unique(visitors[n_certain[own[visitors]] >= 0])
+            owners = doubted.repeat(search.k)
+            balls, touched = tiling.within(points[owners], metric, distances[own[doubted]].ravel())
+            np.subtract.at(n_certain, own[owners[np.unique(balls[touched != tile_no])]], 1)
+    return *map(np.concatenate, zip(*pairs)), n_certain
+
+
+def _visit(
+    queries: np.ndarray,
+    search_nos: np.ndarray,
+    radii: np.ndarray,
+    n_certain: np.ndarray,
+    search: Search,
+) -> dict:
+    """A parcel of ``visitors``, which has each query once for all of its searches."""
+    query_nos, owners = np.unique(search_nos // search.n_metrics, return_inverse=True)
+    visitors = np.zeros(len(query_nos), search.visitor_layout)
+    visitors["query_no"], visitors["radii"] = query_nos, -1
+    visitors["point"], visitors["fold"] = queries["point"][query_nos], queries["fold"][query_nos]
+    slots = owners, search_nos % search.n_metrics
+    # Rounding a radius up can only add candidates, which the merge drops again.
+    visitors["radii"][slots] = np.nextafter(radii.astype(np.float32), np.float32(np.inf))
+    visitors["n_certain"][slots] = n_certain * (search.recall < 1)
+    return {"n": len(radii), "n_certain": int(n_certain.min()), "visitors": visitors.tobytes()}
+
+
+def _abroad(
+    parcels: pa.Table, known: pa.Table, search: Search, most_certain: int
+) -> Iterator[dict]:
+    """Search a tile for its visitors, and answer each batch with the points that it picks."""
+    if not len(parcels):
+        return
+    tile, packed = _Tile(known, search), parcels["visitors"].to_pylist()
+    visitors = np.frombuffer(b"".join(packed), search.visitor_layout)
+    wanted = (visitors["radii"] >= 0) & (visitors["n_certain"] <= most_certain)
+    owners, metric_nos = np.nonzero(wanted)
+    places = np.empty((len(owners), search.k), np.int32)
+    at_once = BATCH_QUERIES * search.n_metrics
+    for start in range(0, len(owners), at_once):
+        own, nos = owners[start : start + at_once], metric_nos[start : start + at_once]
+        radii = visitors["radii"][own, nos].astype(np.float64)
+        places[start : start + at_once], _ = tile.nearest(visitors.take(own), nos, radii)
+    search_nos = visitors["query_no"][owners] * search.n_metrics + metric_nos
+    lucky = np.flatnonzero(places[:, 0] >= 0)
+    ends = owners[lucky].searchsorted(np.cumsum(list(map(len, packed))) // visitors.itemsize)
+    for batch, own in zip(parcels["batch"].to_pylist(), np.split(lucky, ends[:-1]), strict=True):
+        if len(own):
+            yield {"batch": batch} | tile.picks(search_nos[own], places[own])
+
+
+def _merged(parcels: pa.Table, search: Search) -> Found:
+    """The ``k`` nearest of all points that were picked for the unsettled searches of a batch."""
+    [packed] = parcels["queries"].drop_null().to_pylist()
+    picks = [np.frombuffer(each, search.pick_layout) for each in parcels["picks"].to_pylist()]
+    points = [np.frombuffer(each, search.row_layout) for each in parcels["points"].to_pylist()]
+    firsts = np.cumsum([0, *map(len, points)])[:-1].repeat(list(map(len, picks)))
+    picks, points = np.concatenate(picks), np.concatenate(points)
+    search_nos, owners = np.unique(picks["search_no"], return_inverse=True)
+    query_nos, metric_nos = np.divmod(search_nos, search.n_metrics)
+    queries = np.frombuffer(packed, search.row_layout).take(query_nos)
+    asked, offered = search.expanded(queries["point"]), search.expanded(points["point"])
+    places = np.full((len(queries), search.k), -1)
+    distances = np.full(places.shape, np.inf)
+    for _, metric, own in search.by_metric(queries["fold"][owners], metric_nos[owners]):
+        lists, slots = np.nonzero(picks["places"][own] >= 0)
+        lists = own[lists]
+        askers, rows = owners[lists], picks["places"][lists, slots] + firsts[lists]
+        apart = metric.powered(asked.take(askers, 0) - offered.take(rows, 0)) ** (1 / metric.p)
+        ranking = nearest_first(askers, apart, points["row_id"][rows])
+        ranks = _ranks(askers[ranking])
+        best, ranks = ranking[ranks < search.k], ranks[ranks < search.k]
+        places[askers[best], ranks], distances[askers[best], ranks] = rows[best], apart[best]
+    return _found(queries, metric_nos, places, distances, points)

@@ -139,6 +139,10 @@ class CellIndex:
         self._leaf_rows = tree.order[np.minimum(slots, len(points) - 1)]
         self._leaf_points = np.ascontiguousarray(self._reduced[self._leaf_rows].transpose(0, 2, 1))
 
+    def places_near(self, queries: np.ndarray) -> np.ndarray:
+        """For each query a number, such that queries with similar numbers lie close together."""
+        return self._tree.start[self._tree.leaf_of(queries[:, self._varying])]
+
     def nearest(
         self, queries: np.ndarray, metric: Metric, k: int, radii: np.ndarray, allowed: np.ndarray
     ) -> Matches:
@@ -166,7 +170,7 @@ class CellIndex:
         owners, rows, _ = _shortlist(found, k)
         # One formula over all dimensions, so that distances from different cells tie exactly.
         distances = metric.powered(queries[owners] - self._points[rows]) ** (1 / metric.p)
-        ranking = np.lexsort((rows, distances, owners))
+        ranking = nearest_first(owners, distances, rows)
         ordered = owners[ranking]
         best = ranking[np.arange(len(ranking)) - np.searchsorted(ordered, ordered) < k]
         return Matches(owners[best], rows[best], distances[best])
@@ -190,6 +194,18 @@ class CellIndex:
         return np.partition(_to_each(windows[firsts], queries, metric), k - 1, axis=1)[:, k - 1]
 
 
+def nearest_first(owners: np.ndarray, distances: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The order of candidates by query, then distance, then row."""
+    # One rounded key orders nearly all of them. Only its ties need the three exact ones.
+    keys = owners + distances / (2 * distances.max(initial=0) + 1)
+    ranking = keys.argsort() if np.isfinite(keys).all() else np.lexsort((rows, distances, owners))
+    repeats = np.diff(keys.take(ranking), prepend=-1, append=-1) == 0
+    places = np.flatnonzero(repeats[1:] | repeats[:-1])
+    tied = ranking[places]
+    ranking[places] = tied[np.lexsort((rows[tied], distances[tied], owners[tied]))]
+    return ranking
+
+
 def _to_each(groups: np.ndarray, queries: np.ndarray, metric: Metric) -> np.ndarray:
     """Powered distances from each query to its group of points; ``groups`` is overwritten."""
     groups -= queries[:, :, None]

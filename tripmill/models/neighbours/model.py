@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.models.base import FoldErrors, Params
-from tripmill.models.neighbours.join import Search, nearest_neighbours
+from tripmill.models.neighbours.join import Digest, Found, Search, nearest_neighbours
 from tripmill.models.neighbours.kdtree import Metric
 from tripmill.models.recipes import DEFAULT_RECIPE, RECIPES, Recipe, point_sql
 from tripmill.models.training_set import TrainingSet
@@ -18,6 +20,7 @@ from tripmill.sources.files import Folder
 WEIGHTINGS = ("uniform", "distance")
 
 _KNOWN_SCHEMA = "row_id bigint, fold int, label double, point array<double>"
+_MISSES_SCHEMA = "fold bigint, metric_no bigint, n_rows bigint, misses array<double>"
 
 
 def _points(rows: DataFrame, layout: Recipe, fold: str, label: str) -> DataFrame:
@@ -41,13 +44,17 @@ def _search(layout: Recipe, k: int, metrics: list[list[Metric]], recall: float =
     return Search(k, metrics, scale, recall, n_categories=n_categories)
 
 
+def _require_known(weighting: str) -> None:
+    if weighting not in WEIGHTINGS:
+        raise ValueError(f"the weighting must be one of {WEIGHTINGS}, not {weighting!r}")
+
+
 def prediction_sql(k: int, weighting: str) -> str:
     """The mean label of the first ``k`` of ``neighbours``, plain or weighted by 1 / distance.
 
     When weighted, neighbours at distance 0 share all the weight.
     """
-    if weighting not in WEIGHTINGS:
-        raise ValueError(f"the weighting must be one of {WEIGHTINGS}, not {weighting!r}")
+    _require_known(weighting)
     weights, amounts = [], []
     for neighbour in (f"get(neighbours, {place})" for place in range(k)):
         distance = f"{neighbour}.distance"
@@ -116,12 +123,36 @@ def fit_neighbours(training: TrainingSet, recipe: str, **params) -> NeighbourMod
     return NeighbourModel(fitted, known, training.size, **params)
 
 
+def _misses(found: Found, means: Sequence[tuple[int, str]]) -> pa.Table:
+    """Per fold and metric, the summed absolute errors of each ``prediction_sql(k, weighting)``."""
+    present, distances = found.present.astype(np.float64), found.distances
+    divisible = found.present & (distances > 0)
+    relative = np.divide(distances[:, :1], distances, out=present.copy(), where=divisible)
+    predictions = {
+        weighting: (weights * found.labels).cumsum(axis=1) / weights.cumsum(axis=1)
+        for weighting, weights in zip(WEIGHTINGS, (present, relative), strict=True)
+    }
+    n_metrics = np.int64(found.metric_nos.max()) + 1
+    kinds = found.queries["fold"] * n_metrics + found.metric_nos
+    misses = [
+        np.bincount(kinds, np.abs(predictions[weighting][:, k - 1] - found.queries["label"]))
+        for k, weighting in means
+    ]
+    kinds, n_rows = np.unique(kinds, return_counts=True)
+    sums = list(np.transpose(misses)[kinds])
+    return pa.table(
+        [*np.divmod(kinds, n_metrics), n_rows, sums], ["fold", "metric_no", "n_rows", "misses"]
+    )
+
+
 def neighbour_fold_errors(training: TrainingSet, grid: Sequence[Params]) -> FoldErrors:
     """Cross-validate every recipe and grid point with a single neighbour join.
 
     The recipes of all folds differ only in how they weigh the dimensions, so they share one
     partitioning, and the neighbours for the largest k begin with those for every smaller one.
     """
+    for each in grid:
+        _require_known(each["weighting"])
     variants = [(recipe, p) for recipe in RECIPES for p in sorted({each["p"] for each in grid})]
     folds = training.without_fold
     layout = training.whole.recipe(DEFAULT_RECIPE)
@@ -131,10 +162,11 @@ def neighbour_fold_errors(training: TrainingSet, grid: Sequence[Params]) -> Fold
     search = _search(layout, max(each["k"] for each in grid), metrics)
     points = _points(training.rows, layout, training.fold, training.inputs.label)
     means = list(dict.fromkeys((each["k"], each["weighting"]) for each in grid))
+    digest = Digest(partial(_misses, means=means), _MISSES_SCHEMA)
     rows = (
-        nearest_neighbours(points, training.size, points, search)
+        nearest_neighbours(points, training.size, points, search, digest)
         .groupBy("fold", "metric_no")
-        .agg(*(F.expr(f"avg(abs({prediction_sql(*mean)} - label))") for mean in means))
+        .agg(*(F.expr(f"sum(misses[{no}]) / sum(n_rows)") for no in range(len(means))))
         .collect()
     )
     errors = {
