@@ -9,10 +9,10 @@ from tests.support import expected_features, frame
 from tripmill.models.families import grid_of, load_model
 from tripmill.models.recipes import RECIPES, Inputs
 from tripmill.models.training_set import TrainingSet
-from tripmill.models.trees import branches, forest
-from tripmill.models.trees.blocks import BRANCH_ROWS, learn_edges
+from tripmill.models.trees import branches, forest, splitting
+from tripmill.models.trees.blocks import BRANCH_ROWS, Seedling, learn_edges
 from tripmill.models.trees.forest import fit_forest
-from tripmill.models.trees.nodes import CROWN, trees_in
+from tripmill.models.trees.nodes import CROWN, Limits, Tree, trees_in
 from tripmill.models.trees.validation import forest_fold_errors
 from tripmill.plans import prediction, training
 from tripmill.plans.common import holdout_features, stored_features
@@ -203,3 +203,32 @@ def test_all_families_predict_the_same_after_reloading(spark, small_data):
         expected = brute.errors(brute.predictions(predictor, train, holdout), holdout)
         assert (rows[family].rmse, rows[family].mae) == approx(expected)
     assert max(rows["DT"].rmse, rows["RF"].rmse) < brute.errors(train[LABEL].mean(), holdout)[0]
+
+
+def _grown(count: int, max_depth: int) -> tuple[Tree, np.ndarray, np.ndarray]:
+    random = np.random.default_rng(0)
+    bins = random.integers(0, 256, (count, 4), dtype=np.uint8)
+    labels = np.sin(bins / 40).sum(axis=1) + random.normal(0, 0.1, count)
+    sample = (bins, labels, np.ones(count), np.zeros(count, int))
+    tree = splitting.Grid(4, 4, 256).grow(*sample, np.zeros(1, int), Limits(max_depth, 1, []))
+    return tree, bins, labels
+
+
+@pytest.mark.parametrize("run_cells", [1 << 9, 1 << 20])
+def test_a_deep_tree_grows_without_sorting_its_rows(monkeypatch, run_cells):
+    monkeypatch.setattr(splitting, "RUN_CELLS", run_cells)
+    monkeypatch.delattr(np, "sort")
+    tree, bins, labels = _grown(3000, 60)
+    assert tree.value[tree.descend(bins)] == approx(labels, abs=1e-5)
+
+
+@pytest.mark.parametrize(("copies", "weight_bytes"), [(1, 1), (300, 2), (10**10, 8)])
+def test_weights_cross_the_shuffle_in_as_few_bytes_as_they_need(copies, weight_bytes):
+    block = np.zeros(5, [("bins", "u1", (1, 1)), ("label", "f8"), ("copies", "i8"), ("fold", "i4")])
+    block["copies"] = copies
+    crown = Tree.leaves(*np.zeros((3, 1)))._replace(left=np.zeros(1, np.int32))
+    seedling = Seedling(0, Limits(5, 1, []), None)
+    bundle = branches.Bundle([seedling], [crown], splitting.Grid(1, 1, 256))
+    _, size, packed = branches._pieces([(0, block)], bundle)
+    rows = np.frombuffer(packed[0].as_py(), bundle.layout(size))
+    assert (size, rows["weights"].tolist()) == (weight_bytes, [[copies]] * 5)
