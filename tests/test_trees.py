@@ -232,3 +232,18 @@ def test_weights_cross_the_shuffle_in_as_few_bytes_as_they_need(copies, weight_b
     _, size, packed = branches._pieces([(0, block)], bundle)
     rows = np.frombuffer(packed[0].as_py(), bundle.layout(size))
     assert (size, rows["weights"].tolist()) == (weight_bytes, [[copies]] * 5)
+
+
+def test_many_points_go_down_a_small_tree_without_being_compared(monkeypatch):
+    tree, bins, _ = _grown(150_000, 8)
+    halt = np.arange(len(tree.value)) % 7 == 3
+    expected = np.concatenate([tree.descend(part, halt) for part in np.array_split(bins, 50)])
+    child, compared = Tree.child, []
+
+    def counted(self, nodes, inputs):
+        compared.append(len(inputs))
+        return child(self, nodes, inputs)
+
+    monkeypatch.setattr(Tree, "child", counted)
+    assert (tree.descend(bins, halt) == expected).all()
+    assert compared == [256]

@@ -11,8 +11,9 @@ import pyarrow as pa
 LEAF = -1
 # The branch number under which a tree's crown is stored.
 CROWN = -1
-# Many points are worked through in runs that fit the CPU's cache.
+# Many points go down a small tree in runs that fit the CPU's cache, a few levels at a time.
 RUN_POINTS = 1 << 14
+LEVELS_AT_ONCE = 5
 
 # A deep forest has millions of nodes, so a table row holds a page of them, laid out as ``NODE``.
 PAGES_SCHEMA = "tree_no long, branch long, page_no long, n_nodes long, packed binary"
@@ -85,6 +86,8 @@ class Tree(NamedTuple):
         inner = self.feature != LEAF if halt is None else (self.feature != LEAF) & ~halt
         flat, width = points.ravel(), points.shape[1]
         ends = np.full(len(points), roots, dtype=np.int64)
+        if 64 * len(inner) < len(points) and len(inner) * int(points.max()) < 2 * len(points):
+            return self._descend_by_table(points, inner, ends)
         moving = np.flatnonzero(inner.take(ends))
         at = ends.take(moving)
         while len(moving):
@@ -96,6 +99,30 @@ class Tree(NamedTuple):
                 moving, at = moving.take(still), at.take(still)
         return ends
 
+    def _descend_by_table(
+        self, points: np.ndarray, inner: np.ndarray, roots: np.ndarray
+    ) -> np.ndarray:
+        """``descend`` with a table row per node: its input, then the next row for every bin."""
+        nodes, bins = np.arange(len(inner))[:, None], np.arange(int(points.max()) + 1)
+        stride, width = len(bins) + 1, points.shape[1]
+        onward = np.where(inner[:, None], self.child(nodes, bins), nodes) * stride
+        table = np.hstack([np.where(inner, self.feature, LEAF)[:, None], onward]).ravel()
+        n_levels = np.ptp(self.depth[inner]) + 1 if inner.any() else 0
+        ends = roots * stride
+        for start in range(0, len(points), RUN_POINTS):
+            flat, own = (each[start : start + RUN_POINTS].ravel() for each in (points, ends))
+            at, firsts = own.copy(), np.arange(0, len(flat), width)
+            for level in range(1, n_levels + 1):
+                # A point that has arrived reads some other bin, all of which leave it in place.
+                at += flat.take(table.take(at) + firsts, mode="clip")
+                at = table[1:].take(at)
+                if level % LEVELS_AT_ONCE == 0 and level < n_levels - 1:
+                    own[firsts // width] = at
+                    still = np.flatnonzero(table.take(at) != LEAF)
+                    at, firsts = at.take(still), firsts.take(still)
+            own[firsts // width] = at
+        return ends // stride
+
     def over(self, marked: np.ndarray) -> np.ndarray:
         """Which nodes have a ``marked`` node somewhere below them."""
         # A grafted root also remains at its old place, which comes later and must not count.
@@ -104,6 +131,7 @@ class Tree(NamedTuple):
         parent[self.left[inner]] = parent[self.right[inner]] = inner
         found, nodes = np.zeros_like(marked), np.flatnonzero(marked)
         while len(nodes := parent[nodes[nodes > 0]]):
+            nodes = nodes[~found[nodes]]
             found[nodes] = True
         return found
 
