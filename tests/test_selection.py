@@ -6,6 +6,10 @@ from pytest import approx
 from tests import brute_force as brute
 from tests.support import expected_features, frame
 from tripmill.models.recipes import ALL_INPUTS, Inputs
+from tripmill.models.search import cross_validate_families
+from tripmill.models.training_set import TrainingSet
+from tripmill.operators import quantiles
+from tripmill.plans.common import stored_features
 from tripmill.plans.evaluation import input_importance
 from tripmill.plans.training import select_model_family
 from tripmill.workspace import Workspace
@@ -42,3 +46,18 @@ def test_each_input_is_left_out_in_turn(spark, small_data):
         predicted = brute.predictions(brute.linear(), train, holdout, inputs=inputs)
         assert (row.rmse, row.mae) == approx(brute.errors(predicted, holdout), abs=1e-8)
         assert row.rmse_increase == row.rmse - rows["none"].rmse
+
+
+def test_folds_share_their_scans_for_quantiles(spark, small_data, monkeypatch):
+    histograms, n_parts = quantiles._histograms, []
+
+    def counted(rows, brackets, subsets):
+        if "row_id" not in brackets:
+            n_parts.append(subsets.n_parts)
+        return histograms(rows, brackets, subsets)
+
+    with TrainingSet(stored_features(spark, small_data), n_folds=2) as known:
+        monkeypatch.setattr(quantiles, "_histograms", counted)
+        errors = cross_validate_families(known, ["DT"])["DT"]
+    assert sum(fold.n_scored for fold in errors) == known.size
+    assert set(n_parts) == {2}

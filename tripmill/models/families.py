@@ -67,6 +67,7 @@ class Family:
     fit: Callable[..., Model]
     fold_errors: Callable[[TrainingSet, Sequence[Params]], FoldErrors]
     grid: Sequence[Params]
+    on_bins: bool = False
 
     def min_rows(self, n_folds: int = FOLDS) -> int:
         """A search needs a row for every fold."""
@@ -82,6 +83,7 @@ def _trees(bootstrap: bool, grid: Sequence[Params]) -> Family:
         partial(fit_forest, bootstrap=bootstrap),
         partial(forest_fold_errors, bootstrap=bootstrap),
         grid,
+        on_bins=True,
     )
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tripmill.config import DEFAULT_SEED
 from tripmill.models.base import Errors, Params, error_metrics
-from tripmill.models.families import Family, fit_as_usual
+from tripmill.models.families import FAMILIES, Family, fit_as_usual
 from tripmill.models.training_set import TrainingSet
+from tripmill.models.trees.blocks import learn_edges
 from tripmill.operators.quality import DatasetProfile
-from tripmill.runtime import working_ahead
+from tripmill.runtime import in_parallel, working_ahead
 
 # Sums from many tasks differ in their last bits. Rounding lets equal models tie.
 ERROR_DECIMALS = 12
@@ -94,16 +95,24 @@ def search_grid(family: Family, training: TrainingSet, grid: Sequence[Params]) -
 
 def cross_validate_families(training: TrainingSet, names: Sequence[str]) -> dict[str, list[Errors]]:
     """Each family's errors on each fold, at its usual settings and fitted on the other folds."""
-    fold = F.expr(training.fold)
+    fold, has_trees = F.expr(training.fold), any(FAMILIES[name].on_bins for name in names)
+    # The statistics and bin edges of all folds come from the same few scans.
+    _, edges = in_parallel(
+        training.spark,
+        lambda: training.without_fold,
+        lambda: learn_edges(training, training.folds) if has_trees else None,
+    )
+    if edges:
+        training.bin_edges = edges[-1]
 
     def errors_on(fold_no: int) -> list[Errors]:
         def errors_of(name: str) -> Errors:
             scored = fit_as_usual(rest, name).predict(training.rows.where(fold == fold_no))
             return Errors(*scored.agg(*error_metrics(label=training.inputs.label)).first())
 
-        others = training.rows.where(fold != fold_no)
-        with TrainingSet(others, training.inputs, training.seed) as rest:
-            return list(map(errors_of, names))
+        rest = training.leaving_out(fold_no)
+        rest.bin_edges = edges and edges[fold_no]
+        return list(map(errors_of, names))
 
     fits = (partial(errors_on, no) for no in range(training.n_folds))
     by_fold = working_ahead(training.spark, fits, FOLDS_AT_ONCE - 1)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -98,6 +99,14 @@ class TrainingSet:
         *others, self._whole = self._statistics(self.folds)
         return others
 
+    def leaving_out(self, fold_no: int) -> "TrainingSet":
+        """The other folds, to be fitted on within this set's block. They share its cache."""
+        statistics, rest = self.without_fold[fold_no], copy(self)
+        del rest.fold, rest.without_fold
+        rest.rows = self.rows.where(f"{self.fold} != {fold_no}")
+        rest.size, rest._whole, rest.bin_edges = statistics.moments.size, statistics, None
+        return rest
+
     def moments(self, subsets: Subsets = WHOLE) -> list[Moments]:
         """The moments alone, which spares the scans for quantiles."""
         return self._basis.moments(self.rows, subsets)
