@@ -74,10 +74,10 @@ def measured(df: DataFrame, **figures: Column) -> Measured:
     return Measured(table, found.pop("n_rows"), found.pop("n_bytes") or 0, found)
 
 
-def staged(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet, for large results that are read column by column."""
     path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

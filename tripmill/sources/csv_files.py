@@ -5,8 +5,12 @@ reader cannot do. Empty lines are skipped. A record is one line, unless the file
 with ``read_records``.
 """
 
+from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
@@ -14,7 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 from tripmill.functions.parsing import DECIMAL, INTEGER, MISSING_MARKS, csv_fields, parse_as
 from tripmill.operators.joins import join_lookup
 from tripmill.operators.ordering import running_totals
-from tripmill.runtime import checkpointed, on_all_cores, staged
+from tripmill.runtime import checkpointed, measured, on_all_cores, staged
 from tripmill.schema import TRIP_SCHEMA
 from tripmill.sources.source import (
     STRICT_TRIPS,
@@ -25,6 +29,9 @@ from tripmill.sources.source import (
     only_wanted,
 )
 
+# The low bits of a line number count within a split of its file, and the others name the split.
+LINE_BITS = 33
+
 _PROBLEMS = {
     LongType(): "bad_number",
     DoubleType(): "bad_number",
@@ -34,15 +41,17 @@ _PROBLEMS = {
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The lines of the files at ``path``, read in parallel and numbered in order, with gaps."""
+    return staged(_scan_lines(spark, path, line_end))
+
+
+def _scan_lines(spark: SparkSession, path: str, line_end: str | None) -> DataFrame:
     # Only a file's last split can be shorter than the others, so this ratio rises with the split.
     split = "least(_metadata.file_block_start div _metadata.file_block_length, shiftleft(1L, 29))"
-    within_task = "monotonically_increasing_id() % shiftleft(1L, 33)"
-    return staged(
-        spark.read.text(path, lineSep=line_end).selectExpr(
-            "_metadata.file_path AS file_path",
-            f"shiftleft({split}, 33) + {within_task} AS line_no",
-            "value AS line_text",
-        )
+    within_task = f"monotonically_increasing_id() % shiftleft(1L, {LINE_BITS})"
+    return spark.read.text(path, lineSep=line_end).selectExpr(
+        "_metadata.file_path AS file_path",
+        f"shiftleft({split}, {LINE_BITS}) + {within_task} AS line_no",
+        "value AS line_text",
     )
 
 
@@ -51,24 +60,65 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Files are still read in parallel. A running count of the lines with an odd number of quotes
     tells which lines belong together, so a quote may only stand in or around a quoted field.
+    A first scan finds that count at the start of every split. Lines are then joined where they
+    are read, and only the records that cross a border are shuffled.
     """
-    lines = read_lines(spark, path, "\n").withColumn(
-        "odd", F.expr("""(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2""")
+    lines = _scan_lines(spark, path, "\n").selectExpr(
+        "*",
+        f"shiftright(line_no, {LINE_BITS}) AS split",
+        """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 AS odd""",
     )
-    counted = running_totals(lines, "line_no", {"before": F.col("odd")}, ["file_path"])
-    is_whole = F.expr("odd = 0 AND before % 2 = 0")
+    keys = ["file_path", "split"]
+    splits = measured(lines.groupBy(*keys).agg(F.sum("odd").alias("odd")))
+    starts = running_totals(
+        splits.table, "split", {"carried": F.col("odd")}, ["file_path"], n_rows=splits.n_rows
+    )
+    # This is no larger than the listing of the splits, and a broadcast keeps the lines in order.
+    carried = F.broadcast(starts.where("carried > 0").select(*keys, "carried"))
+    schema = "file_path string, line_no long, line_text string, broken_no long"
+    counted = lines.join(carried, keys, "left").fillna({"carried": 0})
+    pieces = staged(counted.mapInArrow(_joined_lines, schema), compression="zstd")
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text
-    joined = (
-        counted.where(~is_whole)
-        .groupBy("file_path", F.expr("before div 2"))
+    mended = (
+        pieces.where("broken_no IS NOT NULL")
+        .groupBy("file_path", "broken_no")
         .agg(F.min("line_no").alias("line_no"), F.array_join(parts, "\n").alias("line_text"))
     )
-    records = counted.where(is_whole).unionByName(joined, allowMissingColumns=True)
+    records = pieces.where("broken_no IS NULL").unionByName(mended)
     return records.select(
         "file_path", "line_no", F.rtrim("line_text", F.lit("\r")).alias("line_text")
     )
 
 
+def _joined_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of each batch. Pieces of one that crosses a border share a ``broken_no``."""
+    last_split, count = None, 0
+    for batch in filter(len, batches):
+        paths = batch["file_path"]
+        splits, odd, carried = (batch[name].to_numpy() for name in ("split", "odd", "carried"))
+        other_file = pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False)
+        starts_split = np.append(True, other_file | (splits[1:] != splits[:-1]))
+        counts, before = carried[starts_split], odd.cumsum() - odd
+        if (paths[0].as_py(), splits[0]) == last_split:
+            counts[0] = count
+        before += (counts - before[starts_split])[starts_split.cumsum() - 1]
+        after = before + odd
+        last_split, count = (paths[-1].as_py(), splits[-1]), after[-1]
+
+        firsts = np.flatnonzero(starts_split | (before % 2 == 0))
+        offsets = np.append(firsts, len(batch)).astype(np.int32)
+        is_whole = (before[firsts] % 2 == 0) & (after[offsets[1:] - 1] % 2 == 0)
+        parts = pa.ListArray.from_arrays(offsets, batch["line_text"])
+        yield pa.record_batch(
+            {
+                "file_path": paths.take(firsts),
+                "line_no": batch["line_no"].take(firsts),
+                "line_text": pc.binary_join(parts, pa.scalar("\n", batch["line_text"].type)),
+                "broken_no": pa.array(before[firsts] // 2, mask=is_whole),
+            }
+        )
+
+
 @cache
 def _fields() -> Column:
     return csv_fields(F.col("line_text"))

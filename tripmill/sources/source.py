@@ -22,6 +22,8 @@ from tripmill.schema import TRIP_SCHEMA
 BLOCK_BITS = 10
 # A block that more slices than this touch is spread over several tasks.
 SLICES_PER_TASK = 1 << 13
+# A task numbers and converts about this many blocks, which it can sort without spilling.
+BLOCKS_PER_TASK = 1 << 8
 
 # Why a file cannot be loaded whole, or null if it can.
 FILE_PROBLEM = (
@@ -129,12 +131,12 @@ class Source:
             ).where("first_no + n > first_record")
         )
         is_small = visits.n_bytes <= BROADCAST_BYTES and slices.n_rows <= SLICES_PER_TASK
-        touched = visits.table.select(*_BLOCK_KEYS)
-        touched = F.broadcast(touched) if is_small else touched.distinct()
         rank = F.row_number().over(Window.partitionBy(*_BLOCK_KEYS).orderBy(F.desc("place")))
-        rows = self.rows.join(touched, _BLOCK_KEYS, "left_semi").withColumn("from_end", rank)
+        rows = self._by_block(visits).withColumn("from_end", rank)
         if is_small:
             met = rows.join(F.broadcast(visits.table), _BLOCK_KEYS)
+        elif slices.n_rows <= SLICES_PER_TASK or not _has_busy_block(visits.table):
+            met = rows.join(visits.table, _BLOCK_KEYS)
         else:
             salted, rows = salt_hot_keys(
                 visits.table, rows, _BLOCK_KEYS, _all_columns(slices.table), SLICES_PER_TASK
@@ -144,6 +146,21 @@ class Source:
         is_kept = "from_end <= n AND record_no >= first_record AND record_no < end_record"
         return typed(numbered.where(is_kept), self.reading, *kept)
 
+    def _by_block(self, visits: Measured) -> DataFrame:
+        """At least the rows of the visited blocks, dealt by block to tasks of a bounded size."""
+        rows, cores = self.rows, self.rows.sparkSession.sparkContext.defaultParallelism
+        if 8 * visits.n_rows <= BROADCAST_BYTES:
+            digest = F.xxhash64(*_BLOCK_KEYS).alias("_digest")
+            touched = F.broadcast(visits.table.select(digest))
+            rows = rows.select("*", digest).join(touched, "_digest", "left_semi").drop("_digest")
+        tasks = cores * (1 + visits.n_rows // (cores * BLOCKS_PER_TASK))
+        # A window drops a constant ``source_type`` from its keys, and would then shuffle again.
+        return rows.repartition(tasks, "origin", "block")
+
+
+def _has_busy_block(visits: DataFrame) -> bool:
+    return not visits.groupBy(*_BLOCK_KEYS).count().where(f"count > {SLICES_PER_TASK}").isEmpty()
+
 
 def _all_columns(df: DataFrame) -> str:
     return ", ".join(df.columns)
