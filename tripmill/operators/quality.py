@@ -1,18 +1,19 @@
 """Completeness and uniqueness of the columns of any table."""
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.sql_text import quoted
 from tripmill.functions.values import nan_to_null, rounded_share
 from tripmill.operators.duplicates import count_duplicates
 from tripmill.operators.subsets import WHOLE, Subsets
-from tripmill.runtime import in_parallel
+from tripmill.runtime import checkpointed, in_parallel
 
 # Distinct-value sketches have 2 ** SKETCH_BITS buckets, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -20,16 +21,26 @@ SKETCH_BITS = 14
 MERGE_LANES = 256
 # A column has low variety when its distinct values are under this share of the rows.
 LOW_VARIETY = 0.01
+# A task tallies about this many counts: one per subset and a few for the key, for each value.
+COUNTS_PER_TASK = 1 << 23
+COUNTS_PER_KEY = 8
+# Common values are recognised in a sample of this many rows. It has no part in any count.
+SAMPLE_ROWS = 1 << 16
 
 
 def value_counts(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), subsets: Subsets = WHOLE
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    subsets: Subsets = WHOLE,
+    n_rows: int = 0,
 ) -> DataFrame:
-    """Count every value of every column, reading each column once and shuffling each value once.
+    """Count every value of every column, shuffling each value once.
 
     Returns ``by``, ``column_no``, ``present``, ``value``, ``item``, ``subset`` and the count ``n``.
     Missing values are counted together, as not ``present``. ``value`` is a struct with one slot
     per data type, so it sorts as the column's own type does. ``item`` is the value as text.
+    Given the ``n_rows`` of the table, a task's tallies are bounded however many values differ.
     """
     numbers_by_type = defaultdict(list)
     for column_no, name in enumerate(columns):
@@ -40,11 +51,15 @@ def value_counts(
     for slot, column_nos in zip(slots, numbers_by_type.values(), strict=True):
         pairs = ", ".join(f"{no}, {quoted(columns[no])}" for no in column_nos)
         stacked = f"stack({len(column_nos)}, {pairs}) AS (column_no, {slot})"
-        per_type.append(
-            rows.selectExpr(*by, f"{subsets.part} AS _part", stacked)
-            .groupBy(*by, "column_no", slot)
-            .agg(subsets.counts("_part").alias("counts"))
-        )
+        selected, keys = (*by, f"{subsets.part} AS _part", stacked), [*by, "column_no", slot]
+        values, counts = rows.selectExpr(*selected), subsets.counts("_part").alias("counts")
+        n_counts = n_rows * len(column_nos) * (len(subsets.members) + COUNTS_PER_KEY)
+        if n_counts <= COUNTS_PER_TASK:
+            per_type.append(values.groupBy(*keys).agg(counts))
+        else:
+            sample = rows.sample(min(SAMPLE_ROWS / n_rows, 1.0), seed=0).selectExpr(*selected)
+            tasks = math.ceil(n_counts / COUNTS_PER_TASK)
+            per_type.append(_counted_in_tasks(values, sample, keys, counts, tasks))
     return (
         reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), per_type)
         .selectExpr(
@@ -59,6 +74,23 @@ def value_counts(
     )
 
 
+def _counted_in_tasks(
+    values: DataFrame, sample: DataFrame, keys: Sequence[str], counts: Column, tasks: int
+) -> DataFrame:
+    """Count the keys that repeat in a ``sample`` where they are read, and all others in ``tasks``.
+
+    Counting rare keys before the shuffle would save nothing, and hold a whole split in memory.
+    """
+    digest = F.xxhash64(*keys).alias("_digest")
+    repeated = sample.groupBy(digest).count().where("count > 1").select("_digest")
+    common, digested = F.broadcast(checkpointed(repeated)), values.select("*", digest)
+    frequent, rare = (
+        digested.join(common, "_digest", kind).drop("_digest") for kind in ("semi", "anti")
+    )
+    dealt = rare.repartition(tasks, *keys)
+    return frequent.groupBy(*keys).agg(counts).union(dealt.groupBy(*keys).agg(counts))
+
+
 def column_quality(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact completeness and uniqueness per group and column.
 

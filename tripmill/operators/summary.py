@@ -112,7 +112,7 @@ def frequencies(
     if not columns:
         return found
     keys = ["subset", "column_no"]
-    counts = value_counts(df, columns, subsets=subsets)
+    counts = value_counts(df, columns, subsets=subsets, n_rows=df.count())
     by_count = Window.partitionBy(*keys, "present").orderBy(F.desc("n"), "value")
     # Both sides of the join read the same shuffle. Few values are common enough to be ranked at
     # all, and Spark applies the limit inside every task first.
