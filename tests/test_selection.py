@@ -5,6 +5,7 @@ from pytest import approx
 
 from tests import brute_force as brute
 from tests.support import expected_features, frame
+from tripmill.models.linear import weighted_sum
 from tripmill.models.recipes import ALL_INPUTS, Inputs
 from tripmill.models.search import cross_validate_families
 from tripmill.models.training_set import TrainingSet
@@ -61,3 +62,13 @@ def test_folds_share_their_scans_for_quantiles(spark, small_data, monkeypatch):
         errors = cross_validate_families(known, ["DT"])["DT"]
     assert sum(fold.n_scored for fold in errors) == known.size
     assert set(n_parts) == {2}
+
+
+def test_scoring_looks_up_one_weight_per_input(spark):
+    prediction = weighted_sum([("x", None), *(("hour", hour) for hour in range(24))])
+    rows = spark.sql(
+        "SELECT 2D AS x, hour, cast(sequence(1, 26) AS array<double>) AS weights"
+        " FROM VALUES (0), (23), (99), (NULL) AS hours(hour)"
+    )
+    assert [value for [value] in rows.select(prediction).collect()] == [30, 53, 28, 28]
+    assert str(prediction).count("weights") == 3

@@ -118,11 +118,18 @@ class LinearModel:
 
 def weighted_sum(factors: Sequence[Factor]) -> Column:
     """The prediction of a row whose column ``weights`` holds a model's ``unscaled_weights``."""
-    values = [
-        quoted(column) if category is None else Encoding(column, [category]).indicators_sql()[0]
-        for column, category in factors
-    ]
-    return F.expr(" + ".join(f"weights[{no}] * {value}" for no, value in enumerate([*values, 1])))
+    places = defaultdict(dict)
+    for no, (column, category) in enumerate(factors):
+        places[column][category] = no
+    amounts = []
+    for column, own in places.items():
+        if None in own:
+            amounts.append(f"weights[{own.pop(None)}] * {quoted(column)}")
+        if own:
+            # With a product per category, the generated code is too long for the JVM to compile.
+            place = f"{numbers([-1, *own.values()])}[{Encoding(column, list(own)).position_sql()}]"
+            amounts.append(f"coalesce(get(weights, int({place})), 0D)")
+    return F.expr(" + ".join([*amounts, f"weights[{len(factors)}]"]))
 
 
 def _defined(*values: float | None) -> bool:
@@ -185,7 +192,7 @@ def linear_errors(
     totals = (
         rows.withColumn("part", F.expr(part))
         .selectExpr("*", f"posexplode({own_weights}) AS (model_no, weights)")
-        .withColumn("prediction", weighted_sum(factors))
+        .select("part", "model_no", label, computed_once(weighted_sum(factors)).alias("prediction"))
         .groupBy("part", "model_no")
         .agg(*error_metrics(label=label))
     )
