@@ -1,5 +1,6 @@
 """Chart reports hold, for every data set, what the single charts show of it alone."""
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ from pytest import approx
 from tests.support import add_file, duckdb_over, random_trips, trips_table, tuples
 from tripmill.commands import evaluate, train
 from tripmill.definitions import definition
+from tripmill.operators import distributions
 from tripmill.operators.charts import PANELS
 from tripmill.plans.exploration import chart_reports
 from tripmill.reports import chart_history
@@ -54,3 +56,22 @@ def test_commands_keep_the_charts_of_earlier_runs(spark):
     counts = chart_history(workspace).where("stage = 'raw' AND statistic = 'trip_count'")
     totals = counts.groupBy("reported_at", "command").sum("figure")
     assert [row[1:] for row in tuples(totals)] == [("train", 40), ("test", 60)]
+
+
+def test_exact_curves_come_from_far_fewer_pools_than_values(spark, monkeypatch):
+    pool_series, n_pools = distributions._pool_series, []
+
+    def counted(values):
+        pools, series = pool_series(values)
+        n_pools.append(pools.count())
+        return pools, series
+
+    monkeypatch.setattr(distributions, "_pool_series", counted)
+    rows = spark.range(30_000).selectExpr("if(id = 0, 400, sqrt(id)) AS size")
+    curve = distributions.density_curves(rows, ["size"]).toPandas()
+    values = rows.toPandas()["size"].to_numpy()
+    width = values.std(ddof=1) * len(values) ** -0.2
+    kernels = np.exp(-0.5 * ((curve.x.to_numpy()[:, None] - values) / width) ** 2)
+    heights = kernels.sum(axis=1) / np.sqrt(2 * np.pi) / width * np.ptp(values) / 50
+    assert list(curve.height) == approx(list(heights * (heights >= 1e-9)), rel=1e-10, abs=0)
+    assert len(curve) == 200 and n_pools[0] < 1500

@@ -19,6 +19,8 @@ MIN_HEIGHT = 1e-9
 KERNEL_REACH = 13
 # Values within this share of a bandwidth may be pooled; that moves a curve by well under 1%.
 POOLING_WIDTH = 1 / 32
+# With this many terms of a power series, the kernels of a pool add up exactly but for rounding.
+SERIES_TERMS = 10
 WHISKER_IQRS = 1.5
 
 
@@ -66,8 +68,10 @@ def density_curves(
 ) -> DataFrame:
     """Per group, Gaussian density curves with Scott's bandwidth, scaled to overlay ``histograms``.
 
-    Each distinct value contributes only to the points that its kernel reaches. ``approximate``
-    first pools nearby values, after which the cost no longer grows with the distinct values.
+    Nearby values are pooled, and a pool contributes only to the points that its kernel reaches.
+    At z bandwidths from the pool's middle, a value u bandwidths from there has the kernel
+    exp(-z^2 / 2) exp(-u^2 / 2) exp(z u). The last factor is a short power series, so a few sums
+    per pool give the exact curve. ``approximate`` moves a pool's values to their mean instead.
     A column with fewer than two distinct values has no curve.
     """
     values, keys = _stacked(df, columns, by), [*by, "column_name"]
@@ -81,19 +85,18 @@ def density_curves(
         .where("step > 0")
         .withColumn("curve", F.monotonically_increasing_id())
     )
-    pool = f"floor((value - low) / (width * {POOLING_WIDTH}D))" if approximate else "value"
-    counts = (
-        join_lookup(values, curves, keys, spread_by="value")
-        .groupBy("curve", "low", "step", "width", F.expr(pool).alias("pool"))
-        .agg(F.expr(f"{'avg' if approximate else 'min'}(value) AS value"), F.count("*").alias("n"))
+    pooled = join_lookup(values, curves, keys, spread_by="value").withColumn(
+        "pool", F.expr(f"floor((value - low) / (width * {POOLING_WIDTH}D))")
     )
+    counts, amount = _pool_means(pooled) if approximate else _pool_series(pooled)
     first = f"int(greatest(floor((value - low - {KERNEL_REACH} * width) / step), 0))"
     last = f"int(least(ceil((value - low + {KERNEL_REACH} * width) / step), {points - 1}))"
-    bell = f"exp(-0.5D * pow((low + point_no * step - value) / width, 2)) / {math.sqrt(math.tau)}D"
+    bell = f"exp(-0.5D * z * z) / {math.sqrt(math.tau)}D"
     heights = (
         counts.withColumn("point_no", F.expr(f"explode(sequence({first}, {last}))"))
+        .withColumn("z", F.expr("(low + point_no * step - value) / width"))
         .groupBy("curve", "point_no")
-        .agg(F.expr(f"sum(n * {bell} * step / width) * {points - 1} / {bins} AS height"))
+        .agg(F.expr(f"sum({amount} * {bell} * step / width) * {points - 1} / {bins} AS height"))
     )
     grid = curves.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
     return grid.join(heights, ["curve", "point_no"], "left").selectExpr(
@@ -102,6 +105,32 @@ def density_curves(
     )
 
 
+def _pool_means(pooled: DataFrame) -> tuple[DataFrame, str]:
+    """Each pool with its mean ``value``, and an expression for how many kernels stand there."""
+    pools = pooled.groupBy("curve", "low", "step", "width", "pool")
+    return pools.agg(F.expr("avg(value) AS value"), F.expr("count(*) AS n")), "n"
+
+
+def _pool_series(pooled: DataFrame) -> tuple[DataFrame, str]:
+    """Each pool with its middle ``value``, and for how many kernels there it counts at ``z``."""
+    terms = (f"term{no - 1} * u * {1 / no}D AS term{no}" for no in range(1, SERIES_TERMS))
+    pools = (
+        pooled.selectExpr(
+            *("curve", "low", "step", "width"),
+            f"low + (pool + 0.5D) * width * {POOLING_WIDTH}D AS middle",
+            "(value - middle) / width AS u",
+            "exp(-0.5D * u * u) AS term0",
+            *terms,
+        )
+        .groupBy("curve", "low", "step", "width", F.col("middle").alias("value"))
+        .agg(*(F.expr(f"sum(term{no}) AS sum{no}") for no in range(SERIES_TERMS)))
+    )
+    series = "0D"
+    for no in reversed(range(SERIES_TERMS)):
+        series = f"(sum{no} + z * {series})"
+    return pools, series
+
+
 def box_stats(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Per group: the exact quartiles of ``column``, its whiskers and its number of outliers.
 
