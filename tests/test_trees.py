@@ -1,5 +1,7 @@
 """Trees against exact greedy splits, and forests against their own definition."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -247,3 +249,18 @@ def test_many_points_go_down_a_small_tree_without_being_compared(monkeypatch):
     monkeypatch.setattr(Tree, "child", counted)
     assert (tree.descend(bins, halt) == expected).all()
     assert compared == [256]
+
+
+def test_a_task_counts_only_the_smaller_of_two_children(monkeypatch):
+    add, counted = np.add, []
+
+    def add_at(sums, places, amounts):
+        counted.append(len(places))
+        add.at(sums, places, amounts)
+
+    monkeypatch.setattr(np, "add", SimpleNamespace(at=add_at))
+    tree, bins, labels = _grown(20_000, 60)
+    monkeypatch.undo()
+    assert tree.value[tree.descend(bins)] == approx(labels, abs=1e-5)
+    assert (tree.weight[0], tree.value[0]) == (len(labels), approx(labels.mean()))
+    assert sum(counted) < 0.6 * bins.shape[1] * tree.weight[tree.feature >= 0].sum()
