@@ -11,7 +11,8 @@ from tests.support import expected_features, frame
 from tripmill.models.families import grid_of, load_model
 from tripmill.models.recipes import RECIPES, Inputs
 from tripmill.models.training_set import TrainingSet
-from tripmill.models.trees import branches, forest, splitting
+from tripmill.models.trees import blocks, branches, forest, splitting
+from tripmill.models.trees import crowns as levels
 from tripmill.models.trees.blocks import BRANCH_ROWS, Seedling, learn_edges
 from tripmill.models.trees.forest import fit_forest
 from tripmill.models.trees.nodes import CROWN, Limits, Tree, trees_in
@@ -264,3 +265,25 @@ def test_a_task_counts_only_the_smaller_of_two_children(monkeypatch):
     assert tree.value[tree.descend(bins)] == approx(labels, abs=1e-5)
     assert (tree.weight[0], tree.value[0]) == (len(labels), approx(labels.mean()))
     assert sum(counted) < 0.6 * bins.shape[1] * tree.weight[tree.feature >= 0].sum()
+
+
+@pytest.mark.parametrize("max_tests", [0, 1000])
+def test_a_scan_counts_only_the_smaller_of_two_children(monkeypatch, max_tests):
+    monkeypatch.setattr(blocks, "MAX_SET_TESTS", max_tests)
+    tree, bins, labels = _grown(5001, 4)
+    layout = [("bins", "u1", (1, 4)), ("label", "f8"), ("copies", "i8"), ("fold", "i4")]
+    block = np.zeros(len(bins), layout)
+    block["bins"], block["label"], block["copies"] = bins[:, None], labels, 1
+    share, grid = blocks.Share([(0, block)], blocks.NO_FOLD), splitting.Grid(4, 4, 256)
+    seedling = Seedling(0, Limits(9, 1, []), seed=3)
+    level = levels._Level.at(4, seedling, levels.Crown(tree, tree.weight), 200)
+
+    def histograms(nodes):
+        return levels._histograms(grid, share, level._replace(counted=nodes))
+
+    counted, expected = histograms(level.counted), histograms(level.large)
+    parents = histograms(np.flatnonzero(tree.depth == 3))
+    found = levels._completed(grid, level, np.concatenate([counted, parents]))
+    assert counted["sums"][:, -1].sum() == 4 * tree.weight[level.counted].sum() < bins.size / 2
+    assert list(found["cell"]) == list(expected["cell"])
+    np.testing.assert_allclose(found["sums"], expected["sums"], rtol=0, atol=1e-9)
