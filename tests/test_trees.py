@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import PandasCogroupedOps
 from pytest import approx
 
 from tests import brute_force as brute
@@ -287,3 +288,23 @@ def test_a_scan_counts_only_the_smaller_of_two_children(monkeypatch, max_tests):
     assert counted["sums"][:, -1].sum() == 4 * tree.weight[level.counted].sum() < bins.size / 2
     assert list(found["cell"]) == list(expected["cell"])
     np.testing.assert_allclose(found["sums"], expected["sums"], rtol=0, atol=1e-9)
+
+
+def test_the_votes_of_a_large_forest_leave_their_tasks_packed(spark, monkeypatch):
+    rows = _lattice(spark, 3000)
+    with TrainingSet(rows, LATTICE_INPUTS) as known:
+        model = fit_forest(known, "option1", n_trees=8, max_depth=4)
+    apply, n_returned = PandasCogroupedOps.applyInArrow, spark.sparkContext.accumulator(0)
+
+    def tallied(batches):
+        for batch in batches:
+            n_returned.add(len(batch))
+            yield batch
+
+    def counted(groups, work, schema):
+        return apply(groups, work, schema).mapInArrow(tallied, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", counted)
+    at_branches = frame(model.predict(rows, 0), "row_id").prediction
+    assert list(at_branches) == approx(list(frame(model.predict(rows), "row_id").prediction))
+    assert 0 < n_returned.value < 2 * 3000
