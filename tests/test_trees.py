@@ -308,3 +308,19 @@ def test_the_votes_of_a_large_forest_leave_their_tasks_packed(spark, monkeypatch
     at_branches = frame(model.predict(rows, 0), "row_id").prediction
     assert list(at_branches) == approx(list(frame(model.predict(rows), "row_id").prediction))
     assert 0 < n_returned.value < 2 * 3000
+
+
+def test_a_tree_and_a_forest_on_the_same_rows_pack_them_once(spark, monkeypatch):
+    packed = []
+
+    def counted(known, *settings):
+        packed.append(known.size)
+        return blocks.pack_blocks(known, *settings)
+
+    monkeypatch.setattr(forest, "pack_blocks", counted)
+    with TrainingSet(_lattice(spark), LATTICE_INPUTS) as known:
+        whole = fit_forest(known, "option1", max_depth=1)
+        rest = known.leaving_out(0)
+        fits = [fit_forest(rest, "option1", bootstrap, max_depth=1) for bootstrap in (False, True)]
+    assert [model.trees[0].weight[0] for model in (whole, *fits)] == [1500, 1200, 1200]
+    assert packed == [1500, 1200]

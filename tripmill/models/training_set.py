@@ -1,10 +1,11 @@
 """The rows that models are fitted on, and the statistics that all fits share."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Hashable, Mapping
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ class TrainingSet:
         self._whole: Statistics | None = None
         # A search of trees leaves the bin edges of all rows here, for the final fit.
         self.bin_edges: list | None = None
+        self._shared, self._sharing = {}, Lock()
 
     def __enter__(self) -> "TrainingSet":
         measured = self.inputs.measured
@@ -71,6 +73,14 @@ class TrainingSet:
 
     def __exit__(self, *_) -> None:
         self.rows.unpersist()
+        self._shared.clear()
+
+    def shared[T](self, key: Hashable, prepare: Callable[[], T]) -> T:
+        """What ``prepare`` makes of these rows, once for all fits that ask with the same key."""
+        with self._sharing:
+            if key not in self._shared:
+                self._shared[key] = prepare()
+            return self._shared[key]
 
     def require_rows(self, least: int = 1) -> None:
         if self.size < least:
@@ -105,6 +115,7 @@ class TrainingSet:
         del rest.fold, rest.without_fold
         rest.rows = self.rows.where(f"{self.fold} != {fold_no}")
         rest.size, rest._whole, rest.bin_edges = statistics.moments.size, statistics, None
+        rest._shared, rest._sharing = {}, Lock()
         return rest
 
     def moments(self, subsets: Subsets = WHOLE) -> list[Moments]:

@@ -245,13 +245,13 @@ def fit_forest(
     **params: int,
 ) -> ForestModel:
     """Grow trees of the given ``Shape``, each considering every input at every split."""
-    whole, [edges] = in_parallel(
-        training.spark, lambda: training.whole, partial(learn_edges, training)
-    )
+    find_edges = partial(training.shared, "edges", partial(learn_edges, training))
+    whole, [edges] = in_parallel(training.spark, lambda: training.whole, find_edges)
     fitted, shape = whole.recipe(recipe), Shape(**params)
     limits, seed = shape.limits([0] * len(fitted.encodings)), training.seed if bootstrap else None
     seedlings = [Seedling(tree_no, limits, seed) for tree_no in range(shape.n_trees)]
-    blocks = pack_blocks(training, fitted.encodings, [edges], "0", branch_rows)
+    pack = partial(pack_blocks, training, fitted.encodings, [edges], "0", branch_rows)
+    blocks = training.shared(("blocks", recipe, branch_rows), pack)
     pages = checkpointed(grow_trees(blocks, seedlings, _branch_pages, PAGES_SCHEMA, _crown_pages))
     return ForestModel(fitted, edges, shape, pages, pages.agg(F.sum("n_nodes")).first()[0])
 
