@@ -190,3 +190,26 @@ def test_queries_of_one_tile_in_several_batches(spark):
     found = nearest_neighbours(known, 100, asked, search)
     ids = frame(found.selectExpr("row_id", "neighbours.row_id AS ids"), "row_id").ids
     assert list(map(list, ids)) == brute.nearest(points, queries, 3, 2)[0].tolist()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_known_points_are_shuffled_in_packs_without_spare_copies(
+    spark, monkeypatch, broadcast_bytes
+):
+    salt_hot_keys, shuffled = join.salt_hot_keys, []
+
+    def recorded(asked, known, *settings):
+        shuffled.append(known)
+        return salt_hot_keys(asked, known, *settings)
+
+    monkeypatch.setattr(join, "salt_hot_keys", recorded)
+    monkeypatch.setattr(join, "BROADCAST_BYTES", broadcast_bytes)
+    points = np.random.default_rng(0).normal(size=(5000, 2))
+    points[4000:] = 0
+    search = Search(3, [[Metric(np.ones(2), 2)]], np.ones(2))
+    known, queries = _table(spark, points, np.full(5000, -1)), points[3990:4001]
+    found = nearest_neighbours(known, 5000, _table(spark, queries, np.zeros(11, int)), search)
+    ids = frame(found.selectExpr("row_id", "neighbours.row_id AS ids"), "row_id").ids
+    assert list(map(list, ids)) == brute.nearest(points, queries, 3, 2)[0].tolist()
+    n_packs, n_bytes = shuffled[0].selectExpr("count(*)", "sum(length(packed))").first()
+    assert n_packs < 200 and n_bytes == 4003 * search.row_layout.itemsize

@@ -6,7 +6,8 @@ cells are sent there in a second pass, and the results are merged.
 
 No task grows with the data. Of equal points only the first k can ever be neighbours, so the rest
 are not shuffled. A cell with too many points is cut into a grid of tiles at its own quantiles, and
-the queries of a busy tile are salted over several tasks.
+the queries of a busy tile are salted over several tasks. Known points travel in packs, each of
+which goes to one tile.
 
 Queries are searched in batches that lie close together. Between the passes, a batch holds each of
 its queries and candidate points once for all metrics, and a neighbour is a position among them.
@@ -24,18 +25,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripmill.models.arrays import as_lists, as_matrix
-from tripmill.models.neighbours.kdtree import SLACK, CellIndex, KdTree, Metric, nearest_first
-from tripmill.operators.joins import salt_hot_keys
-from tripmill.runtime import checkpointed, in_parallel, small_table
+from tripmill.models.arrays import as_lists, as_matrix, pack_runs, unpack_runs
+from tripmill.models.neighbours.kdtree import SLACK, CellIndex, KdTree, Metric, nearest_first, runs
+from tripmill.operators.joins import BROADCAST_BYTES, salt_hot_keys
+from tripmill.runtime import checkpointed, in_parallel, measured, small_table
 
 CELL_ROWS = 1 << 16
 MIN_SEARCHES_PER_TASK, SEARCHES_PER_TASK = 1 << 15, 1 << 20
 BATCH_QUERIES = 1 << 14
+# A task gathers known points with this many coordinates in all before it packs them.
+PACKED_AT_ONCE = 1 << 21
 MIN_CELLS, MAX_CELLS = 4, 1 << 15
 # Cell borders are drawn on a sample of bounded size. They have no part in an exact result.
 SAMPLE_PER_CELL, MIN_SAMPLE = 64, 4096
 
+_ROW_SCHEMA = "cell long, row_id long, label double, fold int, point array<double>"
+# The ``n_points`` of a pack lie in the box from ``low`` to ``high``.
+_PACK_SCHEMA = "tile long, n_points long, low array<double>, high array<double>, packed binary"
 # What passes hand on. A parcel holds a batch's searches that are ``done``, its ``n`` searches with
 # the same ``n_certain``, its ``visitors`` to a ``tile``, or ``picks`` among some ``points``. The
 # picks from its own tile come with its unsettled ``queries``.
@@ -196,18 +202,12 @@ class _Tiling:
             reach = radii[owners] * SLACK / metric.weights[no]
             ends = (points[owners, no] - reach, points[owners, no] + reach)
             first, last = ((cuts[cells] < end[:, None]).sum(axis=1) for end in ends)
-            sources, boxes = _runs(boxes * (cuts.shape[1] + 1) + first, last - first + 1)
+            sources, boxes = runs(boxes * (cuts.shape[1] + 1) + first, last - first + 1)
             owners, cells = owners[sources], cells[sources]
-        sources, tiles = _runs(boxes * self.parts.max(), self.parts[cells])
+        sources, tiles = runs(boxes * self.parts.max(), self.parts[cells])
         return owners[sources], tiles
 
 
-def _runs(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For runs of consecutive numbers: which run each number comes from, and the numbers."""
-    sources = np.arange(len(counts)).repeat(counts)
-    return sources, (firsts - counts.cumsum() + counts)[sources] + np.arange(counts.sum())
-
-
 def nearest_neighbours(
     known: DataFrame,
     n_known: int,
@@ -228,19 +228,20 @@ def nearest_neighbours(
     def cell_of(points: pa.Array) -> pa.Array:
         return pa.array(tree.leaf_of(search.expanded(as_matrix(points))))
 
-    # Sorting by a hash first spares almost all comparisons of whole points.
-    inputs = (F.expr(f"point[{no}]") for no in range(search.n_numeric + len(search.n_categories)))
-    copies = Window.partitionBy(F.xxhash64("point"), "fold", *inputs)
-    copy_no = F.row_number().over(copies.orderBy("row_id"))
-    first_copies = known.withColumn("copy_no", copy_no).where(F.col("copy_no") <= search.k)
+    def cells_of(rows: pa.Table, points: np.ndarray) -> np.ndarray:
+        return tree.leaf_of(points)
+
     known, queries = in_parallel(
         known.sparkSession,
-        lambda: checkpointed(first_copies.drop("copy_no").withColumn("cell", cell_of("point"))),
+        lambda: _packed(_first_copies(known, search), cells_of, search),
         lambda: checkpointed(queries.withColumn("cell", cell_of("point"))),
     )
     tiling = _measure_cells(known, tree, search)
-    # Fresh column identities: in cross-validation, both sides stem from one table.
-    known = tiling.assign(known.toDF(*known.columns))
+    # Unless a cell is divided, it is its own tile.
+    if tiling.cuts.size:
+        tiled = tiling.assign(_unpacked(known, search))
+        known = _packed(tiled, lambda rows, _: rows["tile"].to_numpy(), search)
+    known = known.select("tile", "packed")
     cores = known.sparkSession.sparkContext.defaultParallelism
     even_share = max(queries.count() * search.n_metrics // (2 * cores), MIN_SEARCHES_PER_TASK)
     per_task = min(search.searches_per_task, even_share)
@@ -309,28 +310,86 @@ def _cut_space(known: DataFrame, n_known: int, search: Search) -> KdTree:
     return KdTree(sample, search.scale, leaf_rows, min_rows=search.k)
 
 
-def _measure_cells(known: DataFrame, tree: KdTree, search: Search) -> _Tiling:
+def _first_copies(known: DataFrame, search: Search) -> DataFrame:
+    """The first ``k`` rows of every point and fold. Only points with more need to be sorted."""
+    # Sorting by a hash first spares almost all comparisons of whole points.
+    hashed = known.withColumn("hash", F.xxhash64("point", "fold"))
+    inputs = (F.expr(f"point[{no}]") for no in range(search.n_numeric + len(search.n_categories)))
+    copy_no = F.row_number().over(Window.partitionBy("hash", "fold", *inputs).orderBy("row_id"))
+
+    def first_of(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("copy_no", copy_no).where(f"copy_no <= {search.k}").drop("copy_no")
+
+    crowded = measured(hashed.groupBy("hash").count().where(f"count > {search.k}").select("hash"))
+    if not crowded.n_rows:
+        return known
+    if crowded.n_bytes > BROADCAST_BYTES:
+        return first_of(hashed).drop("hash")
+    rare, common = (hashed.join(F.broadcast(crowded.table), "hash", by) for by in ("anti", "semi"))
+    return rare.union(first_of(common)).drop("hash")
+
+
+def _packed(
+    known: DataFrame, tiles_of: Callable[[pa.Table, np.ndarray], np.ndarray], search: Search
+) -> DataFrame:
+    """Rows in ``_PACK_SCHEMA``. ``tiles_of`` is given some rows and their expanded points."""
+
+    def packs(rows: pa.Table) -> pa.RecordBatch:
+        records = search.records(rows)
+        points = search.expanded(records["point"])
+        tiles = tiles_of(rows, points)
+        order, (tiles, counts) = tiles.argsort(), np.unique(tiles, return_counts=True)
+        points, widths = points.take(order, 0), np.full_like(counts, points.shape[1])
+        box = (
+            as_lists(extreme.reduceat(points, counts.cumsum() - counts).ravel(), widths)
+            for extreme in (np.minimum, np.maximum)
+        )
+        columns = [tiles, counts, *box, pack_runs(records.take(order), counts)]
+        return pa.record_batch(columns, ["tile", "n_points", "low", "high", "packed"])
+
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in filter(len, batches):
+            waiting.append(batch)
+            if sum(map(len, waiting)) * len(search.scale) >= PACKED_AT_ONCE:
+                yield packs(pa.Table.from_batches(waiting))
+                waiting = []
+        if waiting:
+            yield packs(pa.Table.from_batches(waiting))
+
+    return checkpointed(known.mapInArrow(pack_all, _PACK_SCHEMA))
+
+
+def _unpacked(packs: DataFrame, search: Search) -> DataFrame:
+    """The rows of packs whose tiles are whole cells."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = unpack_runs(batch["packed"], search.row_layout)
+            widths = np.full(len(rows), rows["point"].shape[1])
+            yield pa.record_batch(
+                {"cell": batch["tile"].to_numpy().repeat(batch["n_points"].to_numpy())}
+                | {name: rows[name].copy() for name in ("row_id", "label", "fold")}
+                | {"point": as_lists(rows["point"].ravel(), widths)}
+            )
+
+    return packs.mapInArrow(unpack, _ROW_SCHEMA)
+
+
+def _measure_cells(packs: DataFrame, tree: KdTree, search: Search) -> _Tiling:
     """Shrink the cells to the boxes of their rows, and divide those with too many."""
     extents = (
-        known.selectExpr("cell", "posexplode(point) AS (input, value)")
-        .groupBy("cell", "input", F.expr(f"if(input < {search.n_numeric}, 0, int(value)) AS code"))
-        .agg(F.expr("count(*) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
-        .toArrow()
-        .to_pandas()
+        packs.selectExpr("tile", "n_points", "posexplode(arrays_zip(low, high)) AS (input, box)")
+        .groupBy("tile", "input")
+        .agg(F.sum("n_points"), F.min("box.low"), F.max("box.high"))
     )
-    first_input = extents[extents.input == 0]
-    sizes = np.bincount(first_input.cell, first_input.n, minlength=len(tree.child))
-    low, high = np.zeros((2, len(sizes), len(search.scale)))
-    numeric = extents[extents.input < search.n_numeric]
-    low[numeric.cell, numeric.input], high[numeric.cell, numeric.input] = numeric.low, numeric.high
-    # An indicator reaches 1 if its category occurs in the cell, and 0 if any other does.
-    coded = extents[extents.code > 0]
-    first_dimensions = np.cumsum([search.n_numeric, *search.n_categories])
-    dimensions = first_dimensions[coded.input - search.n_numeric] + coded.code - 1
-    low[coded.cell, dimensions], high[coded.cell, dimensions] = coded.n == sizes[coded.cell], 1
+    cells, inputs, counts, *ends = (column.to_numpy() for column in extents.toArrow().columns)
+    sizes, boxes = np.zeros(len(tree.child)), np.zeros((2, len(tree.child), len(search.scale)))
+    sizes[cells], boxes[:, cells, inputs] = counts, ends
     occupied = np.flatnonzero(sizes)
-    tree.refit_boxes(occupied, low[occupied], high[occupied])
-    return _divided(known, tree, np.ceil(sizes / (2 * search.cell_rows)).astype(np.int64), search)
+    tree.refit_boxes(occupied, *boxes[:, occupied])
+    n_tiles = np.ceil(sizes / (2 * search.cell_rows)).astype(np.int64)
+    return _divided(_unpacked(packs, search), tree, n_tiles, search)
 
 
 def _divided(known: DataFrame, tree: KdTree, n_tiles: np.ndarray, search: Search) -> _Tiling:
@@ -370,7 +429,8 @@ class _Tile:
 
     def __init__(self, known: pa.Table, search: Search):
         # The index breaks ties by position, which this makes the order of the row ids.
-        self.rows, self._search = search.records(known.sort_by("row_id")), search
+        rows = unpack_runs(known["packed"], search.row_layout)
+        self.rows, self._search = rows.take(rows["row_id"].argsort(kind="stable")), search
         points = search.expanded(self.rows["point"])
         self._index = CellIndex(points, search.scale) if len(points) else None
 

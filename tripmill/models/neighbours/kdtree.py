@@ -52,20 +52,46 @@ class KdTree:
     def __init__(self, points: np.ndarray, scale: np.ndarray, leaf_rows: int, min_rows: int = 1):
         self.order = np.arange(len(points))
         columns = np.ascontiguousarray(points.T)
-        spans, nodes = [(0, len(points))], []
-        for start, end in spans:
-            rows = self.order[start:end]
-            values = columns.take(rows, axis=1)
-            low, high = values.min(axis=1), values.max(axis=1)
-            dimension, threshold, child = 0, np.inf, 0
-            if end - start > leaf_rows:
-                dimension, threshold, ranking, cut = _split(values, (high - low) * scale, min_rows)
-                rows[:] = rows[ranking]
-                child = len(spans)
-                spans += [(start, start + cut), (start + cut, end)]
-            nodes.append((dimension, threshold, child, low, high))
-        self.start, self.end = np.array(spans).T
-        self.dimension, self.threshold, self.child, self.low, self.high = map(np.array, zip(*nodes))
+        ranks = np.array([np.unique(column, return_inverse=True)[1] for column in columns])
+        start, end, levels, n_nodes = np.array([0]), np.array([len(points)]), [], 0
+        while len(start):
+            n_nodes, sizes = n_nodes + len(start), end - start
+            values = columns.take(self.order.take(runs(start, sizes)[1]), axis=1)
+            low, high = (
+                extreme.reduceat(values, sizes.cumsum() - sizes, axis=1).T
+                for extreme in (np.minimum, np.maximum)
+            )
+            dimension, child = np.zeros((2, len(start)), np.int64)
+            threshold, middle = np.full(len(start), np.inf), (start + end) // 2
+            uncut = inner = np.flatnonzero(sizes > leaf_rows)
+            for widest in np.argsort((low - high) * scale, axis=1).T:
+                if len(uncut):
+                    cuts = self._sorted_cuts(ranks, widest[uncut], start[uncut], sizes[uncut])
+                    fits = np.minimum(cuts, sizes[uncut] - cuts) >= min_rows
+                    cut, uncut = uncut[fits], uncut[~fits]
+                    dimension[cut], middle[cut] = widest[cut], start[cut] + cuts[fits]
+                    threshold[cut] = columns[dimension[cut], self.order[middle[cut] - 1]]
+            child[inner] = n_nodes + 2 * np.arange(len(inner))
+            levels.append((start, end, dimension, threshold, child, low, high))
+            borders = np.column_stack([start, middle, end])[inner]
+            start, end = borders[:, :2].ravel(), borders[:, 1:].ravel()
+        self.start, self.end, self.dimension, self.threshold, self.child, self.low, self.high = (
+            np.ascontiguousarray(np.concatenate(column)) for column in zip(*levels)
+        )
+
+    def _sorted_cuts(
+        self, ranks: np.ndarray, dimensions: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """Sort each node along its dimension, and count the rows left of its most even cut."""
+        (nodes, places), bits = runs(starts, sizes), len(self.order).bit_length()
+        rows = self.order.take(places)
+        values = nodes << bits | ranks.take((dimensions * len(self.order)).take(nodes) + rows)
+        ranking = values.argsort()
+        self.order[places] = rows.take(ranking)
+        values, firsts = values.take(ranking), sizes.cumsum() - sizes
+        medians = values[firsts + sizes // 2]
+        before, after = (values.searchsorted(medians, side) - firsts for side in ("left", "right"))
+        return np.where(before + after >= sizes, before, after)
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         nodes = np.zeros(len(points), dtype=np.int64)
@@ -108,20 +134,10 @@ class KdTree:
                 pending.append((np.tile(owners[inner], 2), np.concatenate([left, left + 1])))
 
 
-def _split(
-    values: np.ndarray, widths: np.ndarray, min_rows: int
-) -> tuple[int, float, np.ndarray, int]:
-    """The dimension, threshold, row order and size of the left side of the most even cut."""
-    size = values.shape[1]
-    for dimension in np.argsort(-widths):
-        ranking = values[dimension].argsort()
-        ordered = values[dimension, ranking]
-        cuts = np.flatnonzero(ordered[:-1] < ordered[1:]) + 1
-        if len(cuts):
-            cut = cuts[np.abs(2 * cuts - size).argmin()]
-            if min_rows <= cut <= size - min_rows:
-                return dimension, ordered[cut - 1], ranking, cut
-    return 0, np.inf, np.arange(size), size // 2
+def runs(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of consecutive numbers: which run each number comes from, and the numbers."""
+    sources = np.arange(len(counts)).repeat(counts)
+    return sources, (firsts - counts.cumsum() + counts)[sources] + np.arange(counts.sum())
 
 
 class CellIndex:
